@@ -1,0 +1,201 @@
+"""All five feeds in the order they arrived, each request seeing the effects of every earlier one.
+
+A member can register and borrow, an item can be returned and lent again, an email can be given up and taken, and a
+loan can be opened, returned, fined and paid for, all in one batch. On equal ``seq`` the order is items, members,
+returns, checkouts, payments.
+
+The feeds depend on each other in a circle: checkouts need to know who is a member and which items have come back,
+returns which loans exist, payments which fines exist, and removals who has borrowed or paid. The circle is walked, with
+every step a parallel job over all requests, until a pass ends with the assumptions it began with. Since a request only
+depends on earlier ones, that state is unique and is the one that a single desk would reach. Two passes are the norm.
+The stored tables are read before and after, never inside the loop.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanshelf.changes import cataloguing, checkouts, fees, patches, payments, registrations, removals, requests, returns
+from loanshelf.changes.circulation import circulated_items, judge_in_order
+from loanshelf.changes.replay_members import MemberReplay, lifetimes
+from loanshelf.changes.requests import with_outcome
+from loanshelf.changes.workflow import Result
+from loanshelf.functions.conditions import is_true
+from loanshelf.functions.dates import is_late
+from loanshelf.functions.money import DAILY_RATE, late_fee
+from loanshelf.operators.compare import have_same_rows
+from loanshelf.operators.frames import stack
+from loanshelf.operators.joins import attach, not_matching, rows_named, with_flag, with_presence
+from loanshelf.operators.numbering import number_rows
+from loanshelf.operators.parallel import run_concurrently
+from loanshelf.schema import LOANS
+from loanshelf.sources.database import Database
+from loanshelf.sources.scratch import materialize
+from loanshelf.sources.store import Change
+
+REQUEST_TYPES = (
+    requests.ACQUISITIONS,
+    requests.REGISTRATIONS,
+    requests.PATCHES,
+    requests.REMOVALS,
+    requests.CHECKOUTS,
+    requests.RETURNS,
+    requests.PAYMENTS,
+)
+
+
+class _Desk:
+    """The checkout, return and payment requests, with all that the stored tables have to say about them."""
+
+    def __init__(
+        self, db: Database, new_items: DataFrame, to_lend: DataFrame, to_return: DataFrame, to_pay: DataFrame, daily_rate: Decimal
+    ):
+        self._daily_rate = daily_rate
+        self._stored_loans = materialize(rows_named(db.loans, to_return, "loan_id"))
+        items = stack([db.catalog_items.withColumn("seq", F.lit(None)), new_items])
+        named_items = stack([to_lend.select("item_id"), self._stored_loans.select("item_id")])
+        items = rows_named(items, named_items, "item_id").select("item_id", "item_status_id", F.col("seq").alias("added_seq"))
+        self._items, self._checkouts, self._returns, self._payments, self._highest_ids = run_concurrently(
+            db.spark,
+            lambda: materialize(items),
+            lambda: materialize(with_presence(to_lend, db.members, "member_id", "is_member")),
+            lambda: materialize(with_flag(to_return, "is_fined", returns.fined_loan_ids(db, to_return))),
+            lambda: materialize(payments.with_payment_parties(db, to_pay)),
+            lambda: {name: db.highest_id(name) for name in ("loans", "overdue_fines", "repayments")},
+        )
+
+    def lend(self, members: DataFrame, releases: DataFrame) -> DataFrame:
+        """The checkouts, decided under the given member lifetimes and item releases."""
+        screened = attach(_with_membership(self._checkouts, members), self._items, "item_id")
+        status = F.when(~is_true(F.col("added_seq") > F.col("seq")), F.col("item_status_id"))
+        judged = judge_in_order(screened.withColumn("item_status_id", status), releases)
+        return checkouts.with_loan_ids(judged, self._highest_ids["loans"])
+
+    def take_back(self, lent: DataFrame | None = None) -> DataFrame:
+        """The returns, decided against the stored loans and those that the ``lent`` checkouts opened before them."""
+        loans = self._stored_loans.withColumn("opened_seq", F.lit(None).cast("bigint"))
+        if lent is not None:
+            opened = with_outcome(lent, "lent").select("loan_id", F.col("seq").alias("opened_seq"))
+            loans = stack([loans, checkouts.new_loans(lent).join(opened, "loan_id")])
+        screened = attach(self._returns, returns.loan_details(loans), "loan_id")
+        screened = screened.withColumn("due_date", F.when(~is_true(F.col("opened_seq") >= F.col("seq")), F.col("due_date")))
+        judged = screened.withColumn("outcome", F.coalesce(returns.return_refusal(self._daily_rate), F.lit("returned")))
+
+        firsts = with_outcome(judged, "returned").groupBy("loan_id").agg(
+            F.min("seq").alias("first_seq"), F.min(F.when(is_late(), F.col("seq"))).alias("first_late_seq")
+        )
+        is_first = F.explode(F.array_distinct(F.array_compact(F.array("first_seq", "first_late_seq")))).alias("seq")
+        judged = judged.join(firsts.select(is_first, "first_seq", "first_late_seq"), "seq", "left")
+        judged = judged.withColumn("was_open", F.col("was_open") & is_true(F.col("seq") == F.col("first_seq")))
+        is_fined_now = (F.col("seq") == F.col("first_late_seq")) & ~F.col("is_fined")
+        return number_rows(judged, "new_fine_id", order=["seq"], after=self._highest_ids["overdue_fines"], where=is_fined_now)
+
+    def releases(self, returned: DataFrame) -> DataFrame:
+        """The ``seq`` and ``item_id`` of the decided returns that free an item which is catalogued by then."""
+        freeing = with_outcome(returned, "returned").where(returns.frees_item()).join(self._items, "item_id")
+        return freeing.where(~is_true(F.col("added_seq") > F.col("seq"))).select("seq", "item_id")
+
+    def take_payments(self, members: DataFrame, returned: DataFrame) -> DataFrame:
+        """The payments, decided under the given member lifetimes and the fines that the decided returns issue."""
+        issued = returned.select(F.col("new_fine_id").alias("overdue_fine_id"), F.col("seq").alias("issued_seq")).dropna()
+        screened = attach(_with_membership(self._payments, members), issued, "overdue_fine_id")
+        screened = screened.withColumn("is_fine", F.col("is_fine") | is_true(F.col("issued_seq") <= F.col("seq")))
+        return payments.decide_payments(screened.drop("issued_seq"), self._highest_ids["repayments"])
+
+
+def _with_membership(screened: DataFrame, members: DataFrame) -> DataFrame:
+    """Moves ``is_member`` from the start of the batch to the moment of each request."""
+    has_joined, has_left = (is_true(F.col(moment) <= F.col("seq")) for moment in ("joined_seq", "left_seq"))
+    is_member = (F.col("is_member") | has_joined) & ~has_left
+    return attach(screened, members, "member_id").withColumn("is_member", is_member).drop("joined_seq", "left_seq")
+
+
+def _first_uses(lent: DataFrame, paid: DataFrame) -> DataFrame:
+    uses = stack(rows.select("member_id", "seq") for rows in (with_outcome(lent, "lent"), with_outcome(paid, "recorded")))
+    return uses.groupBy("member_id").agg(F.min("seq").alias("first_use_seq"))
+
+
+def replay_all(
+    db: Database,
+    to_catalogue: DataFrame,
+    to_register: DataFrame,
+    to_patch: DataFrame,
+    to_remove: DataFrame,
+    to_lend: DataFrame,
+    to_return: DataFrame,
+    to_pay: DataFrame,
+    run_date: date | None = None,
+    daily_rate: Decimal = DAILY_RATE,
+) -> Result:
+    """Decide one batch of each of ``REQUEST_TYPES`` as if the requests were handled one at a time by ``seq``."""
+    run_date = run_date or date.today()
+    member_requests = stack([to_register, to_patch, to_remove])
+    catalogued, member_replay = run_concurrently(
+        db.spark, lambda: cataloguing.add_items(db, to_catalogue), lambda: MemberReplay(db, member_requests)
+    )
+    new_items = cataloguing.new_items(catalogued.decided[requests.ACQUISITIONS])
+    desk = _Desk(db, new_items, to_lend, to_return, to_pay, daily_rate)
+
+    verdicts = None
+    members = lifetimes(member_requests.limit(0).withColumn("outcome", F.lit("added")))
+    releases = desk.releases(desk.take_back())
+    while True:
+        lent = desk.lend(members, releases)
+        returned = desk.take_back(lent)
+        paid = desk.take_payments(members, returned)
+        verdicts = member_replay.settle(_first_uses(lent, paid), guess=verdicts)
+        assumed = members, releases
+        members, releases = lifetimes(verdicts), desk.releases(returned)
+        if all(map(have_same_rows, assumed, (members, releases))):
+            break
+
+    decided_members = member_requests.drop("member_id").join(verdicts, "seq")
+    decided_members = materialize(decided_members)
+    booked, recorded = with_outcome(returned, "returned"), payments.recorded_payments(paid)
+    new_fines = fees.new_fines(booked, daily_rate)
+    credited = materialize(payments.credited_fines(stack([db.overdue_fines, new_fines]), recorded))
+    refreshed = not_matching(fees.refreshed(fees.stale_fines(db.overdue_fines, booked)), credited, "overdue_fine_id")
+    all_items = stack([db.catalog_items, new_items.drop("seq")])
+
+    decided = {
+        **catalogued.decided,
+        requests.REGISTRATIONS: requests.REGISTRATIONS.select(decided_members),
+        requests.PATCHES: requests.PATCHES.select(decided_members),
+        requests.REMOVALS: removals.with_date_left(requests.REMOVALS.select(decided_members), run_date),
+        requests.CHECKOUTS: lent,
+        requests.RETURNS: returned,
+        requests.PAYMENTS: payments.with_fine_amounts(paid, credited),
+    }
+    changes = {
+        **_member_changes(db, decided_members, run_date),
+        "catalog_items": Change(append=new_items.drop("seq"), upsert=circulated_items(all_items, with_outcome(lent, "lent"), releases)),
+        "loans": _loan_change(db, checkouts.new_loans(lent), booked, daily_rate),
+        "overdue_fines": Change(append=new_fines, upsert=stack([credited, refreshed])),
+        "repayments": Change(append=recorded.drop("seq")),
+    }
+    return Result(decided, changes)
+
+
+def _member_changes(db: Database, decided: DataFrame, run_date: date) -> dict[str, Change]:
+    """A member who is patched and then removed is archived as patched."""
+    added, leavers = registrations.new_members(decided), with_outcome(decided, "archived").select("member_id")
+    touches = decided.where(F.col("outcome") == "updated").unionByName(leavers, allowMissingColumns=True)
+    touched = materialize(patches.patched_members(stack([db.members, added]), touches))
+    return {
+        "members": Change(append=added, upsert=touched.join(leavers, "member_id", "left_anti"), delete=leavers),
+        "archived_members": Change(append=removals.archive_rows(touched, leavers, run_date)),
+    }
+
+
+def _loan_change(db: Database, new_loans: DataFrame, booked: DataFrame, daily_rate: Decimal) -> Change:
+    """A loan ends up with its last return date and the fee of its last late one. All other late loans are re-priced."""
+    last_fee = F.max_by(late_fee(daily_rate), F.when(is_late(), F.col("seq")))
+    closed = booked.groupBy("loan_id", "member_id", "item_id", "date_taken_out", "due_date").agg(
+        F.max_by("date_returned", "seq").alias("date_returned"), F.coalesce(last_fee, F.max("overdue_fee")).alias("overdue_fee")
+    )
+    repriced = not_matching(fees.repriced_loans(db.loans, daily_rate), booked, "loan_id")
+    return Change(append=fees.with_assessed_fees(new_loans, daily_rate), upsert=stack([closed.select(LOANS.columns), repriced]))

@@ -1,0 +1,152 @@
+"""Member requests in the order they arrived: who is a member, and who holds which email, at every moment.
+
+Whether a request succeeds depends on which earlier ones did. ``settle`` starts from a guess and judges all requests
+against it in parallel, again and again, until no verdict changes. Each pass gets at least the earliest wrong verdict
+right, so the result is exactly that of handling the requests one at a time. The number of passes is the length of the
+longest chain of requests that overturn each other, not the number of requests.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loanshelf.changes.patches import is_invalid_patch
+from loanshelf.changes.registrations import highest_member_id, is_invalid_registration
+from loanshelf.changes.removals import obstacles
+from loanshelf.functions.conditions import first_that_holds, is_true
+from loanshelf.functions.text import email_key, match_key
+from loanshelf.operators.frames import stack
+from loanshelf.operators.joins import attach, matching, rows_named
+from loanshelf.operators.numbering import number_rows
+from loanshelf.operators.ordered import OrderedGroups, running_sum
+from loanshelf.sources.database import Database
+from loanshelf.sources.scratch import materialize
+
+_PER_MEMBER = OrderedGroups(keys=["member_id"], order=["seq"])
+_PER_EMAIL = OrderedGroups(keys=["address"], order=["seq"])
+_ACCEPTED = ("added", "updated", "archived")
+
+
+def _is(kind: str) -> Column:
+    return F.col("request_kind") == kind
+
+
+def _is_accepted() -> Column:
+    return F.col("outcome").isin(*_ACCEPTED)
+
+
+def _outcome(is_member: Column, email_is_taken: Column, email_is_archived: Column) -> Column:
+    is_referenced = (F.col("obstacle") == "referenced") | (F.col("first_use_seq") < F.col("seq"))
+    return first_that_holds(
+        {
+            "unknown_member": ~_is("add") & ~is_member,
+            "invalid": F.col("is_invalid"),
+            "email_taken": email_is_taken,
+            "added": _is("add"),
+            "updated": _is("update"),
+            "referenced": is_referenced,
+            "archive_conflict": F.col("obstacle").isNotNull() | email_is_archived,
+        },
+        otherwise="archived",
+    )
+
+
+class MemberReplay:
+    """The requests of the member feed, with all that the stored tables have to say about them, read once."""
+
+    def __init__(self, db: Database, requests: DataFrame):
+        self._highest_id = highest_member_id(db)
+        is_invalid = (_is("add") & is_invalid_registration()) | (_is("update") & is_invalid_patch())
+        stored = rows_named(db.members, requests, "member_id").select(
+            "member_id", F.lit(True).alias("is_stored"), match_key("email").alias("stored_email_key")
+        )
+        events = requests.withColumn("member_id", F.when(~_is("add"), F.col("member_id"))).select(
+            "seq", "request_kind", "member_id", email_key(), is_invalid.alias("is_invalid")
+        )
+        self._events = materialize(attach(events, stored.join(obstacles(db, requests), "member_id", "full"), "member_id"))
+
+        addresses = self._events.select(F.explode(F.array("email_key", "stored_email_key")).alias("address"))
+        holders = stack(
+            rows.select(match_key("email").alias("address"), F.lit(is_current).alias("is_current"))
+            for rows, is_current in ((db.members, True), (db.archived_members, False))
+        )
+        self._opening_counts = materialize(
+            matching(holders, addresses, "address")
+            .groupBy("address")
+            .agg(F.count_if("is_current").alias("to_members"), F.count_if(~F.col("is_current")).alias("to_archive"))
+        )
+
+    def settle(self, first_uses: DataFrame, guess: DataFrame | None = None) -> DataFrame:
+        """The ``outcome`` and ``member_id`` of every ``seq``, starting from the verdicts in ``guess`` if there are any.
+
+        ``first_uses`` has the ``first_use_seq`` at which a new loan or payment first names a member.
+        """
+        events = attach(self._events, first_uses, "member_id")
+        if guess is None:
+            events = events.withColumn("outcome", _outcome(is_true("is_stored"), F.lit(False), F.lit(False)))
+        else:
+            events = events.join(guess.select("seq", "outcome"), "seq")
+        verdicts = self._numbered(events.withColumn("is_overturned", F.lit(True)))
+        while not verdicts.where("is_overturned").isEmpty():
+            verdicts = self._numbered(self._judged_again(verdicts))
+        return verdicts.select("seq", "member_id", "outcome")
+
+    def _numbered(self, verdicts: DataFrame) -> DataFrame:
+        numbered = number_rows(verdicts, "new_id", order=["seq"], after=self._highest_id, where=F.col("outcome") == "added")
+        return numbered.withColumn("member_id", F.when(_is("add"), F.col("new_id")).otherwise(F.col("member_id"))).drop("new_id")
+
+    def _judged_again(self, verdicts: DataFrame) -> DataFrame:
+        """Each request judged against the state that the earlier ``verdicts`` imply."""
+        ledger = _email_entries(_with_member_state(verdicts)).unionByName(self._opening_counts, allowMissingColumns=True)
+        counted = _PER_EMAIL.before(
+            _PER_EMAIL.slice(materialize(ledger)), in_members=running_sum("to_members"), in_archive=running_sum("to_archive")
+        )
+        outcome = _outcome(F.col("is_member"), F.col("takes_email") & (F.col("in_members") > 0), F.col("in_archive") > 0)
+        judged = counted.where("is_request").withColumns({"outcome": outcome, "is_overturned": outcome != F.col("outcome")})
+        return judged.select(verdicts.columns)
+
+
+def _with_member_state(verdicts: DataFrame) -> DataFrame:
+    """Adds ``is_member`` and ``current_email_key`` as they are just before each request."""
+    sets_email = _is_accepted() & (_is("add") | (_is("update") & F.col("email_key").isNotNull()))
+    history = _PER_MEMBER.before(
+        _PER_MEMBER.slice(verdicts),
+        last_change=_PER_MEMBER.latest("outcome", where=_is_accepted()),
+        last_email=_PER_MEMBER.latest("email_key", where=sets_email),
+    )
+    current_email = F.when(F.col("last_email").isNull(), F.col("stored_email_key")).otherwise(F.col("last_email.email_key"))
+    is_member = F.coalesce(F.col("last_change.outcome") != "archived", is_true("is_stored"))
+    return history.select(*verdicts.columns, is_member.alias("is_member"), current_email.alias("current_email_key"))
+
+
+def _email_entries(states: DataFrame) -> DataFrame:
+    """What each request adds to the number of members and of archived members at an ``address``.
+
+    A request has an entry at the address it asks about (``is_request``). An accepted change of email has a second one
+    at the address it gives up.
+    """
+    new, current = F.col("email_key"), F.col("current_email_key")
+    changes_email = _is("update") & new.isNotNull() & ~new.eqNullSafe(current)
+    takes_email = _is("add") | changes_email
+    arrives, leaves = (takes_email & _is_accepted()).cast("int"), (F.col("outcome") == "archived").cast("int")
+
+    def entry(address: Column, to_members: Column, to_archive: Column, is_request: bool) -> Column:
+        columns = {"address": address, "to_members": to_members, "to_archive": to_archive, "is_request": F.lit(is_request)}
+        return F.struct([value.alias(name) for name, value in columns.items()])
+
+    asked = entry(F.when(_is("remove"), current).otherwise(new), arrives - leaves, leaves, is_request=True)
+    given_up = F.when(changes_email & _is_accepted(), entry(current, F.lit(-1), F.lit(0), is_request=False))
+    return states.select("*", takes_email.alias("takes_email"), F.inline(F.array_compact(F.array(asked, given_up))))
+
+
+def lifetimes(verdicts: DataFrame) -> DataFrame:
+    """For the members who come or go, the ``joined_seq`` and ``left_seq`` at which they do."""
+    return (
+        verdicts.where(F.col("outcome").isin("added", "archived"))
+        .groupBy("member_id")
+        .agg(
+            F.min(F.when(F.col("outcome") == "added", F.col("seq"))).alias("joined_seq"),
+            F.min(F.when(F.col("outcome") == "archived", F.col("seq"))).alias("left_seq"),
+        )
+    )

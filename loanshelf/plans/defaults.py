@@ -1,0 +1,22 @@
+"""The parameters that the named jobs use unless told otherwise: those of the March 2023 run.
+
+They are fixed so that a job gives the same rows whenever it is run. Pass ``None`` for a time or a run date to use the
+clock instead.
+"""
+
+from datetime import date, datetime
+
+BOOKS_CLOSED_AT = datetime(2023, 2, 28)
+REPORT_TIME = datetime(2023, 3, 6, 12)
+REPORT_DATE = REPORT_TIME.date()
+RUN_DATE = date(2023, 4, 1)
+
+LOAN_DATE = date(2023, 2, 19)
+MEMBER_ID = 3
+SEARCH_TERM = "of"
+WILDCARD_TERM = "L_NTERN"
+LAST_FULL_YEAR = 2022
+
+RISK_CUTOFF = date(2022, 10, 1)
+TASTE_CUTOFF = date(2022, 12, 1)
+FORECAST_START = date(2023, 2, 1)

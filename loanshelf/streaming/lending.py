@@ -1,0 +1,189 @@
+"""Streams of checkouts, returns and payments.
+
+Where requests compete, a job saves the one that is winning so far. A cycle lets the new requests compete with only
+those, under the rule of the batch operator. A request that has lost can never win later, so nothing else is needed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanshelf.changes import checkouts, fees, payments, returns
+from loanshelf.changes.requests import CHECKOUTS, PAYMENTS, REFUSED_REQUESTS, RETURNS, with_outcome
+from loanshelf.functions.dates import is_back, is_late
+from loanshelf.functions.money import total_of
+from loanshelf.operators.frames import stack
+from loanshelf.operators.joins import attach, matching, rows_named, with_flag
+from loanshelf.operators.numbering import number_rows
+from loanshelf.schema import AMOUNT, AVAILABLE, CHECKOUT_REQUESTS, ID, ON_LOAN, PAYMENT_REQUESTS, RETURN_REQUESTS, TOTAL
+from loanshelf.sources.scratch import materialize
+from loanshelf.sources.store import Change, Snapshot
+from loanshelf.streaming.service import Cycle, StreamJob
+
+WINNING_CHECKOUTS = "winning_checkouts"
+DECIDING_RETURNS = "deciding_returns"
+ISSUED_FINES = "issued_fines"
+PAID_FINES = "paid_fines"
+
+_WINNER_COLUMNS = ["item_id", *(name for name in CHECKOUT_REQUESTS.columns if name != "item_id")]
+
+
+def contest_items(cycle: Cycle, kept: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The standing winners of the items now asked for, and all contenders judged. Winners also keep the ids ``kept``."""
+    arrivals = cycle.arrivals[CHECKOUT_REQUESTS.name]
+    layout = arrivals.withColumns({name: F.lit(None).cast(ID) for name in kept})
+    standing = rows_named(cycle.current.table_or_empty(WINNING_CHECKOUTS, like=layout), arrivals, "item_id")
+    return standing, checkouts.judge_checkouts(cycle.opening, stack([arrivals, standing.drop(*kept)]))
+
+
+def winning_checkouts(decided: DataFrame, kept: Sequence[str] = ()) -> Change:
+    return Change(upsert=with_outcome(decided, "lent").select(*_WINNER_COLUMNS, *kept))
+
+
+def _fold_checkouts(cycle: Cycle) -> Snapshot:
+    """A late request with a lower seq takes over the item's loan, id included, and the earlier winner is refused."""
+    standing, judged = contest_items(cycle, kept=["loan_id"])
+    is_new = F.col("loan_id").isNull()
+    decided = number_rows(
+        attach(judged, standing.select("item_id", "loan_id"), "item_id").withColumn("is_new", is_new),
+        "new_loan_id",
+        order=["seq"],
+        after=cycle.current.highest_id("loans"),
+        where=(F.col("outcome") == "lent") & is_new,
+    ).withColumn("loan_id", F.coalesce("loan_id", "new_loan_id"))
+    opened = checkouts.new_loans(decided.where("is_new"))
+    return cycle.current.stage(
+        {
+            "loans": Change(append=opened, upsert=checkouts.new_loans(decided.where(~F.col("is_new")))),
+            "catalog_items": Change(upsert=checkouts.items_with_status(cycle.opening.catalog_items, opened, ON_LOAN)),
+            WINNING_CHECKOUTS: winning_checkouts(decided, kept=["loan_id"]),
+            REFUSED_REQUESTS: Change(append=CHECKOUTS.refusals(decided)),
+        }
+    )
+
+
+def opened_loans(saved: Snapshot) -> DataFrame:
+    """The loans that the checkout stream has opened, each with the ``seq`` of its request."""
+    loans = saved.loans.join(saved[WINNING_CHECKOUTS].select("loan_id", "seq"), "loan_id")
+    return loans.select("item_id", "loan_id", "seq", "member_id", "date_taken_out", "due_date", "date_returned", "overdue_fee")
+
+
+ReturnEffect = Callable[[Snapshot, Snapshot, DataFrame], dict[str, Change]]
+
+
+def _fold_returns(effects: Sequence[ReturnEffect], cycle: Cycle) -> Snapshot:
+    """Book the deciding return of each loan that has a new request, then its ``effects`` on the other tables."""
+    arrivals = cycle.arrivals[RETURN_REQUESTS.name]
+    standing = rows_named(cycle.current.table_or_empty(DECIDING_RETURNS, like=arrivals), arrivals, "loan_id")
+    loans = materialize(rows_named(cycle.opening.loans, arrivals, "loan_id"))
+    decided = materialize(returns.judge_returns(stack([arrivals, standing.select(arrivals.columns)]), loans))
+    returned = with_outcome(decided, "returned").withColumn("frees_item", returns.frees_item())
+    deciding = returned.select("loan_id", "seq", "requested_at", "date_returned", "item_id", "frees_item")
+    draft = cycle.current.stage(
+        {
+            "loans": Change(upsert=returns.closed_loans(returned)),
+            DECIDING_RETURNS: Change(upsert=deciding),
+            REFUSED_REQUESTS: Change(append=RETURNS.refusals(decided)),
+        }
+    )
+    for effect in effects:
+        draft = draft.stage(effect(cycle.opening, draft, returned))
+    return draft
+
+
+def _issue_fines(opening: Snapshot, draft: Snapshot, returned: DataFrame) -> dict[str, Change]:
+    """A correction replaces or withdraws a fine of this stream. The loan keeps its fine id, which is never reused."""
+    issued = draft.table_or_empty(ISSUED_FINES, like=opening.overdue_fines.select("loan_id", "overdue_fine_id"))
+    highest_id = issued.agg(F.max("overdue_fine_id")).first()[0]
+    unfined = with_flag(returned, "is_fined", returns.fined_loan_ids(opening, returned)).where(~F.col("is_fined"))
+    loans = number_rows(
+        unfined.join(issued, "loan_id", "left"),
+        "fresh_id",
+        order=["seq"],
+        after=opening.highest_id("overdue_fines") if highest_id is None else highest_id,
+        where=is_late() & F.col("overdue_fine_id").isNull(),
+    )
+    fresh = fees.new_fines(loans.withColumnRenamed("fresh_id", "new_fine_id"))
+    revised = fees.new_fines(loans.where(is_late()).withColumnRenamed("overdue_fine_id", "new_fine_id"))
+    withdrawn = loans.where(~is_late() & F.col("overdue_fine_id").isNotNull())
+    return {
+        "overdue_fines": Change(append=fresh, upsert=revised, delete=withdrawn),
+        ISSUED_FINES: Change(append=fresh.select(issued.columns)),
+    }
+
+
+def _release_items(opening: Snapshot, draft: Snapshot, returned: DataFrame) -> dict[str, Change]:
+    """A correction to the blank date gives the item its opening status back, and the fines their opening balance."""
+    items = _with_releasing_loans(rows_named(opening.catalog_items, returned, "item_id"), draft)
+    status = F.when(F.col("releasing_loans") > 0, AVAILABLE).otherwise(F.col("item_status_id"))
+    stale = opening.overdue_fines.where(fees.has_stale_balance()).join(returned.select("loan_id", "date_returned"), "loan_id")
+    balance = F.when(is_back(), fees.true_balance()).otherwise(F.col("outstanding_balance"))
+    return {
+        "catalog_items": Change(upsert=items.withColumn("item_status_id", status).drop("releasing_loans")),
+        "overdue_fines": Change(upsert=stale.withColumn("outstanding_balance", balance).drop("date_returned")),
+    }
+
+
+def _with_releasing_loans(items: DataFrame, saved: Snapshot) -> DataFrame:
+    counts = saved[DECIDING_RETURNS].where("frees_item").groupBy("item_id").count()
+    return items.join(counts, "item_id", "left").withColumn("releasing_loans", F.zeroifnull("count")).drop("count")
+
+
+def issued_fines(saved: Snapshot) -> DataFrame:
+    """The fines that the return stream has issued and not withdrawn, each with the date it is for."""
+    returns_by_fine = saved[ISSUED_FINES].join(saved[DECIDING_RETURNS], "loan_id").select("overdue_fine_id", "date_returned")
+    return saved.overdue_fines.join(returns_by_fine, "overdue_fine_id").select(
+        "loan_id",
+        "overdue_fine_id",
+        "member_id",
+        "date_returned",
+        *(F.col(name).cast(AMOUNT) for name in ("overdue_fine", "amount_repaid", "outstanding_balance")),
+    )
+
+
+def item_releases(saved: Snapshot) -> DataFrame:
+    """Every item's status, and the number of returned loans that have released it."""
+    return _with_releasing_loans(saved.catalog_items.select("item_id", "item_status_id"), saved)
+
+
+def _fold_payments(cycle: Cycle) -> Snapshot:
+    """A fine's repaid amount is that of its payment with the highest seq, whenever that arrived."""
+    screened = payments.with_payment_parties(cycle.opening, cycle.arrivals[PAYMENT_REQUESTS.name])
+    decided = payments.decide_payments(screened, cycle.current.highest_id("repayments"))
+    recorded = payments.recorded_payments(decided)
+    singles = recorded.select(
+        "overdue_fine_id", "seq", "amount_repaid", F.lit(1).alias("payments"), F.col("amount_repaid").alias("paid_total")
+    )
+    standing = rows_named(cycle.current.table_or_empty(PAID_FINES, like=singles), recorded, "overdue_fine_id")
+    totals = stack([singles, standing]).groupBy("overdue_fine_id").agg(
+        F.max("seq").alias("seq"),
+        F.max_by("amount_repaid", "seq").alias("amount_repaid"),
+        F.sum("payments").alias("payments"),
+        total_of("paid_total").alias("paid_total"),
+    )
+    return cycle.current.stage(
+        {
+            "repayments": Change(append=recorded.drop("seq")),
+            "overdue_fines": Change(upsert=payments.credited_fines(cycle.opening.overdue_fines, totals)),
+            PAID_FINES: Change(upsert=totals),
+            REFUSED_REQUESTS: Change(append=PAYMENTS.refusals(decided)),
+        }
+    )
+
+
+def paid_fines(saved: Snapshot) -> DataFrame:
+    """The fines that the payment stream has credited, with the number and the sum of those payments."""
+    return saved.overdue_fines.join(saved[PAID_FINES].drop("amount_repaid"), "overdue_fine_id").select(
+        "overdue_fine_id", "payments", "paid_total", F.col("amount_repaid").cast(AMOUNT), F.col("outstanding_balance").cast(TOTAL)
+    )
+
+
+CHECKOUT_STREAM = StreamJob("checkouts", (CHECKOUT_REQUESTS,), _fold_checkouts)
+FINE_STREAM = StreamJob("fines", (RETURN_REQUESTS,), partial(_fold_returns, [_issue_fines]))
+ITEM_RELEASE_STREAM = StreamJob("item_release", (RETURN_REQUESTS,), partial(_fold_returns, [_release_items]))
+RETURN_STREAM = StreamJob("returns", (RETURN_REQUESTS,), partial(_fold_returns, [_issue_fines, _release_items]))
+PAYMENT_STREAM = StreamJob("payments", (PAYMENT_REQUESTS,), _fold_payments)
