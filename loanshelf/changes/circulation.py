@@ -39,10 +39,10 @@ def judge_in_order(checkouts: DataFrame, releases: DataFrame) -> DataFrame:
     events = checkouts.withColumn("is_checkout", F.lit(True)).unionByName(
         _events(releases, is_checkout=False), allowMissingColumns=True
     )
-    affects_item = ~F.col("is_checkout") | checkout_refusal().isNull()
+    status, previous = F.col("item_status_id"), F.col("previous")
+    affects_item = ~F.col("is_checkout") | (checkout_refusal().isNull() & status.isNotNull())
     events = _PER_ITEM.before(_PER_ITEM.slice(materialize(events)), previous=_PER_ITEM.latest(where=affects_item))
 
-    status, previous = F.col("item_status_id"), F.col("previous")
     is_available = status.isNotNull() & F.coalesce(~previous["is_checkout"], status == AVAILABLE)
     judged = events.where("is_checkout").withColumn("outcome", checkout_outcome(is_available))
     freed_by_seq = F.when(F.col("outcome") == "lent", previous["seq"])

@@ -36,6 +36,8 @@ def member_segments(db: Database, segments: int = 5, seed: int = 1) -> DataFrame
 
     point = [(measure - mean) / spread if spread > 1e-9 else F.lit(0.0) for measure, (mean, spread) in zip(measures, scales)]
     points = habits.select(array_to_vector(F.array(point)).alias("features"))
-    centres = sorted(centre.tolist() for centre in KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points).clusterCenters())
+    # The block solver fails when there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array([sum((value - middle) ** 2 for value, middle in zip(point, centre)) for centre in centres])
     return habits.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int"))
