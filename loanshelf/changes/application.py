@@ -6,8 +6,19 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 
-from loanshelf.changes import cataloguing, checkouts, circulation, patches, payments, registrations, removals, replay, requests, returns
-from loanshelf.changes.workflow import Workflow
+from loanshelf.changes import (
+    cataloguing,
+    checkouts,
+    circulation,
+    patches,
+    payments,
+    registrations,
+    removals,
+    requests,
+    returns,
+)
+from loanshelf.changes.replay import run as replay
+from loanshelf.changes.workflow import Workflow, side_by_side
 from loanshelf.functions.money import DAILY_RATE
 
 
@@ -40,7 +51,9 @@ def record_repayments(cumulative: bool = False) -> Workflow:
 
 
 def replay_circulation(daily_rate: Decimal = DAILY_RATE) -> Workflow:
-    return Workflow(partial(circulation.replay_circulation, daily_rate=daily_rate), (requests.CHECKOUTS, requests.RETURNS))
+    return Workflow(
+        partial(circulation.replay_circulation, daily_rate=daily_rate), (requests.CHECKOUTS, requests.RETURNS)
+    )
 
 
 def replay_all(run_date: date | None = None, daily_rate: Decimal = DAILY_RATE) -> Workflow:
@@ -50,10 +63,8 @@ def replay_all(run_date: date | None = None, daily_rate: Decimal = DAILY_RATE) -
 def feed_by_feed(run_date: date | None = None, daily_rate: Decimal = DAILY_RATE) -> list[Workflow]:
     """A full run. New items and members can take part in its checkouts, and whoever has just borrowed can't leave."""
     return [
-        add_items(),
-        add_members(),
-        checkout_items(),
-        patch_members(),
+        side_by_side(add_items(), add_members()),
+        side_by_side(checkout_items(), patch_members()),
         record_returns(daily_rate),
         record_repayments(),
         remove_members(run_date),

@@ -14,6 +14,7 @@ from loanshelf.operators.joins import attach, rows_named, with_presence
 from loanshelf.operators.numbering import number_rows
 from loanshelf.schema import AVAILABLE, CHECKOUT_REQUESTS, LOANS, ON_LOAN
 from loanshelf.sources.database import Database
+from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change
 
 
@@ -31,17 +32,11 @@ def judge_checkouts(db: Database, requests: DataFrame) -> DataFrame:
 
     An available item goes to the earliest complete request by a member, so a refused request blocks nobody.
     """
-    screened = with_presence(requests, db.members, "member_id", "is_member")
+    screened = materialize(with_presence(requests, db.members, "member_id", "is_member"))
     first_sound_seq = F.min(F.when(checkout_refusal().isNull(), F.col("seq")))
-    items = (
-        rows_named(db.catalog_items, requests, "item_id")
-        .join(screened.groupBy("item_id").agg(first_sound_seq.alias("first_seq")), "item_id")
-        .select(
-            "item_id",
-            "item_status_id",
-            F.when(F.col("item_status_id") == AVAILABLE, F.col("first_seq")).alias("lent_seq"),
-        )
-    )
+    first_requests = screened.groupBy("item_id").agg(first_sound_seq.alias("first_seq"))
+    lent_seq = F.when(F.col("item_status_id") == AVAILABLE, F.col("first_seq")).alias("lent_seq")
+    items = db.catalog_items.join(first_requests, "item_id").select("item_id", "item_status_id", lent_seq)
     return attach(screened, items, "item_id").select(
         *requests.columns,
         checkout_outcome(F.col("seq") == F.col("lent_seq")).alias("outcome"),
@@ -78,4 +73,6 @@ def receipts(log: DataFrame) -> DataFrame:
     """Log entries with the fee that each new loan starts with."""
     fee = LOANS.field("overdue_fee")
     opening_fee = F.when(F.col("outcome") == "lent", F.lit(fee.default).cast(fee.type))
-    return log.select("seq", "outcome", "loan_id", "member_id", "item_id", opening_fee.alias(fee.name), "item_status_id")
+    return log.select(
+        "seq", "outcome", "loan_id", "member_id", "item_id", opening_fee.alias(fee.name), "item_status_id"
+    )

@@ -13,7 +13,7 @@ from loanshelf.changes.returns import closed_loans, frees_item, judge_returns
 from loanshelf.changes.workflow import Result
 from loanshelf.functions.money import DAILY_RATE
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import attach, rows_named, with_presence
+from loanshelf.operators.joins import attach, fetch_named, rows_named, with_presence
 from loanshelf.operators.ordered import OrderedGroups
 from loanshelf.schema import AVAILABLE, CATALOG_ITEMS, CHECKOUT_REQUESTS, ON_LOAN
 from loanshelf.sources.database import Database
@@ -21,7 +21,7 @@ from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change
 
 # On equal seq a release comes before a checkout.
-_PER_ITEM = OrderedGroups(keys=["item_id"], order=["seq", "is_checkout"])
+_EVENT_ORDER = ["seq", "is_checkout"]
 
 
 def _events(rows: DataFrame, is_checkout: bool) -> DataFrame:
@@ -41,7 +41,8 @@ def judge_in_order(checkouts: DataFrame, releases: DataFrame) -> DataFrame:
     )
     status, previous = F.col("item_status_id"), F.col("previous")
     affects_item = ~F.col("is_checkout") | (checkout_refusal().isNull() & status.isNotNull())
-    events = _PER_ITEM.before(_PER_ITEM.slice(materialize(events)), previous=_PER_ITEM.latest(where=affects_item))
+    per_item = OrderedGroups(materialize(events), keys=["item_id"], order=_EVENT_ORDER)
+    events = per_item.before(per_item.rows, previous=per_item.latest(where=affects_item))
 
     is_available = status.isNotNull() & F.coalesce(~previous["is_checkout"], status == AVAILABLE)
     judged = events.where("is_checkout").withColumn("outcome", checkout_outcome(is_available))
@@ -52,17 +53,19 @@ def judge_in_order(checkouts: DataFrame, releases: DataFrame) -> DataFrame:
 def circulated_items(items: DataFrame, lent: DataFrame, releases: DataFrame) -> DataFrame:
     """The items that were lent or released, with the status that the last such event leaves them in."""
     events = stack([_events(lent, is_checkout=True), _events(releases, is_checkout=False)])
-    last = events.groupBy("item_id").agg(F.max(F.struct(*_PER_ITEM.order))["is_checkout"].alias("is_out"))
+    last = events.groupBy("item_id").agg(F.max(F.struct(*_EVENT_ORDER))["is_checkout"].alias("is_out"))
     status = F.when(F.col("is_out"), ON_LOAN).otherwise(AVAILABLE)
     return items.join(last, "item_id").withColumn("item_status_id", status).select(CATALOG_ITEMS.columns)
 
 
-def replay_circulation(db: Database, checkouts: DataFrame, returns: DataFrame, daily_rate: Decimal = DAILY_RATE) -> Result:
+def replay_circulation(
+    db: Database, checkouts: DataFrame, returns: DataFrame, daily_rate: Decimal = DAILY_RATE
+) -> Result:
     """Open and close loans and move their items. A stored loan is closed by its first return that can be booked.
 
     Fees are set on the closed loans; their fines are left to ``fees.missing_fines``.
     """
-    named_loans = rows_named(db.loans, returns, "loan_id")
+    named_loans = fetch_named(db.loans, returns, "loan_id")
     decided_returns = materialize(judge_returns(returns, named_loans, daily_rate, first_decides=True))
     returned = with_outcome(decided_returns, "returned")
     releases = returned.where(frees_item())

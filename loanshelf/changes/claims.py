@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanshelf.operators.joins import matching, not_matching
+from loanshelf.operators.joins import rows_named
+from loanshelf.sources.scratch import materialize
 
 
 def first_claims(claims: DataFrame, held: DataFrame, claimant: Column | str) -> DataFrame:
     """For each claimed value that isn't ``held`` yet, the ``claimant`` of its earliest request, as ``first_claimant``.
 
-    A value consists of the columns of ``held``. Claims are reduced by an aggregate, so any number of them may be for
-    the same value, and ``held`` is narrowed to the claimed values before it is shuffled.
+    A value consists of the columns of ``held``, compared as one struct so that null equals null. Both sides are
+    reduced to one row per value before they are joined, so any number of rows may have the same value.
     """
-    value = held.columns
-    earliest = claims.groupBy(*value).agg(F.min_by(claimant, "seq").alias("first_claimant"))
-    return not_matching(earliest, matching(held, claims, *value), *value)
+    value = F.struct(*held.columns).alias("value")
+    earliest = claims.groupBy(value).agg(F.min_by(claimant, "seq").alias("first_claimant"))
+    taken = rows_named(held.select(value).distinct(), claims.select(value), "value")
+    return earliest.join(taken, "value", "left_anti").select("value.*", "first_claimant")
 
 
 def with_first_claim(requests: DataFrame, held: DataFrame, is_valid: Column) -> DataFrame:
     """``requests`` with ``is_first``: true for the earliest valid request for each value that isn't ``held`` yet."""
+    requests = materialize(requests)
     winners = first_claims(requests.where(is_valid), held, "seq").select("first_claimant")
     joined = requests.join(winners, F.col("seq") == F.col("first_claimant"), "left")
     return joined.withColumn("is_first", F.col("first_claimant").isNotNull()).drop("first_claimant")

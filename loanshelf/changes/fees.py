@@ -22,7 +22,8 @@ def with_assessed_fees(loans: DataFrame, daily_rate: Decimal = DAILY_RATE) -> Da
 
 def repriced_loans(loans: DataFrame, daily_rate: Decimal = DAILY_RATE) -> DataFrame:
     """Only the loans that ``with_assessed_fees`` changes."""
-    return with_assessed_fees(loans.where(~assessed_fee(daily_rate).eqNullSafe(F.col("overdue_fee"))), daily_rate)
+    is_mispriced = is_late() & ~assessed_fee(daily_rate).eqNullSafe(F.col("overdue_fee"))
+    return with_assessed_fees(loans.where(is_mispriced), daily_rate)
 
 
 def fee_changes(loans: DataFrame, daily_rate: Decimal = DAILY_RATE) -> DataFrame:

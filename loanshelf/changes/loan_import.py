@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from loanshelf.functions.conditions import first_that_holds
 from loanshelf.functions.rules import breaks_rules
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import rows_named, with_flag
+from loanshelf.operators.joins import matching, not_matching, rows_named, with_flag
+from loanshelf.operators.parallel import map_concurrently
 from loanshelf.schema import LOANS
 from loanshelf.sources.csv_files import UNREADABLE_LINE
 from loanshelf.sources.scratch import materialize
@@ -22,24 +23,37 @@ def import_loans(db: Snapshot, rows: DataFrame) -> dict[str, Change]:
 
     A row that is stored already is skipped, and one that was refused for the same reason before isn't listed again,
     so loading the same files twice adds nothing. Rows that differ but share an id are refused.
+
+    The faulty ids are worked out first, from single columns. As long as they are few, whole rows are never shuffled.
     """
-    stored = rows_named(db.loans, rows, "loan_id")
-    unseen = rows.subtract(stored.withColumn(UNREADABLE_LINE, F.lit(None).cast("string")))
-    id_counts = stack([unseen.select("loan_id"), stored.select("loan_id")]).groupBy("loan_id").count()
+    rows = materialize(rows)
+    stored = rows_named(db.loans, rows, "loan_id").withColumn(UNREADABLE_LINE, F.lit(None).cast("string"))
+    repeated_ids, unknown_members, unknown_items = map_concurrently(
+        db.spark,
+        materialize,
+        [
+            stack([rows, stored]).groupBy("loan_id").count().where(F.col("count") > 1),
+            not_matching(rows.select("member_id").distinct(), db.members, "member_id"),
+            not_matching(rows.select("item_id").distinct(), db.catalog_items, "item_id"),
+        ],
+    )
+    variants = matching(stack([rows, stored]), repeated_ids, "loan_id").distinct()
+    shared_ids = variants.groupBy("loan_id").count().where(F.col("count") > 1).select("loan_id")
+    repeated = with_flag(variants.subtract(matching(stored, repeated_ids, "loan_id")), "shares_id", shared_ids)
+    single = not_matching(rows, repeated_ids, "loan_id").withColumn("shares_id", F.lit(False))
 
-    screened = with_flag(unseen, "shares_id", id_counts.where(F.col("count") > 1).select("loan_id"))
-    screened = with_flag(screened, "is_member", db.members.select("member_id"))
-    screened = with_flag(screened, "is_item", db.catalog_items.select("item_id"))
+    screened = stack([single, materialize(repeated)])
+    screened = with_flag(with_flag(screened, "lacks_member", unknown_members), "lacks_item", unknown_items)
     reason = first_that_holds(
         {
             "unreadable": F.col(UNREADABLE_LINE).isNotNull(),
-            "invalid": breaks_rules(LOANS.fields),
+            "invalid": breaks_rules(LOANS.fields, except_for="range"),
             "duplicate_id": F.col("shares_id"),
-            "unknown_member": ~F.col("is_member"),
-            "unknown_item": ~F.col("is_item"),
+            "unknown_member": F.col("lacks_member"),
+            "unknown_item": F.col("lacks_item"),
         }
     )
-    judged = materialize(screened.select(*rows.columns, reason.alias("reason")))
+    judged = screened.select(*rows.columns, reason.alias("reason"))
     refused = judged.where(F.col("reason").isNotNull())
     return {
         "loans": Change(append=judged.where(F.col("reason").isNull()).select(LOANS.columns)),

@@ -24,8 +24,8 @@ def with_payment_parties(db: Database, requests: DataFrame) -> DataFrame:
     return with_flag(with_presence(requests, db.members, "member_id", "is_member"), "is_fine", known_fines)
 
 
-def decide_payments(screened: DataFrame, highest_repayment_id: int) -> DataFrame:
-    """The ``outcome`` of each screened request, and a ``repayment_id`` for those that are ``recorded``.
+def judge_payments(screened: DataFrame) -> DataFrame:
+    """The ``outcome`` of each request that has been through ``with_payment_parties``.
 
     Sign, size, date and payer are taken as they come; ``quality.reconciliation`` finds the odd ones afterwards.
     """
@@ -38,7 +38,10 @@ def decide_payments(screened: DataFrame, highest_repayment_id: int) -> DataFrame
         },
         otherwise="recorded",
     )
-    judged = screened.withColumn("outcome", outcome).drop("is_member", "is_fine")
+    return screened.withColumn("outcome", outcome).drop("is_member", "is_fine")
+
+
+def with_repayment_ids(judged: DataFrame, highest_repayment_id: int) -> DataFrame:
     is_recorded = F.col("outcome") == "recorded"
     return number_rows(judged, "repayment_id", order=["seq"], after=highest_repayment_id, where=is_recorded)
 
@@ -56,7 +59,7 @@ def with_repaid(fines: DataFrame, repaid: Column) -> DataFrame:
 
 
 def credited_fines(fines: DataFrame, payments: DataFrame, cumulative: bool = False) -> DataFrame:
-    """The fines that ``payments`` pay. The latest payment replaces the repaid amount, unless they are ``cumulative``."""
+    """The fines that ``payments`` pay. The latest replaces the repaid amount, unless they are ``cumulative``."""
     if cumulative:
         paid, repaid = F.sum("amount_repaid"), (F.col("amount_repaid") + F.col("paid")).cast(TOTAL)
     else:
@@ -78,7 +81,7 @@ def with_fine_amounts(decided: DataFrame, credited: DataFrame) -> DataFrame:
 
 def record_repayments(db: Database, requests: DataFrame, cumulative: bool = False) -> Result:
     """Append the sound payments and credit them to their fines. A refused request credits nothing."""
-    decided = decide_payments(with_payment_parties(db, requests), db.highest_id("repayments"))
+    decided = with_repayment_ids(judge_payments(with_payment_parties(db, requests)), db.highest_id("repayments"))
     payments = recorded_payments(decided)
     credited = materialize(credited_fines(db.overdue_fines, payments, cumulative))
     changes = {"repayments": Change(append=payments.drop("seq")), "overdue_fines": Change(upsert=credited)}

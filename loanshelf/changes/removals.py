@@ -13,7 +13,7 @@ from loanshelf.changes.workflow import Result
 from loanshelf.functions.conditions import first_that_holds
 from loanshelf.functions.text import email_key
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import attach, matching, rows_named
+from loanshelf.operators.joins import attach, rows_named
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change
@@ -29,7 +29,7 @@ def obstacles(db: Database, requests: DataFrame) -> DataFrame:
     tables = [(db.loans, True), (db.overdue_fines, True), (db.repayments, True), (db.archived_members, False)]
     mentions = stack(rows.select("member_id", F.lit(is_record).alias("is_record")) for rows, is_record in tables)
     obstacle = F.when(F.bool_or("is_record"), "referenced").otherwise("archive_conflict")
-    return matching(mentions, requests, "member_id").groupBy("member_id").agg(obstacle.alias("obstacle"))
+    return rows_named(mentions.groupBy("member_id").agg(obstacle.alias("obstacle")), requests, "member_id")
 
 
 def judge_removals(db: Database, requests: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def judge_removals(db: Database, requests: DataFrame) -> DataFrame:
     """
     requests = requests.select(REMOVAL_COLUMNS)
     first_requests = requests.groupBy("member_id").agg(F.min("seq").alias("seq"))
-    candidates = materialize(
+    candidates = (
         db.members.select("member_id", email_key())
         .join(first_requests, "member_id")
         .join(obstacles(db, requests), "member_id", "left")

@@ -13,12 +13,13 @@ from loanshelf.changes.requests import RETURNS, with_outcome
 from loanshelf.changes.workflow import Result
 from loanshelf.functions.conditions import first_that_holds
 from loanshelf.functions.dates import is_back, is_late, is_open
-from loanshelf.functions.money import DAILY_RATE, late_fee
+from loanshelf.functions.money import DAILY_RATE, late_fee, total_of
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import attach, matching, rows_named, with_flag
+from loanshelf.operators.joins import attach, rows_named, with_flag
 from loanshelf.operators.numbering import number_rows
-from loanshelf.schema import AVAILABLE, LOANS, TOTAL
+from loanshelf.schema import AVAILABLE, LOANS
 from loanshelf.sources.database import Database
+from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change
 
 
@@ -29,7 +30,7 @@ def loan_details(loans: DataFrame) -> DataFrame:
 
 def fined_loan_ids(db: Database, requests: DataFrame) -> DataFrame:
     """The requested loan ids that have a stored fine. They never get a second one."""
-    return matching(db.overdue_fines.select("loan_id"), requests, "loan_id").distinct()
+    return rows_named(db.overdue_fines.select("loan_id").distinct(), requests, "loan_id")
 
 
 def return_refusal(daily_rate: Decimal = DAILY_RATE) -> Column:
@@ -77,7 +78,7 @@ def record_returns(db: Database, requests: DataFrame, daily_rate: Decimal = DAIL
     """
     named = with_flag(rows_named(db.loans, requests, "loan_id"), "is_fined", fined_loan_ids(db, requests))
     decided = number_rows(
-        judge_returns(requests, named, daily_rate),
+        judge_returns(requests, materialize(named.hint("rebalance")), daily_rate),
         "new_fine_id",
         order=["seq"],
         after=db.highest_id("overdue_fines"),
@@ -99,14 +100,10 @@ def record_returns(db: Database, requests: DataFrame, daily_rate: Decimal = DAIL
 def receipts(saved: Database, log: DataFrame) -> DataFrame:
     """Each loan that a logged request returned, as it is saved now, with its fines' balance and its item's status."""
     returned = with_outcome(log, "returned").groupBy("loan_id").agg(F.max("new_fine_id").alias("new_fine_id"))
-    balances = (
-        matching(saved.overdue_fines, returned, "loan_id")
-        .groupBy("loan_id")
-        .agg(F.sum("outstanding_balance").cast(TOTAL).alias("fine_balance"))
-    )
+    balances = saved.overdue_fines.groupBy("loan_id").agg(total_of("outstanding_balance").alias("fine_balance"))
     return (
         saved.loans.join(returned, "loan_id")
-        .join(balances, "loan_id", "left")
+        .join(rows_named(balances, returned, "loan_id"), "loan_id", "left")
         .join(saved.catalog_items, "item_id", "left")
         .select("loan_id", "date_returned", "overdue_fee", "new_fine_id", "fine_balance", "item_status_id")
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from loanshelf.changes.requests import REFUSED_REQUESTS, RequestType
 from loanshelf.operators.frames import once_each, stack, with_defaults
+from loanshelf.operators.parallel import map_concurrently
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import scratch_scope
 from loanshelf.sources.store import Change, Snapshot
@@ -23,6 +25,11 @@ class Result:
     decided: Mapping[RequestType, DataFrame]
     changes: Mapping[str, Change]
 
+    @staticmethod
+    def combined(parts: Sequence[Result]) -> Result:
+        """One result from several that concern different requests and different tables."""
+        return Result(ChainMap(*(part.decided for part in parts)), ChainMap(*(part.changes for part in parts)))
+
 
 @dataclass(frozen=True)
 class Workflow:
@@ -32,11 +39,23 @@ class Workflow:
     takes: tuple[RequestType, ...]
 
 
+def side_by_side(*workflows: Workflow) -> Workflow:
+    """Several workflows as one step. They must change different tables, and not depend on each other's changes."""
+    takes = tuple(request_type for workflow in workflows for request_type in workflow.takes)
+
+    def operator(db: Database, *batches: DataFrame) -> Result:
+        batch_of = dict(zip(takes, batches))
+        results = map_concurrently(db.spark, lambda flow: flow.operator(db, *map(batch_of.get, flow.takes)), workflows)
+        return Result.combined(results)
+
+    return Workflow(operator, takes)
+
+
 def stage_workflows(draft: Snapshot, workflows: Iterable[Workflow], feeds: Feeds) -> Snapshot:
     """Run the workflows in turn, each on the tables as the one before left them.
 
     The logs of handled requests are written along with the tables, and logged requests are skipped. So a rerun, or
-    a request that is delivered again in a later batch, changes nothing. With nothing to do, ``draft`` itself is returned.
+    a request that is delivered again in a later batch, changes nothing. With nothing to do, the result is ``draft``.
     """
     for workflow in workflows:
         batches = [_pending(draft, request_type, feeds) for request_type in workflow.takes]
@@ -57,7 +76,9 @@ def publish_workflows(current: Snapshot, workflows: Iterable[Workflow], feeds: F
 
 def logged(saved: Snapshot, request_type: RequestType, feeds: Feeds) -> DataFrame:
     """The log entries of the requests in ``feeds``, whichever run handled them."""
-    return saved[request_type.log.name].join(_delivered(request_type, feeds).select("seq").distinct(), "seq", "left_semi")
+    return saved[request_type.log.name].join(
+        _delivered(request_type, feeds).select("seq").distinct(), "seq", "left_semi"
+    )
 
 
 def _delivered(request_type: RequestType, feeds: Feeds) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.operators.frames import stack
+from loanshelf.operators.joins import attach
 from loanshelf.sources.scratch import materialize
 
 # A member's own rate is blended with this many cases at the overall rate.
@@ -43,7 +44,7 @@ def predict_from_track_record(past: DataFrame, future: DataFrame, features: Sequ
 
     inputs = [log_odds(F.zeroifnull("hits"), F.zeroifnull("cases")), *map(_number, features)]
     score = sum((weight * value for weight, value in zip(weights, inputs)), F.lit(intercept))
-    return future.join(records, "member_id", "left").withColumn(name, 1 / (1 + F.exp(-score)))
+    return attach(future, records, "member_id").withColumn(name, 1 / (1 + F.exp(-score)))
 
 
 def _number(feature: Column) -> Column:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.operators.frames import stack, top_per_group
-from loanshelf.operators.joins import matching
+from loanshelf.operators.graphs import both_ways
+from loanshelf.operators.joins import attach, matching
 from loanshelf.operators.numbering import number_rows
-from loanshelf.reports.authors import author_moves, item_authors
+from loanshelf.operators.parallel import run_concurrently
+from loanshelf.reports.authors import Authors
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 
@@ -27,58 +29,69 @@ def recommend_authors(db: Database, cutoff: date, count: int = 10, neighbours: i
     gives one link per loan instead of all pairs in a member's history. Each of a member's loans votes for the
     ``neighbours`` closest to its author. A list that comes out short is filled with the most widely read authors.
     """
+    authors = Authors(db)
     loans = db.loans.where(F.col("date_taken_out") < cutoff).join(db.members, "member_id", "left_semi")
-    tastes = materialize(loans.join(item_authors(db), "item_id").groupBy("member_id", "author").agg(F.count("*").alias("loans")))
-    readers = tastes.groupBy("author").agg(F.count("*").alias("readers"))
-    popularity = number_rows(readers, "rank", order=[F.desc("readers"), "author"])
-
-    closest = materialize(_closest_authors(author_moves(loans, item_authors(db)), popularity, neighbours))
-    votes = tastes.join(closest, "author").select(
-        "member_id", F.col("neighbour").alias("author"), (F.col("loans") * F.col("affinity")).alias("score")
+    tastes = loans.join(authors.of_items, "item_id").groupBy("member_id", "author_no").agg(F.count("*").alias("loans"))
+    tastes, closest = run_concurrently(
+        db.spark, lambda: materialize(tastes), lambda: materialize(_closest_authors(authors.moves(loans), neighbours))
     )
-    voted = materialize(_best_unread(votes, tastes, count))
+    readers = tastes.groupBy("author_no").agg(F.count("*").alias("readers"))
+    popularity = number_rows(readers, "rank", order=[F.desc("readers"), "author_no"])
 
-    sizes = stack([tastes.select("member_id", F.lit(True).alias("is_read")), voted.select("member_id", F.lit(False).alias("is_read"))])
-    sizes = sizes.groupBy("member_id").agg(F.count_if("is_read").alias("read"), F.count_if(~F.col("is_read")).alias("listed"))
-    short = materialize(sizes.where(F.col("listed") < count))
-    taken = matching(stack([tastes.select("member_id", "author"), voted.select("member_id", "author")]), short, "member_id")
-    fillers = (
-        _best_unread(_most_read(short, popularity, count), taken, count)
-        .join(short, "member_id")
-        .select("member_id", (F.col("listed") + F.col("place")).cast("int").alias("place"), "author")
-        .where(F.col("place") <= count)
-    )
-    return stack([voted, fillers])
+    voted = materialize(_best_unread(_votes(tastes, closest.join(popularity, "author_no")), tastes, count))
+    suggestions = stack([voted, _fillers(voted, tastes, popularity, count)])
+    return authors.named(suggestions).select("member_id", "place", "author")
 
 
-def _closest_authors(moves: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    ends = F.array(
-        F.struct("author", F.col("next_author").alias("neighbour")),
-        F.struct(F.col("next_author").alias("author"), F.col("author").alias("neighbour")),
-    )
-    links = moves.select(F.inline(ends), "borrowers").groupBy("author", "neighbour").agg(F.sum("borrowers").alias("links"))
+def _closest_authors(moves: DataFrame, count: int) -> DataFrame:
+    """For each author, the ``count`` others with the most ``links`` to or from them, as one array."""
+    edges = moves.select(F.col("author_no").alias("source"), F.col("next_no").alias("target"), "borrowers")
+    links = both_ways(edges).groupBy("source", "target").agg(F.sum("borrowers").alias("links"))
+    closest = top_per_group(links, ["source"], [F.desc("links"), "target"], count)
+    return closest.groupBy("source").agg(F.collect_list(F.struct("target", "links"))).toDF("author_no", "closest")
+
+
+def _votes(tastes: DataFrame, closest: DataFrame) -> DataFrame:
+    """Scores are whole millionths, which add up to the same total in any order."""
     affinity = (F.col("links") - _LINK_DISCOUNT) / (F.col("readers") + _PRIOR_READERS)
-    closest = top_per_group(links, ["author"], [F.desc("links"), "neighbour"], count).join(popularity, "author")
-    # Whole millionths add up to the same score in any order.
-    return closest.select("author", "neighbour", F.ceil(affinity * 1e6).alias("affinity"))
+    score = F.col("loans") * F.ceil(affinity * 1e6)
+    votes = attach(tastes, closest, "author_no").select("member_id", "loans", "readers", F.inline("closest"))
+    return votes.select("member_id", F.col("target").alias("author_no"), score.alias("score"))
 
 
 def _best_unread(votes: DataFrame, read: DataFrame, count: int) -> DataFrame:
     """Each member's ``count`` authors with the highest total ``score``, apart from those they have ``read``."""
-    vetoes = read.select("member_id", "author", F.lit(None).alias("score"))
+    vetoes = read.select("member_id", "author_no", F.lit(None).alias("score"))
     totals = (
         stack([votes, vetoes])
-        .groupBy("member_id", "author")
+        .groupBy("member_id", "author_no")
         .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_read"))
     )
-    best = top_per_group(totals.where(~F.col("is_read")), ["member_id"], [F.desc("score"), "author"], count)
-    return best.select("member_id", "place", "author")
+    best = top_per_group(totals.where(~F.col("is_read")), ["member_id"], [F.desc("score"), "author_no"], count)
+    return best.select("member_id", "place", "author_no")
 
 
-def _most_read(members: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Votes for the top authors overall: as many as the member has ``read`` plus ``count``, which is always enough."""
-    last_rank = F.col("read") + count
-    blocks = members.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))))
-    ranks = F.sequence("first_rank", F.least(F.col("first_rank") + _RANKS_PER_ROW - 1, last_rank))
-    wanted = blocks.repartition("member_id", "first_rank").select("member_id", F.explode(ranks).alias("rank"))
-    return wanted.join(popularity, "rank").select("member_id", "author", (-F.col("rank")).alias("score"))
+def _fillers(voted: DataFrame, tastes: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """The most widely read authors that complete each short list.
+
+    Among the top ``count`` plus as many as the member has read there are always enough. For a member who has read a
+    great many, those ranks are spread over several tasks.
+    """
+    taken = voted.unionByName(tastes.drop("loans"), allowMissingColumns=True)
+    sizes = taken.groupBy("member_id").agg(F.count("place").alias("listed"), F.count("*").alias("taken"))
+    short = materialize(sizes.where(F.col("listed") < count))
+
+    first_rank, last_rank = F.col("first_rank"), F.col("taken") - F.col("listed") + count
+    votes = (
+        short.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))))
+        .repartition("member_id", "first_rank")
+        .withColumn("rank", F.explode(F.sequence(first_rank, F.least(first_rank + _RANKS_PER_ROW - 1, last_rank))))
+        .join(popularity.hint("shuffle_hash"), "rank")
+        .select("member_id", "author_no", (-F.col("rank")).alias("score"))
+    )
+    return (
+        _best_unread(votes, matching(taken, short, "member_id"), count)
+        .join(short, "member_id")
+        .select("member_id", (F.col("listed") + F.col("place")).cast("int").alias("place"), "author_no")
+        .where(F.col("place") <= count)
+    )

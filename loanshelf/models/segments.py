@@ -16,7 +16,9 @@ def borrowing_habits(db: Database) -> DataFrame:
     """Each borrower's loans, late returns, and days from their last checkout to the library's last."""
     library_last_loan = db.loans.agg(F.max("date_taken_out")).scalar()
     per_member = db.loans.groupBy("member_id").agg(
-        F.count("*").alias("total_loans"), F.count_if(is_late()).alias("late_returns"), F.max("date_taken_out").alias("last_loan")
+        F.count("*").alias("total_loans"),
+        F.count_if(is_late()).alias("late_returns"),
+        F.max("date_taken_out").alias("last_loan"),
     )
     habits = per_member.join(db.members.select("member_id"), "member_id")
     return habits.withColumn("days_idle", F.datediff(library_last_loan, "last_loan")).drop("last_loan")
@@ -34,7 +36,9 @@ def member_segments(db: Database, segments: int = 5, seed: int = 1) -> DataFrame
     if scales[0][0] is None:
         return habits.withColumn("segment", F.lit(1))
 
-    point = [(measure - mean) / spread if spread > 1e-9 else F.lit(0.0) for measure, (mean, spread) in zip(measures, scales)]
+    point = [
+        (measure - mean) / spread if spread > 1e-9 else F.lit(0.0) for measure, (mean, spread) in zip(measures, scales)
+    ]
     points = habits.select(array_to_vector(F.array(point)).alias("features"))
     # The block solver fails when there are fewer different points than segments.
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)

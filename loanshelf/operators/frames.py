@@ -17,8 +17,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def once_each(requests: DataFrame) -> DataFrame:
-    """A feed without its redelivered copies."""
-    return requests.dropDuplicates(["seq"])
+    """A feed without its redelivered copies, which are equal in every column."""
+    return requests.distinct()
 
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:

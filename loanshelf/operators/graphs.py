@@ -1,15 +1,18 @@
-"""Graph algorithms as joins and aggregates. Edges have a ``source`` and a ``target``."""
+"""Graph algorithms as joins and aggregates. Nodes are whole numbers; edges have a ``source`` and a ``target``."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanshelf.operators.frames import stack
 from loanshelf.operators.joins import attach
-from loanshelf.sources.scratch import materialize
+from loanshelf.operators.parallel import map_concurrently
+from loanshelf.sources.scratch import checkpoint, materialize
+
+# Up to this many scores, of 16 bytes each, are broadcast so that the edges needn't be shuffled.
+_MAX_BROADCAST_NODES = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     connected component analysis" (2020).
     """
     merges = []
-    edges = materialize(_proper(_both_ways(edges)))
+    edges = materialize(_proper(both_ways(edges)))
     for step in count():
         merges.append(materialize(_lowest_neighbours(edges, step)))
         edges = materialize(_proper(_renamed(_renamed(edges, "source", merges[-1]), "target", merges[-1])))
@@ -36,9 +39,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return attach(roots, lowest, "merged_into").select("node", "component")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge and its reverse, with any other columns."""
     backwards = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.select(F.inline(F.array(F.struct("source", "target"), backwards)))
+    others = edges.drop("source", "target").columns
+    return edges.select(F.inline(F.array(F.struct("source", "target"), backwards)), *others)
 
 
 def _proper(edges: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     neighbours = edges.groupBy(F.col("source").alias("node")).agg(F.min_by("target", priority("target")).alias("best"))
@@ -66,19 +71,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     Scores always sum to 1. So whatever wasn't passed along an edge, the random jump and the scores of nodes without
     outgoing edges, is the same for every node and follows from one total. Only that number is collected.
     """
-    nodes, edges = materialize(nodes), materialize(edges)
+    nodes, edges = map_concurrently(nodes.sparkSession, materialize, [nodes, edges])
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    nodes = materialize(nodes.join(outgoing, "node", "left").withColumn("received", F.lit(0.0)))
     node_count = max(nodes.count(), 1)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares = materialize(attach(edges, outgoing, "source").select(F.col("source").alias("node"), "target", share))
 
-    nothing = nodes.withColumn("received", F.lit(0.0))
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     for _ in range(iterations):
-        passed = shares.join(scores, "node").select(
-            F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("received")
+        rates = scores.select(
+            F.col("node").alias("source"), (damping * F.col("score") / F.col("outgoing")).alias("rate")
+        )
+        passed = edges.join(F.broadcast(rates) if node_count <= _MAX_BROADCAST_NODES else rates, "source").select(
+            F.col("target").alias("node"), (F.col("rate") * F.col("weight")).alias("received")
+        )
+        totals = checkpoint(
+            nodes.unionByName(passed, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("outgoing").alias("outgoing"), F.sum("received").alias("received"))
         )
-        received = materialize(stack([passed, nothing]).groupBy("node").agg(F.sum("received").alias("received")))
-        remainder = 1 - (received.agg(F.sum("received")).first()[0] or 0)
-        scores = received.select("node", (F.col("received") + remainder / node_count).alias("score"))
-    return scores
+        remainder = 1 - (totals.agg(F.sum("received")).first()[0] or 0)
+        scores = totals.withColumn("score", F.col("received") + remainder / node_count)
+    return scores.select("node", "score")

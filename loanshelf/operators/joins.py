@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.functions.conditions import is_true
+from loanshelf.sources.scratch import materialize
 
 
 def attach(rows: DataFrame, details: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -38,11 +39,17 @@ def rows_named(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a table, unique in ``key``, that a batch names.
 
     A left join from the batch would shuffle the whole table however small the batch is. Narrowed down first, the
-    table is only scanned whenever the keys of the batch are few enough to broadcast.
+    table is only scanned whenever the keys of the batch are few enough to broadcast. That also holds if ``table`` is an
+    aggregate by ``key``, since Catalyst then moves the join below it.
     """
     return table.join(batch.select(key).distinct(), key, "left_semi")
 
 
+def fetch_named(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``rows_named``, copied out so that using them several times doesn't scan the table again."""
+    return materialize(rows_named(table, batch, key).hint("rebalance"))
+
+
 def with_flag(rows: DataFrame, flag: str, keys: DataFrame) -> DataFrame:
     """``rows`` with a boolean column that tells whether they occur in ``keys``, which has no repeated rows."""
     return attach(rows, keys.withColumn(flag, F.lit(True)), *keys.columns).withColumn(flag, is_true(flag))

@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanshelf.operators.joins import attach
+from loanshelf.sources.scratch import checkpoint
 
 MIN_SLICE_ROWS_SETTING = "spark.loanshelf.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 10_000
@@ -52,19 +53,33 @@ def running_min(value: Column | str) -> Running:
     return Running(value, F.min, F.least)
 
 
-@dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted upwards by ``order``, nulls first, with no ties inside a group.
+    """``rows`` grouped by ``keys`` and sorted upwards by ``order``, nulls first, with no ties inside a group.
 
-    First ``slice`` the rows, best straight after the scan, because that reads them twice more. Then join and filter
-    them as needed, and call ``before`` or ``after``.
+    Finding the cuts reads the key and order columns, so ``rows`` should be a plain scan. ``self.rows`` are the same
+    rows with two helper columns that place each in its slice. Join and filter those as needed, then pass them to
+    ``before`` or ``after``.
     """
 
-    keys: Sequence[str]
-    order: Sequence[str]
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = list(keys), list(order)
+        self._slice_keys = [*keys, _SLICE, _IS_CUT]
+        self._cuts, most_cuts = self._find_cuts(rows)
+
+        sliced = self._with_cuts(rows).withColumn(_SLICE, F.lit(0))
+        # The slice is the number of cuts at or before the row, found by a binary search with one step per bit.
+        for bit in reversed(range(most_cuts.bit_length())):
+            further = F.col(_SLICE) + 2**bit
+            is_passed = F.try_element_at("_cuts", further) <= F.struct(*order)
+            sliced = sliced.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
+        self.rows = sliced.drop("_cuts")
+
+    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+        """The sorted positions at which each large group is cut, and the most of them in a group; or None and 0.
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with two helper columns that place each row in a slice of its group."""
+        Any cuts give the same result: the sample they come from only serves to even out the slices. Its limit bounds
+        their number to twice the slices aimed for.
+        """
         settings = rows.sparkSession.conf
         row_count = rows.count()
         slices = min(
@@ -73,38 +88,30 @@ class OrderedGroups:
             _MAX_SLICES,
         )
         if slices <= 1:
-            return rows.withColumns({_SLICE: F.lit(0), _IS_CUT: F.lit(False)})
+            return None, 0
 
-        sliced = attach(rows, F.broadcast(self._cuts(rows, row_count, slices)), *self.keys)
-        sliced = sliced.withColumns({_SLICE: F.lit(0), _IS_CUT: F.col("_cuts").isNotNull()})
-        # The slice is the number of cuts at or before the row, found by a binary search with one step per bit.
-        for bit in reversed(range((2 * slices).bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            is_passed = F.try_element_at("_cuts", further) <= F.struct(*self.order)
-            sliced = sliced.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
-        return sliced.drop("_cuts")
-
-    def _cuts(self, rows: DataFrame, row_count: int, slices: int) -> DataFrame:
-        """For each group larger than a slice, the sorted positions at which a new slice begins.
-
-        Any cuts give the same result; the sample only serves to even out the slices. It is drawn by hash, so a
-        retried task draws the same rows, and its limit bounds the number of cuts to twice ``slices``.
-        """
         sample_size = slices * _SAMPLES_PER_SLICE
-        draw = F.xxhash64(*self.keys, *self.order) / 2.0**64 + 0.5
+        draw = F.xxhash64(*self._keys, *self._order) / 2.0**64 + 0.5
         sample = (
-            rows.select(*self.keys, F.struct(*self.order).alias("position"), draw.alias("draw"))
+            rows.select(*self._keys, F.struct(*self._order).alias("position"), draw.alias("draw"))
             .where(F.col("draw") <= sample_size / row_count)
-            .orderBy("draw", *self.keys, "position")
+            .orderBy("draw")
             .limit(2 * sample_size)
         )
         positions = F.sort_array(F.collect_list("position"))
-        cuts = F.filter(positions, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-        return sample.groupBy(*self.keys).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
+        every_slice = F.filter(positions, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+        cuts = checkpoint(sample.groupBy(*self._keys).agg(every_slice.alias("_cuts")).where(F.size("_cuts") > 0))
+        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+        return (cuts, most_cuts) if most_cuts else (None, 0)
+
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        if self._cuts is None:
+            return rows.withColumns({"_cuts": F.array(), _IS_CUT: F.lit(False)})
+        return attach(rows, F.broadcast(self._cuts), *self._keys).withColumn(_IS_CUT, F.col("_cuts").isNotNull())
 
     def latest(self, *columns: Column | str, where: Column | None = None) -> Running:
         """A struct of the order columns and ``columns``, from the latest row that satisfies ``where``."""
-        row = F.struct(*self.order, *columns)
+        row = F.struct(*self._order, *columns)
         return running_max(row if where is None else F.when(where, row))
 
     def before(self, sliced: DataFrame, **aggregates: Running) -> DataFrame:
@@ -115,33 +122,32 @@ class OrderedGroups:
         """``sliced`` with each aggregate taken over the rows of the group that come after the row."""
         return self._scan(sliced, aggregates, F.desc)
 
-    def _scan(self, sliced: DataFrame, aggregates: dict[str, Running], direction: Callable[[str], Column]) -> DataFrame:
-        def passed(partition: Sequence[str], order: Sequence[str]):
+    def join(self, scanned: DataFrame, per_group: DataFrame) -> DataFrame:
+        """An inner join of the result of a scan to a table with one row per group, without shuffling it again."""
+        slices = F.sequence(F.lit(0), F.zeroifnull(F.array_size("_cuts")))
+        per_slice = self._with_cuts(per_group).withColumn(_SLICE, F.explode(slices)).drop("_cuts")
+        return scanned.join(per_slice, self._slice_keys if self._cuts is not None else self._keys)
+
+    def _scan(
+        self, sliced: DataFrame, aggregates: dict[str, Running], direction: Callable[[str], Column]
+    ) -> DataFrame:
+        def passed(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
             window = Window.partitionBy(*partition).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
-        slice_keys = [*self.keys, _SLICE]
-        subtotals = (
-            sliced.where(_IS_CUT)
-            .groupBy(*slice_keys)
-            .agg(*(running.aggregate(running.value).alias(name) for name, running in aggregates.items()))
-        )
-        carried = subtotals.select(
-            *slice_keys,
-            *(
-                running.aggregate(name).over(passed(self.keys, [_SLICE])).alias(f"_carried_{name}")
-                for name, running in aggregates.items()
-            ),
-        )
-        within_slice = sliced.withColumns(
-            {
-                name: running.aggregate(running.value).over(passed(slice_keys, self.order))
-                for name, running in aggregates.items()
-            }
-        )
-        combined = {name: running.combine(F.col(f"_carried_{name}"), F.col(name)) for name, running in aggregates.items()}
-        return (
-            attach(within_slice, F.broadcast(carried), *slice_keys)
-            .withColumns(combined)
-            .drop(*(f"_carried_{name}" for name in aggregates))
-        )
+        passed_rows, passed_slices = passed(self._slice_keys, self._order), passed(self._keys, [_SLICE])
+        within_slice, carried, combined = {}, {}, {}
+        for name, running in aggregates.items():
+            subtotal = running.aggregate(running.value)
+            within_slice[name] = subtotal.over(passed_rows)
+            carried[f"_carried_{name}"] = running.aggregate(subtotal).over(passed_slices)
+            combined[name] = running.combine(F.col(f"_carried_{name}"), F.col(name))
+
+        scanned = sliced.withColumns(within_slice)
+        if self._cuts is None:
+            scanned = scanned.withColumns(dict.fromkeys(carried, F.lit(None)))
+        else:
+            slices = sliced.where(_IS_CUT).groupBy(*self._slice_keys)
+            per_slice = slices.agg(*(value.alias(name) for name, value in carried.items()))
+            scanned = attach(scanned, F.broadcast(per_slice), *self._slice_keys)
+        return scanned.withColumns(combined).drop(*carried)

@@ -15,7 +15,7 @@ from loanshelf.functions.coercion import parsed
 from loanshelf.functions.money import DAILY_RATE, fee_for
 from loanshelf.functions.text import full_name, work_key
 from loanshelf.operators.frames import stack, with_defaults
-from loanshelf.operators.joins import matching, not_matching, rows_named
+from loanshelf.operators.joins import fetch_named, matching, not_matching
 from loanshelf.operators.numbering import number_rows
 from loanshelf.plans import defaults
 from loanshelf.reports import catalog, lookups
@@ -46,13 +46,17 @@ def code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every member's full name."""
-    return open_database(spark, data_dir).members.select("member_id", full_name().alias("full_name"))
+    return lookups.member_names(open_database(spark, data_dir))
 
 
 def address_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every member's postal address under the headings of a mail merge."""
     return open_database(spark, data_dir).members.select(
-        "member_id", full_name().alias("addressee"), F.col("address1").alias("street"), F.col("address2").alias("town"), "post_code"
+        "member_id",
+        full_name().alias("addressee"),
+        F.col("address1").alias("street"),
+        F.col("address2").alias("town"),
+        "post_code",
     )
 
 
@@ -63,7 +67,9 @@ def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the items with their type and status in words."""
-    return lookups.labelled_items(open_database(spark, data_dir)).select("item_id", "item_title", "item_type", "item_status")
+    return lookups.labelled_items(open_database(spark, data_dir)).select(
+        "item_id", "item_title", "item_type", "item_status"
+    )
 
 
 def catalog_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +144,9 @@ def late_charges(spark: SparkSession, data_dir: str, daily_rate: Decimal = DAILY
 def fined_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fine with the dates of its loan."""
     db = open_database(spark, data_dir)
-    return db.loans.join(db.overdue_fines, "loan_id").select("overdue_fine_id", "loan_id", "due_date", "date_returned", "overdue_fine")
+    return db.loans.join(db.overdue_fines, "loan_id").select(
+        "overdue_fine_id", "loan_id", "due_date", "date_returned", "overdue_fine"
+    )
 
 
 def fine_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +157,9 @@ def fine_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every loan with its borrower's name and its item's title."""
     db = open_database(spark, data_dir)
-    return lookups.with_full_name(db.loans, db).join(db.catalog_items, "item_id").select("loan_id", "full_name", "item_title")
+    return lookups.with_full_name(db.loans, db).join(db.catalog_items, "item_id").select(
+        "loan_id", "full_name", "item_title"
+    )
 
 
 def typed_item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +177,8 @@ def requests_for_new_works(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_for_available_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the waiting checkout requests whose item is on the shelf."""
     available = open_database(spark, data_dir).catalog_items.where(F.col("item_status_id") == AVAILABLE)
-    return matching(read_requests(spark, data_dir, "checkout_requests"), available, "item_id").select("seq", "member_id", "item_id")
+    requests = read_requests(spark, data_dir, "checkout_requests")
+    return matching(requests, available, "item_id").select("seq", "member_id", "item_id")
 
 
 def checkout_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +208,7 @@ def preview_lent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the loan rows that the waiting returns would close, with their fees, without saving anything."""
     requests = read_requests(spark, data_dir, "return_requests")
-    judged = returns.judge_returns(requests, rows_named(open_database(spark, data_dir).loans, requests, "loan_id"))
+    judged = returns.judge_returns(requests, fetch_named(open_database(spark, data_dir).loans, requests, "loan_id"))
     return returns.closed_loans(with_outcome(judged, "returned"))
 
 

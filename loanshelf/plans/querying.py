@@ -24,7 +24,9 @@ def open_loans_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every item how many items of its type are available."""
     register_functions(open_database(spark, data_dir), "available_item_count")
-    return spark.sql("SELECT item_id, item_type_id, available_item_count(item_type_id) AS available_of_type FROM catalog_items")
+    return spark.sql(
+        "SELECT item_id, item_type_id, available_item_count(item_type_id) AS available_of_type FROM catalog_items"
+    )
 
 
 def desk_reports(

@@ -1,4 +1,4 @@
-"""Jobs that apply request feeds to a saved database. Each publishes one version and returns what became of the requests.
+"""Jobs that apply request feeds to a saved database. Each publishes one version and reports on what it did.
 
 Refused requests are kept with their reason in the saved table ``refused_requests``. A request is applied once, however
 often it is delivered or the job is run.
@@ -20,7 +20,9 @@ from loanshelf.sources.database import Database
 from loanshelf.sources.store import Snapshot, Store
 
 
-def apply_workflow(spark: SparkSession, data_dir: str, root: str | None, workflow: Workflow) -> tuple[Snapshot, DataFrame]:
+def apply_workflow(
+    spark: SparkSession, data_dir: str, root: str | None, workflow: Workflow
+) -> tuple[Snapshot, DataFrame]:
     """The version after the workflow, and the log entries for the first type of request that it takes."""
     feeds = Database.from_folder(spark, data_dir)
     current, request_type = Store(spark, root).open_or_adopt(data_dir), workflow.takes[0]

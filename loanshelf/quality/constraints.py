@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf import schema
 from loanshelf.functions.conditions import any_of
+from loanshelf.functions.id_sets import id_bits, id_block
 from loanshelf.functions.rules import row_rules, size_limit, size_of
 from loanshelf.functions.text import email_key, match_key
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import attach
+from loanshelf.operators.joins import attach, matching
 from loanshelf.schema import CODES, FEEDS, STORED_TABLES, Field, Table
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 
+_INPUTS = (*STORED_TABLES, *FEEDS)
 _MEMBER_TABLES = (schema.MEMBERS, schema.ARCHIVED_MEMBERS)
 
 
@@ -45,19 +47,21 @@ def _is_missing(table: Table, field: Field) -> Column:
     return is_null
 
 
-def check_not_null(db: Database, tables: Iterable[Table] = (*STORED_TABLES, *FEEDS)) -> DataFrame:
+def check_not_null(db: Database, tables: Sequence[Table] = _INPUTS) -> DataFrame:
     """One row per required value that is missing."""
-    return stack(
-        _findings(
-            db, table, ((_is_missing(table, field), F.struct(_column_name(field))) for field in table.fields if field.required)
-        )
-        for table in tables
-    )
+
+    def gaps(table: Table) -> list[tuple[Column, Column]]:
+        return [(_is_missing(table, field), F.struct(_column_name(field))) for field in table.fields if field.required]
+
+    db.open_all(tables)
+    return stack(_findings(db, table, gaps(table)) for table in tables)
 
 
-def check_email_format(db: Database, tables: Iterable[Table] = (*_MEMBER_TABLES, schema.MEMBER_REQUESTS)) -> DataFrame:
+def check_email_format(db: Database, tables: Sequence[Table] = _INPUTS) -> DataFrame:
     """The emails that don't have the declared shape. A missing email passes."""
-    return stack(_findings(db, table, [(row_rules(table.field("email"))["format"], F.struct("email"))]) for table in tables)
+    is_malformed = row_rules(schema.MEMBERS.field("email"))["format"]
+    with_email = [table for table in tables if "email" in table.columns]
+    return stack(_findings(db, table, [(is_malformed, F.struct("email"))]) for table in with_email)
 
 
 def _bounded_fields(table: Table) -> list[Field]:
@@ -67,8 +71,8 @@ def _bounded_fields(table: Table) -> list[Field]:
     return [field for field in table.fields if field.max_length]
 
 
-def check_value_bounds(db: Database, tables: Iterable[Table] = (*STORED_TABLES, *FEEDS)) -> DataFrame:
-    """Texts that are too long and amounts with too many digits. Only sizes are returned, since a text may be a password."""
+def check_value_bounds(db: Database, tables: Sequence[Table] = _INPUTS) -> DataFrame:
+    """Texts that are too long and amounts with too many digits. Values aren't returned, as one may be a password."""
 
     def oversize(field: Field) -> tuple[Column, Column]:
         size, limit = size_of(field, F.col(field.name)), F.lit(size_limit(field))
@@ -77,25 +81,42 @@ def check_value_bounds(db: Database, tables: Iterable[Table] = (*STORED_TABLES,
     return stack(_findings(db, table, map(oversize, fields)) for table in tables if (fields := _bounded_fields(table)))
 
 
-def check_primary_keys(db: Database, tables: Iterable[Table] = (*STORED_TABLES, *FEEDS)) -> DataFrame:
+def check_primary_keys(db: Database, tables: Sequence[Table] = _INPUTS) -> DataFrame:
     """Keys that are null or repeated, also across current and archived members (``all_members``).
 
-    ``distinct_rows`` is 1 where the repeats are exact copies. Keys alone are shuffled to find the offenders; whole rows
-    are compared only for those, and clean tables aren't read again.
+    ``distinct_rows`` is 1 where the repeats are exact copies.
     """
-    keyed = {table.name: db[table.name].withColumnRenamed(table.key, "row_key") for table in tables}
-    keyed["all_members"] = stack([db.members, db.archived_members]).withColumnRenamed("member_id", "row_key")
-    keys = stack(rows.select(F.lit(name).alias("table_name"), "row_key") for name, rows in keyed.items())
-    counts = keys.groupBy("table_name", "row_key").agg(F.count("*").alias("row_count"))
-    offenders = materialize(counts.where((F.col("row_count") > 1) | F.col("row_key").isNull()))
+    db.open_all(tables)
+    frames = {table.name: db[table.name] for table in tables}
+    return _bad_keys({**frames, "all_members": stack([db.members, db.archived_members])})
 
-    def variants(name: str) -> DataFrame:
-        rows = attach(keyed[name], offenders.where(F.col("table_name") == name), "row_key", how="inner")
-        return rows.distinct().select(offenders.columns)
 
-    affected = [row.table_name for row in offenders.select("table_name").distinct().collect()]
-    found = stack([offenders.limit(0), *map(variants, affected)])
-    return found.groupBy(offenders.columns).agg(F.count("*").alias("distinct_rows"))
+def _bad_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The null and repeated values in the first column of each table, with their rows and different rows counted.
+
+    A first pass shuffles only bitmaps of the keys, to find the blocks with more rows than keys. Whole rows are compared
+    only within those blocks, and a clean table isn't read again.
+    """
+    keyed = {name: rows.withColumnRenamed(rows.columns[0], "row_key") for name, rows in tables.items()}
+    is_crowded = F.count("*") > F.zeroifnull(F.bit_count(id_bits("row_key")))
+    blocks = stack(
+        rows.groupBy(id_block("row_key")).agg(F.lit(name).alias("table_name"), is_crowded.alias("is_crowded"))
+        for name, rows in keyed.items()
+    )
+    blocks = materialize(blocks.where("is_crowded"))
+
+    def variants(name: str) -> DataFrame:
+        rows = keyed[name].select("*", id_block("row_key"))
+        rows = matching(rows, blocks.where(F.col("table_name") == name), "id_block")
+        return rows.groupBy(rows.columns).count().select(F.lit(name).alias("table_name"), "row_key", "count")
+
+    affected = [row.table_name for row in blocks.select("table_name").distinct().collect()]
+    return (
+        stack([variants(next(iter(keyed))).limit(0), *map(variants, affected)])
+        .groupBy("table_name", "row_key")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where((F.col("row_count") > 1) | F.col("row_key").isNull())
+    )
 
 
 def check_unique_email(db: Database, nulls_distinct: bool = False) -> DataFrame:
@@ -109,7 +130,8 @@ def check_unique_email(db: Database, nulls_distinct: bool = False) -> DataFrame:
     groups = members.groupBy("table_name", "email_key").agg(
         F.count("*").alias("group_size"), F.min("member_id").alias("first_member_id")
     )
-    return attach(members, groups.where(F.col("group_size") > 1), "table_name", "email_key", how="inner").drop("email_key")
+    shared = groups.where(F.col("group_size") > 1)
+    return attach(members, shared, "table_name", "email_key", how="inner").drop("email_key")
 
 
 def _orphans(db: Database, rows: DataFrame, field: Field) -> DataFrame:
@@ -135,33 +157,34 @@ def check_foreign_keys(db: Database) -> DataFrame:
 
 def audit_constraints(db: Database) -> DataFrame:
     """The number of stored rows that break each declared rule, zeros included."""
-    return stack(
-        counts.select(F.lit(table.name).alias("table_name"), "*")
-        for table in STORED_TABLES
-        for counts in _violation_counts(db, table)
-    )
-
-
-def _tally(rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """One row per (rule, column) with the value of its aggregate over ``rows``."""
-    entries = [
-        F.struct(F.lit(rule).alias("rule_name"), F.lit(column).alias("column_name"), F.zeroifnull(count).alias("violations"))
-        for (rule, column), count in counts.items()
-    ]
-    return rows.agg(F.array(entries).alias("entries")).select(F.inline("entries"))
-
-
-def _violation_counts(db: Database, table: Table) -> Iterable[DataFrame]:
-    rows, occurrences = db[table.name], F.col("count")
-    yield _tally(
-        rows,
-        {(rule, field.name): F.count_if(broken) for field in table.fields for rule, broken in row_rules(field).items() if rule != "range"},
-    )
-    keys = rows.groupBy(table.key).count().where((occurrences > 1) | F.col(table.key).isNull())
-    yield _tally(keys, {("primary_key", table.key): F.sum(occurrences)})
+    db.open_all(STORED_TABLES)
+    bad_keys = materialize(_bad_keys({table.name: db[table.name] for table in STORED_TABLES}))
+    return stack(counts for table in STORED_TABLES for counts in _violation_counts(db, table, bad_keys))
+
+
+def _violation_counts(db: Database, table: Table, bad_keys: DataFrame) -> Iterable[DataFrame]:
+    def tally(rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
+        """One row per rule and column, with the value of its aggregate over ``rows``."""
+        entries = [
+            F.struct(F.lit(table.name), F.lit(rule), F.lit(column), F.zeroifnull(count).alias("violations"))
+            for (rule, column), count in counts.items()
+        ]
+        tallied = rows.agg(F.array(entries).alias("entries")).select(F.inline("entries"))
+        return tallied.toDF("table_name", "rule_name", "column_name", "violations")
+
+    rows = db[table.name]
+    # A stored amount can't be out of range, since the column's type is the limit.
+    single_row_rules = {
+        (rule, field.name): F.count_if(is_broken)
+        for field in table.fields
+        for rule, is_broken in row_rules(field).items()
+        if rule != "range"
+    }
+    yield tally(rows, single_row_rules)
+    yield tally(bad_keys.where(F.col("table_name") == table.name), {("primary_key", table.key): F.sum("row_count")})
     for field in table.fields:
         if field.unique:
-            shared = rows.groupBy(match_key(field.name)).count().where(occurrences > 1)
-            yield _tally(shared, {("unique", field.name): F.sum(occurrences)})
+            shared = rows.groupBy(match_key(field.name)).count().where(F.col("count") > 1)
+            yield tally(shared, {("unique", field.name): F.sum("count")})
         if field.parent and field.parent not in CODES:
-            yield _tally(_orphans(db, rows, field), {("reference", field.name): F.count("*")})
+            yield tally(_orphans(db, rows, field), {("reference", field.name): F.count("*")})

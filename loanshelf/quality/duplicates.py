@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.functions.text import work_key
-from loanshelf.operators.joins import attach, matching, not_matching
+from loanshelf.operators.joins import attach, matching, not_matching, rows_named
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 
@@ -28,38 +28,50 @@ def duplicate_catalog_items(db: Database) -> DataFrame:
 def near_duplicate_item_requests(db: Database, requests: DataFrame) -> DataFrame:
     """Requests for a work that isn't held, but whose title is one typing error away from one by the same author.
 
-    An author's titles are never paired with each other. Both sides emit *signatures* that are equal only for titles
-    one edit apart, so the join yields the near matches and hardly anything else, however prolific the author.
+    An author's titles are never paired with each other. Two semi-joins, on length and on half the title, discard what
+    can't be near anything. The rest emit *signatures* that are equal only for titles one edit apart, so the final join
+    yields the near matches and nothing else, however prolific the author.
     """
-    requests = requests.dropna(subset=["item_title", "author"]).select("seq", "item_title", "author").withColumns(work_key())
     length = F.length("title_key")
-    wanted = requests.select("author_key", F.explode(F.sequence(length - 1, length + 1)).alias("length"))
-    held = materialize(
-        matching(db.catalog_items.withColumns(work_key()).withColumn("length", length), wanted, "author_key", "length")
-        .groupBy(*_WORK)
-        .agg(F.count("*").alias("items"), F.min(F.struct("item_id", "item_title")).alias("first"))
-    )
-    new_works = not_matching(requests.select(*_WORK).distinct(), held, *_WORK)
+    requests = requests.dropna(subset=["item_title", "author"]).withColumns(work_key())
+    items = db.catalog_items.withColumns(work_key()).withColumn("length", length)
+    lengths = requests.select("author_key", F.explode(F.sequence(length - 1, length + 1)).alias("length"))
+    wanted = requests.select(*_WORK).distinct()
+
+    held = matching(items, lengths, "author_key", "length").groupBy(*_WORK)
+    held = held.agg(F.count("*").alias("items"), F.min("item_id").alias("item_id"))
+    held = materialize(_sharing_a_half(held, wanted))
+    new_works = materialize(_sharing_a_half(not_matching(wanted, held, *_WORK), held))
 
-    held_signatures = _signatures(held, whole=_SHORTENED, shortened=_WHOLE).withColumnRenamed("title_key", "held_title")
+    # The planner doesn't see that signatures multiply the rows, and would broadcast them.
+    held_signatures = _signatures(held, whole=_SHORTENED, shortened=_WHOLE).hint("merge")
     near = (
         _signatures(new_works, whole=_WHOLE, shortened=_SHORTENED)
-        .join(held_signatures, ["author_key", "signature"])
+        .join(held_signatures.withColumnRenamed("title_key", "held_title"), ["author_key", "signature"])
         .drop("signature")
         .distinct()
         .where(F.levenshtein("title_key", "held_title", threshold=1) == 1)
         .groupBy(*_WORK)
-        .agg(F.min("first").alias("first"), F.sum("items").alias("near_matches"))
+        .agg(F.min("item_id").alias("item_id"), F.sum("items").alias("near_matches"))
     )
-    return attach(requests, near, *_WORK, how="inner").select(
-        "seq",
-        F.col("item_title").alias("requested_title"),
-        "first.item_id",
-        F.col("first.item_title").alias("catalog_title"),
-        "near_matches",
+    titles = rows_named(db.catalog_items, held, "item_id").select("item_id", F.col("item_title").alias("catalog_title"))
+    return attach(requests, near.join(titles, "item_id"), *_WORK, how="inner").select(
+        "seq", F.col("item_title").alias("requested_title"), "item_id", "catalog_title", "near_matches"
     )
 
 
+def _sharing_a_half(works: DataFrame, others: DataFrame) -> DataFrame:
+    """The works that begin or end like one of ``others``. One edit leaves half of the shorter title intact."""
+    title, length = F.col("title_key"), F.length("title_key")
+    halves = [
+        F.xxhash64("author_key", shorter, F.lit(side), end_of(title, F.floor(shorter / 2).cast("int")))
+        for shorter in (length, length - 1)
+        for side, end_of in enumerate((F.left, F.right))
+    ]
+    half = F.explode(F.array(halves)).alias("half")
+    return matching(works.select("*", half), others.select(half), "half").drop("half").distinct()
+
+
 def _signatures(works: DataFrame, whole: int, shortened: int) -> DataFrame:
     """``works`` with one row per hashed ``signature`` of the title.
 
@@ -68,9 +80,11 @@ def _signatures(works: DataFrame, whole: int, shortened: int) -> DataFrame:
     also emitted under the tag ``whole`` and its shortened forms under ``shortened``; the two sides swap these tags.
     """
     title, position = F.col("title_key"), F.col("position")
-    without: Column = F.xxhash64(F.overlay(title, F.lit(""), position, F.lit(1)))
-    signatures = F.when(position == 0, F.array(F.xxhash64(F.xxhash64(title), F.lit(whole)))).otherwise(
-        F.array(F.xxhash64(without, position), F.xxhash64(without, F.lit(shortened)))
+    without = F.xxhash64(F.overlay(title, F.lit(""), position, F.lit(1)))
+    of_whole = F.array(F.xxhash64(F.xxhash64(title), F.lit(whole)))
+    of_shortened = F.array(F.xxhash64(without, position), F.xxhash64(without, F.lit(shortened)))
+    return (
+        works.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(title))))
+        .withColumn("signature", F.explode(F.when(position == 0, of_whole).otherwise(of_shortened)))
+        .drop("position")
     )
-    positions = works.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(title))))
-    return positions.withColumn("signature", F.explode(signatures)).drop("position")

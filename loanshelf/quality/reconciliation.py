@@ -20,7 +20,9 @@ from loanshelf.sources.database import Database
 
 def reconcile_item_status(db: Database, as_of: datetime | None = None) -> DataFrame:
     """The items whose stored status isn't the one that their loans imply at ``as_of`` (default: now)."""
-    open_loans = db.loans.where(is_open()).groupBy("item_id").agg(F.count("*").alias("count"), F.min("due_date").alias("earliest_due"))
+    open_loans = db.loans.where(is_open()).groupBy("item_id").agg(
+        F.count("*").alias("count"), F.min("due_date").alias("earliest_due")
+    )
     expected = (
         F.when((F.col("item_status_id") == LOST) | F.col("date_removed").isNotNull(), LOST)
         .when(F.col("earliest_due") < clock(as_of), OVERDUE)
@@ -59,18 +61,25 @@ def reconcile_fines(db: Database, daily_rate: Decimal = DAILY_RATE) -> DataFrame
     )
     return (
         attach(fines, first_fines.join(loans, "loan_id", "left"), "loan_id")
-        .select("overdue_fine_id", findings.alias("findings"), "paid_total", balance_after(F.col("paid_total")).alias("true_balance"))
+        .select(
+            "overdue_fine_id",
+            findings.alias("findings"),
+            "paid_total",
+            balance_after(F.col("paid_total")).alias("true_balance"),
+        )
         .where(F.col("findings") != "")
     )
 
 
 def suspect_repayments(db: Database) -> DataFrame:
     """The stored payments with a fault that booking doesn't check for, and a flag for each such fault."""
-    per_fine = OrderedGroups(keys=["overdue_fine_id"], order=["repayment_id"])
-    payments = per_fine.before(per_fine.slice(db.repayments), paid_before=running_sum("amount_repaid"))
+    per_fine = OrderedGroups(db.repayments, keys=["overdue_fine_id"], order=["repayment_id"])
+    payments = per_fine.before(per_fine.rows, paid_before=running_sum("amount_repaid"))
 
     content = [field.name for field in REPAYMENTS.value_fields]
-    entries = db.repayments.groupBy(*content).agg(F.min("repayment_id").alias("first_id"), F.count("*").alias("entries"))
+    entries = db.repayments.groupBy(*content).agg(
+        F.min("repayment_id").alias("first_id"), F.count("*").alias("entries")
+    )
     fines = db.overdue_fines.select("overdue_fine_id", "loan_id", F.col("member_id").alias("debtor_id"), "overdue_fine")
     fines = fines.join(db.loans.select("loan_id", "date_returned"), "loan_id", "left")
     flags = {
@@ -94,10 +103,10 @@ def overlapping_loans(db: Database) -> DataFrame:
     Loans aren't compared in pairs: if any earlier loan blocks, the one with the latest return does, and that is a
     running maximum.
     """
-    per_item = OrderedGroups(keys=["item_id"], order=["date_taken_out", "loan_id"])
+    per_item = OrderedGroups(db.loans, keys=["item_id"], order=["date_taken_out", "loan_id"])
     # The complement of the id makes the lowest id win a tie.
     stay = F.struct(is_open().alias("is_open"), "date_returned", F.bitwise_not("loan_id").alias("not_id"), "member_id")
-    loans = per_item.before(per_item.slice(db.loans), blocker=running_max(stay))
+    loans = per_item.before(per_item.rows, blocker=running_max(stay))
     return loans.where(F.col("blocker.is_open") | (F.col("blocker.date_returned") > F.col("date_taken_out"))).select(
         "loan_id",
         "item_id",

@@ -62,7 +62,9 @@ def member_statements(db: Database) -> DataFrame:
         F.col("fine_date").alias("entry_date"),
         F.col("overdue_fine").alias("amount"),
     )
-    payments = db.repayments.drop("member_id").join(db.overdue_fines.select("overdue_fine_id", "member_id"), "overdue_fine_id")
+    payments = db.repayments.drop("member_id").join(
+        db.overdue_fines.select("overdue_fine_id", "member_id"), "overdue_fine_id"
+    )
     payments = payments.select(
         F.lit("payment").alias("entry_kind"),
         F.col("repayment_id").alias("entry_id"),
@@ -70,9 +72,10 @@ def member_statements(db: Database) -> DataFrame:
         F.col("repayment_date").alias("entry_date"),
         (-F.col("amount_repaid")).alias("amount"),
     )
-    per_member = OrderedGroups(keys=["member_id"], order=["entry_date", "entry_kind", "entry_id"])
-    entries = per_member.slice(materialize(stack([fines, payments])))
-    return per_member.before(entries, earlier_lines=running_count(), opening_balance=running_sum("amount")).select(
+    entries = materialize(stack([fines, payments]))
+    per_member = OrderedGroups(entries, keys=["member_id"], order=["entry_date", "entry_kind", "entry_id"])
+    lines = per_member.before(per_member.rows, earlier_lines=running_count(), opening_balance=running_sum("amount"))
+    return lines.select(
         "entry_kind",
         "entry_id",
         "member_id",

@@ -8,53 +8,65 @@ from pyspark.sql import functions as F
 from loanshelf.functions.text import match_key
 from loanshelf.operators.frames import top_per_group
 from loanshelf.operators.graphs import page_rank
+from loanshelf.operators.joins import rows_named
+from loanshelf.operators.numbering import number_rows
 from loanshelf.operators.ordered import OrderedGroups
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 
 
-def item_authors(db: Database) -> DataFrame:
-    return db.catalog_items.select("item_id", match_key("author").alias("author"))
+class Authors:
+    """The catalogue's authors, numbered in order of name, so that loans are shuffled with a number and not a name."""
+
+    def __init__(self, db: Database):
+        items = _item_authors(db)
+        self.names = number_rows(items.select("author").distinct(), "author_no", order=["author"])
+        self.of_items = items.join(self.names, "author").drop("author")
 
+    def named(self, rows: DataFrame, number: str = "author_no", name: str = "author") -> DataFrame:
+        """``rows`` with the ``name`` of the author in the column ``number``."""
+        return rows.join(self.names.toDF(name, number), number)
 
-def loans_per_author(db: Database) -> DataFrame:
-    """Loans are counted per item first, so that the join handles one row per item and not one per loan."""
-    per_item = db.loans.groupBy("item_id").count()
-    return per_item.join(item_authors(db), "item_id").groupBy("author").agg(F.sum("count").alias("loans"))
+    def moves(self, loans: DataFrame) -> DataFrame:
+        """How often (``moves``) and by how many ``borrowers`` ``author_no`` was directly followed by ``next_no``."""
+        per_member = OrderedGroups(loans, keys=["member_id"], order=["date_taken_out", "loan_id"])
+        authored = per_member.rows.join(self.of_items, "item_id")
+        return (
+            per_member.before(authored, previous=per_member.latest("author_no"))
+            .select("member_id", "previous.author_no", F.col("author_no").alias("next_no"))
+            .where(F.col("author_no") != F.col("next_no"))
+            .groupBy("author_no", "next_no")
+            .agg(F.count_distinct("member_id").alias("borrowers"), F.count("*").alias("moves"))
+        )
 
 
-def author_moves(loans: DataFrame, authors: DataFrame) -> DataFrame:
-    """How often (``moves``) and by how many ``borrowers`` a loan of ``author`` was followed by one of ``next_author``."""
-    per_member = OrderedGroups(keys=["member_id"], order=["date_taken_out", "loan_id"])
-    in_order = per_member.before(per_member.slice(loans).join(authors, "item_id"), previous=per_member.latest("author"))
-    return (
-        in_order.select("member_id", F.col("previous.author"), F.col("author").alias("next_author"))
-        .where(F.col("author") != F.col("next_author"))
-        .groupBy("author", "next_author")
-        .agg(F.count_distinct("member_id").alias("borrowers"), F.count("*").alias("moves"))
-    )
+def _item_authors(db: Database) -> DataFrame:
+    return db.catalog_items.select("item_id", match_key("author").alias("author"))
 
 
 def authors_borrowed_next(db: Database, count: int = 5) -> DataFrame:
     """For each author, the ``count`` authors that most members went on to borrow next."""
-    order = [F.desc("borrowers"), F.desc("moves"), "next_author"]
-    ranked = top_per_group(author_moves(db.loans, item_authors(db)), ["author"], order, count)
-    return ranked.select("author", "place", "next_author", "borrowers", "moves")
+    authors = Authors(db)
+    order = [F.desc("borrowers"), F.desc("moves"), "next_no"]
+    ranked = top_per_group(authors.moves(db.loans), ["author_no"], order, count)
+    named = authors.named(authors.named(ranked), "next_no", "next_author")
+    return named.select("author", "place", "next_author", "borrowers", "moves")
 
 
 def author_rank(db: Database, iterations: int = 15) -> DataFrame:
     """The PageRank of every borrowed author, where a link weighs as much as the members who followed it."""
-    links = author_moves(db.loans, item_authors(db)).select("author", "next_author", "borrowers")
-    nodes = loans_per_author(db).select("author")
-    return page_rank(nodes.toDF("node"), links.toDF("source", "target", "weight"), iterations).toDF("author", "score")
+    authors = Authors(db)
+    nodes = rows_named(authors.of_items, db.loans, "item_id").select(F.col("author_no").alias("node")).distinct()
+    links = authors.moves(db.loans).drop("moves").toDF("source", "target", "weight")
+    return authors.named(page_rank(nodes, links, iterations), "node").select("author", "score")
 
 
 def frequent_authors(db: Database, one_in: int = 1_000) -> DataFrame:
     """The authors of at least one loan in ``one_in``.
 
-    Counting per item leaves so little to shuffle that a sketch would save nothing, so the estimates are exact.
+    Counting per item first leaves so little to shuffle that a sketch would save nothing, so the estimates are exact.
     """
-    authors = materialize(loans_per_author(db))
-    all_loans = F.lit(authors.agg(F.sum("loans")).first()[0]).cast("bigint")
-    frequent = authors.where(F.col("loans") * one_in >= all_loans)
-    return frequent.select("author", F.col("loans").alias("estimated_loans"), all_loans.alias("all_loans"))
+    per_item = db.loans.groupBy("item_id").count().join(_item_authors(db), "item_id")
+    authors = materialize(per_item.groupBy("author").agg(F.sum("count").alias("estimated_loans")))
+    all_loans = F.lit(authors.agg(F.sum("estimated_loans")).first()[0]).cast("bigint")
+    return authors.where(F.col("estimated_loans") * one_in >= all_loans).withColumn("all_loans", all_loans)

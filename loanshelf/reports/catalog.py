@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.functions.wildcards import is_plain, literal_runs, term_regex_sql, title_contains
@@ -13,8 +13,8 @@ from loanshelf.sources.scratch import materialize
 
 PAGE_SIZE = 20
 
-# A term is looked up by the widest of these that its literal text allows. Width 0 leads to every title.
-_ANCHOR_WIDTHS = (4, 1, 0)
+# A term is looked up by four characters if it has that many in a row, else by one, else by the empty text.
+_ANCHOR_WIDTHS = [4, 1]
 
 
 def newest_first(items: DataFrame) -> DataFrame:
@@ -37,30 +37,39 @@ def search_catalog_batch(db: Database, terms: DataFrame, page_size: int = PAGE_S
     Terms aren't tried on every title. Each term picks an *anchor*, a short piece of its literal text that any match
     must contain, and is joined to the titles containing that piece. Only those are checked in full.
     """
-    searches = terms.select("term_id", "term", F.expr(term_regex_sql("term")).alias("regex")).dropna()
-    longest_run = F.array_max(F.transform(literal_runs("term"), lambda run: F.struct(F.length(run), run.alias("text"))))
-    searches = searches.withColumn("needle", F.coalesce(longest_run["text"], F.lit("")))
-    anchor = F.coalesce(*(F.when(F.length("needle") >= width, F.left("needle", F.lit(width))) for width in _ANCHOR_WIDTHS))
-    searches = searches.select("term_id", "regex", "needle", is_plain(F.col("term")).alias("is_plain"), anchor.alias("anchor"))
-
+    title, position = F.col("title"), F.col("position")
     titles = db.catalog_items.select("item_id", "year_of_publication", F.lower("item_title").alias("title"))
-    candidates = titles.withColumn("anchor", F.explode(_pieces(F.col("title")))).join(searches, "anchor")
-    is_match = F.col("title").contains(F.col("needle")) & (F.col("is_plain") | F.rlike("title", "regex"))
-    matches = materialize(candidates.where(is_match).select("term_id", "item_id", "year_of_publication"))
+    anchors = F.array([F.substring(title, position, width) for width in _ANCHOR_WIDTHS])
+    pieces = titles.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(title) + 1)))
+    pieces = pieces.select("*", F.posexplode(anchors).alias("width_index", "anchor"))
+
+    # A title counts once, where the needle first occurs. The empty needle is taken to occur just past the end.
+    first_position = F.when(F.col("needle") == "", position).otherwise(F.position("needle", title))
+    is_match = (position == first_position) & (F.col("is_plain") | (F.regexp_instr(title, "regex") > 0))
+    matches = pieces.join(_searches(terms), ["width_index", "anchor"]).where(is_match)
+    matches = materialize(matches.select("term_id", "item_id", "year_of_publication"))
 
     pages = top_per_group(matches, ["term_id"], [F.desc("year_of_publication"), "item_id"], page_size)
     totals = matches.groupBy("term_id").agg(F.count("*").alias("total_matches"))
     return (
-        pages.join(totals, "term_id")
+        materialize(pages.join(totals, "term_id").withColumnRenamed("place", "match_no"))
         .join(db.catalog_items.select("item_id", "item_title"), "item_id")
-        .select("term_id", F.col("place").alias("match_no"), "item_id", "item_title", "year_of_publication", "total_matches")
+        .select("term_id", "match_no", "item_id", "item_title", "year_of_publication", "total_matches")
     )
 
 
-def _pieces(text: Column) -> Column:
-    """The distinct substrings of a text in each of the anchor widths."""
-    overlapping = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}})).")) for width in _ANCHOR_WIDTHS if width]
-    return F.array_distinct(F.concat(*overlapping, F.array(F.lit(""))))
+def _searches(terms: DataFrame) -> DataFrame:
+    """The terms that can match, each with its longest literal run (``needle``) and the start of that (``anchor``)."""
+    runs = F.transform(literal_runs("term"), lambda run: F.struct(F.length(run), run.alias("text")))
+    widths = F.lit(_ANCHOR_WIDTHS)
+    return (
+        terms.withColumn("regex", F.expr(term_regex_sql("term")))
+        .dropna()
+        .withColumn("needle", F.coalesce(F.array_max(runs)["text"], F.lit("")))
+        .withColumn("width_index", F.when(F.length("needle") >= widths[0], 0).otherwise(1))
+        .withColumn("anchor", F.left("needle", widths[F.col("width_index")]))
+        .withColumn("is_plain", is_plain(F.col("term")))
+    )
 
 
 def available_item_counts(db: Database) -> DataFrame:

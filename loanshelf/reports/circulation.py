@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from loanshelf.changes.checkouts import judge_checkouts
 from loanshelf.functions.dates import days_kept, is_late, is_open, month_start
+from loanshelf.functions.id_sets import bit_at, id_bits, id_block
 from loanshelf.functions.money import DAILY_RATE, as_total, fee_for
 from loanshelf.functions.text import code_label
 from loanshelf.operators.frames import fill_calendar, top_per_group
+from loanshelf.operators.joins import matching
 from loanshelf.reports.lookups import typed_items
 from loanshelf.schema import ITEM_TYPES
 from loanshelf.sources.database import Database
+from loanshelf.sources.scratch import materialize
 
 _DAYS_PER_WORD = 62
 _SKETCH_BITS = 14
@@ -78,42 +81,51 @@ def daily_loan_stock(db: Database, daily_rate: Decimal = DAILY_RATE) -> DataFram
 
 def circulation_summary(db: Database) -> DataFrame:
     """Loans, borrowers, late returns and loan length by month and item type, with subtotals under ``All``."""
-    per_borrower = (
-        db.loans.join(typed_items(db), "item_id", "left")
-        .groupBy(month_start("date_taken_out").alias("month"), "item_type_id", "member_id")
-        .agg(
-            F.count("*").alias("total_loans"),
-            F.count_if(is_open()).alias("still_open"),
-            F.count_if(is_late()).alias("returned_late"),
-            F.sum(days_kept()).alias("days_kept"),
-            F.count(days_kept()).alias("timed_loans"),
-        )
-    )
-    month = F.date_format("month", "yyyy-MM")
+    measures = {
+        "total_loans": F.count("*"),
+        "still_open": F.count_if(is_open()),
+        "returned_late": F.count_if(is_late()),
+        "days_kept": F.sum(days_kept()),
+        "timed_loans": F.count(days_kept()),
+    }
+    sums = [F.sum(name).alias(name) for name in measures]
     item_type = F.coalesce(code_label("item_type_id", ITEM_TYPES), F.lit("Unknown"))
+    mean_days_kept = F.try_divide("days_kept", "timed_loans").alias("mean_days_kept")
     return (
-        per_borrower.cube("month", "item_type_id")
-        .agg(
-            F.when(F.grouping("month") == 1, "All").otherwise(month).alias("loan_month"),
-            F.when(F.grouping("item_type_id") == 1, "All").otherwise(item_type).alias("item_type"),
-            F.sum("total_loans").alias("total_loans"),
-            F.count_distinct("member_id").alias("borrowers"),
-            F.sum("still_open").alias("still_open"),
-            F.sum("returned_late").alias("returned_late"),
-            F.try_divide(F.sum("days_kept"), F.sum("timed_loans")).alias("mean_days_kept"),
-        )
-        .drop("month", "item_type_id")
+        db.loans.join(typed_items(db), "item_id", "left")
+        .groupBy(month_start("date_taken_out").alias("month"), "item_type_id", id_block("member_id"))
+        .agg(id_bits("member_id").alias("members"), *(value.alias(name) for name, value in measures.items()))
+        .withColumn("loan_month", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("All"))))
+        .withColumn("item_type", F.explode(F.array(item_type, F.lit("All"))))
+        .groupBy("loan_month", "item_type", "id_block")
+        .agg(F.bit_or("members").alias("members"), *sums)
+        .groupBy("loan_month", "item_type")
+        .agg(F.sum(F.bit_count("members")).alias("borrowers"), *sums)
+        .select("loan_month", "item_type", "total_loans", "borrowers", "still_open", "returned_late", mean_days_kept)
     )
 
 
 def most_borrowed_items(db: Database, count: int = 10) -> DataFrame:
-    """The ``count`` most borrowed items of each type in each year; more borrowers win a tie."""
-    per_item = db.loans.groupBy(F.year("date_taken_out").alias("loan_year"), "item_id").agg(
-        F.count("*").alias("total_loans"), F.count_distinct("member_id").alias("borrowers")
-    )
-    order = [F.desc("total_loans"), F.desc("borrowers"), "item_id"]
-    ranked = top_per_group(per_item.join(typed_items(db), "item_id"), ["loan_year", "item_type"], order, count)
-    return ranked.select("loan_year", "item_type", "place", "item_id", "item_title", "total_loans", "borrowers")
+    """The ``count`` most borrowed items of each type in each year; more borrowers win a tie.
+
+    Counting distinct borrowers is the costly part, so it is done only for the items whose loans can earn a place.
+    """
+    loans = db.loans.select(F.year("date_taken_out").alias("loan_year"), "item_id", "member_id")
+    chart, entry = ["loan_year", "item_type"], ["loan_year", "item_id"]
+    per_item = loans.groupBy(*entry).agg(F.count("*").alias("total_loans"))
+    per_item = per_item.join(typed_items(db).select("item_id", "item_type", "item_title"), "item_id")
+    per_item = materialize(per_item)
+
+    leaders = top_per_group(per_item, chart, [F.desc("total_loans")], count)
+    thresholds = leaders.groupBy(*chart).agg(F.min("total_loans").alias("threshold"))
+    # One threshold per year and type.
+    contenders = per_item.join(F.broadcast(thresholds), chart).where(F.col("total_loans") >= F.col("threshold"))
+    contenders = materialize(contenders.hint("rebalance"))
+
+    borrowers = matching(loans, contenders, *entry).distinct().groupBy(*entry)
+    counted = contenders.join(borrowers.agg(F.count("*").alias("borrowers")), entry)
+    ranked = top_per_group(counted, chart, [F.desc("total_loans"), F.desc("borrowers"), "item_id"], count)
+    return ranked.select(*chart, "place", "item_id", "item_title", "total_loans", "borrowers")
 
 
 def item_utilisation(db: Database, year: int) -> DataFrame:
@@ -130,7 +142,7 @@ def item_utilisation(db: Database, year: int) -> DataFrame:
         """The bits of the days before ``day``; all days of the year if it is null."""
         days = F.least(F.datediff(day, F.lit(first_day)), F.lit(year_length)) - word * _DAYS_PER_WORD
         within_word = F.greatest(F.least(days, F.lit(_DAYS_PER_WORD)), F.lit(0))
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), within_word) - 1
+        return bit_at(within_word) - 1
 
     def days_between(start: str, end: str, word: int) -> Column:
         return days_before(end, word).bitwiseAND(F.bitwise_not(days_before(start, word)))
@@ -149,7 +161,7 @@ def item_utilisation(db: Database, year: int) -> DataFrame:
 
 
 def unmet_demand(db: Database, requests: DataFrame) -> DataFrame:
-    """The catalogued items that members would be refused in a batch of checkout requests, and when they are due back."""
+    """The catalogued items that a batch of checkout requests would be refused, and when they are due back."""
     judged = judge_checkouts(db, requests).where(F.col("outcome").isin("lent", "not_available"))
     is_refused = F.col("outcome") == "not_available"
     per_member = judged.groupBy("item_id", "member_id").agg(
@@ -202,5 +214,8 @@ def approx_loan_length_quantiles(db: Database) -> DataFrame:
         .dropna()
         .join(typed_items(db), "item_id")
         .groupBy("item_type_id", "loan_year")
-        .agg(F.count("*").alias("returned_loans"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)))
+        .agg(
+            F.count("*").alias("returned_loans"),
+            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
+        )
     )

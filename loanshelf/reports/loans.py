@@ -12,7 +12,7 @@ from loanshelf.functions.dates import clock, days_overdue, is_due_within, is_ope
 from loanshelf.functions.money import DAILY_RATE, as_total, fee_for
 from loanshelf.functions.text import full_name
 from loanshelf.operators.ordered import OrderedGroups, running_count
-from loanshelf.reports.lookups import labelled_items, typed_items, with_full_name
+from loanshelf.reports.lookups import labelled_items, member_names, typed_items, with_full_name
 from loanshelf.schema import TOTAL
 from loanshelf.sources.database import Database
 
@@ -108,13 +108,13 @@ def member_loan_history(db: Database, member_id: int) -> DataFrame:
 
 def full_loan_history(db: Database) -> DataFrame:
     """Every member's loans with item details and fines, numbered in ``history_no`` from the latest checkout."""
-    per_member = OrderedGroups(keys=["member_id"], order=["date_taken_out", "loan_id"])
-    loans = per_member.slice(db.loans).join(typed_items(db), "item_id")
     fines = db.overdue_fines.groupBy("loan_id").agg(
         F.count("*").alias("fines"), F.sum("overdue_fine").cast(TOTAL).alias("fine_total")
     )
-    numbered = per_member.after(loans, later_loans=running_count()).join(fines, "loan_id", "left")
-    return with_full_name(numbered, db).select(
+    per_member = OrderedGroups(db.loans, keys=["member_id"], order=["date_taken_out", "loan_id"])
+    # Titles and names come last, so that they pass through as few shuffles as possible.
+    loans = per_member.rows.join(fines, "loan_id", "left").join(typed_items(db), "item_id")
+    return per_member.join(per_member.after(loans, later_loans=running_count()), member_names(db)).select(
         "loan_id",
         "member_id",
         (F.col("later_loans") + 1).alias("history_no"),

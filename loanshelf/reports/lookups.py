@@ -26,5 +26,9 @@ def labelled_items(db: Database) -> DataFrame:
     return known.withColumn("item_status", code_label("item_status_id", ITEM_STATUSES))
 
 
+def member_names(db: Database) -> DataFrame:
+    return db.members.select("member_id", full_name().alias("full_name"))
+
+
 def with_full_name(rows: DataFrame, db: Database) -> DataFrame:
-    return rows.join(db.members.select("member_id", full_name().alias("full_name")), "member_id")
+    return rows.join(member_names(db), "member_id")

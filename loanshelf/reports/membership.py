@@ -66,7 +66,7 @@ def member_retention(db: Database) -> DataFrame:
 
 
 def member_change_log(db: Database, patches: DataFrame) -> DataFrame:
-    """Every change that a batch of patches makes to a field other than the password, and the ``seq`` that replaces it."""
+    """Every change that a batch of patches makes to a field other than the password, and when it is replaced."""
     accepted = with_outcome(judge_patches(db, patches), "updated")
     stored = db.members.select("member_id", F.struct(*_LOGGED_FIELDS).alias("stored"))
     fields = [
@@ -78,10 +78,10 @@ def member_change_log(db: Database, patches: DataFrame) -> DataFrame:
         for name in _LOGGED_FIELDS
     ]
     given = accepted.join(stored, "member_id").select("seq", "member_id", F.inline(F.array(fields)))
+    given = materialize(given.where(F.col("new_value").isNotNull()))
 
-    per_field = OrderedGroups(keys=["member_id", "column_name"], order=["seq"])
-    values = per_field.slice(materialize(given.where(F.col("new_value").isNotNull())))
-    values = per_field.before(values, previous=per_field.latest("new_value"))
+    per_field = OrderedGroups(given, keys=["member_id", "column_name"], order=["seq"])
+    values = per_field.before(per_field.rows, previous=per_field.latest("new_value"))
     values = values.withColumn("old_value", F.coalesce("previous.new_value", "stored_value"))
     changes = values.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     return per_field.after(changes, replaced_at_seq=running_min("seq")).select(
@@ -121,5 +121,7 @@ def linked_member_accounts(db: Database) -> DataFrame:
         .join(balances, "member_id", "left")
         .select("member_id", F.coalesce("group_id", "member_id").alias("group_id"), "balance")
     )
-    totals = accounts.groupBy("group_id").agg(F.count("*").alias("group_size"), total_of("balance").alias("group_balance"))
+    totals = accounts.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), total_of("balance").alias("group_balance")
+    )
     return attach(accounts.drop("balance"), totals, "group_id")

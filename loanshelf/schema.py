@@ -172,7 +172,10 @@ RETURN_REQUESTS = _feed("return_requests", Field("loan_id", ID, parent="loans"),
 
 PAYMENT_REQUESTS = _feed(
     "payment_requests",
-    *(replace(field, type=T.DecimalType(14, 2)) if field.type == AMOUNT else field for field in REPAYMENTS.value_fields),
+    *(
+        replace(field, type=T.DecimalType(14, 2)) if field.type == AMOUNT else field
+        for field in REPAYMENTS.value_fields
+    ),
 )
 
 STORED_TABLES = (MEMBERS, ARCHIVED_MEMBERS, CATALOG_ITEMS, LOANS, OVERDUE_FINES, REPAYMENTS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanshelf.operators.frames import once_each
+from loanshelf.operators.frames import once_each, stack
 from loanshelf.operators.parallel import map_concurrently
 from loanshelf.schema import CODES, TABLES, Table
 
@@ -105,5 +105,5 @@ class Database:
 
     def highest_id(self, *names: str) -> int:
         """The highest key in the named tables, or 0 if they are empty. New rows are numbered above it."""
-        highest = (self[name].agg(F.max(TABLES[name].key)).first()[0] for name in names)
-        return max((value for value in highest if value is not None), default=0)
+        keys = stack(self[name].select(F.col(TABLES[name].key).alias("key")) for name in names)
+        return keys.agg(F.zeroifnull(F.max("key"))).first()[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -13,12 +14,14 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsc.hadoopConfiguration()
-        given = self._hadoop.Path(str(path))
+        given = self._hadoop("Path")(str(path))
         self._fs = given.getFileSystem(self._settings)
         self._path = self._fs.makeQualified(given)
 
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def __str__(self) -> str:
         return self._path.toString()
 
@@ -44,14 +47,14 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make the file appear whole or not at all. Raises ``FileExistsError`` if it is already there."""
-        draft = self._hadoop.Path(self._path.getParent(), f"_{uuid4().hex}")
+        draft = self._hadoop("Path")(self._path.getParent(), f"_{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        without_overwriting = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
-        context = self._hadoop.FileContext.getFileContext(self._path.toUri(), self._settings)
+        without_overwriting = self._spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
+        context = self._hadoop("FileContext").getFileContext(self._path.toUri(), self._settings)
         try:
             context.rename(draft, self._path, without_overwriting)
         except Py4JJavaError as error:

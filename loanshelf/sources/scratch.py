@@ -56,3 +56,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{folder}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the shared folder: quicker than ``materialize`` for narrow rows of known number."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

@@ -61,10 +61,6 @@ class TableFiles:
     def key(self) -> str:
         return next(iter(self.columns))
 
-    @property
-    def ddl(self) -> str:
-        return ", ".join(f"{name} {type_name}" for name, type_name in self.columns.items())
-
 
 class Store:
     """The versions under one root folder. Without a root, a new one is made in the shared folder."""
@@ -169,7 +165,7 @@ class Snapshot(Database):
         if not then.parts or now.parts[: len(then.parts)] != then.parts:
             return None
         overlays = [now.overlay] if now.overlay != then.overlay else []
-        return self._scan(now.ddl, now.parts[len(then.parts) :] + overlays).select(now.key)
+        return self._scan(now.columns, now.parts[len(then.parts) :] + overlays).select(now.key)
 
     def _is_built_in(self, name: str) -> bool:
         return name not in self and super()._is_built_in(name)
@@ -178,7 +174,7 @@ class Snapshot(Database):
         if name not in self:
             raise KeyError(f"Version {self.version} of {self.store.root} has no table {name}.")
         files = self.tables[name]
-        rows = self._scan(files.ddl, files.parts)
+        rows = self._scan(files.columns, files.parts)
         if files.overlay is None:
             return rows
         overlay = self._read_overlay(files)
@@ -186,15 +182,16 @@ class Snapshot(Database):
         return untouched.unionByName(overlay.where(~F.col(_DELETED)).drop(_DELETED))
 
     def _read_overlay(self, files: TableFiles) -> DataFrame:
-        return self._scan(f"{files.ddl}, {_DELETED} boolean", [files.overlay])
+        return self._scan({**files.columns, _DELETED: "boolean"}, [files.overlay])
 
-    def _scan(self, ddl: str, paths: list[str]) -> DataFrame:
+    def _scan(self, columns: Mapping[str, str], paths: list[str]) -> DataFrame:
         """The rows in some folders. An adopted folder is read on its own, because it may be partitioned."""
-        reader = self.spark.read.schema(ddl)
+        reader = self.spark.read.schema(", ".join(f"{name} {type_name}" for name, type_name in columns.items()))
         own = [f"{self.store.root}/{path}" for path in paths if path.startswith(_DATA)]
-        adopted = [reader.parquet(path) for path in paths if not path.startswith(_DATA)]
-        written = reader.parquet(*own)
-        return stack([written if own else written.limit(0), *adopted])
+        scans = [reader.parquet(path).select(*columns) for path in paths if not path.startswith(_DATA)]
+        if own:
+            scans.append(reader.parquet(*own))
+        return stack(scans) if scans else reader.parquet().limit(0)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         path = f"{_DATA}{name}/{uuid4().hex}"
@@ -207,14 +204,16 @@ class Snapshot(Database):
 
         # A column takes the wider of its stored and its incoming type, so that no balance is cut short.
         incoming = [rows for rows in (change.append, change.upsert) if rows is not None]
-        stored = [self._scan(self.tables[name].ddl, [])] if name in self else []
+        stored = [self._scan(self.tables[name].columns, [])] if name in self else []
         template = stack(stored + incoming).limit(0)
         files = replace(self.tables.get(name, TableFiles({})), columns=dict(template.dtypes))
 
         if change.append is not None:
             files = replace(files, parts=[*files.parts, self._write(name, template.unionByName(change.append))])
         if change.upsert is not None or change.delete is not None:
-            files = replace(files, overlay=self._write(name, self._next_overlay(files, template, change)))
+            # The few changed rows come from a scan of the whole table, and would make one tiny file per task.
+            overlay = self._next_overlay(files, template, change).hint("rebalance")
+            files = replace(files, overlay=self._write(name, overlay))
         return files
 
     def _next_overlay(self, files: TableFiles, template: DataFrame, change: Change) -> DataFrame:

@@ -10,7 +10,7 @@ from loanshelf.changes.requests import with_outcome
 from loanshelf.functions.dates import is_open
 from loanshelf.operators.compare import have_same_rows
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import rows_named
+from loanshelf.operators.joins import attach, rows_named
 from loanshelf.reports.loans import count_by_date, open_loan_counts
 from loanshelf.schema import CHECKOUT_REQUESTS, LOANS, PAYMENT_REQUESTS, RETURN_REQUESTS
 from loanshelf.sources.files import Location
@@ -39,7 +39,8 @@ def catch_up_loans_by_date(store: Store, data_dir: str, files_per_batch: int | N
     drain(counting.writeStream.outputMode("update").format("noop"), checkpoint)
 
     if Location(store.spark, f"{checkpoint}/commits").names():
-        counts = store.spark.read.format("statestore").load(checkpoint).select("key.*", "value.*").toDF(*counting.columns)
+        state = store.spark.read.format("statestore").load(checkpoint)
+        counts = state.select("key.*", "value.*").toDF(*counting.columns)
     else:
         counts = store.spark.createDataFrame([], counting.schema)
     current = store.open_or_adopt(data_dir)
@@ -55,10 +56,13 @@ def _movements(rows: DataFrame, opened: int = 0, closed: int = 0) -> DataFrame:
 
 def _newly_closed(cycle: Cycle) -> DataFrame:
     """The loans that were open at the start and get their first return that can be booked in this cycle."""
+    arrivals = cycle.arrivals[RETURN_REQUESTS.name]
     open_loans = cycle.opening.loans.where(is_open()).select("loan_id", "member_id", "due_date")
-    booked = cycle.arrivals[RETURN_REQUESTS.name].join(open_loans, "loan_id").where(returns.return_refusal().isNull())
-    closing = booked.select("loan_id", "member_id").distinct()
-    return closing.join(cycle.current.table_or_empty(CLOSED_LOANS, like=closing).select("loan_id"), "loan_id", "left_anti")
+    requests = attach(arrivals, rows_named(open_loans, arrivals, "loan_id"), "loan_id")
+    closing = requests.where(returns.return_refusal().isNull()).select("loan_id", "member_id").distinct()
+    return closing.join(
+        cycle.current.table_or_empty(CLOSED_LOANS, like=closing).select("loan_id"), "loan_id", "left_anti"
+    )
 
 
 def _fold_open_loans(cycle: Cycle) -> Snapshot:
@@ -66,17 +70,25 @@ def _fold_open_loans(cycle: Cycle) -> Snapshot:
     standing, judged = contest_items(cycle)
     lent, closed = materialize(with_outcome(judged, "lent")), materialize(_newly_closed(cycle))
     movements = stack(
-        [_movements(lent.where(is_open()), opened=1), _movements(standing.where(is_open()), opened=-1), _movements(closed, closed=1)]
+        [
+            _movements(lent.where(is_open()), opened=1),
+            _movements(standing.where(is_open()), opened=-1),
+            _movements(closed, closed=1),
+        ]
     )
 
     def moved(counts: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in movements.columns[1:])
-        return stack([counts, movements]).groupBy("member_id").agg(*totals).join(counts.select("member_id"), "member_id")
+        return stack([counts, movements]).groupBy("member_id").agg(*totals).join(
+            counts.select("member_id"), "member_id"
+        )
 
     if OPEN_LOAN_COUNTS in cycle.current:
         counts = Change(upsert=moved(rows_named(cycle.current[OPEN_LOAN_COUNTS], movements, "member_id")))
     else:
-        counts = Change(replace=moved(open_loan_counts(cycle.opening).withColumns({"opened": F.lit(0), "closed": F.lit(0)})))
+        counts = Change(
+            replace=moved(open_loan_counts(cycle.opening).withColumns({"opened": F.lit(0), "closed": F.lit(0)}))
+        )
     return cycle.current.stage(
         {OPEN_LOAN_COUNTS: counts, WINNING_CHECKOUTS: winning_checkouts(lent), CLOSED_LOANS: Change(append=closed)}
     )
@@ -84,9 +96,12 @@ def _fold_open_loans(cycle: Cycle) -> Snapshot:
 
 def _fold_traffic(cycle: Cycle) -> Snapshot:
     # Built from its parts, since date_trunc would pass through the session's time zone.
-    hour_start = F.col("requested_at").cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("requested_at"))
+    midnight = F.col("requested_at").cast("date").cast("timestamp_ntz")
+    hour_start = midnight + F.make_dt_interval(hours=F.hour("requested_at"))
     arrived = stack(
-        cycle.arrivals[feed.name].select(F.lit(label).alias("feed"), hour_start.alias("hour_start"), F.lit(1).alias("requests"))
+        cycle.arrivals[feed.name].select(
+            F.lit(label).alias("feed"), hour_start.alias("hour_start"), F.lit(1).alias("requests")
+        )
         for label, feed in _DESK_FEEDS.items()
     )
     counted = stack([arrived, cycle.current.table_or_empty(DESK_TRAFFIC, like=arrived)])

@@ -17,7 +17,7 @@ from loanshelf.changes.requests import CHECKOUTS, PAYMENTS, REFUSED_REQUESTS, RE
 from loanshelf.functions.dates import is_back, is_late
 from loanshelf.functions.money import total_of
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import attach, matching, rows_named, with_flag
+from loanshelf.operators.joins import attach, fetch_named, rows_named, with_flag
 from loanshelf.operators.numbering import number_rows
 from loanshelf.schema import AMOUNT, AVAILABLE, CHECKOUT_REQUESTS, ID, ON_LOAN, PAYMENT_REQUESTS, RETURN_REQUESTS, TOTAL
 from loanshelf.sources.scratch import materialize
@@ -33,7 +33,7 @@ _WINNER_COLUMNS = ["item_id", *(name for name in CHECKOUT_REQUESTS.columns if na
 
 
 def contest_items(cycle: Cycle, kept: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """The standing winners of the items now asked for, and all contenders judged. Winners also keep the ids ``kept``."""
+    """The standing winners of the items now asked for, with the ids ``kept`` for them, and all contenders judged."""
     arrivals = cycle.arrivals[CHECKOUT_REQUESTS.name]
     layout = arrivals.withColumns({name: F.lit(None).cast(ID) for name in kept})
     standing = rows_named(cycle.current.table_or_empty(WINNING_CHECKOUTS, like=layout), arrivals, "item_id")
@@ -69,7 +69,9 @@ def _fold_checkouts(cycle: Cycle) -> Snapshot:
 def opened_loans(saved: Snapshot) -> DataFrame:
     """The loans that the checkout stream has opened, each with the ``seq`` of its request."""
     loans = saved.loans.join(saved[WINNING_CHECKOUTS].select("loan_id", "seq"), "loan_id")
-    return loans.select("item_id", "loan_id", "seq", "member_id", "date_taken_out", "due_date", "date_returned", "overdue_fee")
+    return loans.select(
+        "item_id", "loan_id", "seq", "member_id", "date_taken_out", "due_date", "date_returned", "overdue_fee"
+    )
 
 
 ReturnEffect = Callable[[Snapshot, Snapshot, DataFrame], dict[str, Change]]
@@ -79,7 +81,7 @@ def _fold_returns(effects: Sequence[ReturnEffect], cycle: Cycle) -> Snapshot:
     """Book the deciding return of each loan that has a new request, then its ``effects`` on the other tables."""
     arrivals = cycle.arrivals[RETURN_REQUESTS.name]
     standing = rows_named(cycle.current.table_or_empty(DECIDING_RETURNS, like=arrivals), arrivals, "loan_id")
-    loans = materialize(rows_named(cycle.opening.loans, arrivals, "loan_id"))
+    loans = fetch_named(cycle.opening.loans, arrivals, "loan_id")
     decided = materialize(returns.judge_returns(stack([arrivals, standing.select(arrivals.columns)]), loans))
     returned = with_outcome(decided, "returned").withColumn("frees_item", returns.frees_item())
     deciding = returned.select("loan_id", "seq", "requested_at", "date_returned", "item_id", "frees_item")
@@ -120,7 +122,9 @@ def _release_items(opening: Snapshot, draft: Snapshot, returned: DataFrame) -> d
     """A correction to the blank date gives the item its opening status back, and the fines their opening balance."""
     items = _with_releasing_loans(rows_named(opening.catalog_items, returned, "item_id"), draft)
     status = F.when(F.col("releasing_loans") > 0, AVAILABLE).otherwise(F.col("item_status_id"))
-    stale = opening.overdue_fines.where(fees.has_stale_balance()).join(returned.select("loan_id", "date_returned"), "loan_id")
+    stale = opening.overdue_fines.where(fees.has_stale_balance()).join(
+        returned.select("loan_id", "date_returned"), "loan_id"
+    )
     balance = F.when(is_back(), fees.true_balance()).otherwise(F.col("outstanding_balance"))
     return {
         "catalog_items": Change(upsert=items.withColumn("item_status_id", status).drop("releasing_loans")),
@@ -135,7 +139,7 @@ def _with_releasing_loans(items: DataFrame, saved: Snapshot) -> DataFrame:
 
 def issued_fines(saved: Snapshot) -> DataFrame:
     """The fines that the return stream has issued and not withdrawn, each with the date it is for."""
-    returns_by_fine = saved[ISSUED_FINES].join(saved[DECIDING_RETURNS], "loan_id").select("overdue_fine_id", "date_returned")
+    returns_by_fine = saved[ISSUED_FINES].join(saved[DECIDING_RETURNS], "loan_id").drop("loan_id")
     return saved.overdue_fines.join(returns_by_fine, "overdue_fine_id").select(
         "loan_id",
         "overdue_fine_id",
@@ -153,10 +157,14 @@ def item_releases(saved: Snapshot) -> DataFrame:
 def _fold_payments(cycle: Cycle) -> Snapshot:
     """A fine's repaid amount is that of its payment with the highest seq, whenever that arrived."""
     screened = payments.with_payment_parties(cycle.opening, cycle.arrivals[PAYMENT_REQUESTS.name])
-    decided = payments.decide_payments(screened, cycle.current.highest_id("repayments"))
+    decided = payments.with_repayment_ids(payments.judge_payments(screened), cycle.current.highest_id("repayments"))
     recorded = payments.recorded_payments(decided)
     singles = recorded.select(
-        "overdue_fine_id", "seq", "amount_repaid", F.lit(1).alias("payments"), F.col("amount_repaid").alias("paid_total")
+        "overdue_fine_id",
+        "seq",
+        "amount_repaid",
+        F.lit(1).alias("payments"),
+        F.col("amount_repaid").alias("paid_total"),
     )
     standing = rows_named(cycle.current.table_or_empty(PAID_FINES, like=singles), recorded, "overdue_fine_id")
     totals = stack([singles, standing]).groupBy("overdue_fine_id").agg(
@@ -178,7 +186,11 @@ def _fold_payments(cycle: Cycle) -> Snapshot:
 def paid_fines(saved: Snapshot) -> DataFrame:
     """The fines that the payment stream has credited, with the number and the sum of those payments."""
     return saved.overdue_fines.join(saved[PAID_FINES].drop("amount_repaid"), "overdue_fine_id").select(
-        "overdue_fine_id", "payments", "paid_total", F.col("amount_repaid").cast(AMOUNT), F.col("outstanding_balance").cast(TOTAL)
+        "overdue_fine_id",
+        "payments",
+        "paid_total",
+        F.col("amount_repaid").cast(AMOUNT),
+        F.col("outstanding_balance").cast(TOTAL),
     )
 
 

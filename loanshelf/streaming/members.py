@@ -35,7 +35,9 @@ def _fold_removals(run_date: date | None, cycle: Cycle) -> Snapshot:
     return cycle.current.stage(
         {
             "members": Change(upsert=rows_named(members, restored, "member_id"), delete=leavers),
-            "archived_members": Change(upsert=removals.archive_rows(members, leavers, run_date or date.today()), delete=restored),
+            "archived_members": Change(
+                upsert=removals.archive_rows(members, leavers, run_date or date.today()), delete=restored
+            ),
             GRANTED_REMOVALS: Change(upsert=emails.join(archived, "member_id"), delete=restored),
             REFUSED_REQUESTS: Change(append=REMOVALS.refusals(decided)),
         }
@@ -49,7 +51,9 @@ def archive_stream(run_date: date | None = None) -> StreamJob:
 
 def whole_archive(saved: Snapshot) -> DataFrame:
     """The archive without passwords, with ``newly_archived`` on the members that the stream has put there."""
-    return with_flag(saved.archived_members.drop("password"), "newly_archived", saved[GRANTED_REMOVALS].select("member_id"))
+    return with_flag(
+        saved.archived_members.drop("password"), "newly_archived", saved[GRANTED_REMOVALS].select("member_id")
+    )
 
 
 def _fold_patches(cycle: Cycle) -> Snapshot:
@@ -68,9 +72,13 @@ def _fold_patches(cycle: Cycle) -> Snapshot:
     overturned = compared.where(F.col("outcome") != F.col("earlier_outcome")).select(decided.columns)
     draft = cycle.current.stage(
         {
-            SOUND_PATCHES: Change(append=fresh.where(F.col("outcome").isin("updated", "email_taken")), upsert=overturned),
+            SOUND_PATCHES: Change(
+                append=fresh.where(F.col("outcome").isin("updated", "email_taken")), upsert=overturned
+            ),
             REFUSED_REQUESTS: Change(
-                append=PATCHES.refusals(fresh), upsert=PATCHES.refusals(overturned), delete=with_outcome(overturned, "updated")
+                append=PATCHES.refusals(fresh),
+                upsert=PATCHES.refusals(overturned),
+                delete=with_outcome(overturned, "updated"),
             ),
         }
     )

@@ -46,12 +46,16 @@ class _Dice(random.Random):
 
     def member_fields(self) -> dict:
         return {
-            "first_name": self.sometimes(0.1, self.choice(["", " Ann ", "📗" * 50, "n" * 51]), self.choice(["Ann", "ANN"])),
+            "first_name": self.sometimes(
+                0.1, self.choice(["", " Ann ", "📗" * 50, "n" * 51]), self.choice(["Ann", "ANN"])
+            ),
             "address1": self.sometimes(0.1, " ", f"{self.randint(1, 90)} Test Street"),
             "post_code": self.choice(["T1", "t1 ", "T2", ""]),
             "dob": self.near("1980-01-01", 9000),
             "email": self.email(),
-            "telephone": self.choice([None, "", "000 000", f"555 {self.randint(1, 20)}", f"555 {self.randint(1, 20)} "]),
+            "telephone": self.choice(
+                [None, "", "000 000", f"555 {self.randint(1, 20)}", f"555 {self.randint(1, 20)} "]
+            ),
             "password": self.sometimes(0.05, "p" * 21, f"made-up-{self.randint(1, 2)}"),
             "date_joined": self.near("2022-06-01", 400),
             "date_left": self.sometimes(0.2, self.near("2022-10-01", 400)),
@@ -135,7 +139,9 @@ def _checkout(dice: _Dice, seq: int) -> dict:
 def _return(dice: _Dice, seq: int) -> dict:
     limits = [BLANK_DATE, BLANK_DATE + timedelta(9_999), BLANK_DATE + timedelta(10_000), rows.day("2203-03-01")]
     loan_id = dice.sometimes(0.3, dice.randint(221, 250), dice.sometimes(0.15, 5, dice.randint(1, 110)))
-    return rows.giving_back(seq, loan_id, dice.sometimes(0.2, dice.choice([BLANK_DATE, *limits]), dice.near("2023-03-08", 12)))
+    return rows.giving_back(
+        seq, loan_id, dice.sometimes(0.2, dice.choice([BLANK_DATE, *limits]), dice.near("2023-03-08", 12))
+    )
 
 
 def _payment(dice: _Dice, seq: int) -> dict:
@@ -151,7 +157,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return [key for key in range(1, highest + 1) if key <= 5 or key == highest or dice.random() < 0.9]
 
     def feed(build, count: int) -> list[dict]:
-        """Requests in shuffled order, some of them twice. Their seqs are sparse, partly negative and tie across feeds."""
+        """Shuffled requests, some of them twice. Their seqs are sparse, partly negative and tie across feeds."""
         requests = [dice.with_gaps(build(dice, step * 10**13)) for step in dice.sample(range(-100, 900), count)]
         for request in requests:
             request["requested_at"] = datetime(2023, 3, 25, 22) + timedelta(seconds=dice.randint(0, 30_000))

@@ -12,7 +12,15 @@ BLANK = date(1900, 1, 1)
 RATE = Decimal("0.10")
 STORED = ("members", "archived_members", "catalog_items", "loans", "overdue_fines", "repayments")
 OPTIONAL = {"email", "telephone", "date_left", "isbn", "date_removed", "date_returned", "overdue_fee"}
-LIMITS = {"item_title": 200, "address1": 100, "address2": 100, "email": 100, "author": 100, "first_name": 50, "last_name": 50}
+LIMITS = {
+    "item_title": 200,
+    "address1": 100,
+    "address2": 100,
+    "email": 100,
+    "author": 100,
+    "first_name": 50,
+    "last_name": 50,
+}
 
 
 def folded(text: str | None) -> str | None:
@@ -48,7 +56,9 @@ def _read(name: str, text: str | None):
 
 
 def _values(request: dict, *without: str) -> dict:
-    return {name: value for name, value in request.items() if name not in ("seq", "requested_at", "request_kind", *without)}
+    return {
+        name: value for name, value in request.items() if name not in ("seq", "requested_at", "request_kind", *without)
+    }
 
 
 def _late_fee(loan: dict) -> Decimal | None:
@@ -90,8 +100,10 @@ class Library:
         self._handle("item_requests", in_order(feeds.get("item_requests", [])), self._catalogue)
         self._handle("member_requests", in_order(member_requests, "add"), self._register)
         self._handle("checkout_requests", in_order(feeds.get("checkout_requests", [])), self._lend)
-        owners = {(folded(member["email"]), key) for key, member in self.members.items()}
-        self._handle("member_requests", in_order(member_requests, "update"), lambda request: self._patch(request, owners))
+        owners = self._email_owners()
+        self._handle(
+            "member_requests", in_order(member_requests, "update"), lambda request: self._patch(request, owners)
+        )
         returns = in_order(feeds.get("return_requests", []))
         self._handle("return_requests", returns, self._return_refusal)
         latest = {request["loan_id"]: request for request in returns if not self._return_refusal(request)}
@@ -111,6 +123,9 @@ class Library:
         key = max([*table, *used], default=0) + 1
         table[key] = {key_name: key, **values}
 
+    def _email_owners(self) -> set[tuple[str | None, int]]:
+        return {(folded(member["email"]), key) for key, member in self.members.items()}
+
     def _reprice(self) -> None:
         for loan in self.loans.values():
             loan["overdue_fee"] = _late_fee(loan) or loan["overdue_fee"]
@@ -120,9 +135,13 @@ class Library:
             item = {name: _read(name, text) for name, text in _values(request).items()}
         except ValueError:
             return "invalid"
-        if _is_incomplete(item) or _has_bad_text(item) or not {item["item_type_id"], item["item_status_id"]} <= {1, 2, 3, 4}:
+        has_known_codes = {item["item_type_id"], item["item_status_id"]} <= {1, 2, 3, 4}
+        if _is_incomplete(item) or _has_bad_text(item) or not has_known_codes:
             return "invalid"
-        if any(all(folded(held[name]) == folded(item[name]) for name in ("item_title", "author")) for held in self.items.values()):
+        if any(
+            all(folded(held[name]) == folded(item[name]) for name in ("item_title", "author"))
+            for held in self.items.values()
+        ):
             return "duplicate"
         return self._insert(self.items, "item_id", item)
 
@@ -135,7 +154,7 @@ class Library:
         return self._insert(self.members, "member_id", member, used=self.archive)
 
     def _patch(self, request: dict, owners: set | None = None) -> str | None:
-        """``owners`` holds who owns which email for a whole batch. Without it, the members' emails of the moment count."""
+        """``owners`` holds who owns which email for a whole batch. Without it, the emails of the moment count."""
         member_id = request["member_id"]
         given = {name: value for name, value in _values(request).items() if value is not None}
         if member_id not in self.members:
@@ -143,7 +162,7 @@ class Library:
         if _has_bad_text(given):
             return "invalid"
         if "email" in given:
-            owners = {(folded(member["email"]), key) for key, member in self.members.items()} if owners is None else owners
+            owners = self._email_owners() if owners is None else owners
             holders = {key for email, key in owners if email == folded(given["email"])}
             if holders and member_id not in holders:
                 return "email_taken"
@@ -154,7 +173,11 @@ class Library:
         member_id = request["member_id"]
         if member_id not in self.members:
             return "unknown_member"
-        if any(row["member_id"] == member_id for table in (self.loans, self.fines, self.repayments) for row in table.values()):
+        if any(
+            row["member_id"] == member_id
+            for table in (self.loans, self.fines, self.repayments)
+            for row in table.values()
+        ):
             return "referenced"
         email = folded(self.members[member_id]["email"])
         if member_id in self.archive or any(folded(other["email"]) == email for other in self.archive.values()):
@@ -178,7 +201,8 @@ class Library:
             return "missing_date"
         if request["loan_id"] not in self.loans:
             return "unknown_loan"
-        return "too_late" if (request["date_returned"] - self.loans[request["loan_id"]]["due_date"]).days >= 10_000 else None
+        days_late = (request["date_returned"] - self.loans[request["loan_id"]]["due_date"]).days
+        return "too_late" if days_late >= 10_000 else None
 
     def _take_back(self, request: dict) -> str | None:
         if reason := self._return_refusal(request):
@@ -190,7 +214,9 @@ class Library:
             loan["overdue_fee"] = fee
         if fee and not fines:
             amounts = {"overdue_fine": fee, "amount_repaid": Decimal(0), "outstanding_balance": fee}
-            self._insert(self.fines, "overdue_fine_id", {"loan_id": loan["loan_id"], "member_id": loan["member_id"], **amounts})
+            self._insert(
+                self.fines, "overdue_fine_id", {"loan_id": loan["loan_id"], "member_id": loan["member_id"], **amounts}
+            )
         if loan["date_returned"] != BLANK:
             for fine in fines:
                 fine["outstanding_balance"] = fine["overdue_fine"] - fine["amount_repaid"]
@@ -208,7 +234,9 @@ class Library:
         if request["repayment_method_id"] not in (1, 2):
             return "unknown_method"
         fine = self.fines[request["overdue_fine_id"]]
-        fine.update(amount_repaid=request["amount_repaid"], outstanding_balance=fine["overdue_fine"] - request["amount_repaid"])
+        fine.update(
+            amount_repaid=request["amount_repaid"], outstanding_balance=fine["overdue_fine"] - request["amount_repaid"]
+        )
         return self._insert(self.repayments, "repayment_id", _values(request))
 
 

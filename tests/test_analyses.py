@@ -33,7 +33,9 @@ def test_linked_accounts(spark, awkward, awkward_dir):
             "member_id": member_id,
             "group_id": min(group),
             "group_size": len(group),
-            "group_balance": sum(fine["outstanding_balance"] for fine in awkward["overdue_fines"] if fine["member_id"] in group),
+            "group_balance": sum(
+                fine["outstanding_balance"] for fine in awkward["overdue_fines"] if fine["member_id"] in group
+            ),
         }
         for member_id, group in groups.items()
     ]
@@ -76,7 +78,9 @@ def test_borrower_estimates_are_within_five_percent(spark, test_data):
     folder = str(test_data / "sf0.1")
     exact = duckdb_over(folder).sql(
         """
-        WITH active AS (SELECT date_trunc('month', date_taken_out)::DATE AS m, member_id, count(*) AS n FROM loans GROUP BY ALL)
+        WITH active AS (
+            SELECT date_trunc('month', date_taken_out)::DATE AS m, member_id, count(*) AS n FROM loans GROUP BY ALL
+        )
         SELECT m, sum(n), count(*), (
             SELECT count(DISTINCT member_id) FROM active WHERE m BETWEEN own.m - INTERVAL 11 MONTH AND own.m
         )
@@ -92,7 +96,8 @@ def test_borrower_estimates_are_within_five_percent(spark, test_data):
 def test_trailing_year_goes_by_the_calendar_not_by_rows(spark, folder):
     dates = ["2021-01-31", "2021-12-01", "2022-01-01"]
     loans = [rows.loan(key, member_id=key, date_taken_out=taken_out) for key, taken_out in enumerate(dates)]
-    assert rows.column(reporting.approx_active_borrowers(spark, folder(loans=loans)), "borrowers_12_months") == [1, 2, 2]
+    estimates = reporting.approx_active_borrowers(spark, folder(loans=loans))
+    assert rows.column(estimates, "borrowers_12_months") == [1, 2, 2]
 
 
 @pytest.mark.parametrize("size", ["awkward", "sf0.1"])
@@ -114,4 +119,6 @@ def test_loan_length_quantiles_are_close_in_rank(spark, test_data, awkward_dir,
         assert row["returned_loans"] == len(days)
         for name, quantile in {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}.items():
             slack = 0.002 * len(days) + 1
-            assert row[name] in {length for rank, length in enumerate(days, 1) if abs(rank - quantile * len(days)) <= slack}
+            assert row[name] in {
+                length for rank, length in enumerate(days, 1) if abs(rank - quantile * len(days)) <= slack
+            }

@@ -34,7 +34,8 @@ def test_loan_is_overdue_from_just_after_midnight_on_its_due_date(spark, folder)
 
 def test_overdue_report_reads_the_clock_by_default(spark, folder):
     loans = [rows.loan(days, due_date=date.today() + timedelta(days)) for days in (-3, 3)]
-    assert column(loan_reports.overdue_loans(open_database(spark, folder(**ONE_OF_EACH, loans=loans))), "loan_id") == [-3]
+    db = open_database(spark, folder(**ONE_OF_EACH, loans=loans))
+    assert column(loan_reports.overdue_loans(db), "loan_id") == [-3]
 
 
 def test_history_view_has_only_fined_loans_unless_asked(spark, folder):

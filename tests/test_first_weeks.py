@@ -40,7 +40,8 @@ def test_first_weeks(spark, folder, root):
     assert [row["item_id"] for row in dicts(reporting.search_catalog(spark, root, "of"))] == [5, 7, 1]
 
     registrations = [*map(rows.registration, range(1, 6)), rows.registration(6, username="user5")]
-    assert column(updating.add_members(spark, folder(member_requests=registrations), root), "member_id") == [*range(1, 7)]
+    registered = updating.add_members(spark, folder(member_requests=registrations), root)
+    assert column(registered, "member_id") == [*range(1, 7)]
 
     checkouts = [
         rows.checkout(11, 1, 2, date_taken_out="2023-01-31", due_date="2023-02-14"),
@@ -60,7 +61,10 @@ def test_first_weeks(spark, folder, root):
     returns = [rows.giving_back(15, 1, "2023-02-17"), rows.giving_back(16, 2, "2023-02-02")]
     updating.record_returns(spark, folder(return_requests=returns), root)
     assert column(saved().loans, "overdue_fee") == [*money("0.30", "0.20", "0")]
-    assert tuples(saved().overdue_fines) == [(1, 1, 1, *money("0.30", "0", "0.30")), (2, 2, 3, *money("0.20", "0", "0.20"))]
+    assert tuples(saved().overdue_fines) == [
+        (1, 1, 1, *money("0.30", "0", "0.30")),
+        (2, 2, 3, *money("0.20", "0", "0.20")),
+    ]
     assert column(saved().catalog_items, "item_status_id") == [1, 1, 4, 3, 1, 1, 1, 2]
     history = tuples(reporting.loan_history_details(spark, root), "loan_id", "item_type", "item_status")
     assert history == [(1, "Book", "Available"), (2, "Other Media", "Available")]

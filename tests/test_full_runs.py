@@ -57,7 +57,7 @@ def test_feed_by_feed_run_survives_a_stop_and_a_rerun(spark, awkward, awkward_di
 
 
 def chained_requests() -> dict[str, list[dict]]:
-    """Each request needs the one before: an email changes hands twice, and its last holder borrows, is fined and pays."""
+    """Each request needs the one before: an email changes hands twice, and its last holder borrows and pays."""
     return {
         "members": [rows.member(1), rows.member(2)],
         "item_requests": [rows.acquisition(6, "New")],

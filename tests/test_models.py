@@ -44,7 +44,9 @@ def test_late_risk_covers_every_new_loan_and_ignores_what_came_later(spark, awkw
     cutoff = defaults.RISK_CUTOFF
     altered = {
         "loans": [
-            {**loan, "date_returned": None, "overdue_fee": None} if max(loan["date_taken_out"], loan["due_date"]) >= cutoff else loan
+            {**loan, "date_returned": None, "overdue_fee": None}
+            if max(loan["date_taken_out"], loan["due_date"]) >= cutoff
+            else loan
             for loan in awkward["loans"]
         ],
         "catalog_items": [{**item, "item_status_id": 3} for item in awkward["catalog_items"]],
@@ -88,7 +90,9 @@ def test_payment_likelihood_ignores_balances_and_later_payments(spark, awkward,
         dict(tuples(predicting.fine_payment_likelihood(spark, data_dir), "overdue_fine_id", "pay_probability"))
         for data_dir in (awkward_dir, folder(**{**awkward, **altered}))
     )
-    new_loans = {loan["loan_id"] for loan in awkward["loans"] if loan["date_returned"] and loan["date_returned"] >= cutoff}
+    new_loans = {
+        loan["loan_id"] for loan in awkward["loans"] if loan["date_returned"] and loan["date_returned"] >= cutoff
+    }
     assert set(chance) == {fine["overdue_fine_id"] for fine in awkward["overdue_fines"] if fine["loan_id"] in new_loans}
     assert chance and all(0 < probability < 1 for probability in chance.values())
     assert altered_chance == pytest.approx(chance)
@@ -119,7 +123,10 @@ def test_forecast_beats_the_recent_mean(spark, sample):
 def test_forecast_repeats_a_steady_week_whatever_happens_next(spark, folder):
     start = defaults.FORECAST_START
     weekly = [start - timedelta(weeks=weeks) for weeks in range(1, 60)] * 2
-    loans = [rows.loan(key, date_taken_out=taken_out) for key, taken_out in enumerate([*weekly, *[start + timedelta(1)] * 50])]
+    loans = [
+        rows.loan(key, date_taken_out=taken_out)
+        for key, taken_out in enumerate([*weekly, *[start + timedelta(1)] * 50])
+    ]
     forecast = dicts(predicting.loan_demand_forecast(spark, folder(catalog_items=[rows.item(1)], loans=loans)))
     assert len(forecast) == 112
     for row in forecast:
@@ -133,11 +140,13 @@ def test_recommendations_beat_the_most_read_authors(spark, sample):
         predicting.recommend_authors(spark, sample),
         """
         WITH borrowed AS (
-            SELECT DISTINCT member_id, lower(rtrim(author, ' ')) AS author, date_taken_out < DATE '2022-12-01' AS is_past
+            SELECT DISTINCT
+                member_id, lower(rtrim(author, ' ')) AS author, date_taken_out < DATE '2022-12-01' AS is_past
             FROM loans JOIN catalog_items USING (item_id) SEMI JOIN members USING (member_id)
         ), past AS (FROM borrowed WHERE is_past), later AS (FROM borrowed WHERE NOT is_past), popular AS (
             SELECT member_id, author
-            FROM (FROM (SELECT DISTINCT member_id FROM past), (SELECT author, count(*) AS readers FROM past GROUP BY ALL))
+            FROM (SELECT DISTINCT member_id FROM past)
+            CROSS JOIN (SELECT author, count(*) AS readers FROM past GROUP BY ALL)
             ANTI JOIN past USING (member_id, author)
             QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY readers DESC, author) <= 10
         )
@@ -161,7 +170,13 @@ def test_every_borrower_gets_as_many_unread_authors_as_there_are(spark, awkward,
     known = set().union(*read.values())
 
     suggestions, without_later_loans = (
-        sorted(tuples(predicting.recommend_authors(spark, folder(members=awkward["members"], catalog_items=items, loans=loans))))
+        sorted(
+            tuples(
+                predicting.recommend_authors(
+                    spark, folder(members=awkward["members"], catalog_items=items, loans=loans)
+                )
+            )
+        )
         for loans in (awkward["loans"] + unlinked, earlier + unlinked)
     )
     assert suggestions == without_later_loans
@@ -187,7 +202,9 @@ def test_segments_are_tight_and_stable(spark, sample):
         """,
     )
     assert members.member_id.is_unique and set(members.segment) == {1, 2, 3, 4, 5}
-    points = np.column_stack([np.log(members.total_loans), members.late_returns / members.total_loans, np.log1p(members.days_idle)])
+    points = np.column_stack(
+        [np.log(members.total_loans), members.late_returns / members.total_loans, np.log1p(members.days_idle)]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     own = members.segment.to_numpy() - 1
     centres = np.array([points[own == segment].mean(axis=0) for segment in range(5)])
@@ -196,6 +213,8 @@ def test_segments_are_tight_and_stable(spark, sample):
 
 
 def test_segments_of_identical_members_and_of_nobody(spark, folder):
-    data_dir = folder(members=[rows.member(1), rows.member(2), rows.member(3)], loans=[rows.loan(1, 1), rows.loan(2, 2)])
+    data_dir = folder(
+        members=[rows.member(1), rows.member(2), rows.member(3)], loans=[rows.loan(1, 1), rows.loan(2, 2)]
+    )
     assert tuples(predicting.member_segments(spark, data_dir)) == [(1, 1, 0, 0, 1), (2, 1, 0, 0, 1)]
     assert predicting.member_segments(spark, folder()).isEmpty()

@@ -41,9 +41,9 @@ def test_numbering_skips_ranges_without_counted_rows(spark):
 
 @pytest.mark.parametrize("direction", ["before", "after"])
 def test_sliced_scan_equals_a_plain_window(skewed, direction):
-    groups = OrderedGroups(keys=["key"], order=["day", "id"])
+    groups = OrderedGroups(skewed, keys=["key"], order=["day", "id"])
     actual = getattr(groups, direction)(
-        groups.slice(skewed).where("id % 5 > 0"),
+        groups.rows.where("id % 5 > 0"),
         rows=running_count(),
         total=running_sum("amount"),
         lowest=running_min("amount"),
@@ -62,7 +62,7 @@ def test_sliced_scan_equals_a_plain_window(skewed, direction):
 
 
 def test_hot_group_is_cut_into_even_slices_and_small_groups_stay_whole(skewed):
-    slices = dicts(OrderedGroups(keys=["key"], order=["day", "id"]).slice(skewed).groupBy("key", "_slice").count())
+    slices = dicts(OrderedGroups(skewed, keys=["key"], order=["day", "id"]).rows.groupBy("key", "_slice").count())
     assert max(row["count"] for row in slices) < 6_000 / 8 / 2
     assert {row["key"] for row in slices if row["_slice"] > 0} == {"hot", None}
 

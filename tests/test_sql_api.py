@@ -44,5 +44,7 @@ def test_views_can_be_filtered_and_joined(db, awkward):
     day = awkward["loans"][0]["date_taken_out"]
     expected = sum(loan["date_taken_out"] == day for loan in awkward["loans"])
     assert tuples(db.spark.sql("SELECT * FROM loans_by_date WHERE loan_date = ?", [day])) == [(day, expected)]
-    labelled = db.spark.sql("SELECT item_type FROM catalog_items JOIN item_types USING (item_type_id) WHERE item_id = 2")
+    labelled = db.spark.sql(
+        "SELECT item_type FROM catalog_items JOIN item_types USING (item_type_id) WHERE item_id = 2"
+    )
     assert tuples(labelled) == [("Book",)]

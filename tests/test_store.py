@@ -12,7 +12,6 @@ from loanshelf.schema import LOANS, STORED_TABLES
 from loanshelf.sources.database import Database, SchemaError, read_table
 from loanshelf.sources.scratch import materialize, scratch_scope, shared_folder
 from loanshelf.sources.store import Change, Store, VersionConflict
-from tests import rows
 from tests.rows import bag, dicts, tuples
 
 

@@ -77,7 +77,9 @@ def test_arrival_order_does_not_matter(spark, awkward, awkward_dir, tmp_path_fac
 
 def test_late_checkout_takes_over_the_loan(spark, folder, root):
     data_dir = folder(
-        members=[rows.member(1), rows.member(2)], catalog_items=[rows.item(1)], checkout_requests=[rows.checkout(9, 1, 1)]
+        members=[rows.member(1), rows.member(2)],
+        catalog_items=[rows.item(1)],
+        checkout_requests=[rows.checkout(9, 1, 1)],
     )
     assert tuples(following.stream_checkouts(spark, data_dir, root), "loan_id", "member_id") == [(1, 1)]
     rows.deliver(data_dir, "checkout_requests", [rows.checkout(5, 2, 1)])
@@ -97,7 +99,9 @@ def test_corrections_withdraw_a_fine_and_a_release_and_bring_them_back(spark, fo
     assert state_after(rows.giving_back(1, 1, "2023-02-18")) == ([1], [(1, 1, Decimal("0.30"))])
     blanked = state_after(rows.giving_back(2, 1, "1900-01-01"), rows.giving_back(3, 2, "2023-02-16"))
     assert blanked == ([2], [(2, 2, Decimal("0.10"))])
-    assert state_after(rows.giving_back(4, 1, "2023-02-20")) == ([1], [(1, 1, Decimal("0.50")), (2, 2, Decimal("0.10"))])
+    assert state_after(rows.giving_back(4, 1, "2023-02-20")) == (
+        [1], [(1, 1, Decimal("0.50")), (2, 2, Decimal("0.10"))]
+    )
 
 
 def test_late_removal_restores_the_member_who_shares_the_email(spark, folder, root):
@@ -119,7 +123,9 @@ def test_late_patch_takes_an_email_and_undoes_the_other_members_patch(spark, fol
 
 
 def test_stop_before_publishing_loses_and_repeats_nothing(spark, folder, root, monkeypatch):
-    data_dir = folder(members=[rows.member(1)], overdue_fines=[rows.fine(1)], payment_requests=[rows.payment(2, 1, "0.10")])
+    data_dir = folder(
+        members=[rows.member(1)], overdue_fines=[rows.fine(1)], payment_requests=[rows.payment(2, 1, "0.10")]
+    )
     store = Store(spark, root)
     store.open_or_adopt(data_dir)
 
@@ -137,7 +143,9 @@ def test_stop_before_publishing_loses_and_repeats_nothing(spark, folder, root, m
 
 
 def test_stream_carries_on_after_compaction_but_not_after_another_job(spark, folder, root):
-    data_dir = folder(members=[rows.member(1)], overdue_fines=[rows.fine(1)], payment_requests=[rows.payment(1, 1, "0.10")])
+    data_dir = folder(
+        members=[rows.member(1)], overdue_fines=[rows.fine(1)], payment_requests=[rows.payment(1, 1, "0.10")]
+    )
     following.stream_repayments(spark, data_dir, root)
     maintaining.compact_database(spark, root)
     assert column(following.stream_repayments(spark, data_dir, root), "payments") == [1]
