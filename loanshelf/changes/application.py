@@ -57,7 +57,7 @@ def replay_circulation(daily_rate: Decimal = DAILY_RATE) -> Workflow:
 
 
 def replay_all(run_date: date | None = None, daily_rate: Decimal = DAILY_RATE) -> Workflow:
-    return Workflow(partial(replay.replay_all, run_date=run_date, daily_rate=daily_rate), replay.REQUEST_TYPES)
+    return Workflow(partial(replay.replay_all, run_date=run_date, daily_rate=daily_rate), requests.ALL_TYPES)
 
 
 def feed_by_feed(run_date: date | None = None, daily_rate: Decimal = DAILY_RATE) -> list[Workflow]:

@@ -24,16 +24,6 @@ from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change
 
-REQUEST_TYPES = (
-    requests.ACQUISITIONS,
-    requests.REGISTRATIONS,
-    requests.PATCHES,
-    requests.REMOVALS,
-    requests.CHECKOUTS,
-    requests.RETURNS,
-    requests.PAYMENTS,
-)
-
 
 def replay_all(
     db: Database,
@@ -47,7 +37,7 @@ def replay_all(
     run_date: date | None = None,
     daily_rate: Decimal = DAILY_RATE,
 ) -> Result:
-    """Decide one batch of each of ``REQUEST_TYPES`` as if the requests were handled one at a time by ``seq``."""
+    """Decide one batch of each of ``requests.ALL_TYPES`` as if the requests were handled one at a time by ``seq``."""
     catalogued, members = run_concurrently(
         db.spark,
         lambda: cataloguing.add_items(db, to_catalogue).decided[requests.ACQUISITIONS],

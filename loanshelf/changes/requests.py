@@ -98,3 +98,5 @@ PAYMENTS = RequestType(
     _log("payment_log", repayment_id=ID, overdue_fine_id=ID, fine_repaid=TOTAL, fine_balance=TOTAL),
     accepted=("recorded",),
 )
+
+ALL_TYPES = (ACQUISITIONS, REGISTRATIONS, PATCHES, REMOVALS, CHECKOUTS, RETURNS, PAYMENTS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from loanshelf.changes.requests import REFUSED_REQUESTS, RequestType
 from loanshelf.operators.frames import once_each, stack, with_defaults
+from loanshelf.operators.joins import rows_named
 from loanshelf.operators.parallel import map_concurrently
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import scratch_scope
@@ -58,7 +59,7 @@ def stage_workflows(draft: Snapshot, workflows: Iterable[Workflow], feeds: Feeds
     a request that is delivered again in a later batch, changes nothing. With nothing to do, the result is ``draft``.
     """
     for workflow in workflows:
-        batches = [_pending(draft, request_type, feeds) for request_type in workflow.takes]
+        batches = [pending(draft, request_type, feeds) for request_type in workflow.takes]
         has_run = all(request_type.log.name in draft for request_type in workflow.takes)
         if has_run and all(batch.isEmpty() for batch in batches):
             continue
@@ -76,20 +77,15 @@ def publish_workflows(current: Snapshot, workflows: Iterable[Workflow], feeds: F
 
 def logged(saved: Snapshot, request_type: RequestType, feeds: Feeds) -> DataFrame:
     """The log entries of the requests in ``feeds``, whichever run handled them."""
-    return saved[request_type.log.name].join(
-        _delivered(request_type, feeds).select("seq").distinct(), "seq", "left_semi"
-    )
+    return rows_named(saved[request_type.log.name], feeds[request_type.feed.name], "seq")
 
 
-def _delivered(request_type: RequestType, feeds: Feeds) -> DataFrame:
-    return request_type.select(feeds[request_type.feed.name])
-
-
-def _pending(db: Snapshot, request_type: RequestType, feeds: Feeds) -> DataFrame:
-    requests = once_each(_delivered(request_type, feeds))
-    if request_type.log.name not in db:
+def pending(saved: Snapshot, request_type: RequestType, feeds: Feeds) -> DataFrame:
+    """The requests in ``feeds`` that no run has handled, once each."""
+    requests = once_each(request_type.select(feeds[request_type.feed.name]))
+    if request_type.log.name not in saved:
         return requests
-    return requests.join(db[request_type.log.name].select("seq"), "seq", "left_anti")
+    return requests.join(logged(saved, request_type, feeds), "seq", "left_anti")
 
 
 def _records(result: Result) -> dict[str, Change]:

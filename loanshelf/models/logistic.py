@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanshelf.operators.frames import stack
 from loanshelf.operators.joins import attach
-from loanshelf.sources.scratch import materialize
+from loanshelf.sources.scratch import checkpoint, materialize
 
 # A member's own rate is blended with this many cases at the overall rate.
 _PRIOR_CASES = 5
@@ -68,6 +68,8 @@ def _fit(examples: DataFrame, features: Sequence[Column]) -> tuple[float, list[f
     neutral = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").alias("label"), *(F.lit(0.0).alias(name) for name in names), F.lit(1).alias("count")
     )
-    training = materialize(stack([cells, neutral])).withColumn("features", array_to_vector(F.array(names)))
+    # In a fixed order, the solver's sums don't depend on how the input was split.
+    grid = checkpoint(stack([cells, neutral]).repartition(1).sortWithinPartitions("label", *names))
+    training = grid.withColumn("features", array_to_vector(F.array(names)))
     model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-5).fit(training)
     return model.intercept, model.coefficients.toArray().tolist()

@@ -5,25 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanshelf.functions.conditions import all_that_hold, any_of, first_that_holds
+from loanshelf.functions.conditions import first_that_holds
 
 
-def compare_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """One row per key that was ``inserted``, ``deleted`` or ``updated``, with both sides as structs.
+def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per key, the first column, that was ``inserted``, ``deleted`` or ``updated``, with both rows as structs.
 
-    ``changed_columns`` lists what differs in an updated row. Values are compared exactly, and null equals null.
+    Values are compared exactly, in the types of ``new``, and null equals null.
     """
-    both = old.select(key, F.struct("*").alias("old")).join(new.select(key, F.struct("*").alias("new")), key, "full")
-    differs = {name: ~F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in old.columns}
-    kind = first_that_holds(
-        {"inserted": F.col("old").isNull(), "deleted": F.col("new").isNull(), "updated": any_of(differs.values())}
-    )
-    changed_columns = F.when(F.col("change_kind") == "updated", all_that_hold(differs))
-    return (
-        both.withColumn("change_kind", kind)
-        .where(F.col("change_kind").isNotNull())
-        .select(key, "change_kind", changed_columns.alias("changed_columns"), "old", "new")
-    )
+    key = new.columns[0]
+    before = old.select(key, F.struct(*new.columns).cast(new.schema.toNullable()).alias("old"))
+    after = new.select(key, F.struct(*new.columns).alias("new"))
+    kind = first_that_holds({"inserted": F.col("old").isNull(), "deleted": F.col("new").isNull()}, otherwise="updated")
+    return before.join(after, key, "full").where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("change_kind", kind)
 
 
 def have_same_rows(left: DataFrame, right: DataFrame) -> bool:

@@ -37,7 +37,7 @@ def number_rows(
 
     sizes = dict(placed.where("_counted").groupBy(range_number).count().collect())
     first_numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_number = F.lit(list(first_numbers)).cast("array<bigint>")[range_number]
+    first_number = F.expr(f"array({', '.join(map(str, first_numbers))})")[range_number]
     return placed.withColumn(name, F.when(F.col("_counted"), first_number + position_in_range)).drop(
         "_counted", "_position"
     )

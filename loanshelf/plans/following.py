@@ -13,34 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from loanshelf.plans import defaults
 from loanshelf.reports import versions
 from loanshelf.sources.store import Store
-from loanshelf.streaming import counts, lending, members
+from loanshelf.streaming import checkouts, counts, members, payments, returns
 from loanshelf.streaming.all_feeds import all_feeds_stream
 
 
 def stream_checkouts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Open loans as checkout requests arrive, never lending an item twice."""
-    return lending.opened_loans(lending.CHECKOUT_STREAM.catch_up(Store(spark, root), data_dir))
+    return checkouts.opened_loans(checkouts.CHECKOUT_STREAM.catch_up(Store(spark, root), data_dir))
 
 
 def stream_fines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Assess fees and issue fines as returns arrive."""
-    return lending.issued_fines(lending.FINE_STREAM.catch_up(Store(spark, root), data_dir))
+    return returns.issued_fines(returns.FINE_STREAM.catch_up(Store(spark, root), data_dir))
 
 
 def stream_item_release(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Free items and refresh fine balances as returns arrive."""
-    return lending.item_releases(lending.ITEM_RELEASE_STREAM.catch_up(Store(spark, root), data_dir))
+    return returns.item_releases(returns.ITEM_RELEASE_STREAM.catch_up(Store(spark, root), data_dir))
 
 
 def stream_returns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Issue fines and free items in one stream, and sum up how each table differs from the first version."""
-    saved = lending.RETURN_STREAM.catch_up(Store(spark, root), data_dir)
+    saved = returns.RETURN_STREAM.catch_up(Store(spark, root), data_dir)
     return versions.table_changes(saved.store.open(1), saved)
 
 
 def stream_repayments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Book payments and keep fine balances current as requests arrive."""
-    return lending.paid_fines(lending.PAYMENT_STREAM.catch_up(Store(spark, root), data_dir))
+    return payments.paid_fines(payments.PAYMENT_STREAM.catch_up(Store(spark, root), data_dir))
 
 
 def stream_member_archive(

@@ -13,7 +13,7 @@ from loanshelf.schema import CODE_TABLES, LOANS, STORED_TABLES
 from loanshelf.sources.csv_files import read_csv_table
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize, scratch_scope
-from loanshelf.sources.store import Change, Snapshot, Store
+from loanshelf.sources.store import Change, Snapshot, Store, open_database
 
 _ALL_TABLES = (*STORED_TABLES, *CODE_TABLES)
 
@@ -31,16 +31,13 @@ def _publish(current: Snapshot, **changes: Change) -> Snapshot:
 
 def create_database(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save the stored tables and the code tables as a database, and describe it as reopened."""
-    saved = save_database(Database.from_folder(spark, data_dir), Store(spark, root))
+    saved = save_database(open_database(spark, data_dir), Store(spark, root))
     return versions.describe_tables(saved, _ALL_TABLES)
 
 
 def compact_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the changed tables of the saved database at ``data_dir`` as plain Parquet, which is faster to read."""
-    store = Store(spark, data_dir)
-    if not store.versions():
-        raise FileNotFoundError(f"{data_dir} holds no saved database.")
-    saved = store.publish(store.open().compacted())
+    saved = Store(spark, data_dir).compact()
     return versions.describe_tables(saved, [table for table in _ALL_TABLES if table.name in saved])
 
 

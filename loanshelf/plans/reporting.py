@@ -155,7 +155,7 @@ def approx_active_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_loan_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of how long items are kept."""
-    return circulation.approx_loan_length_quantiles(open_database(spark, data_dir))
+    return circulation.loan_length_quantiles(open_database(spark, data_dir))
 
 
 def approx_frequent_authors(spark: SparkSession, data_dir: str, one_in: int = 1_000) -> DataFrame:

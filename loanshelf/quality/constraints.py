@@ -22,16 +22,20 @@ _INPUTS = (*STORED_TABLES, *FEEDS)
 _MEMBER_TABLES = (schema.MEMBERS, schema.ARCHIVED_MEMBERS)
 
 
-def _findings(db: Database, table: Table, findings: Iterable[tuple[Column, Column]]) -> DataFrame:
-    """For each row and each (condition, struct) whose condition holds: table name, row key and the struct's fields.
+def _findings(db: Database, checks: Mapping[Table, Sequence[tuple[Column, Column]]]) -> DataFrame:
+    """Table name, row key and details for each row that fails a check. A check is a condition and a struct of details.
 
-    The table is scanned once, and clean rows are dropped before anything is expanded or shuffled.
+    Each table is scanned once, and clean rows are dropped before anything is expanded or shuffled.
     """
-    findings = list(findings)
-    found = F.array_compact(F.array([F.when(condition, details) for condition, details in findings]))
-    rows = db[table.name].where(any_of(condition for condition, _ in findings))
-    rows = rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key"), F.inline(found))
-    return rows.distinct() if table in FEEDS else rows
+
+    def failures(table: Table) -> DataFrame:
+        found = F.array_compact(F.array([F.when(condition, details) for condition, details in checks[table]]))
+        rows = db[table.name].where(any_of(condition for condition, _ in checks[table]))
+        return rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key"), F.inline(found))
+
+    checked = [table for table in checks if checks[table]]
+    db.open_all(checked)
+    return stack(map(failures, checked)).distinct()
 
 
 def _column_name(field: Field) -> Column:
@@ -53,15 +57,13 @@ def check_not_null(db: Database, tables: Sequence[Table] = _INPUTS) -> DataFrame
     def gaps(table: Table) -> list[tuple[Column, Column]]:
         return [(_is_missing(table, field), F.struct(_column_name(field))) for field in table.fields if field.required]
 
-    db.open_all(tables)
-    return stack(_findings(db, table, gaps(table)) for table in tables)
+    return _findings(db, {table: gaps(table) for table in tables})
 
 
 def check_email_format(db: Database, tables: Sequence[Table] = _INPUTS) -> DataFrame:
     """The emails that don't have the declared shape. A missing email passes."""
-    is_malformed = row_rules(schema.MEMBERS.field("email"))["format"]
-    with_email = [table for table in tables if "email" in table.columns]
-    return stack(_findings(db, table, [(is_malformed, F.struct("email"))]) for table in with_email)
+    check = row_rules(schema.MEMBERS.field("email"))["format"], F.struct("email")
+    return _findings(db, {table: [check] for table in tables if "email" in table.columns})
 
 
 def _bounded_fields(table: Table) -> list[Field]:
@@ -78,7 +80,7 @@ def check_value_bounds(db: Database, tables: Sequence[Table] = _INPUTS) -> DataF
         size, limit = size_of(field, F.col(field.name)), F.lit(size_limit(field))
         return size > limit, F.struct(_column_name(field), size.alias("actual_size"), limit.alias("size_limit"))
 
-    return stack(_findings(db, table, map(oversize, fields)) for table in tables if (fields := _bounded_fields(table)))
+    return _findings(db, {table: [oversize(field) for field in _bounded_fields(table)] for table in tables})
 
 
 def check_primary_keys(db: Database, tables: Sequence[Table] = _INPUTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.functions.wildcards import is_plain, literal_runs, term_regex_sql, title_contains
@@ -14,7 +14,7 @@ from loanshelf.sources.scratch import materialize
 PAGE_SIZE = 20
 
 # A term is looked up by four characters if it has that many in a row, else by one, else by the empty text.
-_ANCHOR_WIDTHS = [4, 1]
+_WIDE, _NARROW = 4, 1
 
 
 def newest_first(items: DataFrame) -> DataFrame:
@@ -39,14 +39,14 @@ def search_catalog_batch(db: Database, terms: DataFrame, page_size: int = PAGE_S
     """
     title, position = F.col("title"), F.col("position")
     titles = db.catalog_items.select("item_id", "year_of_publication", F.lower("item_title").alias("title"))
-    anchors = F.array([F.substring(title, position, width) for width in _ANCHOR_WIDTHS])
+    anchors = F.array([_anchor(title, position, width) for width in (_WIDE, _NARROW)])
     pieces = titles.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(title) + 1)))
-    pieces = pieces.select("*", F.posexplode(anchors).alias("width_index", "anchor"))
+    pieces = pieces.withColumn("anchor", F.explode(anchors))
 
     # A title counts once, where the needle first occurs. The empty needle is taken to occur just past the end.
     first_position = F.when(F.col("needle") == "", position).otherwise(F.position("needle", title))
     is_match = (position == first_position) & (F.col("is_plain") | (F.regexp_instr(title, "regex") > 0))
-    matches = pieces.join(_searches(terms), ["width_index", "anchor"]).where(is_match)
+    matches = pieces.join(_searches(terms), "anchor").where(is_match)
     matches = materialize(matches.select("term_id", "item_id", "year_of_publication"))
 
     pages = top_per_group(matches, ["term_id"], [F.desc("year_of_publication"), "item_id"], page_size)
@@ -58,17 +58,21 @@ def search_catalog_batch(db: Database, terms: DataFrame, page_size: int = PAGE_S
     )
 
 
+def _anchor(text: Column, position: Column, width: int) -> Column:
+    """A piece of a text as a hash, because a join on one number is several times faster than a join on text."""
+    return F.xxhash64(F.lit(width), F.substring(text, position, width))
+
+
 def _searches(terms: DataFrame) -> DataFrame:
     """The terms that can match, each with its longest literal run (``needle``) and the start of that (``anchor``)."""
     runs = F.transform(literal_runs("term"), lambda run: F.struct(F.length(run), run.alias("text")))
-    widths = F.lit(_ANCHOR_WIDTHS)
+    needle, start = F.col("needle"), F.lit(1)
+    anchor = F.when(F.length(needle) >= _WIDE, _anchor(needle, start, _WIDE)).otherwise(_anchor(needle, start, _NARROW))
     return (
         terms.withColumn("regex", F.expr(term_regex_sql("term")))
         .dropna()
         .withColumn("needle", F.coalesce(F.array_max(runs)["text"], F.lit("")))
-        .withColumn("width_index", F.when(F.length("needle") >= widths[0], 0).otherwise(1))
-        .withColumn("anchor", F.left("needle", widths[F.col("width_index")]))
-        .withColumn("is_plain", is_plain(F.col("term")))
+        .withColumns({"anchor": anchor, "is_plain": is_plain(F.col("term"))})
     )
 
 

@@ -23,8 +23,7 @@ from loanshelf.sources.scratch import materialize
 
 _DAYS_PER_WORD = 62
 _SKETCH_BITS = 14
-_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-_QUANTILE_ACCURACY = 2_000
+_PERCENTILES = (50, 90, 99)
 
 
 def daily_loan_stock(db: Database, daily_rate: Decimal = DAILY_RATE) -> DataFrame:
@@ -206,16 +205,25 @@ def approx_active_borrowers(db: Database) -> DataFrame:
     )
 
 
-def approx_loan_length_quantiles(db: Database) -> DataFrame:
-    """The median and tail of the days that items are kept, per type and year, to within 0.05% in rank."""
-    quantiles = F.percentile_approx("days", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
+def loan_length_quantiles(db: Database) -> DataFrame:
+    """The median and tail of the days that items are kept, per type and year.
+
+    Lengths are whole days, so their histogram is smaller and quicker to merge than a quantile sketch, and exact.
+    """
+    group = ["item_type_id", "loan_year"]
+    histogram = (
         db.loans.select("item_id", F.year("date_taken_out").alias("loan_year"), days_kept().alias("days"))
         .dropna()
         .join(typed_items(db), "item_id")
-        .groupBy("item_type_id", "loan_year")
-        .agg(
-            F.count("*").alias("returned_loans"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
-        )
+        .groupBy(*group, "days")
+        .count()
+    )
+    whole_group = Window.partitionBy(*group)
+    ranked = histogram.withColumns(
+        {"rank": F.sum("count").over(whole_group.orderBy("days")), "returned_loans": F.sum("count").over(whole_group)}
+    )
+    quantiles = (
+        F.min(F.when(F.col("rank") * 100 >= F.col("returned_loans") * percent, F.col("days"))).alias(f"p{percent}_days")
+        for percent in _PERCENTILES
     )
+    return ranked.groupBy(*group, "returned_loans").agg(*quantiles)

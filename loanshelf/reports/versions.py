@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanshelf.functions.conditions import all_that_hold
 from loanshelf.functions.money import total_of
 from loanshelf.operators.compare import compare_rows
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import rows_named
 from loanshelf.schema import MEMBERS, STORED_TABLES, TOTAL, Table
 from loanshelf.sources.database import Database
 from loanshelf.sources.store import Snapshot
@@ -19,39 +19,30 @@ _AMOUNT_COLUMNS = {"loans": "overdue_fee", "overdue_fines": "outstanding_balance
 _CHANGE_KINDS = ("inserted", "updated", "deleted")
 
 
-def describe_tables(db: Database, tables: Iterable[Table]) -> DataFrame:
+def describe_tables(db: Database, tables: Sequence[Table]) -> DataFrame:
     """Every column of the tables with its type, the table's number of rows and the column's number of nulls."""
-    return stack(_describe(table.name, db[table.name]) for table in tables)
+    db.open_all(tables)
+    described = stack(_describe(table.name, db[table.name]) for table in tables)
+    return described.select(F.inline("entries")).toDF(
+        "table_name", "column_name", "column_type", "row_count", "null_count"
+    )
 
 
 def _describe(name: str, rows: DataFrame) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(type_name).alias("column_type"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-        )
+    entries = ", ".join(
+        f"struct('{name}', '{column}', '{type_name}', count(*), count(*) - count({column}))"
         for column, type_name in rows.dtypes
-    ]
-    return rows.agg(F.array(columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
-
-
-def changed_rows(old: Snapshot, new: Snapshot, table: Table) -> DataFrame:
-    """``compare_rows`` for one table of two versions. Only the rows that were written in between are compared."""
-    sides = [old[table.name], new[table.name]]
-    written = new.keys_written_since(old, table.name)
-    if written is not None:
-        sides = [rows_named(side, written, table.key) for side in sides]
-    return compare_rows(*sides, table.key)
+    )
+    return rows.selectExpr(f"array({entries}) AS entries")
 
 
 def member_changes(old: Snapshot, new: Snapshot) -> DataFrame:
     """The members that differ between two versions, with the columns that changed and their email in each."""
-    return changed_rows(old, new, MEMBERS).select(
+    differs = {name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in MEMBERS.columns}
+    return compare_rows(*new.differing_from(old, "members")).select(
         "member_id",
         "change_kind",
-        "changed_columns",
+        F.when(F.col("change_kind") == "updated", all_that_hold(differs)).alias("changed_columns"),
         F.col("old.email").alias("old_email"),
         F.col("new.email").alias("new_email"),
     )
@@ -59,14 +50,14 @@ def member_changes(old: Snapshot, new: Snapshot) -> DataFrame:
 
 def table_changes(old: Snapshot, new: Snapshot) -> DataFrame:
     """For each stored table of ``new``: its size, highest id and money total, and the rows changed since ``old``."""
+
+    def changes(table: Table) -> DataFrame:
+        compared = compare_rows(*new.differing_from(old, table.name))
+        return compared.select(F.lit(table.name).alias("table_name"), "change_kind")
+
     summaries = stack(_summary(table, new[table.name]) for table in STORED_TABLES)
-    changes = stack(
-        changed_rows(old, new, table).select(F.lit(table.name).alias("table_name"), "change_kind")
-        for table in STORED_TABLES
-    )
-    counts = changes.groupBy("table_name").agg(
-        *(F.count_if(F.col("change_kind") == kind).alias(kind) for kind in _CHANGE_KINDS)
-    )
+    counts = stack(map(changes, STORED_TABLES)).groupBy("table_name")
+    counts = counts.agg(*(F.count_if(F.col("change_kind") == kind).alias(kind) for kind in _CHANGE_KINDS))
     return summaries.join(counts, "table_name", "left").select(
         "table_name",
         "rows_total",

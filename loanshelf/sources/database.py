@@ -68,17 +68,17 @@ class Database:
         return Database(spark, lambda name: read_table(spark, data_dir, name))
 
     def __getitem__(self, name: str) -> DataFrame:
+        return code_table(self.spark, name) if name in CODES else self._table(name)
+
+    def _table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = code_table(self.spark, name) if self._is_built_in(name) else self._read(name)
+            self._opened[name] = self._read(name)
         return self._opened[name]
 
     def open_all(self, tables: Iterable[Table]) -> None:
         """Open several tables side by side, since each has to list its files and read a footer."""
         map_concurrently(self.spark, lambda table: self[table.name], tables)
 
-    def _is_built_in(self, name: str) -> bool:
-        return name in CODES
-
     @property
     def members(self) -> DataFrame:
         return self["members"]

@@ -7,7 +7,7 @@ A job writes its folders first and its manifest last. So all tables advance toge
 version, a stopped job leaves the last version as it was, and earlier versions stay readable.
 
 A job writes only what it changed. New rows go to a further *part* of the table. Updated and deleted rows go to an
-*overlay*, which hides the rows with the same key when the table is read. ``Snapshot.compacted`` folds both away.
+*overlay*, which hides the rows with the same key when the table is read. ``Store.compact`` folds both away.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _DELETED = "_deleted"
 
 
 class VersionConflict(RuntimeError):
-    """Another job changed the store in the meantime."""
+    """Another job owns the store, or has changed it in the meantime."""
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class Store:
             return Snapshot(self, 0, {})
         manifest = json.loads(self._manifest(version).read_text())
         tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
-        return Snapshot(self, version, tables, manifest["content"], manifest["progress"])
+        return Snapshot(self, version, tables, manifest["progress"], manifest["owner"])
 
     def open_or_adopt(self, data_dir: str, copied: Iterable[str] = ()) -> Snapshot:
         """The latest version. An empty store first takes the stored tables of ``data_dir`` as its version 1.
@@ -99,13 +99,20 @@ class Store:
         adopted = latest.with_tables(tables)
         return self.publish(adopted.stage({name: Change(replace=adopted[name]) for name in copied}))
 
-    def publish(self, draft: Snapshot, progress: Mapping[str, dict] | None = None) -> Snapshot:
-        """Make a draft the next version and reopen it. A stream notes in ``progress`` how far it has come."""
+    def publish(
+        self, draft: Snapshot, progress: Mapping[str, dict] | None = None, owner: str | None = None
+    ) -> Snapshot:
+        """Make a draft the next version and reopen it.
+
+        A stream notes in ``progress`` how far it has come. Once a version has an ``owner``, nobody else can add one.
+        """
+        if draft.owner not in (None, owner):
+            raise VersionConflict(f"{self.root} belongs to the stream {draft.owner}.")
         version = draft.version + 1
         manifest = {
             "tables": {name: asdict(files) for name, files in draft.tables.items()},
-            "content": draft.content,
             "progress": {**draft.progress, **(progress or {})},
+            "owner": owner,
         }
         try:
             self._manifest(version).create_text(json.dumps(manifest, indent=2))
@@ -113,30 +120,39 @@ class Store:
             raise VersionConflict(f"Another job has published version {version} of {self.root}.") from error
         return self.open(version)
 
+    def compact(self) -> Snapshot:
+        """Publish a version with the same rows, in which every table is a single part again."""
+        latest = self.open()
+        if latest.version == 0:
+            raise FileNotFoundError(f"{self.root} holds no saved database.")
+        scattered = [name for name, files in latest.tables.items() if files.overlay or len(files.parts) > 1]
+        draft = latest.stage({name: Change(replace=latest[name]) for name in scattered})
+        return self.publish(draft, owner=latest.owner)
+
     def _manifest(self, version: int) -> Location:
         return self._manifests / f"{version:08d}.json"
 
 
 class Snapshot(Database):
-    """A published version of a store, or a draft built on it by ``stage``.
-
-    ``content`` is a token that changes whenever rows may have, but not when they are merely compacted.
-    """
+    """A published version of a store, or a draft built on it by ``stage``."""
 
     def __init__(
         self,
         store: Store,
         version: int,
         tables: Mapping[str, TableFiles],
-        content: str | None = None,
         progress: Mapping[str, dict] | None = None,
+        owner: str | None = None,
     ):
         super().__init__(store.spark, self._read_table)
         self.store = store
         self.version = version
         self.tables = tables
-        self.content = content or uuid4().hex
         self.progress = progress or {}
+        self.owner = owner
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._table(name) if name in self else super().__getitem__(name)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -150,30 +166,24 @@ class Snapshot(Database):
         staged = map_concurrently(self.spark, lambda name: self._stage_table(name, changes[name]), changes)
         return self.with_tables(dict(zip(changes, staged)))
 
-    def with_tables(self, tables: Mapping[str, TableFiles], content: str | None = None) -> Snapshot:
-        return Snapshot(self.store, self.version, {**self.tables, **tables}, content, self.progress)
-
-    def compacted(self) -> Snapshot:
-        """A draft with the same rows, in which every table is a single part again."""
-        scattered = [name for name, files in self.tables.items() if files.overlay or len(files.parts) > 1]
-        rewritten = self.stage({name: Change(replace=self[name]) for name in scattered})
-        return self.with_tables(rewritten.tables, self.content)
+    def with_tables(self, tables: Mapping[str, TableFiles]) -> Snapshot:
+        return Snapshot(self.store, self.version, {**self.tables, **tables}, self.progress, self.owner)
 
-    def keys_written_since(self, earlier: Snapshot, name: str) -> DataFrame | None:
-        """The keys of all rows that can differ from an earlier version, or None if any row can."""
+    def differing_from(self, earlier: Snapshot, name: str) -> tuple[DataFrame, DataFrame]:
+        """A table in an earlier version and in this one, less the rows that the two are known to share."""
         now, then = self.tables[name], earlier.tables[name]
         if not then.parts or now.parts[: len(then.parts)] != then.parts:
-            return None
-        overlays = [now.overlay] if now.overlay != then.overlay else []
-        return self._scan(now.columns, now.parts[len(then.parts) :] + overlays).select(now.key)
-
-    def _is_built_in(self, name: str) -> bool:
-        return name not in self and super()._is_built_in(name)
+            return earlier[name], self[name]
+        written = replace(now, parts=now.parts[len(then.parts) :])
+        keys = self._scan(now.columns, [*written.parts, *filter(None, [now.overlay])])
+        return earlier[name].join(keys, now.key, "left_semi"), self._read_files(written)
 
     def _read_table(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"Version {self.version} of {self.store.root} has no table {name}.")
-        files = self.tables[name]
+        return self._read_files(self.tables[name])
+
+    def _read_files(self, files: TableFiles) -> DataFrame:
         rows = self._scan(files.columns, files.parts)
         if files.overlay is None:
             return rows

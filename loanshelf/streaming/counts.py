@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanshelf.changes import returns
-from loanshelf.changes.requests import with_outcome
+from loanshelf.changes.requests import RETURNS, with_outcome
 from loanshelf.functions.dates import is_open
 from loanshelf.operators.compare import have_same_rows
 from loanshelf.operators.frames import stack
@@ -16,8 +19,8 @@ from loanshelf.schema import CHECKOUT_REQUESTS, LOANS, PAYMENT_REQUESTS, RETURN_
 from loanshelf.sources.files import Location
 from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change, Snapshot, Store
-from loanshelf.streaming.inbox import drain, read_stream
-from loanshelf.streaming.lending import WINNING_CHECKOUTS, contest_items, winning_checkouts
+from loanshelf.streaming.checkouts import WINNING_CHECKOUTS, contest_items, winning_checkouts
+from loanshelf.streaming.inbox import finish, read_stream, start_catching_up
 from loanshelf.streaming.service import Cycle, StreamJob, stream_folder
 
 LOANS_BY_DATE = "loans_by_date"
@@ -25,9 +28,21 @@ OPEN_LOAN_COUNTS = "open_loan_counts"
 CLOSED_LOANS = "closed_loans"
 DESK_TRAFFIC = "desk_traffic"
 
+_MAX_STATE_PARTITIONS = 16
 _DESK_FEEDS = {"checkout": CHECKOUT_REQUESTS, "return": RETURN_REQUESTS, "payment": PAYMENT_REQUESTS}
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A query keeps one state store per shuffle partition it starts with, far too many for one row per date."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(usual), _MAX_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def catch_up_loans_by_date(store: Store, data_dir: str, files_per_batch: int | None = None) -> Snapshot:
     """Count the loans that have arrived since the last run, and publish the counts per checkout date.
 
@@ -36,14 +51,16 @@ def catch_up_loans_by_date(store: Store, data_dir: str, files_per_batch: int | N
     """
     checkpoint = f"{stream_folder(store, LOANS_BY_DATE)}/checkpoint"
     counting = count_by_date(read_stream(store.spark, data_dir, LOANS, files_per_batch))
-    drain(counting.writeStream.outputMode("update").format("noop"), checkpoint)
+    with _few_state_partitions(store.spark):
+        query = start_catching_up(counting.writeStream.outputMode("update").format("noop"), checkpoint)
+    finish(query)
 
     if Location(store.spark, f"{checkpoint}/commits").names():
         state = store.spark.read.format("statestore").load(checkpoint)
         counts = state.select("key.*", "value.*").toDF(*counting.columns)
     else:
         counts = store.spark.createDataFrame([], counting.schema)
-    current = store.open_or_adopt(data_dir)
+    current = store.open()
     if LOANS_BY_DATE in current and have_same_rows(counts, current[LOANS_BY_DATE]):
         return current
     return store.publish(current.stage({LOANS_BY_DATE: Change(replace=counts)}))
@@ -56,7 +73,7 @@ def _movements(rows: DataFrame, opened: int = 0, closed: int = 0) -> DataFrame:
 
 def _newly_closed(cycle: Cycle) -> DataFrame:
     """The loans that were open at the start and get their first return that can be booked in this cycle."""
-    arrivals = cycle.arrivals[RETURN_REQUESTS.name]
+    arrivals = cycle.requests(RETURNS)
     open_loans = cycle.opening.loans.where(is_open()).select("loan_id", "member_id", "due_date")
     requests = attach(arrivals, rows_named(open_loans, arrivals, "loan_id"), "loan_id")
     closing = requests.where(returns.return_refusal().isNull()).select("loan_id", "member_id").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanshelf.operators.frames import once_each
 from loanshelf.schema import Table
@@ -29,9 +29,13 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batc
     return reader.parquet(table_path(data_dir, f"{{{table.name}}}"))
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a streaming query from where its checkpoint left off until it has processed all that has arrived."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def start_catching_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a streaming query where its checkpoint left off. It ends once it has processed all that has arrived."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query to end, and stop it if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:
@@ -47,7 +51,7 @@ def receive(stream: DataFrame, folder: str, cycle: int) -> DataFrame:
     """
     path = f"{folder}/inbox"
     writer = stream.withColumn(_CYCLE, F.lit(cycle)).writeStream.format("parquet").partitionBy(_CYCLE)
-    drain(writer.option("path", path), f"{folder}/checkpoint")
+    finish(start_catching_up(writer.option("path", path), f"{folder}/checkpoint"))
 
     schema = T.StructType([*stream.schema, T.StructField(_CYCLE, T.IntegerType())])
     inbox = stream.sparkSession.read.schema(schema).parquet(path)

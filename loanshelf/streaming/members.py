@@ -23,7 +23,7 @@ SOUND_PATCHES = "sound_patches"
 
 def _fold_removals(run_date: date | None, cycle: Cycle) -> Snapshot:
     """Of members who share an email, the first to ask is archived; if that request is late, the other is restored."""
-    arrivals = REMOVALS.select(cycle.arrivals[MEMBER_REQUESTS.name]).select(removals.REMOVAL_COLUMNS)
+    arrivals = cycle.requests(REMOVALS).select(removals.REMOVAL_COLUMNS)
     members = cycle.opening.members
     emails = members.select("member_id", email_key())
     granted = cycle.current.table_or_empty(GRANTED_REMOVALS, like=emails.join(arrivals, "member_id"))
@@ -62,7 +62,7 @@ def _fold_patches(cycle: Cycle) -> Snapshot:
     So the patches that pass validation are kept. Those that give one of the arriving emails are judged again, and the
     members concerned are rebuilt from their opening row.
     """
-    arrivals = PATCHES.select(cycle.arrivals[MEMBER_REQUESTS.name])
+    arrivals = cycle.requests(PATCHES)
     kept = cycle.current.table_or_empty(SOUND_PATCHES, like=arrivals.withColumn("outcome", F.lit("updated")))
     rivals = matching(kept.select("*", email_key()), arrivals.select(email_key()).dropna(), "email_key")
 

@@ -8,10 +8,12 @@ from threading import Event
 
 from pyspark.sql import DataFrame
 
+from loanshelf.changes.requests import RequestType
+from loanshelf.changes.workflow import pending
 from loanshelf.operators.parallel import map_concurrently
 from loanshelf.schema import Table
 from loanshelf.sources.scratch import scratch_scope
-from loanshelf.sources.store import Snapshot, Store, VersionConflict
+from loanshelf.sources.store import Snapshot, Store
 from loanshelf.streaming.inbox import read_stream, receive
 
 
@@ -23,6 +25,10 @@ class Cycle:
     current: Snapshot
     arrivals: Mapping[str, DataFrame]
 
+    def requests(self, request_type: RequestType) -> DataFrame:
+        """The new requests of one type, less any that a batch job had handled before the stream began."""
+        return pending(self.opening, request_type, self.arrivals)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -30,7 +36,7 @@ class StreamJob:
 
     An ``exclusive`` job judges all requests against its opening version, and revises a decision when an earlier
     request turns up late. That makes its result independent of arrival order, but would undo the work of any other
-    job, so it refuses to go on in a store that another job has changed.
+    job, so it becomes the owner of its store.
     """
 
     name: str
@@ -41,14 +47,13 @@ class StreamJob:
     def catch_up(self, store: Store, data_dir: str, files_per_batch: int | None = None) -> Snapshot:
         """Apply everything that has arrived in the feeds of ``data_dir``, and return the resulting version."""
         current = store.open_or_adopt(data_dir)
-        progress = current.progress.get(self.name, {"cycle": 0, "opening": current.version, "content": current.content})
-        if self.exclusive and progress["content"] != current.content:
-            raise VersionConflict(f"Another job has changed {store.root} since the stream {self.name} last ran.")
+        progress = current.progress.get(self.name, {"cycle": 0, "opening": current.version})
         number = progress["cycle"] + 1
+        folder = f"{stream_folder(store, self.name)}/from-version-{progress['opening']}"
 
         def arrivals(feed: Table) -> DataFrame:
             stream = read_stream(store.spark, data_dir, feed, files_per_batch)
-            return receive(stream, f"{stream_folder(store, self.name)}/{feed.name}", number)
+            return receive(stream, f"{folder}/{feed.name}", number)
 
         batches = map_concurrently(store.spark, arrivals, self.feeds)
         if number > 1 and all(batch.isEmpty() for batch in batches):
@@ -56,7 +61,7 @@ class StreamJob:
         opening = current if number == 1 else store.open(progress["opening"])
         with scratch_scope(store.spark):
             draft = self.fold(Cycle(opening, current, {feed.name: batch for feed, batch in zip(self.feeds, batches)}))
-        return store.publish(draft, {self.name: {**progress, "cycle": number, "content": draft.content}})
+        return store.publish(draft, {self.name: {**progress, "cycle": number}}, self.name if self.exclusive else None)
 
 
 def stream_folder(store: Store, job_name: str) -> str:

@@ -81,11 +81,11 @@ def test_change_writes_only_the_changed_rows_until_compaction(spark, store):
     first = commit(store, append=notes(spark, a="1", b="1"))
     second = commit(store, upsert=notes(spark, a="2"))
     assert second.tables["notes"].parts == first.tables["notes"].parts
-    assert tuples(second.keys_written_since(first, "notes")) == [("a",)]
+    assert [*map(tuples, second.differing_from(first, "notes"))] == [[("a", "1")], [("a", "2")]]
 
-    compacted = store.publish(second.compacted())
+    compacted = store.compact()
     assert compacted.tables["notes"].overlay is None
-    assert compacted.keys_written_since(first, "notes") is None
+    assert [side.count() for side in compacted.differing_from(first, "notes")] == [2, 2]
     assert tuples(compacted["notes"]) == [("a", "2"), ("b", "1")]
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from loanshelf.plans import following, maintaining, updating
 from loanshelf.sources.store import Store, VersionConflict
-from loanshelf.streaming import counts, lending
+from loanshelf.streaming import counts
+from loanshelf.streaming.returns import RETURN_STREAM
 from loanshelf.streaming.service import serve
 from tests import rows
 from tests.brute_force import Library, in_order
@@ -92,7 +93,7 @@ def test_corrections_withdraw_a_fine_and_a_release_and_bring_them_back(spark, fo
 
     def state_after(*returns):
         rows.deliver(data_dir, "return_requests", list(returns))
-        saved = lending.RETURN_STREAM.catch_up(Store(spark, root), data_dir)
+        saved = RETURN_STREAM.catch_up(Store(spark, root), data_dir)
         fines = tuples(saved.overdue_fines, "overdue_fine_id", "loan_id", "overdue_fine")
         return column(saved.catalog_items, "item_status_id"), fines
 
@@ -142,16 +143,18 @@ def test_stop_before_publishing_loses_and_repeats_nothing(spark, folder, root, m
     assert store.versions() == [1, 2]
 
 
-def test_stream_carries_on_after_compaction_but_not_after_another_job(spark, folder, root):
-    data_dir = folder(
-        members=[rows.member(1)], overdue_fines=[rows.fine(1)], payment_requests=[rows.payment(1, 1, "0.10")]
-    )
-    following.stream_repayments(spark, data_dir, root)
+def test_stream_takes_over_from_a_batch_job_and_then_owns_the_store(spark, folder, root):
+    payments = [rows.payment(1, 1, "0.10")]
+    data_dir = folder(members=[rows.member(1)], overdue_fines=[rows.fine(1)], payment_requests=payments)
+    updating.record_repayments(spark, data_dir, root)
+    assert following.stream_repayments(spark, data_dir, root).isEmpty()
+    with pytest.raises(VersionConflict, match="belongs to the stream"):
+        maintaining.assess_late_fees(spark, data_dir, root)
+
     maintaining.compact_database(spark, root)
+    rows.deliver(data_dir, "payment_requests", [rows.payment(2, 1, "0.20")])
     assert column(following.stream_repayments(spark, data_dir, root), "payments") == [1]
-    updating.add_members(spark, folder(member_requests=[rows.registration(7)]), root)
-    with pytest.raises(VersionConflict):
-        following.stream_repayments(spark, data_dir, root)
+    assert column(Store(spark, root).open().repayments, "repayment_id") == [1, 2]
 
 
 def test_serving_picks_up_files_as_they_arrive(spark, folder, root):
