@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from loanshelf.changes.checkouts import checkout_outcome, checkout_refusal, new_loans, with_loan_ids
 from loanshelf.changes.requests import CHECKOUTS, RETURNS, with_outcome
-from loanshelf.changes.returns import closed_loans, frees_item, judge_returns
+from loanshelf.changes.returns import frees_item, judge_returns
 from loanshelf.changes.workflow import Result
 from loanshelf.functions.money import DAILY_RATE
 from loanshelf.operators.frames import stack
 from loanshelf.operators.joins import attach, fetch_named, rows_named, with_presence
 from loanshelf.operators.ordered import OrderedGroups
-from loanshelf.schema import AVAILABLE, CATALOG_ITEMS, CHECKOUT_REQUESTS, ON_LOAN
+from loanshelf.schema import AVAILABLE, CATALOG_ITEMS, CHECKOUT_REQUESTS, LOANS, ON_LOAN
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change
@@ -74,7 +74,7 @@ def replay_circulation(
     screened = attach(with_presence(checkouts, db.members, "member_id", "is_member"), statuses, "item_id")
     decided = with_loan_ids(judge_in_order(screened, releases), db.highest_id("loans"))
     changes = {
-        "loans": Change(append=new_loans(decided), upsert=closed_loans(returned, daily_rate)),
+        "loans": Change(append=new_loans(decided), upsert=returned.select(LOANS.columns)),
         "catalog_items": Change(upsert=circulated_items(db.catalog_items, with_outcome(decided, "lent"), releases)),
     }
     return Result({CHECKOUTS: decided, RETURNS: decided_returns}, changes)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanshelf.functions.dates import days_late, is_back, is_late
 from loanshelf.functions.money import DAILY_RATE, assessed_fee, balance_after, late_fee
-from loanshelf.operators.joins import matching, not_matching, rows_named, with_flag
+from loanshelf.operators.joins import matching, rows_named, with_flag
 from loanshelf.operators.numbering import number_rows
 from loanshelf.schema import AMOUNT
 from loanshelf.sources.database import Database
@@ -53,7 +53,7 @@ def new_fines(loans: DataFrame, daily_rate: Decimal = DAILY_RATE) -> DataFrame:
 def missing_fines(db: Database, daily_rate: Decimal = DAILY_RATE) -> DataFrame:
     """A new fine for each late loan that has none, numbered in loan order. Loans keyed in after the fact lack one."""
     late = db.loans.where(late_fee(daily_rate).isNotNull()).select("loan_id", "member_id", "due_date", "date_returned")
-    unfined = not_matching(late, db.overdue_fines, "loan_id")
+    unfined = late.join(db.overdue_fines.select("loan_id").distinct(), "loan_id", "left_anti")
     numbered = number_rows(unfined, "new_fine_id", order=["loan_id"], after=db.highest_id("overdue_fines"))
     return new_fines(numbered, daily_rate)
 

@@ -13,6 +13,7 @@ from loanshelf.changes.replay.members import MemberReplay
 from loanshelf.changes.requests import with_outcome
 from loanshelf.functions.conditions import is_true
 from loanshelf.functions.dates import is_late
+from loanshelf.functions.money import assessed_fee
 from loanshelf.operators.frames import stack
 from loanshelf.operators.joins import attach, fetch_named, with_flag, with_presence
 from loanshelf.operators.numbering import number_rows
@@ -76,6 +77,7 @@ class Desk:
         judged = (
             attach(self._returns, returns.loan_details(loans), "loan_id")
             .withColumn("due_date", F.when(loan_exists, F.col("due_date")))
+            .withColumn("overdue_fee", assessed_fee(self._daily_rate))
             .withColumn("outcome", F.coalesce(returns.return_refusal(self._daily_rate), F.lit("returned")))
         )
         firsts = (
@@ -95,7 +97,7 @@ class Desk:
     def releases(self, returned: DataFrame) -> DataFrame:
         """The ``seq`` and ``item_id`` of the decided returns that free an item which is catalogued by then."""
         freeing = with_outcome(returned, "returned").where(returns.frees_item())
-        return freeing.join(self._items, "item_id").where(_item_exists()).select("seq", "item_id")
+        return materialize(freeing.join(self._items, "item_id").where(_item_exists()).select("seq", "item_id"))
 
     def take_payments(self, members: MemberReplay, returned: DataFrame) -> DataFrame:
         """The payments, judged under the member verdicts so far and the fines that the decided returns issue."""

@@ -15,7 +15,7 @@ from loanshelf.changes.replay.members import MemberReplay
 from loanshelf.changes.requests import with_outcome
 from loanshelf.changes.workflow import Result
 from loanshelf.functions.dates import is_late
-from loanshelf.functions.money import DAILY_RATE, late_fee
+from loanshelf.functions.money import DAILY_RATE
 from loanshelf.operators.compare import have_same_rows
 from loanshelf.operators.frames import stack
 from loanshelf.operators.joins import not_matching
@@ -44,16 +44,7 @@ def replay_all(
         lambda: MemberReplay(db, stack([to_register, to_patch, to_remove])),
     )
     desk = Desk(db, cataloguing.new_items(catalogued), to_lend, to_return, to_pay, daily_rate)
-
-    returned, is_settled = desk.take_back(), False
-    while not is_settled:
-        releases = desk.releases(returned)
-        lent = desk.lend(members, releases)
-        if desk.returns_new_loans:
-            returned = desk.take_back(lent)
-        paid = desk.take_payments(members, returned)
-        members_stand = members.settle(_first_uses(lent, paid))
-        is_settled = members_stand and have_same_rows(releases, desk.releases(returned))
+    lent, returned, releases, paid = _settle(desk, members)
 
     new_items = cataloguing.new_items(catalogued).drop("seq")
     moved_items = circulated_items(stack([db.catalog_items, new_items]), with_outcome(lent, "lent"), releases)
@@ -73,6 +64,22 @@ def replay_all(
     return Result.combined([circulation, membership, money])
 
 
+def _settle(desk: Desk, members: MemberReplay) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The checkouts, returns, releases and payments once they agree with each other and with the member verdicts."""
+    returned = desk.take_back()
+    releases = desk.releases(returned)
+    while True:
+        lent, releases_stand = desk.lend(members, releases), True
+        if desk.returns_new_loans:
+            returned = desk.take_back(lent)
+            assumed, releases = releases, desk.releases(returned)
+            releases_stand = have_same_rows(assumed, releases)
+        paid = desk.take_payments(members, returned)
+        members_stand = members.settle(_first_uses(lent, paid))
+        if members_stand and releases_stand:
+            return lent, returned, releases, paid
+
+
 def _first_uses(lent: DataFrame, paid: DataFrame) -> DataFrame:
     uses = with_outcome(lent, "lent"), with_outcome(paid, "recorded")
     moments = stack(rows.select("member_id", "seq") for rows in uses)
@@ -81,10 +88,9 @@ def _first_uses(lent: DataFrame, paid: DataFrame) -> DataFrame:
 
 def _loan_change(db: Database, new_loans: DataFrame, booked: DataFrame, daily_rate: Decimal) -> Change:
     """A loan ends up with its last return date and the fee of its last late one. All other late loans are re-priced."""
-    last_fee = F.max_by(late_fee(daily_rate), F.when(is_late(), F.col("seq")))
     closed = booked.groupBy("loan_id", "member_id", "item_id", "date_taken_out", "due_date").agg(
         F.max_by("date_returned", "seq").alias("date_returned"),
-        F.coalesce(last_fee, F.max("overdue_fee")).alias("overdue_fee"),
+        F.max_by("overdue_fee", F.struct(is_late(), "seq")).alias("overdue_fee"),
     )
     repriced = not_matching(fees.repriced_loans(db.loans, daily_rate), booked, "loan_id")
     return Change(append=fees.with_assessed_fees(new_loans, daily_rate), upsert=stack([closed, repriced]))

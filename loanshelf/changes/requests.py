@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanshelf import schema
-from loanshelf.schema import DATE, ID, INT, TEXT, TOTAL, Field, Table
+from loanshelf.schema import DATE, FEE, ID, INT, TEXT, TOTAL, Field, Table
 
 REFUSED_REQUESTS = "refused_requests"
 
@@ -89,7 +89,7 @@ CHECKOUTS = RequestType(
 
 RETURNS = RequestType(
     schema.RETURN_REQUESTS,
-    _log("return_log", loan_id=ID, new_fine_id=ID),
+    _log("return_log", loan_id=ID, item_id=ID, date_returned=DATE, overdue_fee=FEE, new_fine_id=ID),
     accepted=("returned", "superseded"),
 )
 

@@ -55,19 +55,14 @@ def judge_returns(
     """``requests`` with their ``outcome`` and the other columns of ``loans``, which holds the loans they name.
 
     One request per loan is ``returned``: the latest that can be booked, or the earliest if ``first_decides``. The
-    others that can be booked are ``superseded``.
+    others that can be booked are ``superseded``. ``overdue_fee`` is the fee that the loan has with the requested date.
     """
     screened = attach(requests, loan_details(loans), "loan_id").withColumn("refusal", return_refusal(daily_rate))
     pick = F.min if first_decides else F.max
     deciding = screened.where(F.col("refusal").isNull()).groupBy("loan_id").agg(pick("seq").alias("seq"))
     outcome = F.coalesce("refusal", F.when(F.col("decides"), "returned").otherwise("superseded"))
-    judged = with_flag(screened, "decides", deciding.select("seq"))
-    return judged.withColumn("outcome", outcome).drop("refusal", "decides")
-
-
-def closed_loans(returned: DataFrame, daily_rate: Decimal = DAILY_RATE) -> DataFrame:
-    """Returned requests as rows of the loans table, with their fee."""
-    return fees.with_assessed_fees(returned, daily_rate).select(LOANS.columns)
+    judged = with_flag(screened, "decides", deciding.select("seq")).withColumn("outcome", outcome)
+    return fees.with_assessed_fees(judged, daily_rate).drop("refusal", "decides")
 
 
 def record_returns(db: Database, requests: DataFrame, daily_rate: Decimal = DAILY_RATE) -> Result:
@@ -87,7 +82,7 @@ def record_returns(db: Database, requests: DataFrame, daily_rate: Decimal = DAIL
     returned = with_outcome(decided, "returned")
     repriced = fees.repriced_loans(db.loans, daily_rate).join(returned.select("loan_id"), "loan_id", "left_anti")
     changes = {
-        "loans": Change(upsert=stack([closed_loans(returned, daily_rate), repriced])),
+        "loans": Change(upsert=stack([returned.select(LOANS.columns), repriced])),
         "overdue_fines": Change(
             append=fees.new_fines(returned, daily_rate),
             upsert=fees.refreshed(fees.stale_fines(db.overdue_fines, returned)),
@@ -98,12 +93,14 @@ def record_returns(db: Database, requests: DataFrame, daily_rate: Decimal = DAIL
 
 
 def receipts(saved: Database, log: DataFrame) -> DataFrame:
-    """Each loan that a logged request returned, as it is saved now, with its fines' balance and its item's status."""
-    returned = with_outcome(log, "returned").groupBy("loan_id").agg(F.max("new_fine_id").alias("new_fine_id"))
+    """Each loan that a logged request returned, with the saved balance of its fines and status of its item."""
+    returned = with_outcome(log, "returned")
+    loans = returned.groupBy("loan_id", "item_id").agg(
+        *(F.max_by(name, "seq").alias(name) for name in ("date_returned", "overdue_fee")),
+        F.max("new_fine_id").alias("new_fine_id"),
+    )
     balances = saved.overdue_fines.groupBy("loan_id").agg(total_of("outstanding_balance").alias("fine_balance"))
-    return (
-        saved.loans.join(returned, "loan_id")
-        .join(rows_named(balances, returned, "loan_id"), "loan_id", "left")
-        .join(saved.catalog_items, "item_id", "left")
-        .select("loan_id", "date_returned", "overdue_fee", "new_fine_id", "fine_balance", "item_status_id")
+    loans = loans.join(rows_named(balances, returned, "loan_id"), "loan_id", "left")
+    return attach(loans, rows_named(saved.catalog_items, returned, "item_id"), "item_id").select(
+        "loan_id", "date_returned", "overdue_fee", "new_fine_id", "fine_balance", "item_status_id"
     )

@@ -19,7 +19,7 @@ _GRID_STEP = 0.1
 
 
 def age_in_decades(day: str) -> Column:
-    """The member's age on ``day``, counted from forty and held within a lifetime; null for an unknown member."""
+    """Decades that the member is older than forty on ``day``; null if the age is unknown or impossible."""
     decades = F.datediff(day, "dob") / 3652.5
     return F.when(decades.between(0, 12), F.round(decades * 2) / 2 - 4)
 
@@ -30,7 +30,10 @@ def predict_from_track_record(past: DataFrame, future: DataFrame, features: Sequ
     Both have a ``member_id``. Besides ``features``, the model sees how often the member's past cases had the label. A
     past case is left out of its own record, or the model would learn to read the answer from it.
     """
-    past = materialize(past.select("member_id", F.col("label").cast("int"), _vector(features).alias("features")))
+    features = [F.zeroifnull(feature.cast("double")) for feature in features]
+    names = [f"feature_{index}" for index in range(len(features))]
+    past = past.select("member_id", F.col("label").cast("int"), *features)
+    past = materialize(past.toDF("member_id", "label", *names))
     records = materialize(past.groupBy("member_id").agg(F.count("*").alias("cases"), F.sum("label").alias("hits")))
     cases, hits = records.agg(F.zeroifnull(F.sum("cases")), F.zeroifnull(F.sum("hits"))).first()
     overall_rate = (hits + 1) / (cases + 2)
@@ -39,22 +42,13 @@ def predict_from_track_record(past: DataFrame, future: DataFrame, features: Sequ
         return F.log((hits + _PRIOR_CASES * overall_rate) / (cases - hits + _PRIOR_CASES * (1 - overall_rate)))
 
     record_without_case = log_odds(F.col("hits") - F.col("label"), F.col("cases") - 1)
-    columns = [record_without_case, *(F.col("features")[index] for index in range(len(features)))]
-    intercept, weights = _fit(past.join(records, "member_id"), columns)
+    intercept, weights = _fit(past.join(records, "member_id"), [record_without_case, *map(F.col, names)])
 
-    inputs = [log_odds(F.zeroifnull("hits"), F.zeroifnull("cases")), *map(_number, features)]
+    inputs = [log_odds(F.zeroifnull("hits"), F.zeroifnull("cases")), *features]
     score = sum((weight * value for weight, value in zip(weights, inputs)), F.lit(intercept))
     return attach(future, records, "member_id").withColumn(name, 1 / (1 + F.exp(-score)))
 
 
-def _number(feature: Column) -> Column:
-    return F.zeroifnull(feature.cast("double"))
-
-
-def _vector(features: Sequence[Column]) -> Column:
-    return F.array([_number(feature) for feature in features])
-
-
 def _fit(examples: DataFrame, features: Sequence[Column]) -> tuple[float, list[float]]:
     """The intercept and the weights.
 
@@ -69,7 +63,7 @@ def _fit(examples: DataFrame, features: Sequence[Column]) -> tuple[float, list[f
         F.col("id").alias("label"), *(F.lit(0.0).alias(name) for name in names), F.lit(1).alias("count")
     )
     # In a fixed order, the solver's sums don't depend on how the input was split.
-    grid = checkpoint(stack([cells, neutral]).repartition(1).sortWithinPartitions("label", *names))
+    grid = checkpoint(stack([cells, neutral]).orderBy("label", *names))
     training = grid.withColumn("features", array_to_vector(F.array(names)))
     model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-5).fit(training)
     return model.intercept, model.coefficients.toArray().tolist()

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanshelf.schema import Table
@@ -16,6 +16,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty frame with the given column names and types, which the optimiser removes from any plan."""
+    nulls = (f"CAST(NULL AS {type_name}) AS {name}" for name, type_name in columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def once_each(requests: DataFrame) -> DataFrame:
     """A feed without its redelivered copies, which are equal in every column."""
     return requests.distinct()
@@ -48,9 +54,8 @@ def fill_calendar(counts: DataFrame, period: str, unit: str) -> DataFrame:
     """
     step = F.expr(f"INTERVAL 1 {unit}")
     last_before_next = F.coalesce((F.lead(period).over(Window.orderBy(period)) - step).cast("date"), period)
-    spread = counts.withColumn("_until", last_before_next).withColumn(
-        "_period", F.explode(F.sequence(period, "_until", step))
-    )
+    periods = F.explode(F.sequence(period, "_until", step))
+    spread = counts.withColumn("_until", last_before_next).withColumn("_period", periods)
     is_original = F.col("_period") == F.col(period)
     values = [F.when(is_original, F.col(name)).otherwise(0).alias(name) for name in counts.columns if name != period]
     return spread.select(F.col("_period").alias(period), *values)

@@ -122,11 +122,11 @@ class OrderedGroups:
         """``sliced`` with each aggregate taken over the rows of the group that come after the row."""
         return self._scan(sliced, aggregates, F.desc)
 
-    def join(self, scanned: DataFrame, per_group: DataFrame) -> DataFrame:
-        """An inner join of the result of a scan to a table with one row per group, without shuffling it again."""
+    def join(self, scanned: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the result of a scan to a table with one row per group, without shuffling it again."""
         slices = F.sequence(F.lit(0), F.zeroifnull(F.array_size("_cuts")))
         per_slice = self._with_cuts(per_group).withColumn(_SLICE, F.explode(slices)).drop("_cuts")
-        return scanned.join(per_slice, self._slice_keys if self._cuts is not None else self._keys)
+        return scanned.join(per_slice, self._slice_keys if self._cuts is not None else self._keys, how)
 
     def _scan(
         self, sliced: DataFrame, aggregates: dict[str, Running], direction: Callable[[str], Column]

@@ -157,9 +157,8 @@ def fine_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every loan with its borrower's name and its item's title."""
     db = open_database(spark, data_dir)
-    return lookups.with_full_name(db.loans, db).join(db.catalog_items, "item_id").select(
-        "loan_id", "full_name", "item_title"
-    )
+    named = lookups.with_full_name(db.loans, db).join(db.catalog_items, "item_id")
+    return named.select("loan_id", "full_name", "item_title")
 
 
 def typed_item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +208,7 @@ def preview_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the loan rows that the waiting returns would close, with their fees, without saving anything."""
     requests = read_requests(spark, data_dir, "return_requests")
     judged = returns.judge_returns(requests, fetch_named(open_database(spark, data_dir).loans, requests, "loan_id"))
-    return returns.closed_loans(with_outcome(judged, "returned"))
+    return with_outcome(judged, "returned").select(LOANS.columns)
 
 
 def preview_patches(spark: SparkSession, data_dir: str) -> DataFrame:

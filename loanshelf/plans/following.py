@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanshelf.plans import defaults
 from loanshelf.reports import versions
 from loanshelf.sources.store import Store
-from loanshelf.streaming import checkouts, counts, members, payments, returns
+from loanshelf.streaming import checkouts, counts, members, open_loans, payments, returns
 from loanshelf.streaming.all_feeds import all_feeds_stream
 
 
@@ -62,7 +62,7 @@ def stream_loans_by_date(spark: SparkSession, data_dir: str, root: str | None =
 
 def stream_open_loan_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each member's number of open loans current from checkouts and returns."""
-    return counts.OPEN_LOAN_STREAM.catch_up(Store(spark, root), data_dir)[counts.OPEN_LOAN_COUNTS]
+    return open_loans.OPEN_LOAN_STREAM.catch_up(Store(spark, root), data_dir)[open_loans.OPEN_LOAN_COUNTS]
 
 
 def stream_desk_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

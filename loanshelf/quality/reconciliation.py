@@ -20,9 +20,8 @@ from loanshelf.sources.database import Database
 
 def reconcile_item_status(db: Database, as_of: datetime | None = None) -> DataFrame:
     """The items whose stored status isn't the one that their loans imply at ``as_of`` (default: now)."""
-    open_loans = db.loans.where(is_open()).groupBy("item_id").agg(
-        F.count("*").alias("count"), F.min("due_date").alias("earliest_due")
-    )
+    per_item = db.loans.where(is_open()).groupBy("item_id")
+    open_loans = per_item.agg(F.count("*").alias("count"), F.min("due_date").alias("earliest_due"))
     expected = (
         F.when((F.col("item_status_id") == LOST) | F.col("date_removed").isNotNull(), LOST)
         .when(F.col("earliest_due") < clock(as_of), OVERDUE)
@@ -90,8 +89,7 @@ def suspect_repayments(db: Database) -> DataFrame:
         "overpaid": F.col("paid_before") + F.col("amount_repaid") > F.col("overdue_fine"),
     }
     return (
-        attach(payments, entries.where(F.col("entries") > 1), *content)
-        .join(fines, "overdue_fine_id", "left")
+        attach(per_fine.join(payments, fines, "left"), entries.where(F.col("entries") > 1), *content)
         .where(any_of(flags.values()))
         .select("repayment_id", *(is_true(flag).alias(name) for name, flag in flags.items()))
     )

@@ -62,13 +62,11 @@ def member_statements(db: Database) -> DataFrame:
         F.col("fine_date").alias("entry_date"),
         F.col("overdue_fine").alias("amount"),
     )
-    payments = db.repayments.drop("member_id").join(
-        db.overdue_fines.select("overdue_fine_id", "member_id"), "overdue_fine_id"
-    )
-    payments = payments.select(
+    debtors = db.overdue_fines.select("overdue_fine_id", F.col("member_id").alias("debtor_id"))
+    payments = db.repayments.join(debtors, "overdue_fine_id").select(
         F.lit("payment").alias("entry_kind"),
         F.col("repayment_id").alias("entry_id"),
-        "member_id",
+        F.col("debtor_id").alias("member_id"),
         F.col("repayment_date").alias("entry_date"),
         (-F.col("amount_repaid")).alias("amount"),
     )

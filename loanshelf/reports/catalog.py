@@ -35,8 +35,24 @@ def search_catalog_batch(db: Database, terms: DataFrame, page_size: int = PAGE_S
     """The first page of results of every saved search in ``terms``, with its total number of matches.
 
     Terms aren't tried on every title. Each term picks an *anchor*, a short piece of its literal text that any match
-    must contain, and is joined to the titles containing that piece. Only those are checked in full.
+    must contain, and is joined to the titles containing that piece. Only those are checked in full. Equal terms are
+    searched for once.
     """
+    terms = terms.withColumn("term", F.lower("term"))
+    distinct_terms = terms.groupBy("term").agg(F.min("term_id").alias("search_id"))
+    matches = materialize(_matches(db, _searches(distinct_terms)))
+
+    pages = top_per_group(matches, ["search_id"], [F.desc("year_of_publication"), "item_id"], page_size)
+    totals = matches.groupBy("search_id").agg(F.count("*").alias("total_matches"))
+    answers = terms.join(distinct_terms, "term").join(pages.join(totals, "search_id"), "search_id")
+    return (
+        materialize(answers.drop("term").withColumnRenamed("place", "match_no"))
+        .join(db.catalog_items.select("item_id", "item_title"), "item_id")
+        .select("term_id", "match_no", "item_id", "item_title", "year_of_publication", "total_matches")
+    )
+
+
+def _matches(db: Database, searches: DataFrame) -> DataFrame:
     title, position = F.col("title"), F.col("position")
     titles = db.catalog_items.select("item_id", "year_of_publication", F.lower("item_title").alias("title"))
     anchors = F.array([_anchor(title, position, width) for width in (_WIDE, _NARROW)])
@@ -46,16 +62,7 @@ def search_catalog_batch(db: Database, terms: DataFrame, page_size: int = PAGE_S
     # A title counts once, where the needle first occurs. The empty needle is taken to occur just past the end.
     first_position = F.when(F.col("needle") == "", position).otherwise(F.position("needle", title))
     is_match = (position == first_position) & (F.col("is_plain") | (F.regexp_instr(title, "regex") > 0))
-    matches = pieces.join(_searches(terms), "anchor").where(is_match)
-    matches = materialize(matches.select("term_id", "item_id", "year_of_publication"))
-
-    pages = top_per_group(matches, ["term_id"], [F.desc("year_of_publication"), "item_id"], page_size)
-    totals = matches.groupBy("term_id").agg(F.count("*").alias("total_matches"))
-    return (
-        materialize(pages.join(totals, "term_id").withColumnRenamed("place", "match_no"))
-        .join(db.catalog_items.select("item_id", "item_title"), "item_id")
-        .select("term_id", "match_no", "item_id", "item_title", "year_of_publication", "total_matches")
-    )
+    return pieces.join(searches, "anchor").where(is_match).select("search_id", "item_id", "year_of_publication")
 
 
 def _anchor(text: Column, position: Column, width: int) -> Column:

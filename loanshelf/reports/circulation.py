@@ -15,7 +15,7 @@ from loanshelf.functions.id_sets import bit_at, id_bits, id_block
 from loanshelf.functions.money import DAILY_RATE, as_total, fee_for
 from loanshelf.functions.text import code_label
 from loanshelf.operators.frames import fill_calendar, top_per_group
-from loanshelf.operators.joins import matching
+from loanshelf.operators.joins import matching, rows_named
 from loanshelf.reports.lookups import typed_items
 from loanshelf.schema import ITEM_TYPES
 from loanshelf.sources.database import Database
@@ -31,7 +31,28 @@ def daily_loan_stock(db: Database, daily_rate: Decimal = DAILY_RATE) -> DataFram
 
     Loans aren't expanded into their days. Each one changes the counts on three dates, and the stock is the running
     sum of those changes. Fees follow from the same sums: overdue loans times today, less the sum of their due dates.
+    The windows run over one row per calendar day, however many loans there are.
     """
+
+    def so_far(counter: str) -> Column:
+        return F.sum(counter).over(Window.orderBy("stock_date"))
+
+    checkouts_from_here = F.sum("taken_out").over(Window.orderBy(F.desc("stock_date")))
+    is_in_range = (so_far("taken_out") > 0) & (checkouts_from_here > 0)
+    changes = _stock_changes(db).withColumn("is_in_range", is_in_range).where("is_in_range").drop("is_in_range")
+    overdue_days = so_far("overdue") * F.unix_date("stock_date") - so_far("due_days")
+    return fill_calendar(changes, "stock_date", "day").select(
+        "stock_date",
+        "taken_out",
+        "brought_back",
+        so_far("out").alias("loans_out"),
+        so_far("overdue").alias("loans_overdue"),
+        as_total(fee_for(overdue_days, daily_rate)).alias("accrued_fees"),
+    )
+
+
+def _stock_changes(db: Database) -> DataFrame:
+    """Per date: checkouts, returns, and the change in loans out, in loans overdue and in the sum of their due dates."""
     loans, due_days = F.col("count"), F.col("count") * F.unix_date("due_date")
     overdue_from = F.greatest("date_taken_out", "due_date")
     goes_out = (is_open() | (F.col("date_returned") > F.col("date_taken_out"))).cast("int")
@@ -52,7 +73,7 @@ def daily_loan_stock(db: Database, daily_rate: Decimal = DAILY_RATE) -> DataFram
             due_days=-goes_overdue * due_days,
         ),
     )
-    changes_per_day = (
+    return (
         db.loans.groupBy("date_taken_out", "due_date", "date_returned")
         .count()
         .select(F.inline(events))
@@ -61,22 +82,6 @@ def daily_loan_stock(db: Database, daily_rate: Decimal = DAILY_RATE) -> DataFram
         .agg(*(F.sum(name).alias(name) for name in counters))
     )
 
-    def so_far(counter: str) -> Column:
-        return F.sum(counter).over(Window.orderBy("stock_date"))
-
-    later_checkouts = F.sum("taken_out").over(Window.orderBy(F.desc("stock_date")))
-    overdue_days = so_far("overdue") * F.unix_date("stock_date") - so_far("due_days")
-    stock = fill_calendar(changes_per_day, "stock_date", "day").select(
-        "stock_date",
-        "taken_out",
-        "brought_back",
-        so_far("out").alias("loans_out"),
-        so_far("overdue").alias("loans_overdue"),
-        as_total(fee_for(overdue_days, daily_rate)).alias("accrued_fees"),
-        ((so_far("taken_out") > 0) & (later_checkouts > 0)).alias("is_in_range"),
-    )
-    return stock.where("is_in_range").drop("is_in_range")
-
 
 def circulation_summary(db: Database) -> DataFrame:
     """Loans, borrowers, late returns and loan length by month and item type, with subtotals under ``All``."""
@@ -178,8 +183,8 @@ def unmet_demand(db: Database, requests: DataFrame) -> DataFrame:
     expected_back = F.coalesce("served_until", "out_until").alias("expected_back")
     return (
         per_item.where(F.col("refused_requests") > 0)
-        .join(db.catalog_items, "item_id")
-        .join(out_until, "item_id", "left")
+        .join(rows_named(db.catalog_items, requests, "item_id"), "item_id")
+        .join(rows_named(out_until, requests, "item_id"), "item_id", "left")
         .select("item_id", "item_title", "refused_requests", "waiting_members", "first_refused_at", expected_back)
     )
 

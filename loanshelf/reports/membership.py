@@ -40,6 +40,7 @@ def membership_by_month(db: Database) -> DataFrame:
         .groupBy("month_start")
         .agg(F.count_if("joins").alias("joiners"), F.count_if(~F.col("joins")).alias("leavers"))
     )
+    # The window runs over one row per calendar month.
     members_at_end = F.sum(F.col("joiners") - F.col("leavers")).over(Window.orderBy("month_start"))
     return fill_calendar(months, "month_start", "month").withColumn("members_at_end", members_at_end)
 

@@ -22,10 +22,8 @@ _CHANGE_KINDS = ("inserted", "updated", "deleted")
 def describe_tables(db: Database, tables: Sequence[Table]) -> DataFrame:
     """Every column of the tables with its type, the table's number of rows and the column's number of nulls."""
     db.open_all(tables)
-    described = stack(_describe(table.name, db[table.name]) for table in tables)
-    return described.select(F.inline("entries")).toDF(
-        "table_name", "column_name", "column_type", "row_count", "null_count"
-    )
+    described = stack(_describe(table.name, db[table.name]) for table in tables).select(F.inline("entries"))
+    return described.toDF("table_name", "column_name", "column_type", "row_count", "null_count")
 
 
 def _describe(name: str, rows: DataFrame) -> DataFrame:

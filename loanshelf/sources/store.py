@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanshelf.operators.frames import stack
+from loanshelf.operators.frames import no_rows, stack
 from loanshelf.operators.parallel import map_concurrently
 from loanshelf.schema import STORED_TABLES
 from loanshelf.sources.database import Database, read_table, table_path
@@ -121,12 +121,12 @@ class Store:
         return self.open(version)
 
     def compact(self) -> Snapshot:
-        """Publish a version with the same rows, in which every table is a single part again."""
+        """Publish a version with the same rows, in which every changed table is one part again, sorted by key."""
         latest = self.open()
         if latest.version == 0:
             raise FileNotFoundError(f"{self.root} holds no saved database.")
-        scattered = [name for name, files in latest.tables.items() if files.overlay or len(files.parts) > 1]
-        draft = latest.stage({name: Change(replace=latest[name]) for name in scattered})
+        keys = {name: files.key for name, files in latest.tables.items() if files.overlay or len(files.parts) > 1}
+        draft = latest.stage({name: Change(replace=latest[name].orderBy(key)) for name, key in keys.items()})
         return self.publish(draft, owner=latest.owner)
 
     def _manifest(self, version: int) -> Location:
@@ -201,7 +201,7 @@ class Snapshot(Database):
         scans = [reader.parquet(path).select(*columns) for path in paths if not path.startswith(_DATA)]
         if own:
             scans.append(reader.parquet(*own))
-        return stack(scans) if scans else reader.parquet().limit(0)
+        return stack(scans) if scans else no_rows(self.spark, columns)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         path = f"{_DATA}{name}/{uuid4().hex}"
@@ -214,7 +214,7 @@ class Snapshot(Database):
 
         # A column takes the wider of its stored and its incoming type, so that no balance is cut short.
         incoming = [rows for rows in (change.append, change.upsert) if rows is not None]
-        stored = [self._scan(self.tables[name].columns, [])] if name in self else []
+        stored = [no_rows(self.spark, self.tables[name].columns)] if name in self else []
         template = stack(stored + incoming).limit(0)
         files = replace(self.tables.get(name, TableFiles({})), columns=dict(template.dtypes))
 

@@ -1,31 +1,23 @@
-"""Counts that are kept current incrementally."""
+"""Counts over time that are kept current incrementally: loans per day and desk requests per hour."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from loanshelf.changes import returns
-from loanshelf.changes.requests import RETURNS, with_outcome
-from loanshelf.functions.dates import is_open
 from loanshelf.operators.compare import have_same_rows
-from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import attach, rows_named
-from loanshelf.reports.loans import count_by_date, open_loan_counts
+from loanshelf.operators.frames import no_rows, stack
+from loanshelf.reports.loans import count_by_date
 from loanshelf.schema import CHECKOUT_REQUESTS, LOANS, PAYMENT_REQUESTS, RETURN_REQUESTS
 from loanshelf.sources.files import Location
-from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change, Snapshot, Store
-from loanshelf.streaming.checkouts import WINNING_CHECKOUTS, contest_items, winning_checkouts
 from loanshelf.streaming.inbox import finish, read_stream, start_catching_up
 from loanshelf.streaming.service import Cycle, StreamJob, stream_folder
 
 LOANS_BY_DATE = "loans_by_date"
-OPEN_LOAN_COUNTS = "open_loan_counts"
-CLOSED_LOANS = "closed_loans"
 DESK_TRAFFIC = "desk_traffic"
 
 _MAX_STATE_PARTITIONS = 16
@@ -59,72 +51,24 @@ def catch_up_loans_by_date(store: Store, data_dir: str, files_per_batch: int | N
         state = store.spark.read.format("statestore").load(checkpoint)
         counts = state.select("key.*", "value.*").toDF(*counting.columns)
     else:
-        counts = store.spark.createDataFrame([], counting.schema)
+        counts = no_rows(store.spark, dict(counting.dtypes))
     current = store.open()
     if LOANS_BY_DATE in current and have_same_rows(counts, current[LOANS_BY_DATE]):
         return current
     return store.publish(current.stage({LOANS_BY_DATE: Change(replace=counts)}))
 
 
-def _movements(rows: DataFrame, opened: int = 0, closed: int = 0) -> DataFrame:
-    amounts = {"opened": opened, "closed": closed, "open_loans": opened - closed}
-    return rows.select("member_id", *(F.lit(amount).alias(name) for name, amount in amounts.items()))
-
-
-def _newly_closed(cycle: Cycle) -> DataFrame:
-    """The loans that were open at the start and get their first return that can be booked in this cycle."""
-    arrivals = cycle.requests(RETURNS)
-    open_loans = cycle.opening.loans.where(is_open()).select("loan_id", "member_id", "due_date")
-    requests = attach(arrivals, rows_named(open_loans, arrivals, "loan_id"), "loan_id")
-    closing = requests.where(returns.return_refusal().isNull()).select("loan_id", "member_id").distinct()
-    return closing.join(
-        cycle.current.table_or_empty(CLOSED_LOANS, like=closing).select("loan_id"), "loan_id", "left_anti"
-    )
-
-
-def _fold_open_loans(cycle: Cycle) -> Snapshot:
-    """Each contested item's standing winner is counted out and its new winner in; they are often the same request."""
-    standing, judged = contest_items(cycle)
-    lent, closed = materialize(with_outcome(judged, "lent")), materialize(_newly_closed(cycle))
-    movements = stack(
-        [
-            _movements(lent.where(is_open()), opened=1),
-            _movements(standing.where(is_open()), opened=-1),
-            _movements(closed, closed=1),
-        ]
-    )
-
-    def moved(counts: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in movements.columns[1:])
-        return stack([counts, movements]).groupBy("member_id").agg(*totals).join(
-            counts.select("member_id"), "member_id"
-        )
-
-    if OPEN_LOAN_COUNTS in cycle.current:
-        counts = Change(upsert=moved(rows_named(cycle.current[OPEN_LOAN_COUNTS], movements, "member_id")))
-    else:
-        counts = Change(
-            replace=moved(open_loan_counts(cycle.opening).withColumns({"opened": F.lit(0), "closed": F.lit(0)}))
-        )
-    return cycle.current.stage(
-        {OPEN_LOAN_COUNTS: counts, WINNING_CHECKOUTS: winning_checkouts(lent), CLOSED_LOANS: Change(append=closed)}
-    )
-
-
 def _fold_traffic(cycle: Cycle) -> Snapshot:
     # Built from its parts, since date_trunc would pass through the session's time zone.
     midnight = F.col("requested_at").cast("date").cast("timestamp_ntz")
     hour_start = midnight + F.make_dt_interval(hours=F.hour("requested_at"))
+    request = hour_start.alias("hour_start"), F.lit(1).alias("requests")
     arrived = stack(
-        cycle.arrivals[feed.name].select(
-            F.lit(label).alias("feed"), hour_start.alias("hour_start"), F.lit(1).alias("requests")
-        )
-        for label, feed in _DESK_FEEDS.items()
+        cycle.arrivals[feed.name].select(F.lit(label).alias("feed"), *request) for label, feed in _DESK_FEEDS.items()
     )
     counted = stack([arrived, cycle.current.table_or_empty(DESK_TRAFFIC, like=arrived)])
     hours = counted.groupBy("feed", "hour_start").agg(F.sum("requests").alias("requests"))
     return cycle.current.stage({DESK_TRAFFIC: Change(replace=hours)})
 
 
-OPEN_LOAN_STREAM = StreamJob(OPEN_LOAN_COUNTS, (CHECKOUT_REQUESTS, RETURN_REQUESTS), _fold_open_loans)
 DESK_TRAFFIC_STREAM = StreamJob(DESK_TRAFFIC, tuple(_DESK_FEEDS.values()), _fold_traffic, exclusive=False)

@@ -51,9 +51,8 @@ def archive_stream(run_date: date | None = None) -> StreamJob:
 
 def whole_archive(saved: Snapshot) -> DataFrame:
     """The archive without passwords, with ``newly_archived`` on the members that the stream has put there."""
-    return with_flag(
-        saved.archived_members.drop("password"), "newly_archived", saved[GRANTED_REMOVALS].select("member_id")
-    )
+    newcomers = saved[GRANTED_REMOVALS].select("member_id")
+    return with_flag(saved.archived_members.drop("password"), "newly_archived", newcomers)
 
 
 def _fold_patches(cycle: Cycle) -> Snapshot:

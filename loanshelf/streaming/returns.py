@@ -18,7 +18,7 @@ from loanshelf.functions.dates import is_back, is_late
 from loanshelf.operators.frames import stack
 from loanshelf.operators.joins import fetch_named, rows_named
 from loanshelf.operators.numbering import number_rows
-from loanshelf.schema import AMOUNT, AVAILABLE, RETURN_REQUESTS
+from loanshelf.schema import AMOUNT, AVAILABLE, LOANS, RETURN_REQUESTS
 from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change, Snapshot
 from loanshelf.streaming.service import Cycle, StreamJob
@@ -40,7 +40,7 @@ def _fold_returns(effects: Sequence[ReturnEffect], cycle: Cycle) -> Snapshot:
     deciding = returned.select("loan_id", "seq", "requested_at", "date_returned", "item_id", "frees_item")
     draft = cycle.current.stage(
         {
-            "loans": Change(upsert=returns.closed_loans(returned)),
+            "loans": Change(upsert=returned.select(LOANS.columns)),
             DECIDING_RETURNS: Change(upsert=deciding),
             REFUSED_REQUESTS: Change(append=RETURNS.refusals(decided)),
         }
@@ -75,9 +75,8 @@ def _release_items(opening: Snapshot, draft: Snapshot, returned: DataFrame) -> d
     """A correction to the blank date gives the item its opening status back, and the fines their opening balance."""
     items = _with_releasing_loans(rows_named(opening.catalog_items, returned, "item_id"), draft)
     status = F.when(F.col("releasing_loans") > 0, AVAILABLE).otherwise(F.col("item_status_id"))
-    stale = opening.overdue_fines.where(fees.has_stale_balance()).join(
-        returned.select("loan_id", "date_returned"), "loan_id"
-    )
+    return_dates = returned.select("loan_id", "date_returned")
+    stale = opening.overdue_fines.where(fees.has_stale_balance()).join(return_dates, "loan_id")
     balance = F.when(is_back(), fees.true_balance()).otherwise(F.col("outstanding_balance"))
     return {
         "catalog_items": Change(upsert=items.withColumn("item_status_id", status).drop("releasing_loans")),
@@ -92,8 +91,8 @@ def _with_releasing_loans(items: DataFrame, saved: Snapshot) -> DataFrame:
 
 def issued_fines(saved: Snapshot) -> DataFrame:
     """The fines that the return stream has issued and not withdrawn, each with the date it is for."""
-    returns_by_fine = saved[ISSUED_FINES].join(saved[DECIDING_RETURNS], "loan_id").drop("loan_id")
-    return saved.overdue_fines.join(returns_by_fine, "overdue_fine_id").select(
+    fines = rows_named(saved.overdue_fines, saved[ISSUED_FINES], "overdue_fine_id")
+    return fines.join(saved[DECIDING_RETURNS], "loan_id").select(
         "loan_id",
         "overdue_fine_id",
         "member_id",
