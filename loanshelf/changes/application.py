@@ -26,16 +26,17 @@ def add_items() -> Workflow:
     return Workflow(cataloguing.add_items, (requests.ACQUISITIONS,))
 
 
-def add_members() -> Workflow:
-    return Workflow(registrations.add_members, (requests.REGISTRATIONS,))
+def add_members(nulls_distinct: bool = False) -> Workflow:
+    return Workflow(partial(registrations.add_members, nulls_distinct=nulls_distinct), (requests.REGISTRATIONS,))
 
 
 def patch_members() -> Workflow:
     return Workflow(patches.patch_members, (requests.PATCHES,))
 
 
-def remove_members(run_date: date | None = None) -> Workflow:
-    return Workflow(partial(removals.remove_members, run_date=run_date), (requests.REMOVALS,))
+def remove_members(run_date: date | None = None, nulls_distinct: bool = False) -> Workflow:
+    operator = partial(removals.remove_members, run_date=run_date, nulls_distinct=nulls_distinct)
+    return Workflow(operator, (requests.REMOVALS,))
 
 
 def checkout_items() -> Workflow:

@@ -26,16 +26,17 @@ def highest_member_id(db: Database) -> int:
     return db.highest_id("members", "archived_members")
 
 
-def add_members(db: Database, requests: DataFrame) -> Result:
+def add_members(db: Database, requests: DataFrame, nulls_distinct: bool = False) -> Result:
     """Register new members.
 
     A request is ``invalid`` if it breaks a column rule, and ``email_taken`` if a current member or an earlier valid
-    request has its email. A missing email counts as a value, so only one member can go without. The others are
-    ``added``, with ids in request order.
+    request has its email. A missing email counts as a value, so only one member can go without, unless
+    ``nulls_distinct``. The others are ``added``, with ids in request order.
     """
     requests = requests.drop("member_id")
     screened = requests.select("*", is_invalid_registration().alias("is_invalid"), email_key())
-    outcome = first_that_holds({"invalid": F.col("is_invalid"), "email_taken": ~F.col("is_first")}, otherwise="added")
+    is_taken = ~(F.col("is_first") | (F.col("email").isNull() & nulls_distinct))
+    outcome = first_that_holds({"invalid": F.col("is_invalid"), "email_taken": is_taken}, otherwise="added")
     judged = with_first_claim(screened, db.members.select(email_key()), ~F.col("is_invalid"))
     decided = number_rows(
         judged.select(*requests.columns, outcome.alias("outcome")),

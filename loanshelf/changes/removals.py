@@ -32,11 +32,12 @@ def obstacles(db: Database, requests: DataFrame) -> DataFrame:
     return rows_named(mentions.groupBy("member_id").agg(obstacle.alias("obstacle")), requests, "member_id")
 
 
-def judge_removals(db: Database, requests: DataFrame) -> DataFrame:
+def judge_removals(db: Database, requests: DataFrame, nulls_distinct: bool = False) -> DataFrame:
     """``requests`` with the ``outcome`` they would get one at a time, in order.
 
     Only a member's first request can succeed, and it does unless there is an obstacle or the archive holds the email.
-    Among members who share an email, the first to ask takes it into the archive and so blocks the others.
+    Among members who share an email, the first to ask takes it into the archive and so blocks the others. Missing
+    emails count as equal unless ``nulls_distinct``.
     """
     requests = requests.select(REMOVAL_COLUMNS)
     first_requests = requests.groupBy("member_id").agg(F.min("seq").alias("seq"))
@@ -46,7 +47,8 @@ def judge_removals(db: Database, requests: DataFrame) -> DataFrame:
         .join(obstacles(db, requests), "member_id", "left")
     )
     verdicts = with_first_claim(candidates, db.archived_members.select(email_key()), F.col("obstacle").isNull())
-    verdicts = verdicts.select("member_id", "obstacle", F.when(F.col("is_first"), F.col("seq")).alias("leaving_seq"))
+    leaves = F.col("is_first") | (F.col("obstacle").isNull() & F.col("email_key").isNull() & nulls_distinct)
+    verdicts = verdicts.select("member_id", "obstacle", F.when(leaves, F.col("seq")).alias("leaving_seq"))
 
     outcome = first_that_holds(
         {
@@ -69,10 +71,12 @@ def with_date_left(judged: DataFrame, run_date: date) -> DataFrame:
     return judged.withColumn("date_left", F.when(F.col("outcome") == "archived", F.lit(run_date)))
 
 
-def remove_members(db: Database, requests: DataFrame, run_date: date | None = None) -> Result:
+def remove_members(
+    db: Database, requests: DataFrame, run_date: date | None = None, nulls_distinct: bool = False
+) -> Result:
     """Delete members and archive them as having left on ``run_date``, by default today."""
     run_date = run_date or date.today()
-    decided = with_date_left(judge_removals(db, requests), run_date)
+    decided = with_date_left(judge_removals(db, requests, nulls_distinct), run_date)
     leavers = with_outcome(decided, "archived")
     changes = {
         "members": Change(delete=leavers),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import signal
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from decimal import Decimal, InvalidOperation
 from threading import Event
 from typing import get_args, get_origin
 
@@ -23,18 +25,28 @@ def _day(text: str) -> date | None:
     return None if text == "today" else date.fromisoformat(text)
 
 
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"not an amount: {text!r}") from None
+
+
 _READERS: dict[object, Callable[[str], object]] = {
     datetime | None: _moment,
     date | None: _day,
     datetime: datetime.fromisoformat,
     date: date.fromisoformat,
+    Decimal: _amount,
+    int | None: int,
     str | None: str,
 }
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
-    if parameter.default is inspect.Parameter.empty:
+    # Without a root, a job would save its changes where nobody looks for them.
+    if parameter.default is inspect.Parameter.empty or parameter.name == "root":
         settings = {"required": True}
     else:
         settings = {"default": parameter.default, "help": "default: %(default)s"}
@@ -65,11 +77,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    options = vars(parser.parse_args(arguments))
+    options = vars(build_parser().parse_args(arguments))
     job, output, rows, pause = (options.pop(name) for name in ("job", "output", "show", "every"))
-    if pause is not None and not options["root"]:
-        parser.error("--every needs --root, where the stream keeps its progress")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("loanshelf").setLevel(logging.INFO)
 
     spark = build_session()
     if pause is not None:

@@ -41,6 +41,13 @@ def compact_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.describe_tables(saved, [table for table in _ALL_TABLES if table.name in saved])
 
 
+def compare_versions(spark: SparkSession, data_dir: str, old: int | None = None, new: int | None = None) -> DataFrame:
+    """Sum up how two versions of the saved database at ``data_dir`` differ, by default the last two."""
+    store = Store(spark, data_dir)
+    later = store.open(new)
+    return versions.table_changes(store.open(old or max(later.version - 1, 1)), later)
+
+
 def load_loan_files(spark: SparkSession, data_dir: str, paths: list[str], root: str | None = None) -> DataFrame:
     """Append the loans in CSV files, one layout per path, and return the saved loans."""
     current = Store(spark, root).open_or_adopt(data_dir)

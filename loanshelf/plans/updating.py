@@ -37,9 +37,9 @@ def add_items(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     return cataloguing.receipts(log)
 
 
-def add_members(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def add_members(spark: SparkSession, data_dir: str, root: str | None = None, nulls_distinct: bool = False) -> DataFrame:
     """Register new members with unique emails and fresh ids."""
-    _, log = apply_workflow(spark, data_dir, root, application.add_members())
+    _, log = apply_workflow(spark, data_dir, root, application.add_members(nulls_distinct))
     return log
 
 
@@ -50,10 +50,14 @@ def patch_members(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 
 def remove_members(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = defaults.RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_date: date | None = defaults.RUN_DATE,
+    nulls_distinct: bool = False,
 ) -> DataFrame:
     """Move departing members to the archive, unless records name them."""
-    _, log = apply_workflow(spark, data_dir, root, application.remove_members(run_date))
+    _, log = apply_workflow(spark, data_dir, root, application.remove_members(run_date, nulls_distinct))
     return log
 
 

@@ -15,7 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A service runs the same few hundred stages in every cycle; the default cache holds the code of a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression slows down plan building.
+    # Describing the plan in full after every stage, and recording the call site of every expression, are slow.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -13,6 +13,7 @@ A job writes only what it changed. New rows go to a further *part* of the table.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -27,6 +28,8 @@ from loanshelf.sources.database import Database, read_table, table_path
 from loanshelf.sources.files import Location
 from loanshelf.sources.scratch import new_shared_path
 
+_log = logging.getLogger(__name__)
+
 _DATA = "data/"
 _DELETED = "_deleted"
 
@@ -118,6 +121,7 @@ class Store:
             self._manifest(version).create_text(json.dumps(manifest, indent=2))
         except FileExistsError as error:
             raise VersionConflict(f"Another job has published version {version} of {self.root}.") from error
+        _log.info("Published version %d of %s", version, self.root)
         return self.open(version)
 
     def compact(self) -> Snapshot:

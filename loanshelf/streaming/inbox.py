@@ -22,7 +22,8 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batc
         raise FileNotFoundError(str(path))
     if path.names():
         read_table(spark, data_dir, table.name)
-    reader = spark.readStream.schema(table.struct)
+    # By default Spark skips a file whose timestamp is a week behind the newest it has seen.
+    reader = spark.readStream.schema(table.struct).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches one.

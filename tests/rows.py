@@ -121,11 +121,12 @@ def payment(seq: int, fine_id: int | None, amount: str | None, **values) -> dict
     return request("payment_requests", seq, overdue_fine_id=fine_id, amount_repaid=amount, **{**usual, **values})
 
 
-def deliver(folder: Path | str, table: str, rows: list[dict]) -> None:
+def deliver(folder: Path | str, table: str, rows: list[dict]) -> Path:
     """Add one file of rows to a table of an input folder."""
-    path = Path(folder) / f"{table}.parquet"
-    path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table].struct)), path / f"{uuid4().hex}.parquet")
+    path = Path(folder) / f"{table}.parquet" / f"{uuid4().hex}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table].struct)), path)
+    return path
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -11,7 +11,7 @@ from tests.rows import tuples
 def test_options_become_typed_parameters():
     parse = build_parser().parse_args
     assert parse(["overdue_loans", "in", "--as-of", "now"]).as_of is None
-    assert parse(["remove_members", "in", "--run-date", "2024-05-06"]).run_date == date(2024, 5, 6)
+    assert parse(["remove_members", "in", "--root", "db", "--run-date", "2024-05-06"]).run_date == date(2024, 5, 6)
     assert parse(["loans_due_soon", "in", "--no-include-overdue"]).include_overdue is False
     assert parse(["load_loan_files", "in", "--paths", "a", "b"]).paths == ["a", "b"]
 
@@ -26,7 +26,11 @@ def test_result_is_printed_or_written(spark, folder, tmp_path, capsys):
     assert tuples(spark.read.parquet(output), "loan_id", "overdue_fee") == [(1, Decimal("0.50"))]
 
 
-def test_service_needs_a_root(capsys):
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [("add_items in", "required: --root"), ("overdue_loans in --daily-rate abc", "not an amount")],
+)
+def test_bad_arguments_are_named(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        main(["stream_checkouts", "in", "--every", "5"])
-    assert "--every needs --root" in capsys.readouterr().err
+        main(arguments.split())
+    assert complaint in capsys.readouterr().err

@@ -124,6 +124,18 @@ def test_registration_rules(spark, folder, root):
     assert not any("password" in request for request in refused)
 
 
+def test_missing_emails_need_not_collide(spark, folder):
+    data_dir = folder(
+        members=[rows.member(key, email=None) for key in (1, 2, 3)],
+        archived_members=[rows.member(4, email=None)],
+        loans=[rows.loan(1, member_id=3)],
+        member_requests=[rows.registration(0, email=None), *(rows.removal(key, key) for key in (1, 2, 3))],
+    )
+    assert column(updating.add_members(spark, data_dir, nulls_distinct=True), "outcome") == ["added"]
+    removed = updating.remove_members(spark, data_dir, nulls_distinct=True)
+    assert column(removed, "outcome") == ["archived", "archived", "referenced"]
+
+
 def test_catalogue_compares_title_and_author_but_not_isbn(spark, folder):
     requests = [
         rows.acquisition(1, "TITLE 1 ", isbn="other"),

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from loanshelf.changes import removals
-from loanshelf.plans import following, updating
+from loanshelf.plans import following, maintaining, updating
 from loanshelf.sources.store import Store
 from tests import rows
 from tests.awkward import awkward_tables
@@ -105,6 +105,8 @@ def test_service_applies_each_cycle_to_the_one_before(spark, awkward, folder, ro
     assert_saved(spark, root, expected)
     assert bag(result) == bag(summary(Library(awkward), expected))
     assert Store(spark, root).versions() == [1, 2, 3]
+    after_first_cycle = Library(awkward).feed_by_feed(first)
+    assert bag(maintaining.compare_versions(spark, root)) == bag(summary(after_first_cycle, expected))
 
 
 def test_member_versions_differ_by_what_the_feed_changed(spark, awkward, awkward_dir, root):

@@ -1,6 +1,8 @@
 """A stream ends in the same state however its requests are ordered, split, repeated or interrupted."""
 
+import os
 import random
+import time
 from decimal import Decimal
 from threading import Event
 
@@ -157,6 +159,14 @@ def test_stream_takes_over_from_a_batch_job_and_then_owns_the_store(spark, folde
     assert column(Store(spark, root).open().repayments, "repayment_id") == [1, 2]
 
 
+def test_file_that_was_written_long_ago_still_counts(spark, folder, root):
+    data_dir = folder(checkout_requests=[rows.checkout(2, 1, 1)])
+    following.stream_desk_traffic(spark, data_dir, root)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(rows.deliver(data_dir, "checkout_requests", [rows.checkout(1, 1, 1)]), (a_year_ago, a_year_ago))
+    assert column(following.stream_desk_traffic(spark, data_dir, root), "requests") == [2]
+
+
 def test_serving_picks_up_files_as_they_arrive(spark, folder, root):
     data_dir, stop, totals = folder(), Event(), []
 
