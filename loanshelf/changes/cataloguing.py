@@ -34,8 +34,8 @@ def held_works(db: Database) -> DataFrame:
     return db.catalog_items.select([key.alias(name) for name, key in work_key().items()])
 
 
-def add_items(db: Database, requests: DataFrame) -> Result:
-    """Catalogue new items.
+def decide_items(db: Database, requests: DataFrame) -> DataFrame:
+    """``requests`` with their ``outcome``, and the ``item_id`` of those that are added.
 
     A request is ``invalid`` if a value is unreadable or breaks a column rule, and a ``duplicate`` if the catalogue or
     an earlier valid request has its title and author. The others are ``added``, with ids in request order.
@@ -44,13 +44,18 @@ def add_items(db: Database, requests: DataFrame) -> Result:
     screened = requests.withColumns({"is_invalid": is_invalid, **work_key()})
     outcome = first_that_holds({"invalid": F.col("is_invalid"), "duplicate": ~F.col("is_first")}, otherwise="added")
     judged = with_first_claim(screened, held_works(db), ~F.col("is_invalid"))
-    decided = number_rows(
+    return number_rows(
         judged.select(*requests.columns, outcome.alias("outcome")),
         "item_id",
         order=["seq"],
         after=db.highest_id("catalog_items"),
         where=F.col("outcome") == "added",
     )
+
+
+def add_items(db: Database, requests: DataFrame) -> Result:
+    """Catalogue the valid requests for works that aren't held yet."""
+    decided = decide_items(db, requests)
     return Result({ACQUISITIONS: decided}, {"catalog_items": Change(append=new_items(decided).drop("seq"))})
 
 

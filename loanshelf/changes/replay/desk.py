@@ -1,4 +1,4 @@
-"""Checkouts, returns and payments, each judged by what exists at its own moment of a batch."""
+"""New items, checkouts, returns and payments, each judged by what exists at its own moment of a batch."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanshelf.changes import checkouts, payments, returns
+from loanshelf.changes import cataloguing, checkouts, payments, returns
 from loanshelf.changes.circulation import judge_in_order
 from loanshelf.changes.replay.members import MemberReplay
 from loanshelf.changes.requests import with_outcome
@@ -28,26 +28,30 @@ def _item_exists() -> Column:
 
 
 class Desk:
-    """The three feeds, with all that the stored tables and the ``new_items`` have to say about them, read once."""
+    """The four feeds, with all that the stored tables have to say about them, read once.
+
+    Cataloguing depends on no other feed, so those requests are decided right away, as ``catalogued``.
+    """
 
     def __init__(
         self,
         db: Database,
-        new_items: DataFrame,
+        to_catalogue: DataFrame,
         to_lend: DataFrame,
         to_return: DataFrame,
         to_pay: DataFrame,
         daily_rate: Decimal,
     ):
         self._daily_rate = daily_rate
-        self._stored_loans, self._checkouts, self._returns, self._payments = run_concurrently(
+        self.catalogued, self._stored_loans, self._checkouts, self._returns, self._payments = run_concurrently(
             db.spark,
+            lambda: cataloguing.decide_items(db, to_catalogue),
             lambda: fetch_named(db.loans, to_return, "loan_id").withColumn("opened_seq", F.lit(None).cast(ID)),
             lambda: materialize(with_presence(to_lend, db.members, "member_id", "is_member")),
             lambda: materialize(with_flag(to_return, "is_fined", returns.fined_loan_ids(db, to_return))),
             lambda: materialize(payments.with_payment_parties(db, to_pay)),
         )
-        items = db.catalog_items.unionByName(new_items, allowMissingColumns=True)
+        items = db.catalog_items.unionByName(cataloguing.new_items(self.catalogued), allowMissingColumns=True)
         items = items.select("item_id", "item_status_id", F.col("seq").alias("added_seq"))
         named_items = stack([self._checkouts.select("item_id"), self._stored_loans.select("item_id")])
         self._items, self._highest_loan_id, self._highest_fine_id = run_concurrently(

@@ -38,19 +38,18 @@ def replay_all(
     daily_rate: Decimal = DAILY_RATE,
 ) -> Result:
     """Decide one batch of each of ``requests.ALL_TYPES`` as if the requests were handled one at a time by ``seq``."""
-    catalogued, members = run_concurrently(
+    desk, members = run_concurrently(
         db.spark,
-        lambda: cataloguing.add_items(db, to_catalogue).decided[requests.ACQUISITIONS],
+        lambda: Desk(db, to_catalogue, to_lend, to_return, to_pay, daily_rate),
         lambda: MemberReplay(db, stack([to_register, to_patch, to_remove])),
     )
-    desk = Desk(db, cataloguing.new_items(catalogued), to_lend, to_return, to_pay, daily_rate)
     lent, returned, releases, paid = _settle(desk, members)
 
-    new_items = cataloguing.new_items(catalogued).drop("seq")
+    new_items = cataloguing.new_items(desk.catalogued).drop("seq")
     moved_items = circulated_items(stack([db.catalog_items, new_items]), with_outcome(lent, "lent"), releases)
     booked = with_outcome(returned, "returned")
     circulation = Result(
-        {requests.ACQUISITIONS: catalogued, requests.CHECKOUTS: lent, requests.RETURNS: returned},
+        {requests.ACQUISITIONS: desk.catalogued, requests.CHECKOUTS: lent, requests.RETURNS: returned},
         {
             "catalog_items": Change(append=new_items, upsert=moved_items),
             "loans": _loan_change(db, checkouts.new_loans(lent), booked, daily_rate),

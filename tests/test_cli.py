@@ -13,7 +13,7 @@ def test_options_become_typed_parameters():
     assert parse(["overdue_loans", "in", "--as-of", "now"]).as_of is None
     assert parse(["remove_members", "in", "--root", "db", "--run-date", "2024-05-06"]).run_date == date(2024, 5, 6)
     assert parse(["loans_due_soon", "in", "--no-include-overdue"]).include_overdue is False
-    assert parse(["load_loan_files", "in", "--paths", "a", "b"]).paths == ["a", "b"]
+    assert parse(["load_loan_files", "in", "--root", "db", "--paths", "a", "b"]).paths == ["a", "b"]
 
 
 def test_result_is_printed_or_written(spark, folder, tmp_path, capsys):
