@@ -69,7 +69,8 @@ def has_stale_balance() -> Column:
 def stale_fines(fines: DataFrame, loans: DataFrame) -> DataFrame:
     """The fines whose balance isn't their amount minus what was repaid, among those of the ``loans`` that are back."""
     stale = fines.where(has_stale_balance())
-    return matching(stale, rows_named(loans.where(is_back()), stale, "loan_id"), "loan_id")
+    back = loans.where(is_back()).select("loan_id").distinct()
+    return matching(stale, rows_named(back, stale, "loan_id"), "loan_id")
 
 
 def refreshed(fines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from loanshelf.functions.conditions import first_that_holds
 from loanshelf.functions.rules import breaks_rules
 from loanshelf.operators.frames import stack
 from loanshelf.operators.joins import matching, not_matching, rows_named, with_flag
-from loanshelf.operators.parallel import map_concurrently
+from loanshelf.operators.parallel import run_concurrently
 from loanshelf.schema import LOANS
 from loanshelf.sources.csv_files import UNREADABLE_LINE
 from loanshelf.sources.scratch import materialize
@@ -27,23 +27,17 @@ def import_loans(db: Snapshot, rows: DataFrame) -> dict[str, Change]:
     The faulty ids are worked out first, from single columns. As long as they are few, whole rows are never shuffled.
     """
     rows = materialize(rows)
-    stored = rows_named(db.loans, rows, "loan_id").withColumn(UNREADABLE_LINE, F.lit(None).cast("string"))
-    repeated_ids, unknown_members, unknown_items = map_concurrently(
+
+    def unknown(key: str, parent: DataFrame) -> DataFrame:
+        return materialize(rows.select(key).distinct().join(rows_named(parent, rows, key), key, "left_anti"))
+
+    unseen, unknown_members, unknown_items = run_concurrently(
         db.spark,
-        materialize,
-        [
-            stack([rows, stored]).groupBy("loan_id").count().where(F.col("count") > 1),
-            not_matching(rows.select("member_id").distinct(), db.members, "member_id"),
-            not_matching(rows.select("item_id").distinct(), db.catalog_items, "item_id"),
-        ],
+        lambda: _unseen(rows, db.loans),
+        lambda: unknown("member_id", db.members),
+        lambda: unknown("item_id", db.catalog_items),
     )
-    variants = matching(stack([rows, stored]), repeated_ids, "loan_id").distinct()
-    shared_ids = variants.groupBy("loan_id").count().where(F.col("count") > 1).select("loan_id")
-    repeated = with_flag(variants.subtract(matching(stored, repeated_ids, "loan_id")), "shares_id", shared_ids)
-    single = not_matching(rows, repeated_ids, "loan_id").withColumn("shares_id", F.lit(False))
-
-    screened = stack([single, materialize(repeated)])
-    screened = with_flag(with_flag(screened, "lacks_member", unknown_members), "lacks_item", unknown_items)
+    screened = with_flag(with_flag(unseen, "lacks_member", unknown_members), "lacks_item", unknown_items)
     reason = first_that_holds(
         {
             "unreadable": F.col(UNREADABLE_LINE).isNotNull(),
@@ -59,3 +53,17 @@ def import_loans(db: Snapshot, rows: DataFrame) -> dict[str, Change]:
         "loans": Change(append=judged.where(F.col("reason").isNull()).select(LOANS.columns)),
         REFUSED_LOANS: Change(append=refused.subtract(db.table_or_empty(REFUSED_LOANS, like=refused))),
     }
+
+
+def _unseen(rows: DataFrame, loans: DataFrame) -> DataFrame:
+    """The different ``rows`` that aren't stored yet, with ``shares_id`` where another row or a loan has their id."""
+    stored = rows_named(loans, rows, "loan_id").withColumn(UNREADABLE_LINE, F.lit(None).cast("string"))
+    repeated_ids = materialize(_repeated_ids(stack([rows, stored])))
+    variants = matching(stack([rows, stored]), repeated_ids, "loan_id").distinct()
+    new_variants = variants.subtract(matching(stored, repeated_ids, "loan_id"))
+    repeated = materialize(with_flag(new_variants, "shares_id", _repeated_ids(variants)))
+    return stack([not_matching(rows, repeated_ids, "loan_id").withColumn("shares_id", F.lit(False)), repeated])
+
+
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("loan_id").count().where(F.col("count") > 1).select("loan_id")

@@ -89,9 +89,11 @@ class Desk:
             .groupBy("loan_id")
             .agg(F.min("seq").alias("first_seq"), F.min(F.when(is_late(), F.col("seq"))).alias("first_late_seq"))
         )
+        either_seq = F.explode(F.array_distinct(F.array("first_seq", "first_late_seq"))).alias("seq")
+        judged = judged.join(firsts.select(either_seq, "first_seq", "first_late_seq"), "seq", "left")
         was_open = F.col("was_open") & (F.col("seq") == F.col("first_seq"))
         return number_rows(
-            attach(judged, firsts, "loan_id").withColumn("was_open", was_open),
+            judged.withColumn("was_open", was_open),
             "new_fine_id",
             order=["seq"],
             after=self._highest_fine_id,

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanshelf.operators.frames import stack, top_per_group
+from loanshelf.operators.frames import spread, stack, top_per_group
 from loanshelf.operators.graphs import both_ways
 from loanshelf.operators.joins import attach, matching
 from loanshelf.operators.numbering import number_rows
@@ -55,7 +55,8 @@ def _votes(tastes: DataFrame, closest: DataFrame) -> DataFrame:
     """Scores are whole millionths, which add up to the same total in any order."""
     affinity = (F.col("links") - _LINK_DISCOUNT) / (F.col("readers") + _PRIOR_READERS)
     score = F.col("loans") * F.ceil(affinity * 1e6)
-    votes = attach(tastes, closest, "author_no").select("member_id", "loans", "readers", F.inline("closest"))
+    voters = attach(spread(tastes, "member_id", "author_no"), closest, "author_no")
+    votes = voters.select("member_id", "loans", "readers", F.inline("closest"))
     return votes.select("member_id", F.col("target").alias("author_no"), score.alias("score"))
 
 
@@ -84,7 +85,7 @@ def _fillers(voted: DataFrame, tastes: DataFrame, popularity: DataFrame, count:
     first_rank, last_rank = F.col("first_rank"), F.col("taken") - F.col("listed") + count
     votes = (
         short.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))))
-        .repartition("member_id", "first_rank")
+        .transform(spread, "member_id", "first_rank")
         .withColumn("rank", F.explode(F.sequence(first_rank, F.least(first_rank + _RANKS_PER_ROW - 1, last_rank))))
         .join(popularity.hint("shuffle_hash"), "rank")
         .select("member_id", "author_no", (-F.col("rank")).alias("score"))

@@ -22,6 +22,15 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` over all shuffle partitions, ahead of a step that multiplies them. Spark would size tasks by input."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def once_each(requests: DataFrame) -> DataFrame:
     """A feed without its redelivered copies, which are equal in every column."""
     return requests.distinct()
@@ -55,7 +64,7 @@ def fill_calendar(counts: DataFrame, period: str, unit: str) -> DataFrame:
     step = F.expr(f"INTERVAL 1 {unit}")
     last_before_next = F.coalesce((F.lead(period).over(Window.orderBy(period)) - step).cast("date"), period)
     periods = F.explode(F.sequence(period, "_until", step))
-    spread = counts.withColumn("_until", last_before_next).withColumn("_period", periods)
+    filled = counts.withColumn("_until", last_before_next).withColumn("_period", periods)
     is_original = F.col("_period") == F.col(period)
     values = [F.when(is_original, F.col(name)).otherwise(0).alias(name) for name in counts.columns if name != period]
-    return spread.select(F.col("_period").alias(period), *values)
+    return filled.select(F.col("_period").alias(period), *values)

@@ -3,9 +3,12 @@
 Adaptive execution splits the partition of a hot key, but only if both sides of the join come straight from a shuffle
 and nothing later relies on its partitioning. A join to an aggregate by the same key fails that test, and the hot key
 lands in one task. ``attach`` and its relatives compare keys with ``<=>``. Spark partitions such a join differently
-from any grouping, so it always gets its own shuffle and can always be split. It also lets null match null, which is
+from any grouping or plain join, so it gets its own shuffle and can be split. It also lets null match null, which is
 how emails are compared.
 
+Two things still defeat the split. Two ``attach`` calls in a row on the same key share one shuffle. And skew is measured
+in compressed bytes, so rows that consist of the hot key alone go unnoticed: aggregate those first.
+
 Nothing here forces a broadcast. Spark picks one only when it has measured a side and found it small.
 """
 

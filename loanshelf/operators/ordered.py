@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loanshelf.operators.frames import shuffle_partitions
 from loanshelf.operators.joins import attach
 from loanshelf.sources.scratch import checkpoint
 
@@ -80,11 +81,10 @@ class OrderedGroups:
         Any cuts give the same result: the sample they come from only serves to even out the slices. Its limit bounds
         their number to twice the slices aimed for.
         """
-        settings = rows.sparkSession.conf
-        row_count = rows.count()
+        spark, row_count = rows.sparkSession, rows.count()
         slices = min(
-            row_count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))),
-            _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
+            row_count // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))),
+            _SLICES_PER_PARTITION * shuffle_partitions(spark),
             _MAX_SLICES,
         )
         if slices <= 1:

@@ -189,4 +189,5 @@ def _violation_counts(db: Database, table: Table, bad_keys: DataFrame) -> Iterab
             shared = rows.groupBy(match_key(field.name)).count().where(F.col("count") > 1)
             yield tally(shared, {("unique", field.name): F.sum("count")})
         if field.parent and field.parent not in CODES:
-            yield tally(_orphans(db, rows, field), {("reference", field.name): F.count("*")})
+            orphaned = _orphans(db, rows.groupBy(field.name).count(), field)
+            yield tally(orphaned, {("reference", field.name): F.sum("count")})

@@ -21,7 +21,7 @@ class Authors:
     def __init__(self, db: Database):
         items = _item_authors(db)
         self.names = number_rows(items.select("author").distinct(), "author_no", order=["author"])
-        self.of_items = items.join(self.names, "author").drop("author")
+        self.of_items = materialize(items.join(self.names, "author").drop("author"))
 
     def named(self, rows: DataFrame, number: str = "author_no", name: str = "author") -> DataFrame:
         """``rows`` with the ``name`` of the author in the column ``number``."""

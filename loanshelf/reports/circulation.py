@@ -21,7 +21,9 @@ from loanshelf.schema import ITEM_TYPES
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 
+# Fewer than 63, so that a mask of days never reaches the sign bit.
 _DAYS_PER_WORD = 62
+# A sketch has 2**14 registers.
 _SKETCH_BITS = 14
 _PERCENTILES = (50, 90, 99)
 
@@ -84,7 +86,10 @@ def _stock_changes(db: Database) -> DataFrame:
 
 
 def circulation_summary(db: Database) -> DataFrame:
-    """Loans, borrowers, late returns and loan length by month and item type, with subtotals under ``All``."""
+    """Loans, borrowers, late returns and loan length by month and item type, with subtotals under ``All``.
+
+    Borrowers are counted exactly, as bitmaps, which unlike distinct counts can be merged into the subtotals.
+    """
     measures = {
         "total_loans": F.count("*"),
         "still_open": F.count_if(is_open()),
@@ -117,12 +122,11 @@ def most_borrowed_items(db: Database, count: int = 10) -> DataFrame:
     loans = db.loans.select(F.year("date_taken_out").alias("loan_year"), "item_id", "member_id")
     chart, entry = ["loan_year", "item_type"], ["loan_year", "item_id"]
     per_item = loans.groupBy(*entry).agg(F.count("*").alias("total_loans"))
-    per_item = per_item.join(typed_items(db).select("item_id", "item_type", "item_title"), "item_id")
-    per_item = materialize(per_item)
+    per_item = materialize(per_item.join(typed_items(db).select("item_id", "item_type", "item_title"), "item_id"))
 
     leaders = top_per_group(per_item, chart, [F.desc("total_loans")], count)
     thresholds = leaders.groupBy(*chart).agg(F.min("total_loans").alias("threshold"))
-    # One threshold per year and type.
+    # There is one threshold per year and type, however many loans there are.
     contenders = per_item.join(F.broadcast(thresholds), chart).where(F.col("total_loans") >= F.col("threshold"))
     contenders = materialize(contenders.hint("rebalance"))
 

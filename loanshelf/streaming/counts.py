@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from loanshelf.operators.compare import have_same_rows
-from loanshelf.operators.frames import no_rows, stack
+from loanshelf.operators.frames import no_rows, shuffle_partitions, stack
 from loanshelf.reports.loans import count_by_date
 from loanshelf.schema import CHECKOUT_REQUESTS, LOANS, PAYMENT_REQUESTS, RETURN_REQUESTS
 from loanshelf.sources.files import Location
@@ -27,8 +27,8 @@ _DESK_FEEDS = {"checkout": CHECKOUT_REQUESTS, "return": RETURN_REQUESTS, "paymen
 @contextmanager
 def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
     """A query keeps one state store per shuffle partition it starts with, far too many for one row per date."""
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", min(int(usual), _MAX_STATE_PARTITIONS))
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", min(usual, _MAX_STATE_PARTITIONS))
     try:
         yield
     finally:

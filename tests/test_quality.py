@@ -1,5 +1,6 @@
-"""The checks on tables that break even the rules that the input normally keeps."""
+"""The checks on tables that are worse than the input normally is."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -76,3 +77,26 @@ def test_profile_counts_rows_and_nulls_of_tables_and_feeds(spark, broken, broken
     for row in profile:
         values = [stored[row["column_name"]] for stored in broken[row["table_name"]]]
         assert (row["row_count"], row["null_count"]) == (len(values), values.count(None))
+
+
+def is_one_edit_apart(one: str, other: str) -> bool:
+    shorter, longer = sorted((one, other), key=len)
+    if len(shorter) == len(longer):
+        return sum(left != right for left, right in zip(one, other)) == 1
+    return any(longer[:position] + longer[position + 1 :] == shorter for position in range(len(longer)))
+
+
+def test_near_duplicates_among_many_similar_titles_by_one_author(spark, folder):
+    dice = random.Random(3)
+    held, asked = (["".join(dice.choices("aé📗", k=dice.randint(0, 7))) for _ in range(300)] for _ in range(2))
+    data_dir = folder(
+        catalog_items=[rows.item(key, item_title=title) for key, title in enumerate(held)],
+        item_requests=[rows.acquisition(seq, title) for seq, title in enumerate(asked)],
+    )
+    expected = []
+    for seq, title in enumerate(asked):
+        near = [key for key, other in enumerate(held) if is_one_edit_apart(title, other)]
+        if near and title not in held:
+            expected.append((seq, title, near[0], held[near[0]], len(near)))
+    assert len(expected) > 50
+    assert rows.tuples(auditing.near_duplicate_item_requests(spark, data_dir)) == expected
