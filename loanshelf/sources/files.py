@@ -46,11 +46,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Make the file appear whole or not at all. Raises ``FileExistsError`` if it is already there."""
         draft = self._hadoop("Path")(self._path.getParent(), f"_{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         without_overwriting = self._spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
