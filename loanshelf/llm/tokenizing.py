@@ -6,17 +6,21 @@ Ids travel through Spark as one binary per row, of little-endian unsigned 32-bit
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, product
+from itertools import product
+from operator import attrgetter
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loanshelf.llm.ragged import binary_array, bounds_of, flat_bytes, ranges
-from loanshelf.llm.words import byte_flags
+from loanshelf.llm.words import WHITE_SPACE, byte_flags
 from loanshelf.llm.workers import bounded_ranges
 
 ID_TYPE = np.dtype("<u4")
@@ -25,9 +29,10 @@ TOKENIZING_SLICE_BYTES = 8 << 20
 
 # The last but one byte, in UTF-8, of the white-space characters beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
-_PROBE_WORDS = ["a", "The", "it's", "é", "Σ", "12", ".", ")!", "字"]
-_PROBE = "".join(map("".join, product(_PROBE_WORDS, [" ", "\n", "  ", " \n", "\n\n", "\n "], _PROBE_WORDS, [" "])))
-_LIBRARY_CALL_BYTES = 1 << 17
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(0xC0, 0x130)])))
+_PROBE_WORDS = ["a", "The", "it's", "camelCase", _LATIN_LETTERS, "Σ", "12", ".", ")!", "字"]
+_PROBE_GAPS = [" ", "\n", "  ", " \n", "\n\n", "\n ", ".", ","]
+_PROBE = " ".join(map("".join, product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)))
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -101,32 +106,60 @@ class TextEncoder:
 
 
 def _word_starts(data: np.ndarray, cut_before: bytes) -> np.ndarray:
-    """Marks each byte of ``cut_before`` that follows a character which is certainly not white space."""
-    starts = byte_flags(data.tobytes(), cut_before).copy()
+    """Marks the bytes of ``cut_before``: white space after anything else, and punctuation after an ASCII letter."""
+    raw, spaces = data.tobytes(), set(cut_before) & set(WHITE_SPACE)
+    starts = byte_flags(raw, spaces).copy()
     starts[1:] &= data[:-1] > ord(" ")
-    starts[2:] &= (data[1:-1] < 0x80) | ~byte_flags(data[:-2].tobytes(), _WIDE_SPACE_BYTES)
+    starts[2:] &= (data[1:-1] < 0x80) | ~byte_flags(raw, _WIDE_SPACE_BYTES)[:-2]
+    starts[1:] |= byte_flags(raw, set(cut_before) - spaces)[1:] & byte_flags(raw, ascii_letters.encode())[:-1]
     return starts
 
 
+class _LibraryWords:
+    """Encodes single words with the library.
+
+    Most of its time goes into tracking offsets. So a word of Latin letters is spelled the way the normaliser and
+    pre-tokeniser spell each letter, and handed straight to the model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, spells: bool):
+        self._tokenizer = tokenizer
+        self._spelling = {ord(letter): self._spell(letter) for letter in _LATIN_LETTERS}
+        self._spelling[ord(" ")] = self._spell(" a").removesuffix("a")
+        self._plain_word = f"^ ?[{_LATIN_LETTERS}]+$" if spells else "^$"
+
+    def _spell(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def __call__(self, words: pa.Array) -> Encoded:
+        ids, bounds = array("I"), array("q", [0])
+        tokenize, token_id = self._tokenizer.model.tokenize, attrgetter("id")
+        are_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
+        for word, is_plain in zip(words.to_numpy(zero_copy_only=False), are_plain.tolist()):
+            if is_plain:
+                ids.extend(map(token_id, tokenize(word.translate(self._spelling))))
+            else:
+                ids.extend(self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
+            bounds.append(len(ids))
+        return np.asarray(ids), np.asarray(bounds)
+
+
 @lru_cache(maxsize=1)
 def _load(definition: str) -> tuple[WordMemo, bytes]:
-    """A memo that lasts as long as the Python worker, and the bytes before which this tokenizer always cuts."""
+    """A memo that lasts as long as the Python worker, and the bytes before which this tokenizer always cuts.
+
+    Each shortcut is tried on a probe text. A tokenizer that allows none is given whole texts.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core.
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_words(words: pa.Array) -> Encoded:
-        ids, sizes = [np.zeros(0, ID_TYPE)], []
-        for part in bounded_ranges(flat_bytes(words)[1], _LIBRARY_CALL_BYTES):
-            lists = [one.ids for one in tokenizer.encode_batch_fast(words[part].to_pylist(), add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
-            sizes.extend(map(len, lists))
-        return np.concatenate(ids), bounds_of(np.array(sizes, np.int64))
-
-    memo, probe = WordMemo(encode_words), flat_bytes(pa.array([_PROBE]))
-    expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    for cut_before in (b" \n", b" "):
+    probe, expected = flat_bytes(pa.array([_PROBE])), tokenizer.encode(_PROBE, add_special_tokens=False).ids
+    for cut_before, spells in product((b" \n.,", b" "), (True, False)):
+        memo = WordMemo(_LibraryWords(tokenizer, spells))
         if memo.encode(*probe, _word_starts(probe[0], cut_before))[0].tolist() == expected:
             return memo, cut_before
-    return memo, b""
+    return WordMemo(_LibraryWords(tokenizer, spells=False), capacity=0), b""
