@@ -1,17 +1,93 @@
-"""The corpus jobs: each applies one operator, with production settings, to the ``documents`` table of a folder."""
+"""The corpus jobs: each applies one operator, with production settings, to the ``documents`` table of a folder.
+
+They report digests in place of ids and texts, for audits and comparisons. The operators give the content itself.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanshelf.llm import exact_dedup, licenses
+from loanshelf.llm import (
+    exact_dedup,
+    importance,
+    licenses,
+    packing,
+    sentencepiece_bpe,
+    simhash,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
+from loanshelf.llm.documents import doc_id
+from loanshelf.llm.tokenizing import ID_TYPE, TextEncoder, tokenizer_file
+from loanshelf.operators.joins import matching
+from loanshelf.sources.files import TemporaryFolder
+from loanshelf.sources.scratch import shared_folder
+
+SEQUENCE_TOKENS = 2048
+REPEAT_WINDOW_WORDS = 35
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+TOXICITY_THRESHOLD = 0.7
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
+def is_held_out() -> Column:
+    """True for the third of the ids whose toxicity labels are kept for evaluation. A null id isn't held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The classifier for ``docs``. The labels that aren't held out supply the confirmed examples and the prior."""
+    usable = labels.select("doc_id", "toxic").where(~is_held_out() & F.col("doc_id").isNotNull())
+    is_toxic = F.col("toxic").cast("int") == 1
+    prior = usable.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
+    return toxicity.train(docs, usable.where(is_toxic), prior)
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces to pack, with their ids and a checksum of them. Each document ends with id 0."""
+    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)
+    return packing.cut_into_pieces(docs, encoder, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2,048 tokens."""
+    return packing.pack(training_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token files, read them back, and list what they hold. Without ``output`` they are temporary."""
+    output = output or f"{TemporaryFolder(spark, shared_folder(spark))}/tokens"
+    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
+    token_files.write_token_files(read_documents(spark, data_dir), encoder, output)
+    return token_files.read_token_files(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 35 words that occur elsewhere, and a digest of the rest."""
+    found = substring_dedup.find_repeats(read_documents(spark, data_dir).select(doc_id(), "text"), REPEAT_WINDOW_WORDS)
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return found.select("document.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was kept from the classifier."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity_model(docs, read_labels(spark, data_dir))
+    scored = docs.select(doc_id(), is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all that equal it apart from white space."""
     return exact_dedup.find_copies(read_documents(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
@@ -36,3 +112,34 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         listed("binding").alias("binding"),
     )
+
+
+def quality_sample(spark: SparkSession, data_dir: str, share: float | None = None) -> DataFrame:
+    """Each document's likeness to those labelled good, and whether a draw by that weight keeps it.
+
+    ``share`` is how many to keep. It defaults to the share of good documents among the labelled ones, or to all.
+    """
+    docs, labels = read_documents(spark, data_dir).select(doc_id(), "text"), read_labels(spark, data_dir)
+    is_good = F.col("quality").cast("int") == 1
+    if share is None:
+        share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
+    good = matching(docs, labels.where(is_good).select(doc_id()).dropna(), "doc_id")
+    return importance.resample(docs, importance.fit(docs, good), share)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the first document of those linked to it by at most four differing bits."""
+    found = simhash.find_near_copies(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of the ids and of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    decoded = sentencepiece_bpe.decode(sentencepiece_bpe.encode(read_documents(spark, data_dir), model), model)
+    return decoded.select(
+        "doc_id",
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
