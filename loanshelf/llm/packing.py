@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loanshelf.llm.documents import ids_and_texts, whole_row
 from loanshelf.llm.packing_plan import Pattern, plan_packing
 from loanshelf.llm.ragged import binary_array, bounds_of, owners
-from loanshelf.llm.tokenizing import TOKENIZING_SLICE_BYTES, TextEncoder
+from loanshelf.llm.tokenizing import TextEncoder
 from loanshelf.llm.workers import map_texts, ship_package
 from loanshelf.operators.frames import shuffle_partitions
 from loanshelf.sources.scratch import materialize
@@ -52,7 +52,7 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = 2048)
         )
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(ids_and_texts(docs), cut, schema, TOKENIZING_SLICE_BYTES)
+    return map_texts(ids_and_texts(docs), cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, groups: int = 400, small_share: float = 0.32) -> DataFrame:

@@ -22,16 +22,16 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
-BLOCK_IDS = 4096
-MAX_LANES = 2048
+BLOCK_IDS = 2048
+MAX_LANES = 4096
 
 _VERSION = 1
 _CHECKSUM = struct.Struct("<I")
 _HEADER = struct.Struct("<IHHBB")
 
 _ORDER0_MASS = 1 << 16
-_RECOUNT_STEPS = (0, 64, 256, 640, 1280, 2048, 3072)
-_ORDER2_BITS = 11
+_RECOUNT_STEPS = (0, 128, 512, 1152)
+_ORDER2_BITS = 10
 _ORDER2_MULTIPLIERS = (40503, 25173)
 _LEARNING_INTERVAL, _LEARNING_SHIFT = 4, 5
 _FIRST_WEIGHTS = (1 << 12, 1 << 12, 1 << 17)

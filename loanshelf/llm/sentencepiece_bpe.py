@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loanshelf.llm.documents import doc_id, ids_and_texts
 from loanshelf.llm.ragged import binary_array, bounds_of, flat_bytes, owners, ranges, run_starts
 from loanshelf.llm.sentencepiece_files import Kind, read_pieces
-from loanshelf.llm.tokenizing import ID_TYPE, TOKENIZING_SLICE_BYTES, Encoded, WordMemo
+from loanshelf.llm.tokenizing import ID_TYPE, Encoded, WordMemo
 from loanshelf.llm.workers import SLICE_BYTES, bounded_ranges, map_texts, ship_package
 
 _SPACE_MARK = "▁"
@@ -43,7 +43,7 @@ def encode(docs: DataFrame, model_path: str | Path, add_ends: bool = True) -> Da
         ids = binary_array(*load_model(content).encode(batch["text"], add_ends))
         return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return map_texts(ids_and_texts(docs), encode_slice, "doc_id long, ids binary", TOKENIZING_SLICE_BYTES // 2)
+    return map_texts(ids_and_texts(docs), encode_slice, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, model_path: str | Path) -> DataFrame:
@@ -100,7 +100,7 @@ class PieceModel:
         self._surfaces = pa.array([surfaces.get(number, b"") for number in range(self._size)], pa.large_binary())
         self._starts_word = np.array([piece.text.startswith(_SPACE_MARK) for piece in pieces])
         self._space_period = self._find_space_period(normal)
-        self._memo = WordMemo(self._encode_words, capacity=400_000)
+        self._memo = WordMemo(self._encode_words, slot_bits=20)
 
     def _find_space_period(self, normal: dict[str, int]) -> int | None:
         """The length of the piece that a long run of spaces becomes again and again, if that is certain.

@@ -1,7 +1,7 @@
 """A corpus as compressed token ids on disk.
 
 The files are Parquet, so Spark commits them atomically to any store and a retried task leaves no trace. Each row is a
-*segment*: the ids of some consecutive whole documents, as ``range_coder`` blocks, with the documents' ids and lengths.
+*segment*: the ids of about a megabyte of whole documents, as ``range_coder`` blocks, with the documents' ids and lengths.
 Ordered by ``shard`` and ``position`` (the number of ids before it in its shard), the segments make up the corpus.
 """
 
@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from loanshelf.llm.documents import clean_text, document_key
 from loanshelf.llm.ragged import binary_array, bounds_of
 from loanshelf.llm.range_coder import BLOCK_IDS, MAX_LANES, CorruptBlock, decode_blocks, encode_blocks
-from loanshelf.llm.tokenizing import TOKENIZING_SLICE_BYTES, TextEncoder
+from loanshelf.llm.tokenizing import TextEncoder
 from loanshelf.llm.workers import bounded_ranges, ship_package, text_slices
 
-_SEGMENT_IDS = 64 * BLOCK_IDS
 _SEGMENT_SCHEMA = "position long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 
 # The ids and lengths of some documents, and all their token ids.
@@ -37,10 +36,9 @@ def write_token_files(docs: DataFrame, encoder: TextEncoder, path: str) -> None:
     """
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[_Segment]:
-        for batch in text_slices(batches, TOKENIZING_SLICE_BYTES):
+        for batch in text_slices(batches):
             ids, bounds = encoder(batch["text"])
-            for part in bounded_ranges(bounds, _SEGMENT_IDS):
-                yield batch["doc_id"][part], np.diff(bounds)[part], ids[bounds[part.start] : bounds[part.stop]]
+            yield batch["doc_id"], np.diff(bounds), ids
 
     ship_package(docs.sparkSession)
     order = [F.asc_nulls_last("doc_id"), "text_hash"]

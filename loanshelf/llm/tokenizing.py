@@ -6,33 +6,30 @@ Ids travel through Spark as one binary per row, of little-endian unsigned 32-bit
 from __future__ import annotations
 
 import os
-from array import array
+import re
 from collections.abc import Callable
-from functools import lru_cache
-from itertools import product
-from operator import attrgetter
+from functools import lru_cache, reduce
+from itertools import chain, product
 from pathlib import Path
-from string import ascii_letters
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loanshelf.llm.ragged import binary_array, bounds_of, flat_bytes, ranges
-from loanshelf.llm.words import WHITE_SPACE, byte_flags
-from loanshelf.llm.workers import bounded_ranges
+from loanshelf.llm.words import GOLDEN, WHITE_SPACE, byte_flags, leading_bytes
 
 ID_TYPE = np.dtype("<u4")
-# Every call looks all remembered words up again, so tokenising works on larger slices than other steps.
-TOKENIZING_SLICE_BYTES = 8 << 20
+
+_KEY_PARTS, _IDS_PER_SLOT, _WORDS_AT_ONCE = 3, 7, 1 << 16
 
 # The last but one byte, in UTF-8, of the white-space characters beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(0xC0, 0x130)])))
-_PROBE_WORDS = ["a", "The", "it's", "camelCase", _LATIN_LETTERS, "Σ", "12", ".", ")!", "字"]
-_PROBE_GAPS = [" ", "\n", "  ", " \n", "\n\n", "\n ", ".", ","]
-_PROBE = " ".join(map("".join, product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)))
+_PROBE_WORDS = ["a", "The", "it's", "camelCase", "Été", "Σ", "12", ".", ")!", "字"]
+_PROBE_GAPS = [" ", "\n", "  ", " \n", "\n\n", "\n ", *punctuation]
+_PROBE = " ".join([_LATIN_LETTERS, *map("".join, product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS))])
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -43,50 +40,56 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers the ids of up to ``capacity`` words from call to call."""
+    """Encodes texts word by word, and remembers the ids of words from call to call.
+
+    It is a table of fixed size with one possible slot per word. A slot holds all bytes of its word, so a hit is never
+    wrong, and where that word's ids lie in a shared pool. Longer words aren't remembered.
+    """
 
-    def __init__(self, encode_words: Callable[[pa.Array], Encoded], capacity: int = 800_000):
-        self._encode_words, self._capacity = encode_words, capacity
-        self._words = pa.array([], pa.binary())
-        self._ids, self._sizes, self._uses = np.zeros(0, ID_TYPE), np.zeros(0, np.int32), np.zeros(0, np.int64)
+    def __init__(self, encode_words: Callable[[pa.Array], Encoded], slot_bits: int = 21):
+        self._encode_words, self._slot_bits = encode_words, slot_bits
+        self._slots = np.zeros((1 << slot_bits, _KEY_PARTS + 1), np.uint64)
+        self._pool, self._used = np.empty(_IDS_PER_SLOT << slot_bits, ID_TYPE), 0
 
     def encode(self, data: np.ndarray, text_bounds: np.ndarray, starts_word: np.ndarray) -> Encoded:
         """The ids of the texts in ``data`` and their bounds. ``starts_word`` marks the bytes where a text may be cut."""
         is_bound = np.append(starts_word, False)
         is_bound[text_bounds] = True
-        word_bounds = np.flatnonzero(is_bound)
-        entries = self._entries(binary_array(data, word_bounds))
-
-        sizes, first_ids = self._sizes.take(entries), bounds_of(self._sizes)
-        id_bounds = bounds_of(sizes)
-        ids = np.empty(id_bounds[-1], ID_TYPE)
-        for part in bounded_ranges(id_bounds, 1 << 16):
-            positions = ranges(first_ids.take(entries[part]), sizes[part])
-            ids[id_bounds[part.start] : id_bounds[part.stop]] = self._ids.take(positions)
-        self._forget_rare_words()
-        return ids, id_bounds[np.searchsorted(word_bounds, text_bounds)]
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The number of each word in the memo, to which the unknown ones are added."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids, new_bounds = self._encode_words(numbered.dictionary[known:].cast(pa.string()))
-        entries = numbered.indices[known:].to_numpy()
-        uses = np.bincount(entries, minlength=len(numbered.dictionary))
-        uses[:known] += self._uses
-        self._words, self._uses = numbered.dictionary, uses
-        self._ids = np.concatenate([self._ids, new_ids.astype(ID_TYPE)])
-        self._sizes = np.concatenate([self._sizes, np.diff(new_bounds).astype(np.int32)])
-        return entries
-
-    def _forget_rare_words(self) -> None:
-        room = 1 + np.diff(flat_bytes(self._words)[1]) // 32
-        if room.sum() > self._capacity:
-            by_use = np.argsort(255 - np.minimum(self._uses, 255).astype(np.uint8), kind="stable")
-            is_kept = np.zeros(len(room), bool)
-            is_kept[by_use[np.cumsum(room[by_use]) <= self._capacity * 3 // 4]] = True
-            self._ids = self._ids[np.repeat(is_kept, self._sizes)]
-            self._words, self._sizes, self._uses = self._words.filter(is_kept), self._sizes[is_kept], self._uses[is_kept]
+        word_bounds, padded = np.flatnonzero(is_bound), np.append(data, np.zeros(8 * _KEY_PARTS, np.uint8))
+        parts = [
+            self._encode_part(padded, word_bounds[first : first + _WORDS_AT_ONCE + 1])
+            for first in range(0, max(len(word_bounds) - 1, 1), _WORDS_AT_ONCE)
+        ]
+        ids, sizes = map(np.concatenate, zip(*parts))
+        return ids, bounds_of(sizes)[np.searchsorted(word_bounds, text_bounds)]
+
+    def _encode_part(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some consecutive words, and how many each has."""
+        if self._used > (_IDS_PER_SLOT - 1) << self._slot_bits:
+            self._slots[:], self._used = 0, 0
+        lengths = np.diff(bounds)
+        # No byte of UTF-8 is 0xFF. So inverted bytes, filled up with zeros, tell a word from all others and from none.
+        keys = [leading_bytes(data[8 * part :], bounds[:-1], lengths - 8 * part, invert=True) for part in range(_KEY_PARTS)]
+        slot = (reduce(lambda mixed, key: (mixed + key) * GOLDEN, keys, 0) >> 64 - self._slot_bits).view(np.int64)
+        *held, places = self._slots.take(slot, axis=0).T
+        differences = reduce(np.bitwise_or, map(np.bitwise_xor, held, keys))
+        missed = np.flatnonzero((differences != 0) | (lengths > 8 * _KEY_PARTS))
+
+        places[missed] = self._add_to_pool(binary_array(data, bounds).take(missed))
+        short = missed[lengths[missed] <= 8 * _KEY_PARTS]
+        self._slots[slot[short]] = np.column_stack([column[short] for column in (*keys, places)])
+        sizes = (places & 0xFFFFFFFF).view(np.int64)
+        return self._pool.take(ranges((places >> 32).view(np.int64), sizes)), sizes
+
+    def _add_to_pool(self, words: pa.Array) -> np.ndarray:
+        """For each word, where its ids start in the high half of a number and their count in the low half."""
+        numbered = words.dictionary_encode()
+        ids, bounds = self._encode_words(numbered.dictionary.cast(pa.string()))
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._pool):
+            self._pool = np.resize(self._pool, self._used)
+        self._pool[start : self._used] = ids
+        return (bounds[:-1] + start << 32 | np.diff(bounds))[numbered.indices.to_numpy()]
 
 
 class TextEncoder:
@@ -106,12 +109,19 @@ class TextEncoder:
 
 
 def _word_starts(data: np.ndarray, cut_before: bytes) -> np.ndarray:
-    """Marks the bytes of ``cut_before``: white space after anything else, and punctuation after an ASCII letter."""
+    """Marks the bytes of ``cut_before``: white space after anything else, and punctuation after a Latin letter.
+
+    A letter after such a line break starts a word too.
+    """
     raw, spaces = data.tobytes(), set(cut_before) & set(WHITE_SPACE)
-    starts = byte_flags(raw, spaces).copy()
+    starts, is_letter = byte_flags(raw, spaces).copy(), (data | 0x20) - ord("a") < 26
     starts[1:] &= data[:-1] > ord(" ")
     starts[2:] &= (data[1:-1] < 0x80) | ~byte_flags(raw, _WIDE_SPACE_BYTES)[:-2]
-    starts[1:] |= byte_flags(raw, set(cut_before) - spaces)[1:] & byte_flags(raw, ascii_letters.encode())[:-1]
+    is_accented = (data[:-1] == 0xC3) & (data[1:] & 0x1F != 0x17)
+    is_letter[:-1] |= is_accented
+    is_letter[1:] |= is_accented
+    starts[1:] |= starts[:-1] & (data[:-1] == ord("\n")) & is_letter[1:]
+    starts[1:] |= byte_flags(raw, set(cut_before) - spaces)[1:] & is_letter[:-1]
     return starts
 
 
@@ -124,9 +134,9 @@ class _LibraryWords:
 
     def __init__(self, tokenizer: Tokenizer, spells: bool):
         self._tokenizer = tokenizer
-        self._spelling = {ord(letter): self._spell(letter) for letter in _LATIN_LETTERS}
+        self._spelling = [self._spell(chr(code)) for code in range(ord(max(_LATIN_LETTERS)) + 1)]
         self._spelling[ord(" ")] = self._spell(" a").removesuffix("a")
-        self._plain_word = f"^ ?[{_LATIN_LETTERS}]+$" if spells else "^$"
+        self._is_plain = re.compile(f" ?[{_LATIN_LETTERS}]+" if spells else "").fullmatch
 
     def _spell(self, text: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -134,16 +144,14 @@ class _LibraryWords:
         return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
     def __call__(self, words: pa.Array) -> Encoded:
-        ids, bounds = array("I"), array("q", [0])
-        tokenize, token_id = self._tokenizer.model.tokenize, attrgetter("id")
-        are_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
-        for word, is_plain in zip(words.to_numpy(zero_copy_only=False), are_plain.tolist()):
-            if is_plain:
-                ids.extend(map(token_id, tokenize(word.translate(self._spelling))))
-            else:
-                ids.extend(self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
-            bounds.append(len(ids))
-        return np.asarray(ids), np.asarray(bounds)
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        lists = [
+            [token.id for token in tokenize(word.translate(self._spelling))]
+            if self._is_plain(word)
+            else encode([word], add_special_tokens=False)[0].ids
+            for word in words.to_numpy(zero_copy_only=False)
+        ]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(np.fromiter(map(len, lists), np.int64))
 
 
 @lru_cache(maxsize=1)
@@ -158,8 +166,10 @@ def _load(definition: str) -> tuple[WordMemo, bytes]:
     tokenizer.no_padding()
 
     probe, expected = flat_bytes(pa.array([_PROBE])), tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    for cut_before, spells in product((b" \n.,", b" "), (True, False)):
+    inside_tokens = set("'").union(*(token.content for token in tokenizer.get_added_tokens_decoder().values()))
+    everywhere = "".join(set(f" \n{punctuation}") - inside_tokens).encode()
+    for cut_before, spells in product([] if " " in inside_tokens else [everywhere, b" "], (True, False)):
         memo = WordMemo(_LibraryWords(tokenizer, spells))
         if memo.encode(*probe, _word_starts(probe[0], cut_before))[0].tolist() == expected:
             return memo, cut_before
-    return WordMemo(_LibraryWords(tokenizer, spells=False), capacity=0), b""
+    return WordMemo(_LibraryWords(tokenizer, spells=False), slot_bits=10), b""

@@ -118,7 +118,7 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     places, hashes = [text], [words.hashes()]
     for size in _STEM_BYTES:
         places.append(text[lengths >= size])
-        hashes.append(scramble(words.leading_bytes(size)[lengths >= size]))
+        hashes.append(scramble(words.stems(size)[lengths >= size]))
     return np.concatenate(places), np.concatenate(hashes).view(np.int64), words.counts
 
 

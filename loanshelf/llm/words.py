@@ -13,7 +13,7 @@ from loanshelf.llm.ragged import bounds_of, flat_bytes, ranges
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONGEST_VECTORISED_SPAN = 32
 
@@ -24,6 +24,12 @@ def byte_flags(data: bytes, chosen: Iterable[int]) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(byte in chosen for byte in range(256))), bool)
 
 
+def leading_bytes(data: bytes | np.ndarray, starts: np.ndarray, counts: np.ndarray, invert: bool = False) -> np.ndarray:
+    """The first ``counts`` bytes, at most eight, from each start as a number. ``data`` must go on for eight."""
+    numbers = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[starts]
+    return (~numbers if invert else numbers) & _LOW_BYTES.take(counts, mode="clip")
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit numbers: the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -36,7 +42,7 @@ def gram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     hashes, covered = word_hashes, 1
     while covered < size:
         step = min(covered, size - covered)
-        hashes = scramble(hashes[:-step] * _GOLDEN + hashes[step:])
+        hashes = scramble(hashes[:-step] * GOLDEN + hashes[step:])
         covered += step
     return hashes
 
@@ -70,22 +76,19 @@ class Words:
         is_kept[self.ends] = True
         return data[is_kept].tobytes(), bounds_of(self.ends - self.starts + 1)
 
-    def leading_bytes(self, count: int) -> np.ndarray:
+    def stems(self, count: int) -> np.ndarray:
         """Up to ``count`` first bytes of each word, at most eight, as a number."""
-        return self._read(self.starts, np.minimum(self.ends - self.starts, count))
+        return leading_bytes(self.data, self.starts, np.minimum(self.ends - self.starts, count))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         lengths = self.ends - self.starts
-        hashes = scramble(self._read(self.starts, lengths) + lengths.astype(np.uint64) * _GOLDEN)
+        hashes = scramble(leading_bytes(self.data, self.starts, lengths) + lengths.astype(np.uint64) * GOLDEN)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONGEST_VECTORISED_SPAN, 8):
-            hashes[longer] = scramble(hashes[longer] + self._read(self.starts[longer] + done, lengths[longer] - done))
+            more = leading_bytes(self.data, self.starts[longer] + done, lengths[longer] - done)
+            hashes[longer] = scramble(hashes[longer] + more)
             longer = longer[lengths[longer] > done + 8]
         spans = zip(self.starts[longer].tolist(), self.ends[longer].tolist())
         hashes[longer] = np.fromiter((xxh3_64_intdigest(self.data[start:end]) for start, end in spans), np.uint64)
         return hashes
-
-    def _read(self, positions: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        at_every_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        return at_every_byte[positions] & _LOW_BYTES.take(counts, mode="clip")

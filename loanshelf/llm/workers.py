@@ -53,19 +53,17 @@ def bounded_ranges(bounds: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most ``max_bytes`` in their ``text`` column, or a single row."""
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``SLICE_BYTES`` in their ``text`` column, or a single row."""
     for batch in batches:
-        for rows in bounded_ranges(flat_bytes(batch["text"])[1], max_bytes):
+        for rows in bounded_ranges(flat_bytes(batch["text"])[1], SLICE_BYTES):
             yield batch[rows]
 
 
-def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, max_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """What ``function`` makes of each slice of ``rows``, which have a ``text`` that isn't null."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(function, text_slices(batches, max_bytes)), schema)
+    return rows.mapInArrow(lambda batches: map(function, text_slices(batches)), schema)
 
 
 def apply_to_text(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

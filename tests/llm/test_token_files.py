@@ -38,7 +38,7 @@ def test_blocks_survive_the_round_trip_in_any_company():
 
 def test_each_order_pays_off():
     dice = np.random.default_rng(2)
-    assert bits_per_id(dice.integers(0, 16, BLOCK_IDS)) < 4.6
+    assert bits_per_id(dice.integers(0, 16, BLOCK_IDS)) < 4.7
     assert bits_per_id(np.arange(32)) < 1
     # Each id is followed by many others, but each pair of ids by only one.
     assert bits_per_id([value for low in range(8) for high in range(8, 16) for value in (low, high)]) < 1.5

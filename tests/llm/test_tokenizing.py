@@ -10,7 +10,7 @@ from loanshelf.llm.tokenizing import TextEncoder, WordMemo
 from tests.llm.brute_force import library_tokenizer, token_ids
 from tests.llm.corpus import odd_rows, prose
 
-PIECES = [*"  \n\n\t\r..,,'sstaeAÉßĳΣς字📗12!\x00\x1c\x7f\x85\xa0́ ᠎   　", "<|endoftext|>"]
+PIECES = [*"  \n\n\t\r..,,'sstaeAÉßĳΣς字📗12!<|>_×÷=\u0338\x00\x1c\x7f\x85\xa0́ ᠎   　", "<|endoftext|>"]
 
 
 def lists(ids, bounds):
@@ -34,16 +34,18 @@ def test_tokenizer_that_looks_across_spaces_gets_whole_texts(tmp_path):
     assert lists(*TextEncoder(tmp_path / "joined.json", 0)(pa.array([text]))) == [[*tokenizer.encode(text).ids, 0]]
 
 
-def test_memo_encodes_a_word_once_and_stays_right_when_it_forgets():
+@pytest.mark.parametrize(("slot_bits", "times"), [(18, 1), (3, 10)])
+def test_memo_encodes_a_word_once_and_stays_right_when_it_forgets(slot_bits, times):
     asked = []
 
     def encode_words(words):
         asked.extend(words.to_pylist())
         return flat_bytes(words)
 
-    memo = WordMemo(encode_words, capacity=40)
+    memo = WordMemo(encode_words, slot_bits)
+    similar = " ".join("a" * length + ending for length in range(30) for ending in ("", "\x00", "b"))
     for seed in range(10):
-        texts = [prose(seed, 50), "", " often" * 20]
+        texts = [prose(seed, 50), "", " often" * 20, similar]
         data, bounds = flat_bytes(pa.array(texts))
         assert lists(*memo.encode(data, bounds, data == ord(" "))) == [list(text.encode()) for text in texts]
-    assert asked.count(" often") == 1 and len(asked) > len(set(asked))
+    assert asked.count(" often") == times
