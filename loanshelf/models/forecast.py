@@ -13,44 +13,51 @@ from loanshelf.sources.database import Database
 # Whole weeks, so that every period holds each weekday equally often.
 _RECENT_DAYS = 28
 _YEAR_DAYS = 364
-# Last year's change is blended with this many loans at no change.
+# The change in earlier years is blended with this many loans at no change.
 _SEASON_PRIOR_LOANS = 200
 
 
-def loan_demand_forecast(db: Database, start: date, days: int = 28) -> DataFrame:
-    """Expected and actual loans per item type on each of ``days`` days, learned from the loans before ``start``.
+def loan_demand_forecast(db: Database, start: date, days: int = 28, half_life_days: int = _YEAR_DAYS) -> DataFrame:
+    """Expected and actual loans per item type on each of ``days`` days, learned from all loans before ``start``.
 
-    The forecast is the daily mean of the last four weeks, times the change that followed the same weeks a year
-    earlier, shared out by weekday and by type as the past year's loans were. The windows run over a grid of types and
-    days whose size doesn't depend on the number of loans.
+    The forecast is the daily mean of the last four weeks, times the change that followed the same weeks in all earlier
+    years, shared out by weekday and by type as all earlier loans were. A loan's weight halves every ``half_life_days``.
+    The windows run over one row per type and day, however many loans there are.
     """
     if not 0 < days <= _YEAR_DAYS:
         raise ValueError(f"days must be between 1 and {_YEAR_DAYS}, not {days}")
-    first_day, last_day = start - timedelta(_YEAR_DAYS + _RECENT_DAYS), start + timedelta(days - 1)
+    last_day = start + timedelta(days - 1)
     counts = (
-        db.loans.where(F.col("date_taken_out").between(first_day, last_day))
+        db.loans.where(F.col("date_taken_out") <= last_day)
         .join(typed_items(db), "item_id")
         .groupBy("item_type_id", F.col("date_taken_out").alias("loan_date"))
         .count()
     )
-    calendar = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("loan_date")
-    grid = db["item_types"].select("item_type_id", calendar).join(counts, ["item_type_id", "loan_date"], "left")
-    offset = F.datediff("loan_date", F.lit(start))
-
-    def loans(since: int, length: int, *sharing: Column | str) -> Column:
-        """The loans on ``length`` days from day ``since``, among the cells that agree with this one in ``sharing``."""
-        in_period = F.when(offset.between(since, since + length - 1), F.col("count"))
-        return F.zeroifnull(F.sum(in_period).over(Window.partitionBy(*sharing)))
-
-    def share_of_year(sharing: Column | str) -> Column:
-        return F.zeroifnull(F.try_divide(loans(-_YEAR_DAYS, _YEAR_DAYS, sharing), loans(-_YEAR_DAYS, _YEAR_DAYS)))
-
-    a_year_before = -_YEAR_DAYS - _RECENT_DAYS
-    followed = loans(-_YEAR_DAYS, days) * (_RECENT_DAYS / days)
-    change = (followed + _SEASON_PRIOR_LOANS) / (loans(a_year_before, _RECENT_DAYS) + _SEASON_PRIOR_LOANS)
-    season = F.when(loans(a_year_before, 7) > 0, change).otherwise(1.0)
-    per_week = loans(-_RECENT_DAYS, _RECENT_DAYS) * (7 / _RECENT_DAYS) * season
-    forecast = per_week * share_of_year(F.dayofweek("loan_date")) * share_of_year("item_type_id")
+    calendar = F.explode(F.sequence(F.lit(start), F.lit(last_day))).alias("loan_date")
+    grid = db["item_types"].select("item_type_id", calendar).join(counts, ["item_type_id", "loan_date"], "full")
+
+    # Years and their days are counted backwards from the day before the start.
+    age = F.datediff(F.lit(start), "loan_date") - 1
+    year, day_of_year = F.floor(age / _YEAR_DAYS), age % _YEAR_DAYS
+    leads_up, follows = day_of_year < _RECENT_DAYS, day_of_year >= _YEAR_DAYS - days
+    years_on_record = F.collect_set(F.when(leads_up & (day_of_year >= _RECENT_DAYS - 7) & (year > 0), year))
+    grid = grid.withColumn("years", years_on_record.over(Window.partitionBy()))
+
+    def loans(where: Column, days_ago: Column, *sharing: Column | str) -> Column:
+        """The weighted earlier loans, among the cells that agree with this one in ``sharing``."""
+        weighted = F.when((age >= 0) & where, F.col("count") * F.pow(0.5, days_ago / half_life_days))
+        return F.zeroifnull(F.sum(weighted.cast("decimal(28,12)")).over(Window.partitionBy(*sharing))).cast("double")
+
+    def share(sharing: Column | str) -> Column:
+        return F.zeroifnull(F.try_divide(loans(F.lit(True), age, sharing), loans(F.lit(True), age)))
+
+    def around_anniversaries(side: Column, years_ago: Column) -> Column:
+        return loans(side & F.array_contains("years", years_ago), (years_ago - 1) * _YEAR_DAYS)
+
+    followed = around_anniversaries(follows, year + 1) * (_RECENT_DAYS / days)
+    season = (followed + _SEASON_PRIOR_LOANS) / (around_anniversaries(leads_up, year) + _SEASON_PRIOR_LOANS)
+    per_week = loans(age < _RECENT_DAYS, F.lit(0)) * (7 / _RECENT_DAYS) * season
+    forecast = per_week * share(F.dayofweek("loan_date")) * share("item_type_id")
     return grid.select(
         "item_type_id", "loan_date", F.zeroifnull("count").alias("actual_loans"), forecast.alias("forecast_loans")
     ).where(F.col("loan_date") >= start)

@@ -7,92 +7,80 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanshelf.operators.frames import spread, stack, top_per_group
-from loanshelf.operators.graphs import both_ways
-from loanshelf.operators.joins import attach, matching
+from loanshelf.operators.frames import spread, top_per_group
+from loanshelf.operators.joins import attach
 from loanshelf.operators.numbering import number_rows
-from loanshelf.operators.parallel import run_concurrently
 from loanshelf.reports.authors import Authors
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 
-# Affinities are shrunk, so that a single reader of a rare author doesn't make a strong link.
-_LINK_DISCOUNT = 0.7
-_PRIOR_READERS = 20
+# Each author is credited with some readers who favour no group, and each group with some readings of general taste.
+_PRIOR_READERS, _PRIOR_READINGS = 8, 200
 _RANKS_PER_ROW = 1_024
 
 
-def recommend_authors(db: Database, cutoff: date, count: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend_authors(db: Database, cutoff: date, count: int = 10, groups: int = 32, regroupings: int = 2) -> DataFrame:
     """For each member who borrowed before ``cutoff``, ``count`` authors they hadn't borrowed by then, best first.
 
-    This is a nearest-neighbour model. Two authors are close if many members borrowed one right after the other, which
-    gives one link per loan instead of all pairs in a member's history. Each of a member's loans votes for the
-    ``neighbours`` closest to its author. A list that comes out short is filled with the most widely read authors.
+    Members are sorted into a fixed number of taste ``groups``: at first by their favourite author, and then again by
+    whose readers share most of their authors. Each group ranks all authors, and a member gets the best ones they
+    haven't read. Every loan counts, and the work grows with the loans, not with members times authors.
     """
     authors = Authors(db)
     loans = db.loans.where(F.col("date_taken_out") < cutoff).join(db.members, "member_id", "left_semi")
-    tastes = loans.join(authors.of_items, "item_id").groupBy("member_id", "author_no").agg(F.count("*").alias("loans"))
-    tastes, closest = run_concurrently(
-        db.spark, lambda: materialize(tastes), lambda: materialize(_closest_authors(authors.moves(loans), neighbours))
-    )
-    readers = tastes.groupBy("author_no").agg(F.count("*").alias("readers"))
-    popularity = number_rows(readers, "rank", order=[F.desc("readers"), "author_no"])
-
-    voted = materialize(_best_unread(_votes(tastes, closest.join(popularity, "author_no")), tastes, count))
-    suggestions = stack([voted, _fillers(voted, tastes, popularity, count)])
-    return authors.named(suggestions).select("member_id", "place", "author")
-
-
-def _closest_authors(moves: DataFrame, count: int) -> DataFrame:
-    """For each author, the ``count`` others with the most ``links`` to or from them, as one array."""
-    edges = moves.select(F.col("author_no").alias("source"), F.col("next_no").alias("target"), "borrowers")
-    links = both_ways(edges).groupBy("source", "target").agg(F.sum("borrowers").alias("links"))
-    closest = top_per_group(links, ["source"], [F.desc("links"), "target"], count)
-    return closest.groupBy("source").agg(F.collect_list(F.struct("target", "links"))).toDF("author_no", "closest")
-
-
-def _votes(tastes: DataFrame, closest: DataFrame) -> DataFrame:
-    """Scores are whole millionths, which add up to the same total in any order."""
-    affinity = (F.col("links") - _LINK_DISCOUNT) / (F.col("readers") + _PRIOR_READERS)
-    score = F.col("loans") * F.ceil(affinity * 1e6)
-    voters = attach(spread(tastes, "member_id", "author_no"), closest, "author_no")
-    votes = voters.select("member_id", "loans", "readers", F.inline("closest"))
-    return votes.select("member_id", F.col("target").alias("author_no"), score.alias("score"))
-
-
-def _best_unread(votes: DataFrame, read: DataFrame, count: int) -> DataFrame:
-    """Each member's ``count`` authors with the highest total ``score``, apart from those they have ``read``."""
-    vetoes = read.select("member_id", "author_no", F.lit(None).alias("score"))
-    totals = (
-        stack([votes, vetoes])
-        .groupBy("member_id", "author_no")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_read"))
-    )
-    best = top_per_group(totals.where(~F.col("is_read")), ["member_id"], [F.desc("score"), "author_no"], count)
-    return best.select("member_id", "place", "author_no")
+    readings = materialize(loans.join(authors.of_items, "item_id").groupBy("member_id", "author_no").count())
+
+    favourite = F.max_by("author_no", F.struct("count", F.xxhash64("author_no")))
+    membership = readings.groupBy("member_id").agg((favourite % groups).cast("int").alias("taste"))
+    for _ in range(regroupings):
+        membership = _regrouped(readings.join(materialize(membership), "member_id"), groups)
+    membership = materialize(membership)
+
+    rankings = _rankings(_readers_by_taste(readings.join(membership, "member_id"), groups), readings.count())
+    return authors.named(_best_unread(membership, rankings, readings, count)).select("member_id", "place", "author")
+
+
+def _readers_by_taste(readings: DataFrame, groups: int) -> DataFrame:
+    """For each author an array of ``readers``, with a count per group."""
+    counts = ", ".join(f"count_if(taste = {taste})" for taste in range(groups))
+    return materialize(readings.groupBy("author_no").agg(F.expr(f"array({counts})").alias("readers")))
 
 
-def _fillers(voted: DataFrame, tastes: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """The most widely read authors that complete each short list.
+def _regrouped(readings: DataFrame, groups: int) -> DataFrame:
+    """Each member's likeliest ``taste``, going by what all other members read.
 
-    Among the top ``count`` plus as many as the member has read there are always enough. For a member who has read a
-    great many, those ranks are spread over several tasks.
+    The log-likelihoods are whole millionths, which add up to the same total in any order.
     """
-    taken = voted.unionByName(tastes.drop("loans"), allowMissingColumns=True)
-    sizes = taken.groupBy("member_id").agg(F.count("place").alias("listed"), F.count("*").alias("taken"))
-    short = materialize(sizes.where(F.col("listed") < count))
+    sizes = dict(readings.groupBy("taste").count().collect()) or {0: 1}
 
-    first_rank, last_rank = F.col("first_rank"), F.col("taken") - F.col("listed") + count
-    votes = (
-        short.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))))
+    def likelihood(taste: int) -> str:
+        others = f"readers[{taste}] - int(taste = {taste})"
+        by_chance = _PRIOR_READERS * sizes[taste] / sum(sizes.values())
+        return f"struct(sum(bigint(1e6 * log1p(({others}) / {by_chance:e}))) AS score, {taste} AS taste)"
+
+    likeliest = F.expr(f"array_max(array({', '.join(map(likelihood, sorted(sizes)))})).taste").alias("taste")
+    return attach(readings, _readers_by_taste(readings, groups), "author_no").groupBy("member_id").agg(likeliest)
+
+
+def _rankings(readers: DataFrame, readings: int) -> DataFrame:
+    """The ``rank`` of every author in every group."""
+    general_share = F.aggregate("readers", F.lit(0).cast("long"), lambda total, more: total + more) / max(readings, 1)
+    scored = readers.select("author_no", general_share.alias("share"), F.posexplode("readers").alias("taste", "own"))
+    score = F.col("own") + _PRIOR_READINGS * F.col("share")
+    numbered = number_rows(scored, "position", order=["taste", score.desc(), "author_no"])
+    return numbered.select("taste", ((F.col("position") - 1) % max(readers.count(), 1) + 1).alias("rank"), "author_no")
+
+
+def _best_unread(membership: DataFrame, rankings: DataFrame, readings: DataFrame, count: int) -> DataFrame:
+    """Among the top ``count`` plus as many as a member has read there are always enough. For a member who has read a
+    great many, those ranks are spread over several tasks."""
+    first_rank, last_rank = F.col("first_rank"), F.col("count") + count
+    unread = (
+        membership.join(readings.groupBy("member_id").count(), "member_id")
+        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_ROW))))
         .transform(spread, "member_id", "first_rank")
         .withColumn("rank", F.explode(F.sequence(first_rank, F.least(first_rank + _RANKS_PER_ROW - 1, last_rank))))
-        .join(popularity.hint("shuffle_hash"), "rank")
-        .select("member_id", "author_no", (-F.col("rank")).alias("score"))
-    )
-    return (
-        _best_unread(votes, matching(taken, short, "member_id"), count)
-        .join(short, "member_id")
-        .select("member_id", (F.col("listed") + F.col("place")).cast("int").alias("place"), "author_no")
-        .where(F.col("place") <= count)
+        .join(rankings.hint("shuffle_hash"), ["taste", "rank"])
+        .join(readings, ["member_id", "author_no"], "left_anti")
     )
+    return top_per_group(unread, ["member_id"], ["rank"], count).select("member_id", "place", "author_no")
