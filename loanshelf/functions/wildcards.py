@@ -41,17 +41,31 @@ _REWRITES = (
 )
 
 
-def term_regex_sql(term: str) -> str:
-    """SQL for the regular expression that finds the term, itself given as SQL, in a lower-case title."""
-    rewritten = f"lower({term})"
+def term_regex_sql(lowered_term: str) -> str:
+    """SQL for the regular expression that finds a lower-case term, itself given as SQL, in a lower-case title."""
+    rewritten = lowered_term
     for pattern, replacement in _REWRITES:
         rewritten = f"regexp_replace({rewritten}, r'(?s){pattern}', r'{replacement}')"
-    return rf"IF({term} RLIKE r'{_WELL_FORMED}', concat(r'(?s)\A(?>.*?', {rewritten}, ')'), NULL)"
+    return rf"IF({lowered_term} RLIKE r'{_WELL_FORMED}', concat(r'(?s)\A(?>.*?', {rewritten}, ')'), NULL)"
+
+
+def title_contains_sql(term: str) -> str:
+    """SQL for whether ``item_title`` contains a term.
+
+    A capital sigma has another lower case at the end of a word, which a term may cut anywhere, so both count as one.
+    """
+    title, term = (f"replace(lower({text}), 'ς', 'σ')" for text in ("item_title", term))
+    return f"{title} RLIKE {term_regex_sql(term)}"
 
 
 def title_contains(term: str) -> Column:
     """Whether ``item_title`` contains the search term held in the column named ``term``."""
-    return F.rlike(F.lower("item_title"), F.expr(term_regex_sql(term)))
+    return F.expr(title_contains_sql(term))
+
+
+def as_literal(text: Column | str) -> Column:
+    """The term that stands for exactly this text: each wildcard character becomes a set of one."""
+    return F.regexp_replace(text, r"[\[%_]", "[$0]")
 
 
 def literal_runs(term: Column | str) -> Column:

@@ -15,6 +15,7 @@ PAGE_SIZE = 20
 
 # A term is looked up by four characters if it has that many in a row, else by one, else by the empty text.
 _WIDE, _NARROW = 4, 1
+_MAX_BROADCAST_BYTES, _BYTES_PER_SEARCH = 64 << 20, 64
 
 
 def newest_first(items: DataFrame) -> DataFrame:
@@ -35,12 +36,15 @@ def search_catalog_batch(db: Database, terms: DataFrame, page_size: int = PAGE_S
     """The first page of results of every saved search in ``terms``, with its total number of matches.
 
     Terms aren't tried on every title. Each term picks an *anchor*, a short piece of its literal text that any match
-    must contain, and is joined to the titles containing that piece. Only those are checked in full. Equal terms are
-    searched for once.
+    must contain, and is joined to the titles containing that piece. Only those are checked in full. Terms that differ
+    only in case or in ``%`` at their ends are one search, so all that match everything cost one count and one page.
+    Matches are counted and trimmed to a page within the scan, and never written or shuffled.
     """
-    terms = terms.withColumn("term", F.lower("term"))
+    terms = terms.withColumn("term", F.btrim(F.lower("term"), F.lit("%")))
     distinct_terms = terms.groupBy("term").agg(F.min("term_id").alias("search_id"))
-    matches = materialize(_matches(db, _searches(distinct_terms)))
+    searches = materialize(_searches(distinct_terms))
+    size = searches.agg(F.sum(F.octet_length("regex") + F.octet_length("needle") + _BYTES_PER_SEARCH)).first()[0] or 0
+    matches = _matches(db, F.broadcast(searches) if size <= _MAX_BROADCAST_BYTES else searches)
 
     pages = top_per_group(matches, ["search_id"], [F.desc("year_of_publication"), "item_id"], page_size)
     totals = matches.groupBy("search_id").agg(F.count("*").alias("total_matches"))

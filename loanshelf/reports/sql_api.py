@@ -14,7 +14,7 @@ from __future__ import annotations
 from loanshelf.functions.dates import is_open
 from loanshelf.functions.money import DAILY_RATE
 from loanshelf.functions.text import code_label
-from loanshelf.functions.wildcards import term_regex_sql
+from loanshelf.functions.wildcards import title_contains_sql
 from loanshelf.reports.loans import ACCRUED_FEE, NOTICE_DAYS, count_by_date, loan_history_details
 from loanshelf.reports.lookups import typed_items, with_full_name
 from loanshelf.schema import AVAILABLE, CODE_TABLES, ITEM_TYPES, STORED_TABLES
@@ -31,6 +31,13 @@ _VIEWS = {
     ),
 }
 
+_AVAILABLE_PER_TYPE = f"""SELECT item_type_id, count(*) AS items FROM catalog_items
+    WHERE item_status_id = {AVAILABLE} AND item_type_id IS NOT NULL GROUP BY item_type_id"""
+# A few type codes are looked up in one map, so callers aren't shuffled on them. More than this many take a join.
+_MAX_MAPPED_TYPES = 256
+_JOINED_AVAILABLE_COUNT = f"""(type_code INT) RETURNS INT
+    RETURN SELECT count(*) FROM catalog_items WHERE item_type_id <=> type_code AND item_status_id = {AVAILABLE}"""
+
 # Each function with the views it reads and its definition. Comparing with <=> lets Spark split a hot argument value
 # (see operators.joins); the stored columns are never null, so a null argument still counts nothing.
 _FUNCTIONS = {
@@ -42,12 +49,14 @@ _FUNCTIONS = {
     "available_item_count": (
         ["catalog_items"],
         f"""(type_code INT) RETURNS INT
-        RETURN SELECT count(*) FROM catalog_items WHERE item_type_id <=> type_code AND item_status_id = {AVAILABLE}""",
+        RETURN zeroifnull(try_element_at(
+            (SELECT map_from_entries(collect_list(struct(*))) FROM ({_AVAILABLE_PER_TYPE})), type_code
+        ))""",
     ),
     "search_catalog": (
         ["catalog_items"],
         f"""(term STRING) RETURNS TABLE
-        RETURN SELECT * FROM catalog_items WHERE lower(item_title) RLIKE {term_regex_sql("term")}""",
+        RETURN SELECT * FROM catalog_items WHERE {title_contains_sql("term")}""",
     ),
     "loans_due_soon": (
         ["open_loan_details"],
@@ -84,7 +93,13 @@ def register_functions(db: Database, *names: str) -> None:
     """Make the named functions callable from SQL, along with the views they read."""
     register_views(db, *{view for name in names for view in _FUNCTIONS[name][0]})
     for name in names:
-        db.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{_FUNCTIONS[name][1]}")
+        db.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{_definition(db, name)}")
+
+
+def _definition(db: Database, name: str) -> str:
+    if name == "available_item_count" and db.spark.sql(_AVAILABLE_PER_TYPE).count() > _MAX_MAPPED_TYPES:
+        return _JOINED_AVAILABLE_COUNT
+    return _FUNCTIONS[name][1]
 
 
 def register_all(db: Database) -> None:
