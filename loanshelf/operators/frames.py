@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from loanshelf.schema import Table
 
+MIN_SLICE_ROWS_SETTING = "spark.loanshelf.minSliceRows"
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -26,6 +28,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """A group with fewer rows than this isn't worth cutting up."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "10000"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` over all shuffle partitions, ahead of a step that multiplies them. Spark would size tasks by input."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

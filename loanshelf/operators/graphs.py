@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanshelf.operators.frames import spread
 from loanshelf.operators.joins import attach
 from loanshelf.operators.parallel import map_concurrently
 from loanshelf.sources.scratch import checkpoint, materialize
@@ -65,7 +66,13 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int,
+    damping: float = 0.85,
+    max_broadcast_nodes: int = _MAX_BROADCAST_NODES,
+) -> DataFrame:
     """The ``score`` of each ``node`` after a fixed number of iterations over edges that have a ``weight``.
 
     Scores always sum to 1. So whatever wasn't passed along an edge, the random jump and the scores of nodes without
@@ -75,13 +82,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
     nodes = materialize(nodes.join(outgoing, "node", "left").withColumn("received", F.lit(0.0)))
     node_count = max(nodes.count(), 1)
+    is_small = node_count <= max_broadcast_nodes
+    if not is_small:
+        # Partitioned once, the edges stay where they are. A lost block is rebuilt from their written table.
+        edges = spread(edges, "source").sortWithinPartitions("source").persist()
 
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     for _ in range(iterations):
         rates = scores.select(
             F.col("node").alias("source"), (damping * F.col("score") / F.col("outgoing")).alias("rate")
         )
-        passed = edges.join(F.broadcast(rates) if node_count <= _MAX_BROADCAST_NODES else rates, "source").select(
+        passed = edges.join(F.broadcast(rates) if is_small else rates, "source").select(
             F.col("target").alias("node"), (F.col("rate") * F.col("weight")).alias("received")
         )
         totals = checkpoint(
@@ -91,4 +102,5 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         )
         remainder = 1 - (totals.agg(F.sum("received")).first()[0] or 0)
         scores = totals.withColumn("score", F.col("received") + remainder / node_count)
+    edges.unpersist()
     return scores.select("node", "score")

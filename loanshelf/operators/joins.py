@@ -7,18 +7,22 @@ from any grouping or plain join, so it gets its own shuffle and can be split. It
 how emails are compared.
 
 Two things still defeat the split. Two ``attach`` calls in a row on the same key share one shuffle. And skew is measured
-in compressed bytes, so rows that consist of the hot key alone go unnoticed: aggregate those first.
+in compressed bytes, so rows that consist of the hot key alone go unnoticed: aggregate those first, or use
+``attach_salted``, which counts rows.
 
-Nothing here forces a broadcast. Spark picks one only when it has measured a side and found it small.
+Only its bounded list of hot keys is broadcast by force. Spark picks other broadcasts when it has found a side small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.functions.conditions import is_true
-from loanshelf.sources.scratch import materialize
+from loanshelf.operators.frames import min_slice_rows, shuffle_partitions
+from loanshelf.sources.scratch import checkpoint, materialize
+
+_MAX_SALTED_KEYS = 100_000
 
 
 def attach(rows: DataFrame, details: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -28,6 +32,21 @@ def attach(rows: DataFrame, details: DataFrame, *keys: str, how: str = "left") -
     return rows.join(details.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def attach_salted(rows: DataFrame, details: DataFrame, *keys: str, row_id: str) -> DataFrame:
+    """An inner ``attach`` that counts the rows per key, and deals those of a hot key to several tasks by ``row_id``."""
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys).alias("_key_hash")
+    ways = F.least(F.ceil(F.col("count") / min_slice_rows(spark)), F.lit(shuffle_partitions(spark))).alias("_ways")
+    hot = rows.groupBy(key_hash).count().where(F.col("count") > min_slice_rows(spark))
+    hot = F.broadcast(checkpoint(hot.orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS).select("_key_hash", ways)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.select("*", key_hash).join(hot, "_key_hash", "left").fillna({"_ways": 1})
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    one_salt, every_salt = F.pmod(F.xxhash64(row_id), "_ways"), F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+    return attach(salted(rows, one_salt), salted(details, every_salt), *keys, "_salt", how="inner").drop("_salt")
+
+
 def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``others``. The key may be hot on both sides."""
     return attach(rows, others.select(*keys).distinct(), *keys, how="left_semi")

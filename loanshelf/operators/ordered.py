@@ -15,12 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanshelf.operators.frames import shuffle_partitions
+from loanshelf.operators.frames import min_slice_rows, shuffle_partitions
 from loanshelf.operators.joins import attach
 from loanshelf.sources.scratch import checkpoint
 
-MIN_SLICE_ROWS_SETTING = "spark.loanshelf.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
@@ -83,7 +81,7 @@ class OrderedGroups:
         """
         spark, row_count = rows.sparkSession, rows.count()
         slices = min(
-            row_count // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))),
+            row_count // min_slice_rows(spark),
             _SLICES_PER_PARTITION * shuffle_partitions(spark),
             _MAX_SLICES,
         )

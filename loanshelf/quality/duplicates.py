@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.functions.text import work_key
-from loanshelf.operators.joins import attach, matching, not_matching, rows_named
+from loanshelf.operators.joins import attach_salted, matching, not_matching, rows_named
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ def duplicate_catalog_items(db: Database) -> DataFrame:
     items = db.catalog_items.withColumns(work_key())
     groups = items.groupBy(*_WORK).agg(F.min("item_id").alias("first_item_id"), F.count("*").alias("group_size"))
     return (
-        attach(items, groups.where(F.col("group_size") > 1), *_WORK, how="inner")
+        attach_salted(items, groups.where(F.col("group_size") > 1), *_WORK, row_id="item_id")
         .where(F.col("item_id") > F.col("first_item_id"))
         .select("item_id", "first_item_id", "group_size", "item_title", "author")
     )
@@ -55,7 +55,7 @@ def near_duplicate_item_requests(db: Database, requests: DataFrame) -> DataFrame
         .agg(F.min("item_id").alias("item_id"), F.sum("items").alias("near_matches"))
     )
     titles = rows_named(db.catalog_items, held, "item_id").select("item_id", F.col("item_title").alias("catalog_title"))
-    return attach(requests, near.join(titles, "item_id"), *_WORK, how="inner").select(
+    return attach_salted(requests, near.join(titles, "item_id"), *_WORK, row_id="seq").select(
         "seq", F.col("item_title").alias("requested_title"), "item_id", "catalog_title", "near_matches"
     )
 

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from loanshelf.operators.ordered import MIN_SLICE_ROWS_SETTING
+from loanshelf.operators.frames import MIN_SLICE_ROWS_SETTING
 from loanshelf.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import write_tables

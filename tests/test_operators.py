@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loanshelf.operators.graphs import connected_components
+from loanshelf.operators.graphs import connected_components, page_rank
 from loanshelf.operators.joins import attach, matching, not_matching
 from loanshelf.operators.numbering import number_rows
 from loanshelf.operators.ordered import OrderedGroups, running_count, running_min, running_sum
@@ -81,3 +81,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     expected = {**dict.fromkeys(chain, 100), **dict.fromkeys(range(10, 51), 10), **dict.fromkeys([-1, 2, 3], -1)}
     found = connected_components(spark.createDataFrame(edges, "source long, target long"))
     assert bag(found) == bag({"node": node, "component": lowest} for node, lowest in expected.items())
+
+
+def test_page_rank_is_the_same_when_the_scores_are_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    nodes = session.range(30).toDF("node")
+    edges = session.range(80).selectExpr("id % 23 AS source", "id * id % 30 AS target", "id % 4 + 1 AS weight")
+    broadcast, shuffled = (dict(page_rank(nodes, edges, 3, max_broadcast_nodes=most).collect()) for most in (30, 29))
+    assert shuffled == pytest.approx(broadcast) and sum(shuffled.values()) == pytest.approx(1)
