@@ -7,15 +7,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanshelf.changes import fees
 from loanshelf.changes.checkouts import checkout_outcome, checkout_refusal, new_loans, with_loan_ids
 from loanshelf.changes.requests import CHECKOUTS, RETURNS, with_outcome
-from loanshelf.changes.returns import frees_item, judge_returns
+from loanshelf.changes.returns import fined_loan_ids, frees_item, loan_details, return_refusal
 from loanshelf.changes.workflow import Result
-from loanshelf.functions.money import DAILY_RATE
+from loanshelf.functions.dates import is_late
+from loanshelf.functions.money import DAILY_RATE, late_fee
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import attach, fetch_named, rows_named, with_presence
+from loanshelf.operators.joins import attach, rows_named, with_flag, with_presence
+from loanshelf.operators.numbering import number_rows
 from loanshelf.operators.ordered import OrderedGroups
-from loanshelf.schema import AVAILABLE, CATALOG_ITEMS, CHECKOUT_REQUESTS, LOANS, ON_LOAN
+from loanshelf.schema import AVAILABLE, CATALOG_ITEMS, CHECKOUT_REQUESTS, FEE, LOANS, ON_LOAN
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change
@@ -58,23 +61,70 @@ def circulated_items(items: DataFrame, lent: DataFrame, releases: DataFrame) ->
     return items.join(last, "item_id").withColumn("item_status_id", status).select(CATALOG_ITEMS.columns)
 
 
+def book_in_order(returns: DataFrame, highest_fine_id: int, daily_rate: Decimal) -> DataFrame:
+    """Return requests, which have their ``loan_details`` and ``is_fined`` attached, decided one at a time.
+
+    Every return that can be booked is. A loan's first one finds it open, and its first late one brings the fine.
+    """
+    judged = returns.withColumn("outcome", F.coalesce(return_refusal(daily_rate), F.lit("returned")))
+    firsts = (
+        with_outcome(judged, "returned")
+        .groupBy("loan_id")
+        .agg(F.min("seq").alias("first_seq"), F.min(F.when(is_late(), F.col("seq"))).alias("first_late_seq"))
+    )
+    either_seq = F.explode(F.array_distinct(F.array("first_seq", "first_late_seq"))).alias("seq")
+    judged = judged.join(firsts.select(either_seq, "first_seq", "first_late_seq"), "seq", "left")
+    was_open = F.col("was_open") & (F.col("seq") == F.col("first_seq"))
+    return number_rows(
+        fees.with_assessed_fees(judged, daily_rate).withColumn("was_open", was_open),
+        "new_fine_id",
+        order=["seq"],
+        after=highest_fine_id,
+        where=(F.col("seq") == F.col("first_late_seq")) & ~F.col("is_fined"),
+    )
+
+
+def loan_change(stored: DataFrame, lent: DataFrame, booked: DataFrame, daily_rate: Decimal) -> Change:
+    """What the ``lent`` checkouts and the ``booked`` returns do to the ``stored`` loans.
+
+    A loan ends up with its last return date and the fee of its last late one. Every return also re-prices all loans
+    that are late at that moment, which includes new loans that were reported with a late date before it.
+    """
+    first_seq, last_seq = map(F.lit, booked.agg(F.min("seq"), F.max("seq")).first())
+    latest = booked.groupBy("loan_id").agg(
+        F.max_by("date_returned", "seq").alias("last_date"),
+        F.max_by("overdue_fee", F.when(is_late(), F.col("seq"))).alias("last_late_fee"),
+        (F.min("seq") > first_seq).alias("was_repriced"),
+    )
+    opening_fee = F.zeroifnull(F.when(F.col("seq") < last_seq, late_fee(daily_rate))).cast(FEE)
+    opened = new_loans(lent.withColumn("overdue_fee", opening_fee))
+    fee = F.coalesce("last_late_fee", F.when(F.col("was_repriced"), late_fee(daily_rate)), "overdue_fee")
+    closed = stack([stored, opened]).join(latest, "loan_id")
+    closed = closed.withColumns({"date_returned": F.col("last_date"), "overdue_fee": fee}).select(LOANS.columns)
+    repriced = fees.repriced_loans(stored.where(first_seq.isNotNull()), daily_rate).join(latest, "loan_id", "left_anti")
+    return Change(append=opened, upsert=stack([closed, repriced]))
+
+
 def replay_circulation(
     db: Database, checkouts: DataFrame, returns: DataFrame, daily_rate: Decimal = DAILY_RATE
 ) -> Result:
-    """Open and close loans and move their items. A stored loan is closed by its first return that can be booked.
-
-    Fees are set on the closed loans; their fines are left to ``fees.missing_fines``.
-    """
-    named_loans = fetch_named(db.loans, returns, "loan_id")
-    decided_returns = materialize(judge_returns(returns, named_loans, daily_rate, first_decides=True))
-    returned = with_outcome(decided_returns, "returned")
-    releases = returned.where(frees_item())
+    """Open and close loans, issue fines and move items, as if each request were a batch of its own."""
+    named_loans = rows_named(db.loans, returns, "loan_id")
+    loans = materialize(with_flag(named_loans, "is_fined", fined_loan_ids(db, returns)).hint("rebalance"))
+    named = attach(returns, loan_details(loans), "loan_id")
+    returned = book_in_order(named, db.highest_id("overdue_fines"), daily_rate)
+    booked = with_outcome(returned, "returned")
+    releases = booked.where(frees_item())
 
     statuses = rows_named(db.catalog_items, checkouts, "item_id").select("item_id", "item_status_id")
     screened = attach(with_presence(checkouts, db.members, "member_id", "is_member"), statuses, "item_id")
     decided = with_loan_ids(judge_in_order(screened, releases), db.highest_id("loans"))
+    lent = with_outcome(decided, "lent")
     changes = {
-        "loans": Change(append=new_loans(decided), upsert=returned.select(LOANS.columns)),
-        "catalog_items": Change(upsert=circulated_items(db.catalog_items, with_outcome(decided, "lent"), releases)),
+        "loans": loan_change(db.loans, lent, booked, daily_rate),
+        "overdue_fines": Change(
+            append=fees.new_fines(booked, daily_rate), upsert=fees.refreshed(fees.stale_fines(db.overdue_fines, booked))
+        ),
+        "catalog_items": Change(upsert=circulated_items(db.catalog_items, lent, releases)),
     }
-    return Result({CHECKOUTS: decided, RETURNS: decided_returns}, changes)
+    return Result({CHECKOUTS: decided, RETURNS: returned}, changes)

@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.changes import cataloguing, checkouts, payments, returns
-from loanshelf.changes.circulation import judge_in_order
+from loanshelf.changes.circulation import book_in_order, judge_in_order
 from loanshelf.changes.replay.members import MemberReplay
 from loanshelf.changes.requests import with_outcome
 from loanshelf.functions.conditions import is_true
-from loanshelf.functions.dates import is_late
-from loanshelf.functions.money import assessed_fee
 from loanshelf.operators.frames import stack
 from loanshelf.operators.joins import attach, fetch_named, with_flag, with_presence
-from loanshelf.operators.numbering import number_rows
 from loanshelf.operators.parallel import run_concurrently
 from loanshelf.schema import ID
 from loanshelf.sources.database import Database
@@ -69,36 +66,15 @@ class Desk:
         return checkouts.with_loan_ids(judge_in_order(screened, releases), self._highest_loan_id)
 
     def take_back(self, lent: DataFrame | None = None) -> DataFrame:
-        """The returns, decided against the stored loans and those that the ``lent`` checkouts opened before them.
-
-        Every return that can be booked is. A loan's first one finds it open, and its first late one brings the fine.
-        """
+        """The returns, decided against the stored loans and those that the ``lent`` checkouts opened before them."""
         loans = self._stored_loans
         if lent is not None:
             opened = with_outcome(lent, "lent").select("loan_id", F.col("seq").alias("opened_seq"))
             loans = stack([loans, checkouts.new_loans(lent).join(opened, "loan_id")])
         loan_exists = ~is_true(F.col("opened_seq") >= F.col("seq"))
-        judged = (
-            attach(self._returns, returns.loan_details(loans), "loan_id")
-            .withColumn("due_date", F.when(loan_exists, F.col("due_date")))
-            .withColumn("overdue_fee", assessed_fee(self._daily_rate))
-            .withColumn("outcome", F.coalesce(returns.return_refusal(self._daily_rate), F.lit("returned")))
-        )
-        firsts = (
-            with_outcome(judged, "returned")
-            .groupBy("loan_id")
-            .agg(F.min("seq").alias("first_seq"), F.min(F.when(is_late(), F.col("seq"))).alias("first_late_seq"))
-        )
-        either_seq = F.explode(F.array_distinct(F.array("first_seq", "first_late_seq"))).alias("seq")
-        judged = judged.join(firsts.select(either_seq, "first_seq", "first_late_seq"), "seq", "left")
-        was_open = F.col("was_open") & (F.col("seq") == F.col("first_seq"))
-        return number_rows(
-            judged.withColumn("was_open", was_open),
-            "new_fine_id",
-            order=["seq"],
-            after=self._highest_fine_id,
-            where=(F.col("seq") == F.col("first_late_seq")) & ~F.col("is_fined"),
-        )
+        named = attach(self._returns, returns.loan_details(loans), "loan_id")
+        named = named.withColumn("due_date", F.when(loan_exists, F.col("due_date")))
+        return book_in_order(named, self._highest_fine_id, self._daily_rate)
 
     def releases(self, returned: DataFrame) -> DataFrame:
         """The ``seq`` and ``item_id`` of the decided returns that free an item which is catalogued by then."""

@@ -4,6 +4,9 @@ Whether a request succeeds depends on which earlier ones did. ``settle`` starts
 against it in parallel, again and again, until no verdict changes. Each pass gets at least the earliest wrong verdict
 right, so the result is exactly that of handling the requests one at a time. The number of passes is the length of the
 longest chain of requests that overturn each other, not the number of requests.
+
+Requests can only overturn each other within a *dispute*: members connected by the emails that they hold or ask for. A
+dispute in which a pass changed nothing is settled, and later passes neither read nor write its requests.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ from loanshelf.changes.removals import obstacles
 from loanshelf.functions.conditions import first_that_holds, is_true
 from loanshelf.functions.text import email_key, match_key
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import attach, matching, rows_named
+from loanshelf.operators.graphs import connected_components
+from loanshelf.operators.joins import attach, matching, not_matching, rows_named
 from loanshelf.operators.numbering import number_rows
 from loanshelf.operators.ordered import OrderedGroups, running_sum
+from loanshelf.operators.parallel import run_concurrently
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
 
@@ -65,14 +70,17 @@ class MemberReplay:
         named = requests.withColumn("member_id", F.when(~_is("add"), F.col("member_id")))
         screened = named.select("*", email_key(), is_invalid.alias("is_invalid"))
         self._requests = materialize(attach(screened, facts, "member_id").fillna({"is_stored": False}))
-        self._opening_counts = materialize(_holder_counts(db, self._requests))
 
         # Only the requests that can add a member, remove one or move an email have to go through the passes.
         can_leave = _is("remove") & ~F.col("obstacle").eqNullSafe("referenced")
         is_event = ~F.col("is_invalid") & (_is("add") | can_leave | (_is("update") & F.col("email").isNotNull()))
-        self._events = self._requests.where(is_event).select(
+        events = self._requests.where(is_event).select(
             "seq", "request_kind", "member_id", "email_key", "is_invalid", "is_stored", "stored_email_key", "obstacle"
         )
+        described, disputes = run_concurrently(
+            db.spark, lambda: _with_holders(db, events), lambda: _disputes(events, self._highest_id)
+        )
+        self._events = materialize(described.join(disputes, "seq"))
         self._verdicts: DataFrame | None = None
 
     def settle(self, first_uses: DataFrame) -> bool:
@@ -82,15 +90,29 @@ class MemberReplay:
         """
         if self._verdicts is None:
             guess = attach(self._events, first_uses, "member_id").withColumn("is_member", F.col("is_stored"))
-            guess = guess.withColumn("outcome", _outcome()).drop("is_member")
+            guess = guess.withColumns({"outcome": _outcome(), "is_overturned": F.lit(True)}).drop("is_member")
+            unsettled = self._numbered(guess)
         else:
+            is_removal = _is("remove") & (F.col("outcome") != "unknown_member")
+            is_outdated = is_removal & (_is_referenced() != (F.col("outcome") == "referenced"))
             guess = attach(self._verdicts.drop("first_use_seq"), first_uses, "member_id")
-            removals = guess.where(_is("remove") & (F.col("outcome") != "unknown_member"))
-            if removals.where(_is_referenced() != (F.col("outcome") == "referenced")).isEmpty():
+            unsettled = materialize(guess.withColumn("is_overturned", is_outdated))
+            if unsettled.where("is_overturned").isEmpty():
                 return True
-        self._verdicts = self._numbered(guess.withColumn("is_overturned", F.lit(True)))
-        while not self._verdicts.where("is_overturned").isEmpty():
-            self._verdicts = self._numbered(self._judged_again())
+
+        settled = []
+        while True:
+            is_open = F.bool_or("is_overturned").alias("open")
+            disputes = unsettled.groupBy("dispute").agg(F.count("*").alias("n"), is_open)
+            requests = dict(disputes.groupBy("open").agg(F.sum("n")).collect())
+            if True not in requests:
+                break
+            # Setting requests aside only when that halves the work keeps the pieces few, however long a chain is.
+            if requests.get(False, 0) >= requests[True]:
+                settled.append(not_matching(unsettled, disputes.where("open"), "dispute"))
+                unsettled = materialize(matching(unsettled, disputes.where("open"), "dispute"))
+            unsettled = self._numbered(_judged_again(unsettled))
+        self._verdicts = self._numbered(stack([*settled, unsettled])) if settled else unsettled
         return False
 
     def with_membership(self, requests: DataFrame) -> DataFrame:
@@ -120,44 +142,74 @@ class MemberReplay:
         member_id = F.when(_is("add"), F.col("new_id")).otherwise(F.col("member_id"))
         return numbered.withColumn("member_id", member_id).drop("new_id")
 
-    def _judged_again(self) -> DataFrame:
-        """Each request judged against the state that the earlier verdicts imply."""
-        entries = _email_entries(_with_member_state(self._verdicts))
-        ledger = materialize(entries.unionByName(self._opening_counts, allowMissingColumns=True))
-        per_email = OrderedGroups(ledger, keys=["address"], order=["seq"])
-        counted = per_email.before(
-            per_email.rows, holders=running_sum("to_members"), archived=running_sum("to_archive")
-        )
-        outcome = _outcome(F.col("takes_email") & (F.col("holders") > 0), F.col("archived") > 0)
-        verdict = {"outcome": outcome, "is_overturned": outcome != F.col("outcome")}
-        return counted.where("is_request").withColumns(verdict).select(self._verdicts.columns)
+
+def _judged_again(verdicts: DataFrame) -> DataFrame:
+    """Each request judged against the state that the earlier verdicts imply."""
+    per_email = OrderedGroups(materialize(_email_entries(_with_member_state(verdicts))), ["address"], ["seq"])
+    counted = per_email.before(per_email.rows, joined=running_sum("to_members"), left=running_sum("to_archive"))
+    holders = F.zeroifnull("holders.members") + F.zeroifnull("joined")
+    archived = F.zeroifnull("holders.archived") + F.zeroifnull("left")
+    outcome = _outcome(F.col("takes_email") & (holders > 0), archived > 0)
+    verdict = {"outcome": outcome, "is_overturned": outcome != F.col("outcome")}
+    return counted.where("is_request").withColumns(verdict).select(verdicts.columns)
 
 
-def _holder_counts(db: Database, requests: DataFrame) -> DataFrame:
-    """For each ``address`` that a request gives or may give up, the stored members and archived members who have it."""
-    addresses = requests.select(F.explode(F.array("email_key", "stored_email_key")).alias("address"))
+def _with_holders(db: Database, events: DataFrame) -> DataFrame:
+    """Adds how many stored ``members`` and ``archived`` members have the email given, and the member's stored one."""
+    addresses = events.select(F.explode(F.array("email_key", "stored_email_key")).alias("address"))
     holders = stack(
         rows.select(match_key("email").alias("address"), F.lit(is_current).alias("is_current"))
         for rows, is_current in ((db.members, True), (db.archived_members, False))
     )
-    counts = F.count_if("is_current").alias("to_members"), F.count_if(~F.col("is_current")).alias("to_archive")
-    return matching(holders.groupBy("address").agg(*counts), addresses, "address")
+    counts = F.struct(F.count_if("is_current").alias("members"), F.count_if(~F.col("is_current")).alias("archived"))
+    known = materialize(matching(holders.groupBy("address").agg(counts.alias("holders")), addresses, "address"))
+    with_given = attach(events, known.toDF("email_key", "given_holders"), "email_key")
+    return attach(with_given, known.toDF("stored_email_key", "stored_holders"), "stored_email_key")
+
+
+def _disputes(events: DataFrame, highest_id: int) -> DataFrame:
+    """The ``dispute`` of each ``seq``.
+
+    The parties are the members and the registrations. A request that names an id yet to be issued depends on every
+    registration before it, so all of those are one party.
+    """
+    names_new_id = F.col("member_id").between(highest_id + 1, highest_id + events.where(_is("add")).count())
+    last_naming = F.lit(events.where(names_new_id).agg(F.max("seq")).first()[0])
+    shares_numbering = names_new_id | (_is("add") & (F.col("seq") < last_naming))
+    party = F.when(shares_numbering, 0).when(_is("add"), F.xxhash64("seq")).otherwise(F.zeroifnull("member_id"))
+    parties = events.withColumn("node", party)
+    claims = stack(
+        [
+            parties.where(~_is("remove")).select("node", F.col("email_key").alias("address")),
+            parties.where("is_stored").select("node", F.col("stored_email_key").alias("address")),
+        ]
+    ).distinct()
+    rivals = attach(claims, claims.groupBy("address").agg(F.min("node").alias("target")), "address")
+    components = connected_components(rivals.select(F.col("node").alias("source"), "target"))
+    return attach(parties, components, "node").select("seq", F.coalesce("component", "node").alias("dispute"))
 
 
 def _with_member_state(verdicts: DataFrame) -> DataFrame:
-    """Adds ``is_member`` and ``current_email_key`` as they are just before each request."""
+    """Adds ``is_member``, ``current_email_key`` and its ``current_holders``, as of just before each request."""
     per_member = OrderedGroups(verdicts, keys=["member_id"], order=["seq"])
-    history = per_member.before(per_member.rows, last=per_member.latest("outcome", "email_key", where=_is_accepted()))
-    current_email = F.when(F.col("last").isNull(), F.col("stored_email_key")).otherwise(F.col("last.email_key"))
-    is_member = F.coalesce(F.col("last.outcome") != "archived", "is_stored")
-    return history.select(*verdicts.columns, is_member.alias("is_member"), current_email.alias("current_email_key"))
+    last_accepted = per_member.latest("outcome", "email_key", "given_holders", where=_is_accepted())
+
+    def current(stored: str, given: str) -> Column:
+        return F.when(F.col("last").isNull(), F.col(stored)).otherwise(F.col("last")[given])
+
+    return per_member.before(per_member.rows, last=last_accepted).select(
+        *verdicts.columns,
+        F.coalesce(F.col("last.outcome") != "archived", "is_stored").alias("is_member"),
+        current("stored_email_key", "email_key").alias("current_email_key"),
+        current("stored_holders", "given_holders").alias("current_holders"),
+    )
 
 
 def _email_entries(states: DataFrame) -> DataFrame:
     """What each request adds to the number of members and of archived members at an ``address``.
 
-    A request has an entry at the address it asks about (``is_request``). An accepted change of email has a second one
-    at the address it gives up.
+    A request has an entry at the address it asks about (``is_request``), with the stored ``holders`` of that. An
+    accepted change of email has a second one at the address it gives up.
     """
     new, current = F.col("email_key"), F.col("current_email_key")
     changes_email = _is("update") & ~new.eqNullSafe(current)
@@ -171,4 +223,5 @@ def _email_entries(states: DataFrame) -> DataFrame:
     asked = entry(F.when(_is("remove"), current).otherwise(new), arrives - leaves, leaves, is_request=True)
     given_up = entry(current, F.lit(-1), F.lit(0), is_request=False)
     entries = F.when(changes_email & _is_accepted(), F.array(asked, given_up)).otherwise(F.array(asked))
-    return states.select("*", takes_email.alias("takes_email"), F.inline(entries))
+    holders = F.when(_is("remove"), F.col("current_holders")).otherwise(F.col("given_holders"))
+    return states.select("*", takes_email.alias("takes_email"), holders.alias("holders"), F.inline(entries))

@@ -8,13 +8,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanshelf.changes import cataloguing, checkouts, fees, patches, payments, registrations, removals, requests
-from loanshelf.changes.circulation import circulated_items
+from loanshelf.changes import cataloguing, fees, patches, payments, registrations, removals, requests
+from loanshelf.changes.circulation import circulated_items, loan_change
 from loanshelf.changes.replay.desk import Desk
 from loanshelf.changes.replay.members import MemberReplay
 from loanshelf.changes.requests import with_outcome
 from loanshelf.changes.workflow import Result
-from loanshelf.functions.dates import is_late
 from loanshelf.functions.money import DAILY_RATE
 from loanshelf.operators.compare import have_same_rows
 from loanshelf.operators.frames import stack
@@ -52,7 +51,7 @@ def replay_all(
         {requests.ACQUISITIONS: desk.catalogued, requests.CHECKOUTS: lent, requests.RETURNS: returned},
         {
             "catalog_items": Change(append=new_items, upsert=moved_items),
-            "loans": _loan_change(db, checkouts.new_loans(lent), booked, daily_rate),
+            "loans": loan_change(db.loans, with_outcome(lent, "lent"), booked, daily_rate),
         },
     )
     membership, money = run_concurrently(
@@ -85,16 +84,6 @@ def _first_uses(lent: DataFrame, paid: DataFrame) -> DataFrame:
     return moments.groupBy("member_id").agg(F.min("seq").alias("first_use_seq"))
 
 
-def _loan_change(db: Database, new_loans: DataFrame, booked: DataFrame, daily_rate: Decimal) -> Change:
-    """A loan ends up with its last return date and the fee of its last late one. All other late loans are re-priced."""
-    closed = booked.groupBy("loan_id", "member_id", "item_id", "date_taken_out", "due_date").agg(
-        F.max_by("date_returned", "seq").alias("date_returned"),
-        F.max_by("overdue_fee", F.struct(is_late(), "seq")).alias("overdue_fee"),
-    )
-    repriced = not_matching(fees.repriced_loans(db.loans, daily_rate), booked, "loan_id")
-    return Change(append=fees.with_assessed_fees(new_loans, daily_rate), upsert=stack([closed, repriced]))
-
-
 def _membership_result(db: Database, decided: DataFrame, run_date: date) -> Result:
     """A member who is patched and then removed is archived as patched."""
     added, leavers = registrations.new_members(decided), with_outcome(decided, "archived").select("member_id")

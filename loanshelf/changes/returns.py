@@ -49,17 +49,14 @@ def frees_item() -> Column:
     return F.col("was_open") & is_back()
 
 
-def judge_returns(
-    requests: DataFrame, loans: DataFrame, daily_rate: Decimal = DAILY_RATE, first_decides: bool = False
-) -> DataFrame:
+def judge_returns(requests: DataFrame, loans: DataFrame, daily_rate: Decimal = DAILY_RATE) -> DataFrame:
     """``requests`` with their ``outcome`` and the other columns of ``loans``, which holds the loans they name.
 
-    One request per loan is ``returned``: the latest that can be booked, or the earliest if ``first_decides``. The
-    others that can be booked are ``superseded``. ``overdue_fee`` is the fee that the loan has with the requested date.
+    One request per loan is ``returned``: the latest that can be booked. The others that can be booked are
+    ``superseded``. ``overdue_fee`` is the fee that the loan has with the requested date.
     """
     screened = attach(requests, loan_details(loans), "loan_id").withColumn("refusal", return_refusal(daily_rate))
-    pick = F.min if first_decides else F.max
-    deciding = screened.where(F.col("refusal").isNull()).groupBy("loan_id").agg(pick("seq").alias("seq"))
+    deciding = screened.where(F.col("refusal").isNull()).groupBy("loan_id").agg(F.max("seq").alias("seq"))
     outcome = F.coalesce("refusal", F.when(F.col("decides"), "returned").otherwise("superseded"))
     judged = with_flag(screened, "decides", deciding.select("seq")).withColumn("outcome", outcome)
     return fees.with_assessed_fees(judged, daily_rate).drop("refusal", "decides")
