@@ -3,5 +3,5 @@
 ``data_dir`` is an input folder with one ``NAME.parquet`` per table and feed. Jobs that only read stored tables also
 accept the root of a saved database. Jobs that write take a ``root``: an empty one starts from the tables in
 ``data_dir``, a used one carries on from its latest version, and without one they write to a new folder under
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir`` that goes when the application ends. Dates and times default to the clock.
 """

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanshelf.changes import cataloguing
 from loanshelf.functions.money import DAILY_RATE
-from loanshelf.plans import defaults
 from loanshelf.quality import constraints, duplicates, reconciliation
 from loanshelf.reports.versions import describe_tables
 from loanshelf.schema import FEEDS, STORED_TABLES
@@ -73,9 +72,7 @@ def near_duplicate_item_requests(spark: SparkSession, data_dir: str) -> DataFram
     return duplicates.near_duplicate_item_requests(open_database(spark, data_dir), requests)
 
 
-def reconcile_item_status(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = defaults.REPORT_TIME
-) -> DataFrame:
+def reconcile_item_status(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Find items whose status disagrees with their loans."""
     return reconciliation.reconcile_item_status(open_database(spark, data_dir), as_of)
 

@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanshelf.changes import application
-from loanshelf.plans import defaults
 from loanshelf.plans.maintaining import save_database
 from loanshelf.plans.updating import apply_workflow
 from loanshelf.sources.database import Database
@@ -60,7 +59,7 @@ def fines_after_payments(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def archive_after_removals(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = defaults.RUN_DATE
+    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Apply the removals and return the archive without passwords."""
     saved, _ = apply_workflow(spark, data_dir, root, application.remove_members(run_date))

@@ -14,10 +14,10 @@ from loanshelf.functions import dates
 from loanshelf.functions.coercion import parsed
 from loanshelf.functions.money import DAILY_RATE, fee_for
 from loanshelf.functions.text import full_name, work_key
+from loanshelf.functions.wildcards import as_literal
 from loanshelf.operators.frames import stack, with_defaults
 from loanshelf.operators.joins import fetch_named, matching, not_matching
 from loanshelf.operators.numbering import number_rows
-from loanshelf.plans import defaults
 from loanshelf.reports import catalog, lookups
 from loanshelf.reports.loans import ACCRUED_FEE, NOTICE_DAYS
 from loanshelf.schema import AVAILABLE, CATALOG_ITEMS, CODES, EMAIL_SHAPE, LOANS, ON_LOAN, STORED_TABLES
@@ -25,9 +25,12 @@ from loanshelf.sources.database import read_requests
 from loanshelf.sources.store import open_database
 
 
-def export_table(spark: SparkSession, data_dir: str, table: str = "catalog_items") -> DataFrame:
-    """Read all rows and columns of one table, such as ``refused_requests`` of a saved database."""
-    return open_database(spark, data_dir)[table]
+def export_table(
+    spark: SparkSession, data_dir: str, table: str = "catalog_items", with_passwords: bool = False
+) -> DataFrame:
+    """Read one table whole, such as ``refused_requests`` of a saved database. Passwords are masked unless asked for."""
+    rows = open_database(spark, data_dir)[table]
+    return rows if with_passwords or "password" not in rows.columns else rows.withColumn("password", F.lit("********"))
 
 
 def code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,20 +80,20 @@ def catalog_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.newest_first(open_database(spark, data_dir).catalog_items)
 
 
-def matching_titles(spark: SparkSession, data_dir: str, term: str | None = defaults.WILDCARD_TERM) -> DataFrame:
+def matching_titles(spark: SparkSession, data_dir: str, term: str | None) -> DataFrame:
     """List the titles that fit a search term with wildcards, unsorted."""
     return catalog.matching_items(open_database(spark, data_dir), term).select("item_id", "item_title")
 
 
 def search_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each requested title into the pattern that finds it in a supplier's list; null without a title."""
-    pattern = F.concat(F.lit("%"), "item_title", F.lit("%"))
+    pattern = F.concat(F.lit("%"), as_literal("item_title"), F.lit("%"))
     return read_requests(spark, data_dir, "item_requests").select("seq", pattern.alias("pattern"))
 
 
-def loans_of_day(spark: SparkSession, data_dir: str, day: date = defaults.LOAN_DATE) -> DataFrame:
-    """List the loans made on one date."""
-    return open_database(spark, data_dir).loans.where(F.col("date_taken_out") == day)
+def loans_of_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """List the loans made on one date, by default today."""
+    return open_database(spark, data_dir).loans.where(F.col("date_taken_out") == (day or date.today()))
 
 
 def open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +127,12 @@ def loan_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.select("loan_id", dates.days_kept().alias("days_kept"), dates.days_late().alias("days_late"))
 
 
-def loans_past_due(spark: SparkSession, data_dir: str, as_of: datetime | None = defaults.REPORT_TIME) -> DataFrame:
+def loans_past_due(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """List the overdue loans, including those whose member or item is unknown."""
     return open_database(spark, data_dir).loans.where(dates.is_overdue(dates.clock(as_of)))
 
 
-def open_loan_states(spark: SparkSession, data_dir: str, as_of: datetime | None = defaults.REPORT_TIME) -> DataFrame:
+def open_loan_states(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Stamp every open loan with one reading of the clock, and with whether it is overdue then."""
     now = dates.clock(as_of)
     return open_loans(spark, data_dir).select("loan_id", now.alias("as_of"), dates.is_overdue(now).alias("is_overdue"))

@@ -1,16 +1,18 @@
 """Jobs that follow feeds as streams.
 
 Each run applies whatever has arrived since the last run with the same ``root``, and returns the result so far. Run one
-on a schedule, or keep it running with ``streaming.service.serve``.
+on a schedule, or keep it running with ``streaming.service.serve``. The three jobs on returns run the same stream, which
+books every effect of a return, and differ in what they report.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanshelf.plans import defaults
+from loanshelf.functions.money import DAILY_RATE
 from loanshelf.reports import versions
 from loanshelf.sources.store import Store
 from loanshelf.streaming import checkouts, counts, members, open_loans, payments, returns
@@ -22,20 +24,26 @@ def stream_checkouts(spark: SparkSession, data_dir: str, root: str | None = None
     return checkouts.opened_loans(checkouts.CHECKOUT_STREAM.catch_up(Store(spark, root), data_dir))
 
 
-def stream_fines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_fines(
+    spark: SparkSession, data_dir: str, root: str | None = None, daily_rate: Decimal = DAILY_RATE
+) -> DataFrame:
     """Assess fees and issue fines as returns arrive."""
-    return returns.issued_fines(returns.FINE_STREAM.catch_up(Store(spark, root), data_dir))
+    return returns.issued_fines(returns.return_stream(daily_rate).catch_up(Store(spark, root), data_dir))
 
 
-def stream_item_release(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_item_release(
+    spark: SparkSession, data_dir: str, root: str | None = None, daily_rate: Decimal = DAILY_RATE
+) -> DataFrame:
     """Free items and refresh fine balances as returns arrive."""
-    return returns.item_releases(returns.ITEM_RELEASE_STREAM.catch_up(Store(spark, root), data_dir))
+    return returns.item_releases(returns.return_stream(daily_rate).catch_up(Store(spark, root), data_dir))
 
 
-def stream_returns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_returns(
+    spark: SparkSession, data_dir: str, root: str | None = None, daily_rate: Decimal = DAILY_RATE
+) -> DataFrame:
     """Issue fines and free items in one stream, and sum up how each table differs from the first version."""
-    saved = returns.RETURN_STREAM.catch_up(Store(spark, root), data_dir)
-    return versions.table_changes(saved.store.open(1), saved)
+    saved = returns.return_stream(daily_rate).catch_up(Store(spark, root), data_dir)
+    return versions.table_changes(saved.original(), saved)
 
 
 def stream_repayments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -44,7 +52,7 @@ def stream_repayments(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def stream_member_archive(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = defaults.RUN_DATE
+    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Move members to the archive as their removals arrive."""
     return members.whole_archive(members.archive_stream(run_date).catch_up(Store(spark, root), data_dir))
@@ -74,9 +82,10 @@ def stream_all_requests(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    run_date: date | None = defaults.RUN_DATE,
+    run_date: date | None = None,
     in_call_order: bool = False,
+    daily_rate: Decimal = DAILY_RATE,
 ) -> DataFrame:
     """Advance every table from all five feeds, and sum up how each differs from the first version."""
-    saved = all_feeds_stream(run_date, in_call_order).catch_up(Store(spark, root), data_dir)
-    return versions.table_changes(saved.store.open(1), saved)
+    saved = all_feeds_stream(run_date, in_call_order, daily_rate).catch_up(Store(spark, root), data_dir)
+    return versions.table_changes(saved.original(), saved)

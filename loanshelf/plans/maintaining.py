@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanshelf.changes import fees, loan_import
+from loanshelf.changes import fees, history, loan_import
 from loanshelf.functions.money import DAILY_RATE
+from loanshelf.quality import enforcement
 from loanshelf.reports import loans, versions
 from loanshelf.schema import CODE_TABLES, LOANS, STORED_TABLES
 from loanshelf.sources.csv_files import read_csv_table
@@ -19,10 +21,20 @@ _ALL_TABLES = (*STORED_TABLES, *CODE_TABLES)
 
 
 def save_database(db: Database, store: Store) -> Snapshot:
-    """Write all nine tables as a new version that depends on no other files and starts without any logs."""
-    blank = Snapshot(store, store.open().version, tables={})
-    db.open_all(_ALL_TABLES)
-    return store.publish(blank.stage({table.name: Change(replace=db[table.name]) for table in _ALL_TABLES}))
+    """Write all nine tables as a new version that depends on no files outside the store.
+
+    A saved database brings its logs along, so that no request is applied again. Input tables start without any.
+    """
+    latest = store.open()
+    if isinstance(db, Snapshot) and db.store.is_at(store):
+        draft = db.compacted()
+    elif isinstance(db, Snapshot):
+        draft = db.copied_to(store).with_history(origin=latest.version + 1)
+    else:
+        draft = Snapshot(store, latest.version, tables={}).with_history(origin=latest.version + 1)
+    missing = [table for table in _ALL_TABLES if table.name not in draft]
+    db.open_all(missing)
+    return store.publish(draft.stage({table.name: Change(replace=db[table.name]) for table in missing}))
 
 
 def _publish(current: Snapshot, **changes: Change) -> Snapshot:
@@ -36,9 +48,25 @@ def create_database(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def compact_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the changed tables of the saved database at ``data_dir`` as plain Parquet, which is faster to read."""
+    """Rewrite the changed tables of the saved database at ``data_dir`` as plain Parquet, and give control totals."""
     saved = Store(spark, data_dir).compact()
-    return versions.describe_tables(saved, [table for table in _ALL_TABLES if table.name in saved])
+    return versions.control_totals(saved, [table for table in STORED_TABLES if table.name in saved])
+
+
+def enforce_constraints(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantine the rows that break a declared rule, and all that depend on them, and list the quarantine."""
+    current = Store(spark, root).open_or_adopt(data_dir)
+    with scratch_scope(spark):
+        return enforcement.quarantined_rows(_publish(current, **enforcement.enforce_constraints(current)))
+
+
+def archive_settled_loans(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date | None = None
+) -> DataFrame:
+    """Move the loans that were settled before a date, by default a year ago, to the history, and list the history."""
+    current, cutoff = Store(spark, root).open_or_adopt(data_dir), cutoff or date.today() - timedelta(days=365)
+    with scratch_scope(spark):
+        return history.settled_loans(_publish(current, **history.archive_settled_loans(current, cutoff)))
 
 
 def compare_versions(spark: SparkSession, data_dir: str, old: int | None = None, new: int | None = None) -> DataFrame:

@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanshelf.models import forecast, recommendations, risk, segments
-from loanshelf.plans import defaults
 from loanshelf.sources.store import open_database
 
+# By default the loans and fines of this last period are scored, and all earlier ones are learned from.
+_SCORED_PERIOD = timedelta(days=30)
 
-def late_return_risk(spark: SparkSession, data_dir: str, cutoff: date = defaults.RISK_CUTOFF) -> DataFrame:
+
+def late_return_risk(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> DataFrame:
     """Predict which loans will come back late, to aim reminders."""
-    return risk.late_return_risk(open_database(spark, data_dir), cutoff)
+    return risk.late_return_risk(open_database(spark, data_dir), cutoff or date.today() - _SCORED_PERIOD)
 
 
-def fine_payment_likelihood(spark: SparkSession, data_dir: str, cutoff: date = defaults.RISK_CUTOFF) -> DataFrame:
+def fine_payment_likelihood(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> DataFrame:
     """Predict which fines will see a payment within 30 days, to aim collection work."""
-    return risk.fine_payment_likelihood(open_database(spark, data_dir), cutoff)
+    return risk.fine_payment_likelihood(open_database(spark, data_dir), cutoff or date.today() - _SCORED_PERIOD)
 
 
-def loan_demand_forecast(spark: SparkSession, data_dir: str, start: date = defaults.FORECAST_START) -> DataFrame:
+def loan_demand_forecast(spark: SparkSession, data_dir: str, start: date | None = None) -> DataFrame:
     """Forecast four weeks of daily loans per item type, beside what happened."""
-    return forecast.loan_demand_forecast(open_database(spark, data_dir), start)
+    return forecast.loan_demand_forecast(open_database(spark, data_dir), start or date.today())
 
 
-def recommend_authors(spark: SparkSession, data_dir: str, cutoff: date = defaults.TASTE_CUTOFF) -> DataFrame:
+def recommend_authors(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> DataFrame:
     """Suggest to each borrower ten authors they haven't borrowed yet."""
-    return recommendations.recommend_authors(open_database(spark, data_dir), cutoff)
+    return recommendations.recommend_authors(open_database(spark, data_dir), cutoff or date.today() + timedelta(1))
 
 
 def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:

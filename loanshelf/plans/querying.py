@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanshelf.plans import defaults
 from loanshelf.reports.sql_api import register_functions, register_views
 from loanshelf.sources.database import read_requests
 from loanshelf.sources.store import open_database
@@ -32,14 +31,15 @@ def availability_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 def desk_reports(
     spark: SparkSession,
     data_dir: str,
-    term: str | None = defaults.WILDCARD_TERM,
-    due_as_of: datetime = datetime(2023, 3, 10, 9, 30),
-    member_id: int = defaults.MEMBER_ID,
-    overdue_as_of: datetime = datetime(2023, 3, 1),
+    term: str | None,
+    member_id: int,
+    due_as_of: datetime | None = None,
+    overdue_as_of: datetime | None = None,
 ) -> DataFrame:
     """Call the four reports that take arguments from SQL, and stack the ids and titles they return."""
     reports = ("search_catalog", "loans_due_soon", "member_loan_history", "overdue_loans")
     register_functions(open_database(spark, data_dir), *reports)
+    due, overdue = ((moment or datetime.now()).isoformat() for moment in (due_as_of, overdue_as_of))
     return spark.sql(
         """
         SELECT 'search' AS report, item_id AS row_id, item_title FROM search_catalog(:term)
@@ -47,7 +47,7 @@ def desk_reports(
         UNION ALL SELECT 'history', loan_id, item_title FROM member_loan_history(:member)
         UNION ALL SELECT 'overdue', loan_id, item_title FROM overdue_loans(CAST(:overdue AS TIMESTAMP_NTZ))
         """,
-        args={"term": term, "due": due_as_of.isoformat(), "member": member_id, "overdue": overdue_as_of.isoformat()},
+        args={"term": term, "due": due, "member": member_id, "overdue": overdue},
     )
 
 

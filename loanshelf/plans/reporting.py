@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanshelf.changes.requests import PATCHES
 from loanshelf.functions.money import DAILY_RATE
-from loanshelf.plans import defaults
 from loanshelf.reports import accounts, authors, catalog, circulation, loans, membership, sql_api
 from loanshelf.sources.database import read_requests, read_table
 from loanshelf.sources.store import open_database
 
 
-def search_catalog(spark: SparkSession, data_dir: str, term: str | None = defaults.SEARCH_TERM) -> DataFrame:
+def search_catalog(spark: SparkSession, data_dir: str, term: str | None) -> DataFrame:
     """Search the catalogue by a piece of the title, newest publications first."""
     return catalog.search_catalog(open_database(spark, data_dir), term)
 
@@ -32,7 +31,7 @@ def available_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_loans(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = defaults.REPORT_TIME, daily_rate: Decimal = DAILY_RATE
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, daily_rate: Decimal = DAILY_RATE
 ) -> DataFrame:
     """List overdue loans with borrower, item and accrued fee, latest checkout first."""
     return loans.overdue_loans(open_database(spark, data_dir), as_of, daily_rate)
@@ -41,7 +40,7 @@ def overdue_loans(
 def loans_due_soon(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime | None = defaults.BOOKS_CLOSED_AT,
+    as_of: datetime | None = None,
     days: int = loans.NOTICE_DAYS,
     include_overdue: bool = True,
 ) -> DataFrame:
@@ -49,7 +48,7 @@ def loans_due_soon(
     return loans.loans_due_soon(open_database(spark, data_dir), as_of, days, include_overdue)
 
 
-def due_reminders(spark: SparkSession, data_dir: str, as_of: datetime | None = defaults.REPORT_TIME) -> DataFrame:
+def due_reminders(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Prepare one notice per member for loans that are overdue or due soon."""
     return loans.due_reminders(open_database(spark, data_dir), as_of)
 
@@ -60,14 +59,14 @@ def loan_history_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("loan_history_details")
 
 
-def member_loan_history(spark: SparkSession, data_dir: str, member_id: int = defaults.MEMBER_ID) -> DataFrame:
+def member_loan_history(spark: SparkSession, data_dir: str, member_id: int) -> DataFrame:
     """List one member's loans, latest checkout first."""
     return loans.member_loan_history(open_database(spark, data_dir), member_id)
 
 
-def loans_on_date(spark: SparkSession, data_dir: str, day: date = defaults.LOAN_DATE) -> DataFrame:
-    """Count the loans made on one date."""
-    return loans.loans_on_date(open_database(spark, data_dir), day)
+def loans_on_date(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """Count the loans made on one date, by default today."""
+    return loans.loans_on_date(open_database(spark, data_dir), day or date.today())
 
 
 def loans_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def open_loan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.open_loan_counts(open_database(spark, data_dir))
 
 
-def member_accounts(spark: SparkSession, data_dir: str, as_of: datetime | None = defaults.REPORT_TIME) -> DataFrame:
+def member_accounts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Sum up each member's loans, accruing fees, fines and payments."""
     return accounts.member_accounts(open_database(spark, data_dir), as_of)
 
@@ -91,7 +90,7 @@ def member_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.member_statements(open_database(spark, data_dir))
 
 
-def fine_aging(spark: SparkSession, data_dir: str, day: date | None = defaults.REPORT_DATE) -> DataFrame:
+def fine_aging(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Band the unpaid fines by age."""
     return accounts.fine_aging(open_database(spark, data_dir), day)
 
@@ -137,9 +136,9 @@ def most_borrowed_items(spark: SparkSession, data_dir: str, count: int = 10) ->
     return circulation.most_borrowed_items(open_database(spark, data_dir), count)
 
 
-def item_utilisation(spark: SparkSession, data_dir: str, year: int = defaults.LAST_FULL_YEAR) -> DataFrame:
-    """Measure the share of a year that each item spent on loan."""
-    return circulation.item_utilisation(open_database(spark, data_dir), year)
+def item_utilisation(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Measure the share of a year, by default the last, that each item spent on loan."""
+    return circulation.item_utilisation(open_database(spark, data_dir), year or date.today().year - 1)
 
 
 def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:

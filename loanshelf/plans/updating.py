@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from loanshelf.changes import application, cataloguing, checkouts, patches, payments, returns
 from loanshelf.changes.workflow import Workflow, logged, publish_workflows
 from loanshelf.functions.money import DAILY_RATE
-from loanshelf.plans import defaults
 from loanshelf.reports import versions
 from loanshelf.sources.database import Database
 from loanshelf.sources.store import Snapshot, Store
@@ -53,7 +52,7 @@ def remove_members(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    run_date: date | None = defaults.RUN_DATE,
+    run_date: date | None = None,
     nulls_distinct: bool = False,
 ) -> DataFrame:
     """Move departing members to the archive, unless records name them."""
@@ -87,36 +86,45 @@ def apply_repayments_cumulative(spark: SparkSession, data_dir: str, root: str |
     return payments.fine_receipts(saved, log)
 
 
-def replay_circulation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def replay_circulation(
+    spark: SparkSession, data_dir: str, root: str | None = None, daily_rate: Decimal = DAILY_RATE
+) -> DataFrame:
     """Apply checkouts and returns in the order they arrived."""
-    _, log = apply_workflow(spark, data_dir, root, application.replay_circulation())
+    _, log = apply_workflow(spark, data_dir, root, application.replay_circulation(daily_rate))
     return log.select("seq", "item_id", "outcome", "loan_id", "freed_by_seq")
 
 
 def apply_all_requests(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = defaults.RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_date: date | None = None,
+    daily_rate: Decimal = DAILY_RATE,
 ) -> DataFrame:
     """Apply all five feeds, one after the other, and sum up how each table differs from the first version."""
     store = Store(spark, root)
-    workflows = application.feed_by_feed(run_date)
+    workflows = application.feed_by_feed(run_date, daily_rate)
     saved = publish_workflows(store.open_or_adopt(data_dir), workflows, Database.from_folder(spark, data_dir))
-    return versions.table_changes(store.open(1), saved)
+    return versions.table_changes(saved.original(), saved)
 
 
 def replay_all_requests(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = defaults.RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_date: date | None = None,
+    daily_rate: Decimal = DAILY_RATE,
 ) -> DataFrame:
     """Apply all five feeds in the order they arrived, and sum up how each table differs from the first version."""
-    saved, _ = apply_workflow(spark, data_dir, root, application.replay_all(run_date))
-    return versions.table_changes(saved.store.open(1), saved)
+    saved, _ = apply_workflow(spark, data_dir, root, application.replay_all(run_date, daily_rate))
+    return versions.table_changes(saved.original(), saved)
 
 
 def member_version_changes(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = defaults.RUN_DATE
+    spark: SparkSession, data_dir: str, root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Apply the whole member feed, and list the members who differ from the first version."""
-    store = Store(spark, root)
-    current = store.open_or_adopt(data_dir, copied=["members"])
+    current = Store(spark, root).open_or_adopt(data_dir, copied=["members"])
     workflows = [application.add_members(), application.patch_members(), application.remove_members(run_date)]
     saved = publish_workflows(current, workflows, Database.from_folder(spark, data_dir))
-    return versions.member_changes(store.open(1), saved)
+    return versions.member_changes(saved.original(), saved)

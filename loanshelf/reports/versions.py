@@ -16,6 +16,7 @@ from loanshelf.sources.database import Database
 from loanshelf.sources.store import Snapshot
 
 _AMOUNT_COLUMNS = {"loans": "overdue_fee", "overdue_fines": "outstanding_balance", "repayments": "amount_repaid"}
+_AS_NUMBER = {"date": "unix_date", "string": "length"}
 _CHANGE_KINDS = ("inserted", "updated", "deleted")
 
 
@@ -34,6 +35,21 @@ def _describe(name: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({entries}) AS entries")
 
 
+def control_totals(db: Database, tables: Sequence[Table]) -> DataFrame:
+    """Every column's rows, nulls and exact total. A date counts as its days since 1970 and a text as its length."""
+
+    def totals(table: Table) -> DataFrame:
+        entries = ", ".join(
+            f"struct('{table.name}', '{column}', count(*), count(*) - count({column}), "
+            f"CAST(zeroifnull(sum(CAST({_AS_NUMBER.get(kind, '')}({column}) AS DECIMAL(28, 2)))) AS DECIMAL(38, 2)))"
+            for column, kind in db[table.name].dtypes
+        )
+        return db[table.name].selectExpr(f"array({entries}) AS entries")
+
+    described = stack(map(totals, tables)).select(F.inline("entries"))
+    return described.toDF("table_name", "column_name", "row_count", "null_count", "value_total")
+
+
 def member_changes(old: Snapshot, new: Snapshot) -> DataFrame:
     """The members that differ between two versions, with the columns that changed and their email in each."""
     differs = {name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in MEMBERS.columns}

@@ -33,7 +33,10 @@ EMAIL_SHAPE = "%_@_%._%"
 
 @dataclass(frozen=True)
 class Field:
-    """A column and its rules. ``shape`` is a LIKE pattern; ``parent`` is the table a foreign key points to."""
+    """A column and its rules. ``shape`` is a LIKE pattern; ``parent`` is the table a foreign key points to.
+
+    ``widens_to`` is a second type that the column may have, because jobs compute values for it that outgrow the first.
+    """
 
     name: str
     type: T.DataType
@@ -43,6 +46,7 @@ class Field:
     unique: bool = False
     parent: str | None = None
     default: object = None
+    widens_to: T.DataType | None = None
 
 
 @dataclass(frozen=True)
@@ -131,8 +135,8 @@ OVERDUE_FINES = Table(
         Field("loan_id", ID, parent="loans"),
         Field("member_id", ID, parent="members"),
         Field("overdue_fine", AMOUNT),
-        Field("amount_repaid", AMOUNT),
-        Field("outstanding_balance", AMOUNT),
+        Field("amount_repaid", AMOUNT, widens_to=TOTAL),
+        Field("outstanding_balance", AMOUNT, widens_to=TOTAL),
     ),
 )
 

@@ -24,7 +24,7 @@ def check_schema(table: Table, found: T.StructType) -> None:
     for field in table.fields:
         if field.name not in types:
             problems.append(f"{field.name} is missing")
-        elif types[field.name] != field.type:
+        elif types[field.name] not in (field.type, field.widens_to):
             problems.append(f"{field.name} is {types[field.name].simpleString()}, not {field.type.simpleString()}")
     if problems:
         raise SchemaError(f"{table.name}: {'; '.join(problems)}")

@@ -28,15 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_shared_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that the caller named no place for."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in the shared one, for output that the caller named no place for. It goes with the application."""
+    return TemporaryFolder(spark, shared_folder(spark))
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables materialised inside, so that a long-running service doesn't pile them up."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder = temporary_folder(spark)
     token = _current_scope.set(folder)
     try:
         yield
@@ -52,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     only the columns they need, and tells the planner its true size.
     """
     spark = rows.sparkSession
-    folder = _current_scope.get() or TemporaryFolder(spark, shared_folder(spark))
+    folder = _current_scope.get() or temporary_folder(spark)
     path = f"{folder}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

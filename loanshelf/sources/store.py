@@ -7,15 +7,17 @@ A job writes its folders first and its manifest last. So all tables advance toge
 version, a stopped job leaves the last version as it was, and earlier versions stay readable.
 
 A job writes only what it changed. New rows go to a further *part* of the table. Updated and deleted rows go to an
-*overlay*, which hides the rows with the same key when the table is read. ``Store.compact`` folds both away.
+*overlay*, which hides the rows with the same key when the table is read. An overlay that outgrows a limit is folded
+into its table at once, so its keys can always be broadcast and reading a table never shuffles it.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +28,22 @@ from loanshelf.operators.parallel import map_concurrently
 from loanshelf.schema import STORED_TABLES
 from loanshelf.sources.database import Database, read_table, table_path
 from loanshelf.sources.files import Location
-from loanshelf.sources.scratch import new_shared_path
+from loanshelf.sources.scratch import temporary_folder
 
 _log = logging.getLogger(__name__)
 
+MAX_OVERLAY_ROWS_SETTING = "spark.loanshelf.maxOverlayRows"
+_DEFAULT_MAX_OVERLAY_ROWS = 2_000_000
+# Every change writes the overlay anew. Once that is this share of the table, the next change rewrites the table.
+_MAX_OVERLAY_SHARE = 0.2
+
+_STORED = [table.name for table in STORED_TABLES]
 _DATA = "data/"
 _DELETED = "_deleted"
 
 
 class VersionConflict(RuntimeError):
-    """Another job owns the store, or has changed it in the meantime."""
+    """Another job has changed the store in the meantime."""
 
 
 @dataclass(frozen=True)
@@ -54,25 +62,53 @@ class Change:
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where one version keeps one table. ``columns`` maps each column name to its type."""
+    """Where one version keeps one table. ``columns`` maps each column name to its type.
+
+    For a stored table in the store's own files, ``rows`` counts the rows in the parts and ``highest_id`` is the highest
+    key that the table has ever held.
+    """
 
     columns: dict[str, str]
     parts: list[str] = field(default_factory=list)
     overlay: str | None = None
+    overlay_rows: int | None = None
+    rows: int | None = None
+    highest_id: int | None = None
 
     @property
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def is_plain(self) -> bool:
+        return not self.overlay and len(self.parts) == 1 and self.parts[0].startswith(_DATA)
+
+
+@dataclass(frozen=True)
+class History:
+    """How a version came about.
+
+    ``origin`` is the version in which the stored tables were loaded, and ``revision`` rises whenever they change. Each
+    stream notes in ``progress`` how far it has come.
+    """
+
+    origin: int = 1
+    revision: int = 0
+    progress: dict[str, dict] = field(default_factory=dict)
+
 
 class Store:
-    """The versions under one root folder. Without a root, a new one is made in the shared folder."""
+    """The versions under one root folder. Without a root it is a trial store, which goes when the application ends."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root or new_shared_path(spark, "database")).rstrip("/")
+        self.root = str(root or temporary_folder(spark)).rstrip("/")
+        self._is_trial = not root
         self._manifests = Location(spark, f"{self.root}/versions")
 
+    def is_at(self, other: Store) -> bool:
+        return str(self._manifests) == str(other._manifests)
+
     def versions(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self._manifests.names()]
 
@@ -83,40 +119,32 @@ class Store:
             return Snapshot(self, 0, {})
         manifest = json.loads(self._manifest(version).read_text())
         tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
-        return Snapshot(self, version, tables, manifest["progress"], manifest["owner"])
+        history = {name: manifest.get(name, default) for name, default in asdict(History()).items()}
+        return Snapshot(self, version, tables, History(**history))
 
-    def open_or_adopt(self, data_dir: str, copied: Iterable[str] = ()) -> Snapshot:
-        """The latest version. An empty store first takes the stored tables of ``data_dir`` as its version 1.
+    def open_or_adopt(self, data_dir: str, copied: Collection[str] = ()) -> Snapshot:
+        """The latest version, after publishing one with any stored tables that ``data_dir`` has and the store lacks.
 
-        Apart from the tables in ``copied``, their files are listed where they lie, and must stay there unchanged.
+        They are copied, so no later change to the input affects a version. Only a trial store reads them in place,
+        apart from those in ``copied``.
         """
         latest = self.open()
-        if latest.version > 0:
-            return latest
-        paths = {table.name: Location(self.spark, table_path(data_dir, table.name)) for table in STORED_TABLES}
+        paths = {name: Location(self.spark, table_path(data_dir, name)) for name in _STORED if name not in latest}
         present = [name for name, path in paths.items() if path.exists()]
-        if not present:
+        if not present and len(paths) == len(_STORED):
             raise FileNotFoundError(f"No tables in {data_dir}")
-        types = map_concurrently(self.spark, lambda name: read_table(self.spark, data_dir, name).dtypes, present)
-        tables = {name: TableFiles(dict(columns), [str(paths[name])]) for name, columns in zip(present, types)}
-        adopted = latest.with_tables(tables)
-        return self.publish(adopted.stage({name: Change(replace=adopted[name]) for name in copied}))
-
-    def publish(
-        self, draft: Snapshot, progress: Mapping[str, dict] | None = None, owner: str | None = None
-    ) -> Snapshot:
-        """Make a draft the next version and reopen it.
-
-        A stream notes in ``progress`` how far it has come. Once a version has an ``owner``, nobody else can add one.
-        """
-        if draft.owner not in (None, owner):
-            raise VersionConflict(f"{self.root} belongs to the stream {draft.owner}.")
+        if not present:
+            return latest
+        inputs = dict(zip(present, map_concurrently(self.spark, partial(read_table, self.spark, data_dir), present)))
+        in_place = {name: TableFiles(dict(rows.dtypes), [str(paths[name])]) for name, rows in inputs.items()}
+        copies = {name: Change(replace=rows) for name, rows in inputs.items() if name in copied or not self._is_trial}
+        draft = latest.with_tables({name: in_place[name] for name in inputs if name not in copies}).stage(copies)
+        return self.publish(draft.with_history(origin=latest.version + 1))
+
+    def publish(self, draft: Snapshot) -> Snapshot:
+        """Make a draft the next version and reopen it."""
         version = draft.version + 1
-        manifest = {
-            "tables": {name: asdict(files) for name, files in draft.tables.items()},
-            "progress": {**draft.progress, **(progress or {})},
-            "owner": owner,
-        }
+        manifest = {"tables": {name: asdict(files) for name, files in draft.tables.items()}, **asdict(draft.history)}
         try:
             self._manifest(version).create_text(json.dumps(manifest, indent=2))
         except FileExistsError as error:
@@ -125,13 +153,12 @@ class Store:
         return self.open(version)
 
     def compact(self) -> Snapshot:
-        """Publish a version with the same rows, in which every changed table is one part again, sorted by key."""
+        """A version with the same rows, in which every table is one folder of plain Parquet under the root."""
         latest = self.open()
         if latest.version == 0:
             raise FileNotFoundError(f"{self.root} holds no saved database.")
-        keys = {name: files.key for name, files in latest.tables.items() if files.overlay or len(files.parts) > 1}
-        draft = latest.stage({name: Change(replace=latest[name].orderBy(key)) for name, key in keys.items()})
-        return self.publish(draft, owner=latest.owner)
+        draft = latest.compacted()
+        return latest if draft.tables == latest.tables else self.publish(draft)
 
     def _manifest(self, version: int) -> Location:
         return self._manifests / f"{version:08d}.json"
@@ -140,20 +167,12 @@ class Store:
 class Snapshot(Database):
     """A published version of a store, or a draft built on it by ``stage``."""
 
-    def __init__(
-        self,
-        store: Store,
-        version: int,
-        tables: Mapping[str, TableFiles],
-        progress: Mapping[str, dict] | None = None,
-        owner: str | None = None,
-    ):
+    def __init__(self, store: Store, version: int, tables: Mapping[str, TableFiles], history: History | None = None):
         super().__init__(store.spark, self._read_table)
         self.store = store
         self.version = version
         self.tables = tables
-        self.progress = progress or {}
-        self.owner = owner
+        self.history = history or History()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._table(name) if name in self else super().__getitem__(name)
@@ -168,10 +187,53 @@ class Snapshot(Database):
     def stage(self, changes: Mapping[str, Change]) -> Snapshot:
         """Write the changes and return the tables as they leave them. Others see nothing until that is published."""
         staged = map_concurrently(self.spark, lambda name: self._stage_table(name, changes[name]), changes)
-        return self.with_tables(dict(zip(changes, staged)))
+        revision = self.history.revision + any(name in _STORED for name in changes)
+        return self.with_tables(dict(zip(changes, staged))).with_history(revision=revision)
+
+    def compacted(self) -> Snapshot:
+        """A draft in which every table that isn't plain has been rewritten."""
+        names = [name for name, files in self.tables.items() if not files.is_plain]
+        folded = map_concurrently(self.spark, lambda name: self._folded(name, self.tables[name]), names)
+        return self.with_tables(dict(zip(names, folded)))
+
+    def copied_to(self, store: Store) -> Snapshot:
+        """A draft for another store with all tables, logs included. Streams start afresh there."""
+        copy = Snapshot(store, store.open().version, {})
+
+        def copy_table(name: str) -> TableFiles:
+            return copy._rewritten(name, self[name], self._highest_key(self.tables[name]) if name in _STORED else None)
+
+        return copy.with_tables(dict(zip(self.tables, map_concurrently(self.spark, copy_table, self.tables))))
 
     def with_tables(self, tables: Mapping[str, TableFiles]) -> Snapshot:
-        return Snapshot(self.store, self.version, {**self.tables, **tables}, self.progress, self.owner)
+        return Snapshot(self.store, self.version, {**self.tables, **tables}, self.history)
+
+    def without_tables(self, *names: str) -> Snapshot:
+        tables = {name: files for name, files in self.tables.items() if name not in names}
+        return Snapshot(self.store, self.version, tables, self.history)
+
+    def with_history(self, **changes: object) -> Snapshot:
+        return Snapshot(self.store, self.version, self.tables, replace(self.history, **changes))
+
+    def original(self) -> Snapshot:
+        """The version in which the stored tables were loaded."""
+        return self.store.open(self.history.origin)
+
+    def highest_id(self, *names: str) -> int:
+        """The highest key that the named tables have ever held, or 0. Only a trial store has to scan for it."""
+        keys = (self._highest_key(self.tables[name]) for name in names if name in self)
+        return max((key for key in keys if key is not None), default=0)
+
+    def _highest_key(self, files: TableFiles) -> int | None:
+        if files.rows is not None:
+            return files.highest_id
+        return self._measure(files, *files.parts, *filter(None, [files.overlay]))[1]
+
+    def _measure(self, files: TableFiles, *paths: str) -> tuple[int, int | None]:
+        """The rows in some folders of a table, and its highest key with them."""
+        rows = self._scan(files.columns, list(paths))
+        count, highest = rows.agg(F.count("*"), F.max(F.col(files.key).try_cast("long"))).collect()[0]
+        return count, max((key for key in (highest, files.highest_id) if key is not None), default=None)
 
     def differing_from(self, earlier: Snapshot, name: str) -> tuple[DataFrame, DataFrame]:
         """A table in an earlier version and in this one, less the rows that the two are known to share."""
@@ -192,9 +254,14 @@ class Snapshot(Database):
         if files.overlay is None:
             return rows
         overlay = self._read_overlay(files)
-        untouched = rows.join(overlay.select(files.key), files.key, "left_anti")
+        hidden = overlay.select(files.key)
+        untouched = rows.join(F.broadcast(hidden) if self._has_small_overlay(files) else hidden, files.key, "left_anti")
         return untouched.unionByName(overlay.where(~F.col(_DELETED)).drop(_DELETED))
 
+    def _has_small_overlay(self, files: TableFiles) -> bool:
+        limit = int(self.spark.conf.get(MAX_OVERLAY_ROWS_SETTING, str(_DEFAULT_MAX_OVERLAY_ROWS)))
+        return files.overlay_rows is not None and files.overlay_rows <= limit
+
     def _read_overlay(self, files: TableFiles) -> DataFrame:
         return self._scan({**files.columns, _DELETED: "boolean"}, [files.overlay])
 
@@ -212,9 +279,32 @@ class Snapshot(Database):
         rows.write.parquet(f"{self.store.root}/{path}")
         return path
 
+    def _rewritten(self, name: str, rows: DataFrame, highest_id: int | None) -> TableFiles:
+        empty = TableFiles(dict(rows.dtypes), rows=0 if name in _STORED else None, highest_id=highest_id)
+        return self._with_part(name, empty, rows)
+
+    def _folded(self, name: str, files: TableFiles) -> TableFiles:
+        return self._rewritten(name, self._read_files(files), self._highest_key(files) if name in _STORED else None)
+
+    def _with_part(self, name: str, files: TableFiles, rows: DataFrame) -> TableFiles:
+        files = replace(files, parts=[*files.parts, self._write(name, rows)])
+        if files.rows is None:
+            return files
+        count, highest_id = self._measure(files, files.parts[-1])
+        return replace(files, rows=files.rows + count, highest_id=highest_id)
+
+    def _with_overlay(self, name: str, files: TableFiles, rows: DataFrame) -> TableFiles:
+        was_bulky = files.rows is not None and (files.overlay_rows or 0) > _MAX_OVERLAY_SHARE * files.rows
+        # The few changed rows come from a scan of the whole table, and would make one tiny file per task.
+        overlay = self._write(name, rows.hint("rebalance"))
+        count, highest_id = self._measure(files, overlay)
+        files = replace(files, overlay=overlay if count else None, overlay_rows=count, highest_id=highest_id)
+        return files if self._has_small_overlay(files) and not was_bulky else self._folded(name, files)
+
     def _stage_table(self, name: str, change: Change) -> TableFiles:
         if change.replace is not None:
-            return TableFiles(dict(change.replace.dtypes), [self._write(name, change.replace)])
+            had_ids = name in _STORED and name in self
+            return self._rewritten(name, change.replace, self._highest_key(self.tables[name]) if had_ids else None)
 
         # A column takes the wider of its stored and its incoming type, so that no balance is cut short.
         incoming = [rows for rows in (change.append, change.upsert) if rows is not None]
@@ -223,11 +313,9 @@ class Snapshot(Database):
         files = replace(self.tables.get(name, TableFiles({})), columns=dict(template.dtypes))
 
         if change.append is not None:
-            files = replace(files, parts=[*files.parts, self._write(name, template.unionByName(change.append))])
+            files = self._with_part(name, files, template.unionByName(change.append))
         if change.upsert is not None or change.delete is not None:
-            # The few changed rows come from a scan of the whole table, and would make one tiny file per task.
-            overlay = self._next_overlay(files, template, change).hint("rebalance")
-            files = replace(files, overlay=self._write(name, overlay))
+            files = self._with_overlay(name, files, self._next_overlay(files, template, change))
         return files
 
     def _next_overlay(self, files: TableFiles, template: DataFrame, change: Change) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time in plain SQL for DuckDB.
 
 Each statement lies in the ``sql`` folder beside the code it describes, is named after its job, reads the input tables
-under their own names and uses the job's default parameters. The tests compare the two.
+under their own names and uses the parameters of ``plans.march_2023``. The tests compare the two.
 """
 
 from __future__ import annotations

@@ -2,5 +2,6 @@
 
 A job runs in cycles. Structured Streaming lands whatever is new in the job's inbox, exactly once; the job folds those
 rows into its tables with the batch operators; and the tables are published as one version, together with the number
-of the cycle. No watermark is used, because a request counts however late it is.
+of the cycle. No watermark is used, because a request counts however late it is. Streams and batch jobs log the requests
+they handle in the same tables, so they can take turns on one database.
 """

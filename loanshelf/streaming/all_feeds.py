@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from loanshelf.changes import application
 from loanshelf.changes.workflow import stage_workflows
+from loanshelf.functions.money import DAILY_RATE
 from loanshelf.schema import FEEDS
 from loanshelf.sources.store import Snapshot
 from loanshelf.streaming.service import Cycle, StreamJob
 
 
-def all_feeds_stream(run_date: date | None = None, in_call_order: bool = False) -> StreamJob:
+def all_feeds_stream(
+    run_date: date | None = None, in_call_order: bool = False, daily_rate: Decimal = DAILY_RATE
+) -> StreamJob:
     """Each cycle applies the new requests of all five feeds to the latest version, and publishes all tables together.
 
     A cycle goes feed by feed, or request by request if ``in_call_order``. Its decisions are final: a request that
-    arrives late is judged by the tables as they are then. So this job can share its store with the batch jobs.
+    arrives late is judged by the tables as they are then.
     """
 
     def fold(cycle: Cycle) -> Snapshot:
-        workflows = [application.replay_all(run_date)] if in_call_order else application.feed_by_feed(run_date)
+        settings = run_date, daily_rate
+        workflows = [application.replay_all(*settings)] if in_call_order else application.feed_by_feed(*settings)
         return stage_workflows(cycle.current, workflows, cycle.arrivals)
 
-    return StreamJob("all_feeds", FEEDS, fold, exclusive=False)
+    return StreamJob("all_feeds", FEEDS, fold)

@@ -25,11 +25,11 @@ WINNING_CHECKOUTS = "winning_checkouts"
 _WINNER_COLUMNS = ["item_id", *(name for name in CHECKOUT_REQUESTS.columns if name != "item_id")]
 
 
-def contest_items(cycle: Cycle, kept: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def contest_items(cycle: Cycle, winners_table: str, kept: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The standing winners of the items now asked for, with the ids ``kept`` for them, and all contenders judged."""
     arrivals = cycle.requests(CHECKOUTS)
     layout = arrivals.withColumns({name: F.lit(None).cast(ID) for name in kept})
-    standing = rows_named(cycle.current.table_or_empty(WINNING_CHECKOUTS, like=layout), arrivals, "item_id")
+    standing = rows_named(cycle.current.table_or_empty(winners_table, like=layout), arrivals, "item_id")
     return standing, checkouts.judge_checkouts(cycle.opening, stack([arrivals, standing.drop(*kept)]))
 
 
@@ -39,7 +39,7 @@ def winning_checkouts(decided: DataFrame, kept: Sequence[str] = ()) -> Change:
 
 def _fold_checkouts(cycle: Cycle) -> Snapshot:
     """A late request with a lower seq takes over the item's loan, id included, and the earlier winner is refused."""
-    standing, judged = contest_items(cycle, kept=["loan_id"])
+    standing, judged = contest_items(cycle, WINNING_CHECKOUTS, kept=["loan_id"])
     kept_ids = standing.select("item_id", F.lit("lent").alias("outcome"), "loan_id")
     is_new = F.col("loan_id").isNull()
     decided = number_rows(
@@ -56,6 +56,7 @@ def _fold_checkouts(cycle: Cycle) -> Snapshot:
             "catalog_items": Change(upsert=checkouts.items_with_status(cycle.opening.catalog_items, opened, ON_LOAN)),
             WINNING_CHECKOUTS: winning_checkouts(decided, kept=["loan_id"]),
             REFUSED_REQUESTS: Change(append=CHECKOUTS.refusals(decided)),
+            **cycle.log(CHECKOUTS, decided),
         }
     )
 
@@ -68,4 +69,4 @@ def opened_loans(saved: Snapshot) -> DataFrame:
     )
 
 
-CHECKOUT_STREAM = StreamJob("checkouts", (CHECKOUT_REQUESTS,), _fold_checkouts)
+CHECKOUT_STREAM = StreamJob("checkouts", (CHECKOUT_REQUESTS,), _fold_checkouts, (WINNING_CHECKOUTS,))

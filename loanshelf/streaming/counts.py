@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +12,7 @@ from loanshelf.schema import CHECKOUT_REQUESTS, LOANS, PAYMENT_REQUESTS, RETURN_
 from loanshelf.sources.files import Location
 from loanshelf.sources.store import Change, Snapshot, Store
 from loanshelf.streaming.inbox import finish, read_stream, start_catching_up
-from loanshelf.streaming.service import Cycle, StreamJob, stream_folder
+from loanshelf.streaming.service import Cycle, Role, StreamJob, stream_folder
 
 LOANS_BY_DATE = "loans_by_date"
 DESK_TRAFFIC = "desk_traffic"
@@ -24,15 +21,11 @@ _MAX_STATE_PARTITIONS = 16
 _DESK_FEEDS = {"checkout": CHECKOUT_REQUESTS, "return": RETURN_REQUESTS, "payment": PAYMENT_REQUESTS}
 
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+def _session_with_few_partitions(spark: SparkSession) -> SparkSession:
     """A query keeps one state store per shuffle partition it starts with, far too many for one row per date."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(usual, _MAX_STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), _MAX_STATE_PARTITIONS))
+    return session
 
 
 def catch_up_loans_by_date(store: Store, data_dir: str, files_per_batch: int | None = None) -> Snapshot:
@@ -42,10 +35,8 @@ def catch_up_loans_by_date(store: Store, data_dir: str, files_per_batch: int | N
     back from the checkpoint and is the table.
     """
     checkpoint = f"{stream_folder(store, LOANS_BY_DATE)}/checkpoint"
-    counting = count_by_date(read_stream(store.spark, data_dir, LOANS, files_per_batch))
-    with _few_state_partitions(store.spark):
-        query = start_catching_up(counting.writeStream.outputMode("update").format("noop"), checkpoint)
-    finish(query)
+    counting = count_by_date(read_stream(_session_with_few_partitions(store.spark), data_dir, LOANS, files_per_batch))
+    finish(start_catching_up(counting.writeStream.outputMode("update").format("noop"), checkpoint))
 
     if Location(store.spark, f"{checkpoint}/commits").names():
         state = store.spark.read.format("statestore").load(checkpoint)
@@ -71,4 +62,6 @@ def _fold_traffic(cycle: Cycle) -> Snapshot:
     return cycle.current.stage({DESK_TRAFFIC: Change(replace=hours)})
 
 
-DESK_TRAFFIC_STREAM = StreamJob(DESK_TRAFFIC, tuple(_DESK_FEEDS.values()), _fold_traffic, exclusive=False)
+DESK_TRAFFIC_STREAM = StreamJob(
+    DESK_TRAFFIC, tuple(_DESK_FEEDS.values()), _fold_traffic, (DESK_TRAFFIC,), Role.NEEDS_NO_TABLES
+)

@@ -43,7 +43,7 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
-def receive(stream: DataFrame, folder: str, cycle: int) -> DataFrame:
+def receive(stream: DataFrame, folder: str, cycle: int, whole_inbox: bool = False) -> DataFrame:
     """Land the new rows of a feed in the inbox at ``folder``, and return the requests first delivered in ``cycle``.
 
     If the job stops before publishing, it repeats the cycle under the same number and finds these rows again, along
@@ -56,9 +56,9 @@ def receive(stream: DataFrame, folder: str, cycle: int) -> DataFrame:
 
     schema = T.StructType([*stream.schema, T.StructField(_CYCLE, T.IntegerType())])
     inbox = stream.sparkSession.read.schema(schema).parquet(path)
+    if whole_inbox:
+        return once_each(inbox.drop(_CYCLE))
     arrivals = inbox.where(F.col(_CYCLE) == cycle).drop(_CYCLE)
-    if cycle == 1:
-        return once_each(arrivals)
     # The bound on seq lets Parquet skip nearly all earlier files.
     lowest_seq = arrivals.agg(F.min("seq")).first()[0]
     earlier = inbox.where((F.col(_CYCLE) < cycle) & (F.col("seq") >= F.lit(lowest_seq)))

@@ -24,7 +24,7 @@ SOUND_PATCHES = "sound_patches"
 def _fold_removals(run_date: date | None, cycle: Cycle) -> Snapshot:
     """Of members who share an email, the first to ask is archived; if that request is late, the other is restored."""
     arrivals = cycle.requests(REMOVALS).select(removals.REMOVAL_COLUMNS)
-    members = cycle.opening.members
+    members, run_date = cycle.opening.members, run_date or date.today()
     emails = members.select("member_id", email_key())
     granted = cycle.current.table_or_empty(GRANTED_REMOVALS, like=emails.join(arrivals, "member_id"))
     standing = matching(granted, rows_named(emails, arrivals, "member_id"), "email_key").drop("email_key")
@@ -35,18 +35,17 @@ def _fold_removals(run_date: date | None, cycle: Cycle) -> Snapshot:
     return cycle.current.stage(
         {
             "members": Change(upsert=rows_named(members, restored, "member_id"), delete=leavers),
-            "archived_members": Change(
-                upsert=removals.archive_rows(members, leavers, run_date or date.today()), delete=restored
-            ),
+            "archived_members": Change(upsert=removals.archive_rows(members, leavers, run_date), delete=restored),
             GRANTED_REMOVALS: Change(upsert=emails.join(archived, "member_id"), delete=restored),
             REFUSED_REQUESTS: Change(append=REMOVALS.refusals(decided)),
+            **cycle.log(REMOVALS, removals.with_date_left(decided, run_date)),
         }
     )
 
 
 def archive_stream(run_date: date | None = None) -> StreamJob:
     """Members are archived as having left on ``run_date``, by default the day on which their request is handled."""
-    return StreamJob("member_archive", (MEMBER_REQUESTS,), partial(_fold_removals, run_date))
+    return StreamJob("member_archive", (MEMBER_REQUESTS,), partial(_fold_removals, run_date), (GRANTED_REMOVALS,))
 
 
 def whole_archive(saved: Snapshot) -> DataFrame:
@@ -79,6 +78,7 @@ def _fold_patches(cycle: Cycle) -> Snapshot:
                 upsert=PATCHES.refusals(overturned),
                 delete=with_outcome(overturned, "updated"),
             ),
+            **cycle.log(PATCHES, stack([fresh, overturned])),
         }
     )
 
@@ -94,4 +94,4 @@ def patched_members(saved: Snapshot) -> DataFrame:
     return saved.members.drop("password").join(last, "member_id")
 
 
-PATCH_STREAM = StreamJob("member_patches", (MEMBER_REQUESTS,), _fold_patches)
+PATCH_STREAM = StreamJob("member_patches", (MEMBER_REQUESTS,), _fold_patches, (SOUND_PATCHES,))

@@ -1,6 +1,7 @@
 """Each member's number of open loans, kept current from the checkout and return streams together.
 
-The first cycle counts the stored loans. Every cycle then adds its movements to the members concerned.
+The stored loans are counted at first, and again after another job has changed the tables. Every cycle then adds the
+movements of the requests that no job has applied yet to the members concerned.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from loanshelf.reports.loans import open_loan_counts
 from loanshelf.schema import CHECKOUT_REQUESTS, RETURN_REQUESTS
 from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change, Snapshot
-from loanshelf.streaming.checkouts import WINNING_CHECKOUTS, contest_items, winning_checkouts
-from loanshelf.streaming.service import Cycle, StreamJob
+from loanshelf.streaming.checkouts import contest_items, winning_checkouts
+from loanshelf.streaming.service import Cycle, Role, StreamJob
 
 OPEN_LOAN_COUNTS = "open_loan_counts"
+COUNTED_CHECKOUTS = "counted_checkouts"
 CLOSED_LOANS = "closed_loans"
 
 
@@ -52,7 +54,7 @@ def _moved(counts: DataFrame, movements: DataFrame) -> DataFrame:
 
 def _fold_open_loans(cycle: Cycle) -> Snapshot:
     """Each contested item's standing winner is counted out and its new winner in; they are often the same request."""
-    standing, judged = contest_items(cycle)
+    standing, judged = contest_items(cycle, COUNTED_CHECKOUTS)
     decisions = [with_outcome(judged, "lent"), _newly_closed(cycle)]
     lent, closed = map_concurrently(cycle.current.spark, materialize, decisions)
     movements = stack(
@@ -69,8 +71,14 @@ def _fold_open_loans(cycle: Cycle) -> Snapshot:
         everyone = open_loan_counts(cycle.opening).withColumns({"opened": F.lit(0), "closed": F.lit(0)})
         counts = Change(replace=_moved(everyone, movements))
     return cycle.current.stage(
-        {OPEN_LOAN_COUNTS: counts, WINNING_CHECKOUTS: winning_checkouts(lent), CLOSED_LOANS: Change(append=closed)}
+        {OPEN_LOAN_COUNTS: counts, COUNTED_CHECKOUTS: winning_checkouts(lent), CLOSED_LOANS: Change(append=closed)}
     )
 
 
-OPEN_LOAN_STREAM = StreamJob(OPEN_LOAN_COUNTS, (CHECKOUT_REQUESTS, RETURN_REQUESTS), _fold_open_loans)
+OPEN_LOAN_STREAM = StreamJob(
+    OPEN_LOAN_COUNTS,
+    (CHECKOUT_REQUESTS, RETURN_REQUESTS),
+    _fold_open_loans,
+    (OPEN_LOAN_COUNTS, COUNTED_CHECKOUTS, CLOSED_LOANS),
+    Role.READS_TABLES,
+)

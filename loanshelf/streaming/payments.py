@@ -36,12 +36,14 @@ def _fold_payments(cycle: Cycle) -> Snapshot:
         F.sum("payments").alias("payments"),
         total_of("paid_total").alias("paid_total"),
     )
+    credited = payments.credited_fines(cycle.opening.overdue_fines, totals)
     return cycle.current.stage(
         {
             "repayments": Change(append=recorded.drop("seq")),
-            "overdue_fines": Change(upsert=payments.credited_fines(cycle.opening.overdue_fines, totals)),
+            "overdue_fines": Change(upsert=credited),
             PAID_FINES: Change(upsert=totals),
             REFUSED_REQUESTS: Change(append=PAYMENTS.refusals(decided)),
+            **cycle.log(PAYMENTS, payments.with_fine_amounts(decided, credited)),
         }
     )
 
@@ -52,9 +54,9 @@ def paid_fines(saved: Snapshot) -> DataFrame:
         "overdue_fine_id",
         "payments",
         "paid_total",
-        F.col("amount_repaid").cast(AMOUNT),
+        F.col("amount_repaid").try_cast(AMOUNT),
         F.col("outstanding_balance").cast(TOTAL),
     )
 
 
-PAYMENT_STREAM = StreamJob("payments", (PAYMENT_REQUESTS,), _fold_payments)
+PAYMENT_STREAM = StreamJob("payments", (PAYMENT_REQUESTS,), _fold_payments, (PAID_FINES,))

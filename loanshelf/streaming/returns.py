@@ -6,7 +6,7 @@ effect is therefore worked out from the loan's opening state, and replaces whate
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,97 +15,102 @@ from pyspark.sql import functions as F
 from loanshelf.changes import fees, returns
 from loanshelf.changes.requests import REFUSED_REQUESTS, RETURNS, with_outcome
 from loanshelf.functions.dates import is_back, is_late
+from loanshelf.functions.money import DAILY_RATE
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import fetch_named, rows_named
+from loanshelf.operators.joins import rows_named, with_flag
 from loanshelf.operators.numbering import number_rows
-from loanshelf.schema import AMOUNT, AVAILABLE, LOANS, RETURN_REQUESTS
+from loanshelf.schema import AMOUNT, AVAILABLE, ID, LOANS, RETURN_REQUESTS
 from loanshelf.sources.scratch import materialize
 from loanshelf.sources.store import Change, Snapshot
 from loanshelf.streaming.service import Cycle, StreamJob
 
 DECIDING_RETURNS = "deciding_returns"
-ISSUED_FINES = "issued_fines"
 
-# Takes the opening version, the draft so far and the cycle's deciding returns.
-ReturnEffect = Callable[[Snapshot, Snapshot, DataFrame], dict[str, Change]]
 
+def return_stream(daily_rate: Decimal = DAILY_RATE) -> StreamJob:
+    """Loans, fines and items advance together, so a logged return has had all its effects."""
+    return StreamJob("returns", (RETURN_REQUESTS,), partial(_fold_returns, daily_rate), (DECIDING_RETURNS,))
 
-def _fold_returns(effects: Sequence[ReturnEffect], cycle: Cycle) -> Snapshot:
-    """Book the deciding return of each loan that has a new request, then its ``effects`` on the other tables."""
-    arrivals = cycle.requests(RETURNS)
-    standing = rows_named(cycle.current.table_or_empty(DECIDING_RETURNS, like=arrivals), arrivals, "loan_id")
-    loans = fetch_named(cycle.opening.loans, arrivals, "loan_id")
-    decided = materialize(returns.judge_returns(stack([arrivals, standing.select(arrivals.columns)]), loans))
+
+def _fold_returns(daily_rate: Decimal, cycle: Cycle) -> Snapshot:
+    """Book the deciding return of each loan that has a new request. A turn also re-prices all other late loans."""
+    decided = _decide(cycle, daily_rate)
     returned = with_outcome(decided, "returned").withColumn("frees_item", returns.frees_item())
-    deciding = returned.select("loan_id", "seq", "requested_at", "date_returned", "item_id", "frees_item")
-    draft = cycle.current.stage(
-        {
-            "loans": Change(upsert=returned.select(LOANS.columns)),
-            DECIDING_RETURNS: Change(upsert=deciding),
-            REFUSED_REQUESTS: Change(append=RETURNS.refusals(decided)),
-        }
-    )
-    for effect in effects:
-        draft = draft.stage(effect(cycle.opening, draft, returned))
-    return draft
-
-
-def _issue_fines(opening: Snapshot, draft: Snapshot, returned: DataFrame) -> dict[str, Change]:
-    """A correction replaces or withdraws a fine of this stream. The loan keeps its fine id, which is never reused."""
-    issued = draft.table_or_empty(ISSUED_FINES, like=opening.overdue_fines.select("loan_id", "overdue_fine_id"))
-    highest_id = issued.agg(F.max("overdue_fine_id")).first()[0]
-    unfined = returned.join(returns.fined_loan_ids(opening, returned), "loan_id", "left_anti")
-    loans = number_rows(
-        unfined.join(issued, "loan_id", "left"),
-        "fresh_id",
-        order=["seq"],
-        after=opening.highest_id("overdue_fines") if highest_id is None else highest_id,
-        where=is_late() & F.col("overdue_fine_id").isNull(),
-    )
-    fresh = fees.new_fines(loans.withColumnRenamed("fresh_id", "new_fine_id"))
-    revised = fees.new_fines(loans.where(is_late()).withColumnRenamed("overdue_fine_id", "new_fine_id"))
-    withdrawn = loans.where(~is_late() & F.col("overdue_fine_id").isNotNull())
-    return {
-        "overdue_fines": Change(append=fresh, upsert=revised, delete=withdrawn),
-        ISSUED_FINES: Change(append=fresh.select(issued.columns)),
+    deciding = returned.select("loan_id", "seq", "requested_at", "date_returned", "item_id", "frees_item", "fine_id")
+    loans = returned.select(LOANS.columns)
+    if cycle.opens_turn:
+        loans = stack([loans, fees.repriced_loans(cycle.opening.loans, daily_rate).join(loans, "loan_id", "left_anti")])
+    changes = {
+        "loans": Change(upsert=loans),
+        "overdue_fines": _fine_change(cycle.opening, returned, daily_rate),
+        DECIDING_RETURNS: Change(replace=deciding) if cycle.opens_turn else Change(upsert=deciding),
+        REFUSED_REQUESTS: Change(append=RETURNS.refusals(decided)),
+        **cycle.log(RETURNS, decided),
     }
+    if "catalog_items" in cycle.current:
+        changes["catalog_items"] = _item_change(cycle, deciding)
+    return cycle.current.stage(changes)
+
+
+def _decide(cycle: Cycle, daily_rate: Decimal) -> DataFrame:
+    """The new and the standing requests, judged. A loan keeps the ``fine_id`` it first got, even if withdrawn."""
+    requests = cycle.requests(RETURNS)
+    fined = returns.fined_loan_ids(cycle.opening, requests)
+    loans = with_flag(rows_named(cycle.opening.loans, requests, "loan_id"), "is_fined", fined)
+    if cycle.opens_turn:
+        loans = loans.withColumn("kept_id", F.lit(None).cast(ID))
+    else:
+        standing = rows_named(cycle.current[DECIDING_RETURNS], requests, "loan_id")
+        loans = loans.join(standing.select("loan_id", F.col("fine_id").alias("kept_id")), "loan_id", "left")
+        requests = stack([requests, standing.select(requests.columns)])
+
+    judged = returns.judge_returns(requests, materialize(loans.hint("rebalance")), daily_rate)
+    is_fined = (F.col("outcome") == "returned") & is_late() & ~F.col("is_fined")
+    highest_id, fine_id = cycle.current.highest_id("overdue_fines"), F.coalesce("kept_id", "fresh_id")
+    numbered = number_rows(judged, "fresh_id", ["seq"], highest_id, where=is_fined & F.col("kept_id").isNull())
+    return numbered.withColumns({"fine_id": fine_id, "new_fine_id": F.when(is_fined, fine_id)})
+
+
+def _fine_change(opening: Snapshot, returned: DataFrame, daily_rate: Decimal) -> Change:
+    """A correction replaces or withdraws a fine of this turn. One to the blank date restores the opening balances."""
+    fined_before = F.col("kept_id").isNotNull()
+    stale = opening.overdue_fines.where(fees.has_stale_balance())
+    balance = F.when(is_back(), fees.true_balance()).otherwise(F.col("outstanding_balance"))
+    dated = stale.join(returned.select("loan_id", "date_returned"), "loan_id")
+    refreshed = dated.withColumn("outstanding_balance", balance)
+    return Change(
+        append=fees.new_fines(returned.where(~fined_before), daily_rate),
+        upsert=stack([fees.new_fines(returned.where(fined_before), daily_rate), refreshed.drop("date_returned")]),
+        delete=returned.where(fined_before & ~is_late()).select(F.col("kept_id").alias("overdue_fine_id")),
+    )
 
 
-def _release_items(opening: Snapshot, draft: Snapshot, returned: DataFrame) -> dict[str, Change]:
-    """A correction to the blank date gives the item its opening status back, and the fines their opening balance."""
-    items = _with_releasing_loans(rows_named(opening.catalog_items, returned, "item_id"), draft)
+def _item_change(cycle: Cycle, deciding: DataFrame) -> Change:
+    """An item that no loan releases any more, after a correction to the blank date, gets its opening status back."""
+    others = cycle.current.table_or_empty(DECIDING_RETURNS, like=deciding).join(deciding, "loan_id", "left_anti")
+    named = rows_named(cycle.opening.catalog_items, deciding, "item_id")
+    items = _with_releasing_loans(named, stack([deciding, others]))
     status = F.when(F.col("releasing_loans") > 0, AVAILABLE).otherwise(F.col("item_status_id"))
-    return_dates = returned.select("loan_id", "date_returned")
-    stale = opening.overdue_fines.where(fees.has_stale_balance()).join(return_dates, "loan_id")
-    balance = F.when(is_back(), fees.true_balance()).otherwise(F.col("outstanding_balance"))
-    return {
-        "catalog_items": Change(upsert=items.withColumn("item_status_id", status).drop("releasing_loans")),
-        "overdue_fines": Change(upsert=stale.withColumn("outstanding_balance", balance).drop("date_returned")),
-    }
+    return Change(upsert=items.withColumn("item_status_id", status).drop("releasing_loans"))
 
 
-def _with_releasing_loans(items: DataFrame, saved: Snapshot) -> DataFrame:
-    counts = saved[DECIDING_RETURNS].where("frees_item").groupBy("item_id").count()
+def _with_releasing_loans(items: DataFrame, deciding: DataFrame) -> DataFrame:
+    counts = deciding.where("frees_item").groupBy("item_id").count()
     return items.join(counts, "item_id", "left").withColumn("releasing_loans", F.zeroifnull("count")).drop("count")
 
 
 def issued_fines(saved: Snapshot) -> DataFrame:
-    """The fines that the return stream has issued and not withdrawn, each with the date it is for."""
-    fines = rows_named(saved.overdue_fines, saved[ISSUED_FINES], "overdue_fine_id")
-    return fines.join(saved[DECIDING_RETURNS], "loan_id").select(
+    """The fines that the stream's latest turn has issued and not withdrawn, each with the date it is for."""
+    dates = saved[DECIDING_RETURNS].select(F.col("fine_id").alias("overdue_fine_id"), "date_returned")
+    return saved.overdue_fines.join(dates, "overdue_fine_id").select(
         "loan_id",
         "overdue_fine_id",
         "member_id",
         "date_returned",
-        *(F.col(name).cast(AMOUNT) for name in ("overdue_fine", "amount_repaid", "outstanding_balance")),
+        *(F.col(name).try_cast(AMOUNT) for name in ("overdue_fine", "amount_repaid", "outstanding_balance")),
     )
 
 
 def item_releases(saved: Snapshot) -> DataFrame:
-    """Every item's status, and the number of returned loans that have released it."""
-    return _with_releasing_loans(saved.catalog_items.select("item_id", "item_status_id"), saved)
-
-
-FINE_STREAM = StreamJob("fines", (RETURN_REQUESTS,), partial(_fold_returns, [_issue_fines]))
-ITEM_RELEASE_STREAM = StreamJob("item_release", (RETURN_REQUESTS,), partial(_fold_returns, [_release_items]))
-RETURN_STREAM = StreamJob("returns", (RETURN_REQUESTS,), partial(_fold_returns, [_issue_fines, _release_items]))
+    """Every item's status, and the number of loans that have released it in the stream's latest turn."""
+    return _with_releasing_loans(saved.catalog_items.select("item_id", "item_status_id"), saved[DECIDING_RETURNS])

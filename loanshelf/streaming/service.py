@@ -2,66 +2,100 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from enum import Enum, auto
 from threading import Event
 
 from pyspark.sql import DataFrame
 
 from loanshelf.changes.requests import RequestType
 from loanshelf.changes.workflow import pending
+from loanshelf.operators.frames import with_defaults
 from loanshelf.operators.parallel import map_concurrently
 from loanshelf.schema import Table
 from loanshelf.sources.scratch import scratch_scope
-from loanshelf.sources.store import Snapshot, Store
+from loanshelf.sources.store import Change, Snapshot, Store, VersionConflict
 from loanshelf.streaming.inbox import read_stream, receive
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Cycle:
-    """What a job works from: the version it began with, the latest version, and each feed's new requests."""
+    """What a job works from: the version its turn began with, the latest version, and each feed's new requests."""
 
     opening: Snapshot
     current: Snapshot
     arrivals: Mapping[str, DataFrame]
 
+    @property
+    def opens_turn(self) -> bool:
+        return self.opening.version == self.current.version
+
     def requests(self, request_type: RequestType) -> DataFrame:
-        """The new requests of one type, less any that a batch job had handled before the stream began."""
+        """The new requests of one type, less any that some job had handled before this turn."""
         return pending(self.opening, request_type, self.arrivals)
 
+    def log(self, request_type: RequestType, decided: DataFrame) -> dict[str, Change]:
+        """Enters decisions, revised ones too, in the log that all jobs share, so that no other applies them again."""
+        entries = with_defaults(decided, request_type.log)
+        if self.opens_turn:
+            return {request_type.log.name: Change(append=entries)}
+        arrived = self.arrivals[request_type.feed.name]
+        new, revised = (entries.join(arrived, "seq", how) for how in ("left_semi", "left_anti"))
+        return {request_type.log.name: Change(append=new, upsert=revised)}
+
+
+class Role(Enum):
+    """What a stream has to do with the stored tables."""
+
+    CHANGES_TABLES = auto()
+    READS_TABLES = auto()
+    NEEDS_NO_TABLES = auto()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """``fold`` stages the effects of one cycle's requests and returns the draft.
 
-    An ``exclusive`` job judges all requests against its opening version, and revises a decision when an earlier
-    request turns up late. That makes its result independent of arrival order, but would undo the work of any other
-    job, so it becomes the owner of its store.
+    A stream's *turn* lasts as long as no other job changes the stored tables. Within it, the stream can judge all
+    requests against the opening version, and use its ``state`` tables to revise a decision when an earlier request
+    turns up late. Once another job has made a change, those decisions are final: the next cycle opens a new turn on the
+    tables as they are then, without state. A stream that only reads the tables then goes over its whole inbox again.
     """
 
     name: str
     feeds: tuple[Table, ...]
     fold: Callable[[Cycle], Snapshot]
-    exclusive: bool = True
+    state: tuple[str, ...] = ()
+    role: Role = Role.CHANGES_TABLES
 
     def catch_up(self, store: Store, data_dir: str, files_per_batch: int | None = None) -> Snapshot:
         """Apply everything that has arrived in the feeds of ``data_dir``, and return the resulting version."""
-        current = store.open_or_adopt(data_dir)
-        progress = current.progress.get(self.name, {"cycle": 0, "opening": current.version})
-        number = progress["cycle"] + 1
-        folder = f"{stream_folder(store, self.name)}/from-version-{progress['opening']}"
+        current = store.open() if self.role is Role.NEEDS_NO_TABLES else store.open_or_adopt(data_dir)
+        progress = current.history.progress.get(self.name, {"cycle": 0, "opening": current.version})
+        number, since = progress["cycle"] + 1, progress.get("since", progress["opening"])
+        is_overtaken = self.role is not Role.NEEDS_NO_TABLES and progress.get("revision") != current.history.revision
+        starts_over = number == 1 or (is_overtaken and self.role is Role.READS_TABLES)
 
         def arrivals(feed: Table) -> DataFrame:
             stream = read_stream(store.spark, data_dir, feed, files_per_batch)
-            return receive(stream, f"{folder}/{feed.name}", number)
+            folder = f"{stream_folder(store, self.name)}/from-version-{since}/{feed.name}"
+            return receive(stream, folder, number, whole_inbox=starts_over)
 
         batches = map_concurrently(store.spark, arrivals, self.feeds)
-        if number > 1 and all(batch.isEmpty() for batch in batches):
+        if not starts_over and all(batch.isEmpty() for batch in batches):
             return current
-        opening = current if number == 1 else store.open(progress["opening"])
+        if starts_over or is_overtaken:
+            opening = current = current.without_tables(*self.state)
+        else:
+            opening = store.open(progress["opening"])
         with scratch_scope(store.spark):
             draft = self.fold(Cycle(opening, current, {feed.name: batch for feed, batch in zip(self.feeds, batches)}))
-        return store.publish(draft, {self.name: {**progress, "cycle": number}}, self.name if self.exclusive else None)
+        progress = {"cycle": number, "since": since, "opening": opening.version, "revision": draft.history.revision}
+        return store.publish(draft.with_history(progress={**draft.history.progress, self.name: progress}))
 
 
 def stream_folder(store: Store, job_name: str) -> str:
@@ -70,7 +104,10 @@ def stream_folder(store: Store, job_name: str) -> str:
 
 
 def serve(catch_up: Callable[[], object], stop: Event, pause_seconds: float = 60) -> None:
-    """Call ``catch_up`` again and again until ``stop`` is set."""
+    """Call ``catch_up`` again and again until ``stop`` is set. A cycle that another job overtakes is repeated."""
     while not stop.is_set():
-        catch_up()
+        try:
+            catch_up()
+        except VersionConflict as conflict:
+            _log.warning("%s The cycle will be repeated.", conflict)
         stop.wait(pause_seconds)

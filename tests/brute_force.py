@@ -92,7 +92,8 @@ class Library:
         calls = [(feed, request) for feed in handlers for request in in_order(feeds.get(feed, []))]
         for feed, request in sorted(calls, key=lambda call: call[1]["seq"]):
             self._handle(feed, [request], handlers[feed])
-        self._reprice()
+            if feed == "return_requests" and (feed, request["seq"]) not in self.refusals:
+                self._reprice()
         return self
 
     def feed_by_feed(self, feeds: dict[str, list[dict]], reprice_history: bool = True) -> Library:
@@ -241,7 +242,7 @@ class Library:
 
 
 def title_contains(title: str, term: str | None) -> bool:
-    """Wildcard search by trying every position, without regular expressions over the title."""
+    """A saved search, in plain lower case, by trying every position, without regular expressions over the title."""
     tokens = re.findall(r"\[[^\]]*\]|.", (term or "").lower(), re.DOTALL)
     if term is None or {"[", "[]", "[^]"} & set(tokens):
         return False

@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from loanshelf.plans import march_2023
+from loanshelf.plans.registry import all_jobs
 from loanshelf.schema import DATE, FEEDS, SEARCH_TERMS, STORED_TABLES, TABLES
 from loanshelf.sql_files import equivalent_sql
 
 INPUT_TABLES = [table.name for table in (*STORED_TABLES, *FEEDS, SEARCH_TERMS)]
+# Every job by name, with fixed dates and arguments where it takes any.
+JOBS = {name: getattr(march_2023, name, job) for name, job in all_jobs().items()}
 
 
 def day(text: str) -> date:
@@ -80,6 +84,11 @@ def fine(fine_id: int, loan_id: int = 1, member_id: int = 1, amount: str = "0.30
     return row_of("overdue_fines", overdue_fine_id=fine_id, loan_id=loan_id, member_id=member_id, **{**usual, **values})
 
 
+def repayment(repayment_id: int, fine_id: int, amount: str, **values) -> dict:
+    usual = {"member_id": 1, "amount_repaid": amount, "repayment_date": "2023-02-20", "repayment_method_id": 1}
+    return row_of("repayments", repayment_id=repayment_id, overdue_fine_id=fine_id, **{**usual, **values})
+
+
 def request(feed: str, seq: int, **values) -> dict:
     return row_of(feed, **{"seq": seq, "requested_at": datetime(2023, 3, 1, 9), **values})
 

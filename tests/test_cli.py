@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -16,6 +16,13 @@ def test_options_become_typed_parameters():
     assert parse(["load_loan_files", "in", "--root", "db", "--paths", "a", "b"]).paths == ["a", "b"]
 
 
+def test_reports_default_to_the_clock(spark, folder, tmp_path):
+    loans = [rows.loan(1, due_date=date.today() - timedelta(3))]
+    data_dir = folder(members=[rows.member(1)], catalog_items=[rows.item(1)], loans=loans)
+    main(["overdue_loans", data_dir, "--output", str(tmp_path / "overdue")])
+    assert tuples(spark.read.parquet(str(tmp_path / "overdue")), "overdue_fee") == [(Decimal("0.30"),)]
+
+
 def test_result_is_printed_or_written(spark, folder, tmp_path, capsys):
     data_dir = folder(members=[rows.member(1)], catalog_items=[rows.item(1)], loans=[rows.loan(1)])
     main(["search_catalog", data_dir, "--term", "t_tle"])

@@ -1,16 +1,20 @@
 """Runs over several feeds leave the tables that handling the requests one by one would leave."""
 
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from loanshelf.changes import removals
-from loanshelf.plans import following, maintaining, updating
+from loanshelf.changes.replay import members
+from loanshelf.operators.frames import MIN_SLICE_ROWS_SETTING
+from loanshelf.plans import maintaining, march_2023, updating
 from loanshelf.sources.store import Store
 from tests import rows
 from tests.awkward import awkward_tables
 from tests.brute_force import Library
-from tests.rows import bag, dicts
+from tests.rows import bag, dicts, tuples
 
 AMOUNTS = {"loans": "overdue_fee", "overdue_fines": "outstanding_balance", "repayments": "amount_repaid"}
 
@@ -44,14 +48,14 @@ def test_feed_by_feed_run_survives_a_stop_and_a_rerun(spark, awkward, awkward_di
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(removals, "remove_members", stop)
-        updating.apply_all_requests(spark, awkward_dir, root)
+        march_2023.apply_all_requests(spark, awkward_dir, root)
     store = Store(spark, root)
     assert store.versions() == [1]
     assert bag(store.open().loans) == bag(awkward["loans"])
 
     expected = Library(awkward).feed_by_feed(awkward)
     for _ in range(2):
-        assert bag(updating.apply_all_requests(spark, awkward_dir, root)) == bag(summary(Library(awkward), expected))
+        assert bag(march_2023.apply_all_requests(spark, awkward_dir, root)) == bag(summary(Library(awkward), expected))
     assert store.versions() == [1, 2]
     assert_saved(spark, root, expected)
 
@@ -83,7 +87,7 @@ def test_replay_in_call_order(spark, tmp_path_factory, with_other_cases, case):
     def replay(case):
         tables, folder = REPLAYS[case](), tmp_path_factory.mktemp(case)
         root = str(folder / "store")
-        return tables, root, bag(updating.replay_all_requests(spark, rows.write_tables(folder, **tables), root))
+        return tables, root, bag(march_2023.replay_all_requests(spark, rows.write_tables(folder, **tables), root))
 
     tables, root, result = with_other_cases(replay)
     expected = Library(tables).in_call_order(tables)
@@ -91,14 +95,50 @@ def test_replay_in_call_order(spark, tmp_path_factory, with_other_cases, case):
     assert result == bag(summary(Library(tables), expected))
 
 
+def test_long_chain_of_refusals_leaves_unrelated_requests_alone(spark, folder, root, monkeypatch):
+    """Each member wants the email of the one before, who can't give it up because their own change is refused."""
+    chain = [rows.patch(key, key, email=f"m{key - 1}@example.org") for key in range(1, 51)]
+    unrelated = [rows.patch(key, key, email=f"new{key}@example.org") for key in range(100, 300)]
+    tables = {
+        "members": [rows.member(key) for key in range(300)],
+        "member_requests": [*chain, *unrelated, *map(rows.registration, range(300, 400))],
+    }
+    judge, judged = members._judged_again, []
+    monkeypatch.setattr(members, "_judged_again", lambda verdicts: judged.append(verdicts) or judge(verdicts))
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "100")
+    march_2023.replay_all_requests(session, folder(**tables), root)
+    assert_saved(spark, root, Library(tables).in_call_order(tables))
+    assert [verdicts.count() for verdicts in judged] == [350] + [50] * 50
+
+
+def test_circulation_books_each_return_like_a_batch_of_its_own(spark, awkward, awkward_dir, root):
+    updating.replay_circulation(spark, awkward_dir, root)
+    # This job takes back stored loans only. Any other id is as unknown as a missing one.
+    library = Library(awkward)
+    returns = awkward["return_requests"]
+    returns = [row if row["loan_id"] in library.loans else {**row, "loan_id": None} for row in returns]
+    library.in_call_order({"checkout_requests": awkward["checkout_requests"], "return_requests": returns})
+    assert_saved(spark, root, library)
+
+
+def test_circulation_corrects_a_closed_loan_and_keeps_the_fine(spark, folder, root):
+    returns = [rows.giving_back(1, 1, "2023-03-20"), rows.giving_back(2, 1, "2023-02-11")]
+    data_dir = folder(loans=[rows.loan(1, date_returned="2023-02-10")], return_requests=returns)
+    updating.replay_circulation(spark, data_dir, root, daily_rate=Decimal("0.20"))
+    saved = Store(spark, root).open()
+    assert tuples(saved.loans, "date_returned", "overdue_fee") == [(date(2023, 2, 11), Decimal("6.60"))]
+    assert tuples(saved.overdue_fines, "loan_id", "overdue_fine") == [(1, Decimal("6.60"))]
+
+
 def test_service_applies_each_cycle_to_the_one_before(spark, awkward, folder, root):
     feeds = [name for name in awkward if name.endswith("_requests")]
     first = {feed: awkward[feed][::2] for feed in feeds}
     data_dir = folder(**{**awkward, **first})
-    following.stream_all_requests(spark, data_dir, root)
+    march_2023.stream_all_requests(spark, data_dir, root)
     for feed in feeds:
         rows.deliver(data_dir, feed, awkward[feed])
-    result = following.stream_all_requests(spark, data_dir, root)
+    result = march_2023.stream_all_requests(spark, data_dir, root)
 
     rest = {feed: [request for request in awkward[feed] if request not in first[feed]] for feed in feeds}
     expected = Library(awkward).feed_by_feed(first).feed_by_feed(rest)
@@ -128,5 +168,5 @@ def test_member_versions_differ_by_what_the_feed_changed(spark, awkward, awkward
         if old.get(key) != new.get(key)
     ]
     assert {row["change_kind"] for row in expected} == {"inserted", "updated", "deleted"}
-    assert bag(updating.member_version_changes(spark, awkward_dir, root)) == bag(expected)
+    assert bag(march_2023.member_version_changes(spark, awkward_dir, root)) == bag(expected)
     assert bag(Store(spark, root).open(1).members) == bag(old.values())

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loanshelf.plans import defaults, predicting
+from loanshelf.plans import march_2023, predicting
 from tests import rows
 from tests.brute_force import folded
 from tests.rows import dicts, duckdb_over, tuples
@@ -31,7 +31,7 @@ def area_under_curve(cases: pd.DataFrame) -> float:
 def test_late_returns_are_predicted(spark, sample):
     cases = judged(
         sample,
-        predicting.late_return_risk(spark, sample),
+        march_2023.late_return_risk(spark, sample),
         """
         SELECT late_probability AS probability, coalesce(date_returned > due_date, true) AS outcome
         FROM result JOIN loans USING (loan_id) WHERE due_date < DATE '2023-03-01'
@@ -41,7 +41,7 @@ def test_late_returns_are_predicted(spark, sample):
 
 
 def test_late_risk_covers_every_new_loan_and_ignores_what_came_later(spark, awkward, awkward_dir, folder):
-    cutoff = defaults.RISK_CUTOFF
+    cutoff = march_2023.RISK_CUTOFF
     altered = {
         "loans": [
             {**loan, "date_returned": None, "overdue_fee": None}
@@ -52,7 +52,7 @@ def test_late_risk_covers_every_new_loan_and_ignores_what_came_later(spark, awkw
         "catalog_items": [{**item, "item_status_id": 3} for item in awkward["catalog_items"]],
     }
     risk, altered_risk = (
-        dict(tuples(predicting.late_return_risk(spark, data_dir), "loan_id", "late_probability"))
+        dict(tuples(march_2023.late_return_risk(spark, data_dir), "loan_id", "late_probability"))
         for data_dir in (awkward_dir, folder(**{**awkward, **altered}))
     )
     assert set(risk) == {loan["loan_id"] for loan in awkward["loans"] if loan["date_taken_out"] >= cutoff}
@@ -61,13 +61,13 @@ def test_late_risk_covers_every_new_loan_and_ignores_what_came_later(spark, awkw
 
 
 def test_without_history_every_loan_has_even_odds(spark, folder):
-    assert tuples(predicting.late_return_risk(spark, folder(loans=[rows.loan(1)]))) == [(1, 1, 0.5)]
+    assert tuples(march_2023.late_return_risk(spark, folder(loans=[rows.loan(1)]))) == [(1, 1, 0.5)]
 
 
 def test_payments_are_predicted(spark, sample):
     cases = judged(
         sample,
-        predicting.fine_payment_likelihood(spark, sample),
+        march_2023.fine_payment_likelihood(spark, sample),
         """
         SELECT pay_probability AS probability, EXISTS (
             FROM repayments r
@@ -81,13 +81,13 @@ def test_payments_are_predicted(spark, sample):
 
 
 def test_payment_likelihood_ignores_balances_and_later_payments(spark, awkward, awkward_dir, folder):
-    cutoff = defaults.RISK_CUTOFF
+    cutoff = march_2023.RISK_CUTOFF
     altered = {
         "overdue_fines": [{**fine, "amount_repaid": 7, "outstanding_balance": 7} for fine in awkward["overdue_fines"]],
         "repayments": [payment for payment in awkward["repayments"] if payment["repayment_date"] < cutoff],
     }
     chance, altered_chance = (
-        dict(tuples(predicting.fine_payment_likelihood(spark, data_dir), "overdue_fine_id", "pay_probability"))
+        dict(tuples(march_2023.fine_payment_likelihood(spark, data_dir), "overdue_fine_id", "pay_probability"))
         for data_dir in (awkward_dir, folder(**{**awkward, **altered}))
     )
     new_loans = {
@@ -101,7 +101,7 @@ def test_payment_likelihood_ignores_balances_and_later_payments(spark, awkward,
 def test_forecast_beats_the_recent_mean(spark, sample):
     errors = judged(
         sample,
-        predicting.loan_demand_forecast(spark, sample),
+        march_2023.loan_demand_forecast(spark, sample),
         """
         WITH recent AS (
             SELECT item_type_id, count(*) / 28 AS mean_loans
@@ -121,23 +121,32 @@ def test_forecast_beats_the_recent_mean(spark, sample):
 
 
 def test_forecast_repeats_a_steady_week_whatever_happens_next(spark, folder):
-    start = defaults.FORECAST_START
+    start = march_2023.FORECAST_START
     weekly = [start - timedelta(weeks=weeks) for weeks in range(1, 60)] * 2
     loans = [
         rows.loan(key, date_taken_out=taken_out)
         for key, taken_out in enumerate([*weekly, *[start + timedelta(1)] * 50])
     ]
-    forecast = dicts(predicting.loan_demand_forecast(spark, folder(catalog_items=[rows.item(1)], loans=loans)))
+    forecast = dicts(march_2023.loan_demand_forecast(spark, folder(catalog_items=[rows.item(1)], loans=loans)))
     assert len(forecast) == 112
     for row in forecast:
         is_usual_day = row["item_type_id"] == 1 and row["loan_date"].weekday() == start.weekday()
         assert row["forecast_loans"] == pytest.approx(2 if is_usual_day else 0)
 
 
+def test_loan_of_many_years_ago_still_moves_the_forecast(spark, folder):
+    start = march_2023.FORECAST_START
+    loans = [rows.loan(1, 1, 1, date_taken_out=start - timedelta(7)), rows.loan(2, 1, 2, date_taken_out="2018-01-03")]
+    data_dir = folder(catalog_items=[rows.item(1), rows.item(2, item_type_id=2)], loans=loans)
+    forecast = march_2023.loan_demand_forecast(spark, data_dir).where(f"loan_date = '{start}'")
+    by_type = dict(tuples(forecast, "item_type_id", "forecast_loans"))
+    assert by_type[1] > by_type[2] > by_type[3] == 0
+
+
 def test_recommendations_beat_the_most_read_authors(spark, sample):
     hits = judged(
         sample,
-        predicting.recommend_authors(spark, sample),
+        march_2023.recommend_authors(spark, sample),
         """
         WITH borrowed AS (
             SELECT DISTINCT
@@ -159,7 +168,7 @@ def test_recommendations_beat_the_most_read_authors(spark, sample):
 
 
 def test_every_borrower_gets_as_many_unread_authors_as_there_are(spark, awkward, awkward_dir, folder):
-    earlier = [loan for loan in awkward["loans"] if loan["date_taken_out"] < defaults.TASTE_CUTOFF]
+    earlier = [loan for loan in awkward["loans"] if loan["date_taken_out"] < march_2023.TASTE_CUTOFF]
     unlinked = [rows.loan(900 + key, 60 - key, 100 + key, date_taken_out="2022-01-01") for key in range(7)]
     items = [*awkward["catalog_items"], *(rows.item(100 + key, author=f"Rare {key}") for key in range(7))]
     author_of = {item["item_id"]: folded(item["author"]) for item in items}
@@ -172,7 +181,7 @@ def test_every_borrower_gets_as_many_unread_authors_as_there_are(spark, awkward,
     suggestions, without_later_loans = (
         sorted(
             tuples(
-                predicting.recommend_authors(
+                march_2023.recommend_authors(
                     spark, folder(members=awkward["members"], catalog_items=items, loans=loans)
                 )
             )

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from loanshelf.changes.removals import obstacles
 from loanshelf.operators.joins import attach
-from loanshelf.plans.registry import all_jobs
+from loanshelf.plans import reporting, updating
 from loanshelf.reports.loans import full_loan_history
 from loanshelf.sources.database import Database
+from loanshelf.sources.scratch import materialize
+from loanshelf.sources.store import Snapshot, Store
+from tests.rows import JOBS, item
 
 # The jobs whose whole work is in the plan they return, and that could be written with a cross join or a Python UDF.
 LAZY_JOBS = [
@@ -51,19 +54,19 @@ def as_if_large(spark):
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_python_and_no_cross_join(as_if_large, awkward_dir, plan_of, name):
-    plan = plan_of(all_jobs()[name](as_if_large, awkward_dir))
+    plan = plan_of(JOBS[name](as_if_large, awkward_dir))
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan)
 
 
 def test_overdue_report_pushes_its_filters_down_and_reads_only_what_it_needs(as_if_large, awkward_dir, plan_of):
-    plan = plan_of(all_jobs()["overdue_loans"](as_if_large, awkward_dir))
+    plan = plan_of(JOBS["overdue_loans"](as_if_large, awkward_dir))
     assert "IsNull(date_returned)" in plan and "LessThanOrEqual(due_date,2023-03-06)" in plan
     assert not re.search("password|isbn|Broadcast", plan)
 
 
 @pytest.mark.parametrize("name", ["matching_titles", "desk_reports"])
 def test_search_term_is_translated_once_and_not_per_row(spark, awkward_dir, plan_of, name):
-    plan = plan_of(all_jobs()[name](spark, awkward_dir))
+    plan = plan_of(JOBS[name](spark, awkward_dir))
     assert "l.ntern" in plan and "regexp_replace" not in plan
 
 
@@ -89,5 +92,43 @@ def test_history_joins_members_without_shuffling_the_loans_again(as_if_large, aw
 
 def test_top_lists_are_trimmed_before_the_shuffle(as_if_large, awkward_dir, plan_of):
     assert re.search(
-        r"row_number\(\), 5, Partial", plan_of(all_jobs()["authors_borrowed_next"](as_if_large, awkward_dir))
+        r"row_number\(\), 5, Partial", plan_of(JOBS["authors_borrowed_next"](as_if_large, awkward_dir))
     )
+
+
+def test_changed_table_is_read_without_a_shuffle_and_knows_its_highest_id(
+    as_if_large, awkward, awkward_dir, root, plan_of, monkeypatch
+):
+    updating.record_returns(as_if_large, awkward_dir, root)
+    saved = Store(as_if_large, root).open()
+    assert saved.tables["loans"].overlay
+    assert "hashpartitioning(loan_id" not in plan_of(reporting.loans_by_date(as_if_large, root))
+    monkeypatch.delattr(Snapshot, "_scan")
+    assert saved.highest_id("loans") == max(loan["loan_id"] for loan in awkward["loans"])
+
+
+def test_catalogue_is_not_joined_on_its_few_type_codes(as_if_large, awkward_dir, folder, plan_of):
+    assert "Join" not in plan_of(JOBS["availability_per_item"](as_if_large, awkward_dir))
+    many_codes = folder(catalog_items=[item(key, item_type_id=key // 2) for key in range(1_000)])
+    counted = JOBS["availability_per_item"](as_if_large, many_codes)
+    assert "Join" in plan_of(counted) and counted.where("available_of_type = 2").count() == 1_000
+
+
+def test_hot_title_is_spread_over_several_tasks(as_if_large, folder):
+    data_dir = folder(catalog_items=[item(key, item_title="Same") for key in range(3_000)])
+    per_task = JOBS["duplicate_catalog_items"](as_if_large, data_dir).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 2_999 and max(row["count"] for row in per_task) < 750
+
+
+def test_saved_searches_write_pages_but_not_all_matches(as_if_large, folder, monkeypatch):
+    written = []
+
+    def noting_size(frame):
+        written.append(materialize(frame))
+        return written[-1]
+
+    monkeypatch.setattr("loanshelf.reports.catalog.materialize", noting_size)
+    terms = [{"term_id": key, "term": term} for key, term in enumerate(["", "%", "%%", "title"])]
+    data_dir = folder(catalog_items=[item(key) for key in range(500)], search_terms=terms)
+    assert JOBS["search_catalog_batch"](as_if_large, data_dir).where("total_matches = 500").count() == 80
+    assert [frame.count() for frame in written] == [2, 80]

@@ -2,14 +2,16 @@ import random
 
 import pytest
 
-from loanshelf.plans import reporting
+from loanshelf.plans import extracting, reporting
 from loanshelf.reports.sql_api import register_functions
 from loanshelf.sources.store import open_database
 from tests import rows
 from tests.brute_force import title_contains
 from tests.rows import bag, column
 
-TITLES = ["A Map of Rivers", "Harbour", "Years of Salt", "50% [Off]", "a\\b", "It's\nlate", "CAFÉ 📗", "x-y^z]"]
+TITLES = [
+    "A Map of Rivers", "Harbour", "Years of Salt", "50% [Off]", "a\\b", "It's\nlate", "CAFÉ 📗", "x-y^z]", "ΚΟΣΜΟΣ"
+]
 SEARCHES = {
     "OF": [0, 2, 3],
     "h_rb": [1],
@@ -30,7 +32,9 @@ SEARCHES = {
     "[off": [],
     "[]": [],
     "[^]": [],
-    "": list(range(8)),
+    "ΚΟΣ": [8],
+    "μοσ": [8],
+    "": list(range(9)),
     None: [],
 }
 
@@ -48,6 +52,13 @@ def test_term_finds_the_same_titles_from_python_and_from_sql(spark, shelf, term)
     assert column(spark.sql("SELECT * FROM search_catalog(?)", [term]), "item_id") == SEARCHES[term]
 
 
+def test_pattern_of_a_requested_title_finds_just_that_title(spark, folder):
+    titles = ["Canals [2 discs]", "Canals 2", "5% a_b", "50 acb"]
+    data_dir = folder(item_requests=[rows.acquisition(seq, title) for seq, title in enumerate(titles)])
+    for title, pattern in zip(titles, column(extracting.search_patterns(spark, data_dir), "pattern")):
+        assert [other for other in titles if title_contains(other, pattern)] == [title]
+
+
 def first_pages(terms: list[dict], items: list[dict], page_size: int) -> list[dict]:
     pages = []
     for term in terms:

@@ -2,11 +2,9 @@
 
 import pytest
 
-from loanshelf.plans.registry import all_jobs
 from loanshelf.sql_files import sql_files
-from tests.rows import bag, stated_result
+from tests.rows import JOBS, bag, stated_result
 
-JOBS = all_jobs()
 SORTED_JOBS = {"search_catalog", "catalog_by_year", "overdue_loans", "member_loan_history"}
 
 

@@ -11,8 +11,8 @@ from loanshelf.plans import maintaining
 from loanshelf.schema import LOANS, STORED_TABLES
 from loanshelf.sources.database import Database, SchemaError, read_table
 from loanshelf.sources.scratch import materialize, scratch_scope, shared_folder
-from loanshelf.sources.store import Change, Store, VersionConflict
-from tests.rows import bag, dicts, tuples
+from loanshelf.sources.store import MAX_OVERLAY_ROWS_SETTING, Change, Store, VersionConflict
+from tests.rows import bag, dicts, loan, tuples
 
 
 @pytest.fixture
@@ -58,10 +58,11 @@ def test_missing_or_mistyped_column_is_an_error(spark, awkward_dir, tmp_path, fa
         maintaining.assess_late_fees(spark, str(tmp_path))
 
 
-def test_partitioned_input_can_be_adopted(spark, awkward, awkward_dir, tmp_path, store):
+@pytest.mark.parametrize("is_trial", [False, True])
+def test_partitioned_input_can_be_adopted(spark, awkward, awkward_dir, tmp_path, root, is_trial):
     loans = read_table(spark, awkward_dir, "loans").withColumn("year", F.year("date_taken_out"))
     loans.where("member_id <= 2").write.partitionBy("year", "date_taken_out").parquet(str(tmp_path / "loans.parquet"))
-    adopted = store.open_or_adopt(str(tmp_path)).loans
+    adopted = Store(spark, None if is_trial else root).open_or_adopt(str(tmp_path)).loans
     assert adopted.columns == LOANS.columns
     assert bag(adopted) == bag(loan for loan in awkward["loans"] if loan["member_id"] <= 2)
 
@@ -89,6 +90,18 @@ def test_change_writes_only_the_changed_rows_until_compaction(spark, store):
     assert tuples(compacted["notes"]) == [("a", "2"), ("b", "1")]
 
 
+def test_overlay_is_folded_in_before_it_gets_large(spark, folder, root):
+    session = spark.newSession()
+    session.conf.set(MAX_OVERLAY_ROWS_SETTING, "40")
+    saved, sizes = Store(session, root).open_or_adopt(folder(loans=[loan(key) for key in range(100)])), []
+    for first, last in [(90, 99), (80, 89), (70, 79), (69, 69), (60, 68), (20, 59)]:
+        deleted = session.range(first, last + 1).toDF("loan_id")
+        saved = saved.store.publish(saved.stage({"loans": Change(delete=deleted)}))
+        sizes.append(saved.tables["loans"].overlay_rows)
+    assert sizes == [10, 20, 30, None, 9, None]
+    assert tuples(saved.loans, "loan_id") == [(key,) for key in range(20)] and saved.highest_id("loans") == 99
+
+
 def test_column_widens_for_a_value_that_does_not_fit(spark, store):
     commit(store, append=spark.sql("SELECT 1 AS key, CAST(1.5 AS DECIMAL(10, 2)) AS balance"))
     saved = commit(store, upsert=spark.sql("SELECT 2 AS key, CAST(123456789.25 AS DECIMAL(18, 2)) AS balance"))

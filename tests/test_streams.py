@@ -9,13 +9,13 @@ from threading import Event
 import pytest
 
 from loanshelf.plans import following, maintaining, updating
-from loanshelf.sources.store import Store, VersionConflict
+from loanshelf.sources.store import Store
 from loanshelf.streaming import counts
-from loanshelf.streaming.returns import RETURN_STREAM
+from loanshelf.streaming.returns import return_stream
 from loanshelf.streaming.service import serve
 from tests import rows
 from tests.brute_force import Library, in_order
-from tests.rows import bag, column, dicts, stated_result, tuples
+from tests.rows import JOBS, bag, column, dicts, stated_result, tuples
 
 FEEDS = {
     "stream_checkouts": ["checkout_requests"],
@@ -59,7 +59,7 @@ def test_arrival_order_does_not_matter(spark, awkward, awkward_dir, tmp_path_fac
             for feed in FEEDS[name]:
                 repeats = random.Random(piece).sample(awkward[feed], 0 if feed == "loans" else 10)
                 rows.deliver(data_dir, feed, awkward[feed][piece::3] + repeats)
-            result = getattr(following, name)(spark, data_dir, str(folder / "store"))
+            result = JOBS[name](spark, data_dir, str(folder / "store"))
         return dicts(result), Store(spark, str(folder / "store")).open()
 
     result, saved = with_other_cases(run_in_pieces)
@@ -71,11 +71,15 @@ def test_arrival_order_does_not_matter(spark, awkward, awkward_dir, tmp_path_fac
         assert len(set(ids)) == len(ids) and ids[: len(stored_ids)] == stored_ids
     if name in COMPLETE:
         requests = {feed: in_order(awkward[feed], COMPLETE[name]) for feed in FEEDS[name]}
-        expected = Library(awkward).feed_by_feed(requests, reprice_history=False)
+        expected = Library(awkward).feed_by_feed(requests, reprice_history=name == "stream_returns")
         for table, expected_rows in expected.tables.items():
             ignored = fresh_id if table == numbered_table else None
             assert without(dicts(saved[table]), ignored) == without(expected_rows.values(), ignored), table
         assert column(saved["refused_requests"], "seq") == sorted(seq for _, seq in expected.refusals)
+        [log] = [name for name in saved.tables if name.endswith("_log")]
+        outcomes = tuples(saved[log], "seq", "outcome")
+        assert [seq for seq, _ in outcomes] == [request["seq"] for request in requests[FEEDS[name][0]]]
+        assert {(seq, reason) for (_, seq), reason in expected.refusals.items()} <= set(outcomes)
 
 
 def test_late_checkout_takes_over_the_loan(spark, folder, root):
@@ -95,7 +99,7 @@ def test_corrections_withdraw_a_fine_and_a_release_and_bring_them_back(spark, fo
 
     def state_after(*returns):
         rows.deliver(data_dir, "return_requests", list(returns))
-        saved = RETURN_STREAM.catch_up(Store(spark, root), data_dir)
+        saved = return_stream().catch_up(Store(spark, root), data_dir)
         fines = tuples(saved.overdue_fines, "overdue_fine_id", "loan_id", "overdue_fine")
         return column(saved.catalog_items, "item_status_id"), fines
 
@@ -145,17 +149,17 @@ def test_stop_before_publishing_loses_and_repeats_nothing(spark, folder, root, m
     assert store.versions() == [1, 2]
 
 
-def test_stream_takes_over_from_a_batch_job_and_then_owns_the_store(spark, folder, root):
+def test_stream_takes_over_from_a_batch_job_and_hands_back(spark, folder, root):
     payments = [rows.payment(1, 1, "0.10")]
     data_dir = folder(members=[rows.member(1)], overdue_fines=[rows.fine(1)], payment_requests=payments)
     updating.record_repayments(spark, data_dir, root)
     assert following.stream_repayments(spark, data_dir, root).isEmpty()
-    with pytest.raises(VersionConflict, match="belongs to the stream"):
-        maintaining.assess_late_fees(spark, data_dir, root)
+    maintaining.assess_late_fees(spark, data_dir, root)
 
     maintaining.compact_database(spark, root)
     rows.deliver(data_dir, "payment_requests", [rows.payment(2, 1, "0.20")])
     assert column(following.stream_repayments(spark, data_dir, root), "payments") == [1]
+    updating.record_repayments(spark, data_dir, root)
     assert column(Store(spark, root).open().repayments, "repayment_id") == [1, 2]
 
 
@@ -182,7 +186,6 @@ def test_serving_picks_up_files_as_they_arrive(spark, folder, root):
 
 
 def test_feed_without_files_is_empty_and_a_missing_feed_is_an_error(spark, tmp_path, root):
-    rows.deliver(tmp_path, "members", [])
     with pytest.raises(FileNotFoundError):
         following.stream_desk_traffic(spark, str(tmp_path), root)
     for feed in FEEDS["stream_desk_traffic"]:
