@@ -28,7 +28,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def close_pairs(
     fingerprints: np.ndarray, starts: np.ndarray, stops: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In batches of bounded size, all ``(i, j)`` within ``radius`` bits of each other, for ``starts[i] <= j < stops[i]``."""
+    """In bounded batches, all ``(i, j)`` within ``radius`` bits of each other, for ``starts[i] <= j < stops[i]``."""
     planes, first_blocks = bit_planes(fingerprints), starts // 64
     block_counts = np.where(stops > starts, (stops - 1) // 64 - first_blocks + 1, 0)
     for part in bounded_ranges(bounds_of(block_counts), _BLOCKS_AT_ONCE):
@@ -65,7 +65,8 @@ def _within_radius(
         alive &= ~carry
         if (bit + 2) % _PLANES_BETWEEN_CHECKS == 0:
             kept = np.flatnonzero(alive)
-            left, queries, blocks, alive, counters = left[kept], queries[kept], blocks[kept], alive[kept], counters[:, kept]
+            left, queries, blocks, alive = left[kept], queries[kept], blocks[kept], alive[kept]
+            counters = counters[:, kept]
             if not len(kept):
                 break
     return left, alive

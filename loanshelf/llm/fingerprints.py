@@ -80,7 +80,8 @@ def _bucket_counts(data: bytes) -> np.ndarray:
         last, as_second, as_third = part[_LOOK_BACK:], part << 8, part << 16
         hashes = np.empty((len(_TRIPLETS), len(last)), np.uint32)
         for row, ((near, far), multiplier) in zip(hashes, _TRIPLETS):
-            np.multiply(last | as_second[_LOOK_BACK - near : -near] | as_third[_LOOK_BACK - far : -far], multiplier, row)
+            triplets = last | as_second[_LOOK_BACK - near : -near] | as_third[_LOOK_BACK - far : -far]
+            np.multiply(triplets, multiplier, out=row)
         counts += np.bincount(hashes.ravel() >> 32 - _BUCKET_BITS, minlength=_BUCKETS)
     return counts
 

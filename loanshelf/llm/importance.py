@@ -54,10 +54,10 @@ def fit(raw: DataFrame, target: DataFrame, buckets: int = 10_000) -> ImportanceM
 
 
 def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
-    """One row per document: ``doc_id``, ``log_weight``, its noisy ``priority``, its ``rank`` and whether it is ``kept``.
+    """One row per document: ``doc_id``, ``log_weight``, its noisy ``priority``, its ``rank`` and ``kept``.
 
     Exactly ``round(share * rows)`` are kept. The noise is a hash of the seed, id and text, so reruns and retries draw
-    the same sample. Ties go to the smaller id; a repeated row takes consecutive ranks. Ranking is by ranges, in parallel.
+    the same sample. Ties go to the smaller id; a repeated row takes consecutive ranks. Ranges are ranked in parallel.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 12) + 0.5) / 2.0**52
     weighted = docs.select(document_key().alias("key"), model.log_weight().alias("log_weight"))

@@ -22,8 +22,7 @@ from loanshelf.llm import (
 from loanshelf.llm.documents import doc_id
 from loanshelf.llm.tokenizing import ID_TYPE, TextEncoder, tokenizer_file
 from loanshelf.operators.joins import matching
-from loanshelf.sources.files import TemporaryFolder
-from loanshelf.sources.scratch import shared_folder
+from loanshelf.sources.scratch import temporary_folder
 
 SEQUENCE_TOKENS = 2048
 REPEAT_WINDOW_WORDS = 35
@@ -66,8 +65,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def token_file_index(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the corpus as token files, read them back, and list what they hold. Without ``output`` they are temporary."""
-    output = output or f"{TemporaryFolder(spark, shared_folder(spark))}/tokens"
+    """Write the corpus as token files, read them back and list them. Without ``output`` they are temporary."""
+    output = output or f"{temporary_folder(spark)}/tokens"
     encoder = TextEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
     token_files.write_token_files(read_documents(spark, data_dir), encoder, output)
     return token_files.read_token_files(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -63,7 +63,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, groups: int = 400, small_share
     """
     pieces = pieces.drop("sequence_id", "offset")
     # Written with their ids, the rows keep them when a task is run again.
-    rows = materialize(pieces.select("length", F.monotonically_increasing_id().alias("id"), whole_row(pieces).alias("row")))
+    row_id = F.monotonically_increasing_id().alias("id")
+    rows = materialize(pieces.select("length", row_id, whole_row(pieces).alias("row")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:

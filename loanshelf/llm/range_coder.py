@@ -202,7 +202,7 @@ def _with_carries(sums: np.ndarray) -> np.ndarray:
 def _decode_batch(blocks: Sequence[bytes]) -> list[np.ndarray]:
     checksums, lengths, alphabets, coded = zip(*map(_unframe, blocks))
     symbols = _decode_symbols(coded, max(lengths), np.array([len(alphabet) for alphabet in alphabets])).T.copy()
-    decoded = [alphabet.take(row[:length] - 1, mode="clip") for alphabet, row, length in zip(alphabets, symbols, lengths)]
+    decoded = [ids.take(row[:length] - 1, mode="clip") for ids, row, length in zip(alphabets, symbols, lengths)]
     if tuple(map(zlib.crc32, decoded)) != checksums:
         raise CorruptBlock("the decoded ids don't match their checksum")
     return decoded

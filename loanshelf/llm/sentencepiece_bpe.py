@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.llm.documents import doc_id, ids_and_texts
-from loanshelf.llm.ragged import binary_array, bounds_of, flat_bytes, owners, ranges, run_starts
+from loanshelf.llm.ragged import binary_array, bounds_of, flat_bytes, owners, run_starts
 from loanshelf.llm.sentencepiece_files import Kind, read_pieces
 from loanshelf.llm.tokenizing import ID_TYPE, Encoded, WordMemo
 from loanshelf.llm.workers import SLICE_BYTES, bounded_ranges, map_texts, ship_package

@@ -44,7 +44,7 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     return apply_to_text(text, partial(_fingerprints, shingle_words=shingle_words), "long")
 
 
-def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, slice_size: int = 2048) -> DataFrame:
+def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint``, and the smallest id reachable over links, ``component_id``.
 
     Fingerprints link if at most ``max_distance`` bits differ; all texts without words link to each other. The
@@ -54,7 +54,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
         docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
     )
     distinct = materialize(fingerprinted.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    components = connected_components(spanning_links(distinct, max_distance, slice_size))
+    components = connected_components(spanning_links(distinct, max_distance))
     grouped = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )

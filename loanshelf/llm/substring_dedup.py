@@ -89,7 +89,8 @@ def find_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -
 def remove_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``, and without the documents that lose all their words."""
     left = find_repeats(docs, window, sizing).where("n_removed = 0 OR n_removed < n_words")
-    return left.select([F.col("text") if name == "text" else F.col("document")[name].alias(name) for name in docs.columns])
+    columns = (F.col("text") if name == "text" else F.col("document")[name] for name in docs.columns)
+    return left.select(*columns).toDF(*docs.columns)
 
 
 def _single_windows(runs: DataFrame, window: int, sizing: Sizing) -> DataFrame:
@@ -113,7 +114,8 @@ def _single_windows(runs: DataFrame, window: int, sizing: Sizing) -> DataFrame:
     routed = _cut_runs(doubtful, F.when(is_crowded, 1).otherwise(F.col("n_windows")), window).withColumn(
         "route", F.when(is_crowded, F.xxhash64("words")).otherwise(F.col("anchor"))
     )
-    near_a_single = routed.withColumn("singles", F.count("place").over(Window.partitionBy("route"))).where("singles > 0")
+    singles = F.count("place").over(Window.partitionBy("route"))
+    near_a_single = routed.withColumn("singles", singles).where("singles > 0")
     windows = _cut_runs(near_a_single, F.lit(1), window).groupBy("route", "words").agg(place_if_single)
     return windows.where(F.col("place").isNotNull()).select(
         F.shiftright("place", _WORD_BITS).alias("chunk"), F.col("place").bitwiseAND(2**_WORD_BITS - 1).alias("single")
@@ -183,7 +185,8 @@ class _Passes:
         counts = 1 + _unpack_flags(sketches["repeated"], np.diff(bounds))
         width, depth = self.sizing.sketch_width, self.sizing.sketch_depth
         is_suspect = merged_estimates(addresses.view("<u4"), counts, width, depth) > 1
-        flagged = sketches.select(["chunk", "shard"]).append_column("suspected", _pack_flags(is_suspect, np.diff(bounds)))
+        flags = _pack_flags(is_suspect, np.diff(bounds))
+        flagged = sketches.select(["chunk", "shard"]).append_column("suspected", flags)
         return flagged.filter(np.logical_or.reduceat(is_suspect, bounds[:-1]))
 
     def suspect_runs(self, rows: pa.Table, estimates: pa.Table) -> pa.Table:

@@ -1,7 +1,7 @@
 """A corpus as compressed token ids on disk.
 
 The files are Parquet, so Spark commits them atomically to any store and a retried task leaves no trace. Each row is a
-*segment*: the ids of about a megabyte of whole documents, as ``range_coder`` blocks, with the documents' ids and lengths.
+*segment*: the ids of about a megabyte of whole documents, as ``range_coder`` blocks, with each one's id and length.
 Ordered by ``shard`` and ``position`` (the number of ids before it in its shard), the segments make up the corpus.
 """
 

@@ -1,6 +1,6 @@
 """Token ids for batches of texts, encoding each distinct word once.
 
-Ids travel through Spark as one binary per row, of little-endian unsigned 32-bit integers: ``np.frombuffer(ids, "<u4")``.
+Spark holds ids as one binary per row, of little-endian unsigned 32-bit integers: ``np.frombuffer(ids, "<u4")``.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ class WordMemo:
         self._pool, self._used = np.empty(_IDS_PER_SLOT << slot_bits, ID_TYPE), 0
 
     def encode(self, data: np.ndarray, text_bounds: np.ndarray, starts_word: np.ndarray) -> Encoded:
-        """The ids of the texts in ``data`` and their bounds. ``starts_word`` marks the bytes where a text may be cut."""
+        """The ids of the texts in ``data`` and their bounds. ``starts_word`` marks where a text may be cut."""
         is_bound = np.append(starts_word, False)
         is_bound[text_bounds] = True
         word_bounds, padded = np.flatnonzero(is_bound), np.append(data, np.zeros(8 * _KEY_PARTS, np.uint8))
@@ -69,7 +69,8 @@ class WordMemo:
             self._slots[:], self._used = 0, 0
         lengths = np.diff(bounds)
         # No byte of UTF-8 is 0xFF. So inverted bytes, filled up with zeros, tell a word from all others and from none.
-        keys = [leading_bytes(data[8 * part :], bounds[:-1], lengths - 8 * part, invert=True) for part in range(_KEY_PARTS)]
+        offsets = range(0, 8 * _KEY_PARTS, 8)
+        keys = [leading_bytes(data[offset:], bounds[:-1], lengths - offset, invert=True) for offset in offsets]
         slot = (reduce(lambda mixed, key: (mixed + key) * GOLDEN, keys, 0) >> 64 - self._slot_bits).view(np.int64)
         *held, places = self._slots.take(slot, axis=0).T
         differences = reduce(np.bitwise_or, map(np.bitwise_xor, held, keys))

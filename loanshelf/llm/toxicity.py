@@ -91,7 +91,8 @@ def _sample(docs: DataFrame, ids: DataFrame, size: int, is_positive: bool) -> Da
     """One ``text`` for each of at most ``size`` of the ids. Only these are broadcast, and only their texts shuffled."""
     chosen = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     texts = attach(ids_and_texts(docs), F.broadcast(chosen), "doc_id", how="left_semi")
-    return texts.groupBy("doc_id").agg(F.max("text").alias("text")).select("text", F.lit(is_positive).alias("is_positive"))
+    one_each = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return one_each.select("text", F.lit(is_positive).alias("is_positive"))
 
 
 def _telling_features(

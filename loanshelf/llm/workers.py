@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from loanshelf.llm.documents import clean_text
 from loanshelf.llm.ragged import flat_bytes
-from loanshelf.sources.files import TemporaryFolder
-from loanshelf.sources.scratch import shared_folder
+from loanshelf.sources.scratch import temporary_folder
 
 # Working arrays take some tens of bytes per byte of text, which keeps a Python worker near 200 MB.
 SLICE_BYTES = 1 << 20
@@ -38,8 +37,7 @@ def _ship_once(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
-    target = TemporaryFolder(spark, shared_folder(spark)) / f"{package.name}-{uuid4().hex}.zip"
+    target = temporary_folder(SparkSession.active()) / f"{package.name}-{uuid4().hex}.zip"
     target.create_bytes(content.getvalue())
     context.addPyFile(str(target))
 

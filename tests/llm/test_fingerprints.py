@@ -47,7 +47,7 @@ def test_difference_is_symmetric_bounded_and_null_for_anything_but_digests(spark
 
 @pytest.mark.parametrize("kept", [slice(None, None), slice(100, None)], ids=["appended", "shifted"])
 def test_edited_copy_is_more_alike_than_another_text_of_its_length(spark, sample, kept):
-    texts = sorted({text.encode() for _, text in sample_rows(sample) if len(text) > 600}, key=lambda text: (len(text), text))
+    texts = sorted(sorted({text.encode() for _, text in sample_rows(sample) if len(text) > 600}), key=len)
     triples = [(text, text[kept] + other[:100], other) for text, other in zip(texts, texts[7:])]
     digests = spark.createDataFrame([[digest(text).hex() for text in triple] for triple in triples], ["a", "b", "c"])
     assert digests.where(likeness("a", "b") > likeness("a", "c")).count() >= 0.98 * len(triples)

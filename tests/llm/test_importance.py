@@ -9,7 +9,8 @@ from tests.llm.corpus import odd_rows, rows_of, table
 
 def test_weight_is_the_ratio_of_the_two_likelihoods(spark):
     raw, target = table(spark, [(1, "Good " * 100_000), (2, "bad " * 300_000)]), table(spark, [(1, "good " * 10**6)])
-    weights = dict(rows_of(table(spark, [(1, "good GOOD"), (2, "bad")]).select("doc_id", fit(raw, target).log_weight())))
+    docs = table(spark, [(1, "good GOOD"), (2, "bad")])
+    weights = dict(rows_of(docs.select("doc_id", fit(raw, target).log_weight())))
     # Two unigrams and a bigram, each four times as likely in the target.
     assert weights[1] == pytest.approx(3 * np.log(4), rel=0.02) and weights[2] < -4
 

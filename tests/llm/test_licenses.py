@@ -36,7 +36,7 @@ def test_expressions_follow_precedence(expression, postfix, restriction, binding
     assert (terms.restriction, terms.licenses) == (pytest.approx(restriction), binding)
 
 
-@pytest.mark.parametrize("expression", ["", "()", "AND MIT", "MIT OR", "(MIT", "(MIT OR ISC) WITH x", "a WITH b WITH c"])
+@pytest.mark.parametrize("expression", ["", "()", "AND MIT", "MIT OR", "(MIT", "(a OR b) WITH c", "a WITH b WITH c"])
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(ValueError):
         evaluate(to_postfix(expression))
@@ -49,7 +49,8 @@ def test_notices_and_tags(spark):
 
 def test_every_place_counts_to_the_end_of_a_text_but_not_into_the_next(spark):
     rows = [(1, f"cc by cc cc by {prose(1, 300_000)} cc-by cc"), (2, "by all rights"), (3, "reserved")]
-    found = rows_of(scan_licenses(table(spark, rows).coalesce(1).orderBy("doc_id")), "doc_id", "n_words", "notices.word")
+    neighbours = table(spark, rows).coalesce(1).orderBy("doc_id")
+    found = rows_of(scan_licenses(neighbours), "doc_id", "n_words", "notices.word")
     assert found == [(1, 300_008, [0, 3, 300_005]), (2, 3, []), (3, 1, [])]
 
 

@@ -30,7 +30,7 @@ def test_random_texts_and_long_words_equal_the_library(path, library):
     dice = random.Random(1)
     texts = ["".join(dice.choices(PIECES, k=dice.randint(0, 30))) for _ in range(20_000)]
     texts += ["".join(dice.choices(PIECES, k=dice.randint(1, 3))) * dice.randint(2, 40) for _ in range(3_000)]
-    texts += [before + " " * count + after for count in range(120) for before in ("", "a") for after in ("", "the", "\n")]
+    texts += [head + " " * count + tail for count in range(120) for head in ("", "a") for tail in ("", "the", "\n")]
     texts += [" " * 200_000, "a" * 200_000, prose(1, 4_000).replace(" ", "")]
     ids, bounds = load_model(path.read_bytes()).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library.encode(texts)

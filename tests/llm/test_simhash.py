@@ -46,7 +46,8 @@ def test_cutting_crowded_buckets_loses_no_link(spark, slice_size):
     groups = {}
     for node, component in rows_of(connected_components(spanning_links(distinct, 4, slice_size))):
         groups.setdefault(component, set()).add(node % 2**64)
-    assert set(map(frozenset, groups.values())) == {group for group in brute_force.components(values, 4) if len(group) > 1}
+    expected = {group for group in brute_force.components(values, 4) if len(group) > 1}
+    assert set(map(frozenset, groups.values())) == expected
 
 
 def test_odd_rows_equal_brute_force(spark):
@@ -57,7 +58,7 @@ def test_odd_rows_equal_brute_force(spark):
 
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id") == ordered((key,) for key in [1, None, None, 4, 5, 5, -6, 2**62, 7, 8])
+    assert rows_of(kept, "doc_id") == ordered((key,) for key in [1, None, None, 4, 5, 5, -6, 2**62, 7, 8, 11])
 
 
 def test_no_rows(spark):

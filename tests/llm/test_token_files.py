@@ -55,10 +55,12 @@ def test_any_damaged_byte_is_noticed():
 
 def test_odd_rows_come_back_in_order(spark, encoder, root):
     write_token_files(table(spark, odd_rows(), clashing=True), encoder, root)
-    starts, sizes, doc_ids, ids = zip(*sorted(rows_of(read_token_files(spark, root), "start", "n_tokens", "doc_id", "ids")))
+    found = rows_of(read_token_files(spark, root), "start", "n_tokens", "doc_id", "ids")
+    starts, sizes, doc_ids, ids = zip(*sorted(found))
     assert starts == tuple(accumulate(sizes[:-1], initial=0))
     assert list(doc_ids) == sorted(doc_ids, key=nulls_last)
-    assert ordered(zip(doc_ids, ids)) == ordered((key, packed(token_ids(TOKENIZER, text, 2))) for key, text in odd_rows())
+    expected = [(key, packed(token_ids(TOKENIZER, text, 2))) for key, text in odd_rows()]
+    assert ordered(zip(doc_ids, ids)) == ordered(expected)
 
 
 def test_damaged_file_fails_the_job(spark, encoder, tmp_path):
