@@ -1,9 +1,9 @@
-"""Training a linear classifier from positive and unlabelled examples.
+"""Training a classifier from positive and unlabelled examples.
 
 Unlabelled data is a mixture: a share ``prior`` of positives, and negatives. So the loss on negatives is estimated as
 the loss of calling all unlabelled examples negative, less ``prior`` times that loss on the known positives. A flexible
 model can drive this difference below zero by memorising. Following Kiryo, Niu, du Plessis and Sugiyama,
-"Positive-unlabeled learning with non-negative risk estimator" (2017), training then steps back up instead.
+"Positive-unlabeled learning with non-negative risk estimator" (2017), it is cut off at zero.
 """
 
 from __future__ import annotations
@@ -13,21 +13,29 @@ from typing import NamedTuple
 import numpy as np
 
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
+# Adam alone would move all weights equally fast. With this share of a common scale, common features get there first.
+_SHARED_SCALE = 0.1
 
 
-class SparseRows(NamedTuple):
-    """A matrix of the given ``shape``, as the ``rows``, ``columns`` and ``values`` of its entries."""
+class Examples(NamedTuple):
+    """``shape[0]`` examples over ``shape[1]`` features. An example has parts, and is as positive as its worst part.
 
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    shape: tuple[int, int]
+    Each entry gives the ``value`` of a ``feature`` in a ``part``; ``owner`` is the example of each part.
+    """
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0]).astype(float)
+    part: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+    owner: np.ndarray
+    shape: tuple[int, int]
 
-    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * per_row[self.rows], self.shape[1]).astype(float)
+    def margins(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each example the highest weighted sum in a part, or zero; and for each part its share in that."""
+        of_parts = np.bincount(self.part, self.value * weights[self.feature], len(self.owner))
+        highest = np.zeros(self.shape[0])
+        np.maximum.at(highest, self.owner, of_parts)
+        decides = of_parts == highest[self.owner]
+        return highest, decides / np.bincount(self.owner, decides)[self.owner]
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -35,32 +43,35 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def non_negative_risk(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
-    """The risk under the sigmoid loss, and for each margin the slope that training should descend."""
+    """The risk under the sigmoid loss, and its slope in each margin."""
     positive_share, unlabelled_share = is_positive * prior / is_positive.sum(), ~is_positive / (~is_positive).sum()
     scores = sigmoid(margins)
-    slopes = scores * (1 - scores)
-    missed_positives, accepted_negatives = positive_share @ (1 - scores), (unlabelled_share - positive_share) @ scores
-    if accepted_negatives < 0:
-        return missed_positives, (positive_share - unlabelled_share) * slopes
-    return missed_positives + accepted_negatives, (unlabelled_share - 2 * positive_share) * slopes
+    negative_share = unlabelled_share - positive_share
+    missed_positives, accepted_negatives = positive_share @ (1 - scores), max(negative_share @ scores, 0)
+    slopes = (negative_share * (accepted_negatives > 0) - positive_share) * scores * (1 - scores)
+    return missed_positives + accepted_negatives, slopes
 
 
 def fit(
-    examples: SparseRows, is_positive: np.ndarray, prior: float, sparsity: float, steps: int = 300, rate: float = 0.1
+    examples: Examples, is_positive: np.ndarray, prior: float, penalty: float, steps: int = 200, rate: float = 0.2
 ) -> tuple[np.ndarray, float]:
     """Weights and a bias, found by Adam. Both kinds of example must be present.
 
-    The weights are kept non-negative, so a feature can only count towards the positive class. A weight of one has to
-    be worth ``sparsity`` positive examples.
+    The weights are kept non-negative, so a feature can only count towards the positive class. ``penalty`` is the
+    strength of an elastic net on them, in units of one missed positive example.
     """
     parameters = np.append(np.zeros(examples.shape[1]), np.log(prior / (1 - prior)))
-    momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
-    penalty = sparsity * prior / is_positive.sum()
+    weights, momentum, squares = parameters[:-1], np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
-        _, slopes = non_negative_risk(examples.times(parameters[:-1]) + parameters[-1], is_positive, prior)
-        gradient = np.append(examples.transposed_times(slopes) + penalty, slopes.sum())
+        margins, shares = examples.margins(weights)
+        _, slopes = non_negative_risk(margins + parameters[-1], is_positive, prior)
+        of_entries = (slopes[examples.owner] * shares)[examples.part] * examples.value
+        shrinkage = (1 + weights) * penalty * prior / is_positive.sum()
+        gradient = np.append(np.bincount(examples.feature, of_entries, len(weights)) + shrinkage, slopes.sum())
+
         momentum += (1 - _MOMENTUM) * (gradient - momentum)
-        scale += (1 - _SCALE_MOMENTUM) * (gradient**2 - scale)
-        parameters -= rate * momentum / (1 - _MOMENTUM**step) / (np.sqrt(scale / (1 - _SCALE_MOMENTUM**step)) + 1e-12)
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])
+        squares += (1 - _SCALE_MOMENTUM) * (gradient**2 - squares)
+        scale = np.sqrt(squares / (1 - _SCALE_MOMENTUM**step))
+        parameters -= rate * momentum / (1 - _MOMENTUM**step) / (scale + _SHARED_SCALE * scale[:-1].max() + 1e-12)
+        np.maximum(weights, 0, out=weights)
+    return weights, float(parameters[-1])

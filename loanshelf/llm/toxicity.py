@@ -2,7 +2,8 @@
 
 No document is ever taken to be clean. The features are words and their first few letters, which lets a word that was
 seen stand in for its other forms. Spark samples the examples and picks the features that are clearly more common among
-the toxic ones; ``positive_unlabelled`` weighs them. Scoring is a single pass without a shuffle.
+the toxic ones; ``positive_unlabelled`` weighs them. A text is as toxic as its worst passage, so length neither hides
+an insult nor adds up chance words. Scoring is a single pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,18 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanshelf.llm.documents import doc_id, ids_and_texts
-from loanshelf.llm.positive_unlabelled import SparseRows, fit, sigmoid
+from loanshelf.llm.positive_unlabelled import Examples, fit, sigmoid
 from loanshelf.llm.ragged import owners, run_starts
 from loanshelf.llm.words import NOT_ALPHANUMERIC, Words, scramble
 from loanshelf.llm.workers import apply_to_text, map_texts
 from loanshelf.operators.joins import attach
 from loanshelf.sources.scratch import materialize, scratch_scope
 
+_PASSAGE_WORDS = 128
 _STEM_BYTES = (4, 5, 6, 7)
 # A feature is a candidate if at least this share of the documents that have it are estimated to be toxic, and if the
 # log-likelihood ratio against its being there by chance is this high.
 _LEAST_PRECISION, _LEAST_EVIDENCE = 0.5, 3.0
-_SPARSITY = 0.002
+_PENALTY = 0.002
+# Too low a prior pays the model for rejecting toxic texts, while the non-negative risk forgives a slightly high one.
+_PRIOR_MARGIN = 1.15
 _EXTREME_PRIOR = 1e-4
 
 
@@ -45,7 +49,8 @@ class ToxicityModel:
         return apply_to_text(text, self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(_feature_values(texts, self.features).times(self.weights) + self.bias))
+        margins, _ = _passages(texts, self.features).margins(self.weights)
+        return pa.array(sigmoid(margins + self.bias))
 
 
 def train(
@@ -55,36 +60,45 @@ def train(
     max_confirmed: int = 5_000,
     max_unlabelled: int = 25_000,
     max_features: int = 4_096,
-    max_entries: int = 4_000_000,
+    max_occurrences: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, and from all ``docs`` as unlabelled text.
 
     ``prior`` is the share of ``docs`` believed to be toxic. The fit uses a repeatable random sample of at most
     ``max_confirmed`` and ``max_unlabelled`` whole documents, and the best ``max_features`` features, or as many of them
-    as occur ``max_entries`` times in all. That bounds what is collected. Without confirmed documents or any telling
+    as occur ``max_occurrences`` times in all. That bounds what is collected. Without confirmed documents or any telling
     feature, every text scores the prior.
     """
     prior = float(np.clip(prior, _EXTREME_PRIOR, 1 - _EXTREME_PRIOR))
     ids = docs.select(doc_id())
     positives = _sample(docs, ids.join(confirmed.select(doc_id()), "doc_id", "left_semi"), max_confirmed, True)
     with scratch_scope(docs.sparkSession):
-        examples = positives.union(_sample(docs, ids, max_unlabelled, False))
-        examples = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
-        numbered = examples.select("example", "is_positive").toArrow().sort_by("example")
-        numbers, is_positive = (column.to_numpy() for column in numbered.columns)
-        features = _telling_features(examples, is_positive, prior, max_features, max_entries)
+        sample = materialize(positives.union(_sample(docs, ids, max_unlabelled, False)))
+        listed = sample.select("example", "is_positive").toArrow().sort_by("example")
+        keys, is_positive = (column.to_numpy() for column in listed.columns)
+        features = _telling_features(sample, is_positive, prior, max_features, max_occurrences)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
+        examples = _collect_examples(sample, keys, features)
+    weights, bias = fit(examples, is_positive, min(_PRIOR_MARGIN * prior, 1 - _EXTREME_PRIOR), _PENALTY)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
-        def entries_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows, columns, values, _ = _feature_values(batch["text"], features)
-            return pa.record_batch({"example": batch["example"].take(rows), "feature": columns, "value": values})
 
-        entries = map_texts(examples, entries_of, "example long, feature long, value double").toArrow()
-    example, feature, value = (column.to_numpy() for column in entries.columns)
-    matrix = SparseRows(np.searchsorted(numbers, example), feature, value, (len(numbers), len(features)))
-    weights, bias = fit(matrix, is_positive, prior, _SPARSITY)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+def _collect_examples(sample: DataFrame, keys: np.ndarray, features: np.ndarray) -> Examples:
+    """The feature values of the sample's passages, sorted so that the fit doesn't depend on partitioning."""
+
+    def entries_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        part, feature, value, owner, _ = _passages(batch["text"], features)
+        passage = part - np.searchsorted(owner, owner[part])
+        return pa.record_batch([batch["example"].take(owner[part]), passage, feature, value], [*order, "value"])
+
+    order = ["example", "passage", "feature"]
+    entries = map_texts(sample, entries_of, "example long, passage long, feature long, value double").toArrow()
+    entries = entries.sort_by([(name, "ascending") for name in order])
+    example, passage, feature, value = (column.to_numpy() for column in entries.columns)
+    opens_part = run_starts(example, passage)
+    owner = np.searchsorted(keys, example[opens_part])
+    return Examples(np.cumsum(opens_part) - 1, feature, value, owner, (len(keys), len(features)))
 
 
 def _sample(docs: DataFrame, ids: DataFrame, size: int, is_positive: bool) -> DataFrame:
@@ -92,52 +106,56 @@ def _sample(docs: DataFrame, ids: DataFrame, size: int, is_positive: bool) -> Da
     chosen = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     texts = attach(ids_and_texts(docs), F.broadcast(chosen), "doc_id", how="left_semi")
     one_each = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
-    return one_each.select("text", F.lit(is_positive).alias("is_positive"))
+    role = F.lit(is_positive).alias("is_positive")
+    return one_each.select(F.xxhash64(role, "doc_id").alias("example"), role, "text")
 
 
 def _telling_features(
-    examples: DataFrame, is_positive: np.ndarray, prior: float, max_features: int, max_entries: int
+    sample: DataFrame, is_positive: np.ndarray, prior: float, max_features: int, max_occurrences: int
 ) -> np.ndarray:
     positives, unlabelled = int(is_positive.sum()), int((~is_positive).sum())
     if not positives or not unlabelled:
         return np.zeros(0, np.int64)
-    counts = map_texts(examples, _count_documents, "feature long, in_positives long, in_all long")
-    totals = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("in_positives", "in_all")))
+    counts = map_texts(sample, _count_documents, "feature long, in_positives long, in_all long, occurrences long")
+    totals = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     in_positives = F.col("in_positives")
     positive_rate, unlabelled_rate = in_positives / positives, (F.col("in_all") - in_positives) / unlabelled
     lift = positive_rate / F.greatest(unlabelled_rate, prior * positive_rate)
     evidence = in_positives * (F.log(lift) - 1 + F.try_divide(F.lit(1), lift))
     candidates = totals.where((lift > max(1, _LEAST_PRECISION / prior)) & (evidence >= _LEAST_EVIDENCE))
     best = candidates.orderBy(evidence.desc(), "feature").limit(max_features).toArrow()
-    return best["feature"].to_numpy()[np.cumsum(best["in_all"].to_numpy()) <= max_entries]
+    return best["feature"].to_numpy()[np.cumsum(best["occurrences"].to_numpy()) <= max_occurrences]
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hash of every occurrence of a feature, and the number of words in each text."""
+    """The word and the hash of every occurrence of a feature, and the bounds that group the words by text."""
     words = Words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
-    text, lengths = owners(words.bounds), words.ends - words.starts
-    places, hashes = [text], [words.hashes()]
+    places, hashes = [np.arange(len(words))], [words.hashes()]
     for size in _STEM_BYTES:
-        places.append(text[lengths >= size])
-        hashes.append(scramble(words.stems(size)[lengths >= size]))
-    return np.concatenate(places), np.concatenate(hashes).view(np.int64), words.counts
+        places.append(np.flatnonzero(words.ends - words.starts >= size))
+        hashes.append(scramble(words.stems(size)[places[-1]]))
+    return np.concatenate(places), np.concatenate(hashes).view(np.int64), words.bounds
 
 
 def _count_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
-    text, hashes, _ = _occurrences(batch["text"])
-    feature, features = pd.factorize(hashes)
-    pairs = np.sort(feature * len(batch) + text)
+    word, hashes, bounds = _occurrences(batch["text"])
+    occurring, features = pd.factorize(hashes)
+    pairs = np.sort(occurring * len(batch) + owners(bounds)[word])
     feature, text = np.divmod(pairs[run_starts(pairs)], len(batch))
     is_positive = batch["is_positive"].to_numpy(zero_copy_only=False)[text]
-    in_positives = np.bincount(feature[is_positive], minlength=len(features))
-    return pa.record_batch({"feature": features, "in_positives": in_positives, "in_all": np.bincount(feature)})
-
-
-def _feature_values(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    """Damped counts, damped again for long texts, where a word is more likely to turn up by chance."""
-    text, hashes, word_counts = _occurrences(texts)
-    column = pd.Index(features).get_indexer(hashes)
-    cells, counts = np.unique(text[column >= 0] << 32 | column[column >= 0], return_counts=True)
-    rows, columns = cells >> 32, cells & 0xFFFFFFFF
-    values = np.log2(1 + counts) / (1 + word_counts[rows] / 200) ** 0.25
-    return SparseRows(rows, columns, values, (len(texts), len(features)))
+    counted = {"in_positives": feature[is_positive], "in_all": feature, "occurrences": occurring}
+    counts = {name: np.bincount(values, minlength=len(features)) for name, values in counted.items()}
+    return pa.record_batch({"feature": features, **counts})
+
+
+def _passages(texts: pa.Array, features: np.ndarray) -> Examples:
+    """Damped counts of the features in the passages that have any. Passages overlap by half."""
+    word, hashes, bounds = _occurrences(texts)
+    feature = pd.Index(features).get_indexer(hashes)
+    word, feature = word[feature >= 0], feature[feature >= 0]
+    text = np.searchsorted(bounds, word, "right") - 1
+    half = text << 32 | (word - bounds[text]) // (_PASSAGE_WORDS // 2)
+    passages, part = np.unique(np.concatenate([half, half + 1]), return_inverse=True)
+    entries, counts = np.unique(part << 32 | np.tile(feature, 2), return_counts=True)
+    shape = len(texts), len(features)
+    return Examples(entries >> 32, entries & 0xFFFFFFFF, np.log2(1 + counts), passages >> 32, shape)

@@ -22,9 +22,9 @@ def test_risk_is_corrected_by_the_prior_and_never_negative():
     is_positive = np.array([True, False, False, False, False])
     assert non_negative_risk(np.array([30.0, 30, -30, -30, -30]), is_positive, 0.25)[0] == pytest.approx(0, abs=1e-9)
     assert non_negative_risk(np.array([30.0, 30, 30, -30, -30]), is_positive, 0.25)[0] == pytest.approx(0.25)
-    # Rejecting every unlabelled example would score below zero. Training is sent the other way instead.
+    # Rejecting every unlabelled example would score below zero. That gains nothing, so training stops pushing.
     risk, slopes = non_negative_risk(np.array([5.0, -5, -5, -5, -5]), is_positive, 0.25)
-    assert risk >= 0 and (slopes[1:] < 0).all()
+    assert risk >= 0 and not slopes[1:].any() and slopes[0] < 0
 
 
 def test_toxic_documents_among_the_unlabelled_are_found(spark):
@@ -36,7 +36,7 @@ def test_toxic_documents_among_the_unlabelled_are_found(spark):
     assert {key for key, score in scores if score >= 0.7} == set(range(100, 900, 5))
     assert len(scores) == len(rows) + len(odd_rows()) and all(0 <= score <= 1 for _, score in scores)
 
-    at_the_very_end = table(spark, [(1, f"{prose(1, 5_000)} {' '.join(map(insulting, range(5))).upper()}")])
+    at_the_very_end = table(spark, [(1, f"{prose(1, 5_000)} {insulting(1).upper()}")])
     assert at_the_very_end.select(model.score()).first()[0] >= 0.7
 
 
