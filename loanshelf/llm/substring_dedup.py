@@ -28,8 +28,9 @@ from loanshelf.llm.documents import whole_row
 from loanshelf.llm.ragged import binary_array, bounds_of, flat_bytes, ranges, run_starts
 from loanshelf.llm.words import Words, gram_hashes
 from loanshelf.llm.workers import ship_package
+from loanshelf.sources.scratch import materialize
 
-_BYTES_PER_WORD = 6
+_BYTES_PER_WORD, _BYTES_PER_ROW = 6, 64
 _MAX_CROWDED_ANCHORS = 100_000
 # A place is a chunk's number above, and the number of a word in that chunk within, this many bits.
 _WORD_BITS = 32
@@ -67,13 +68,9 @@ def find_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -
         raise ValueError("a window has at least one word")
     spark = docs.sparkSession
     ship_package(spark)
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = spark.sparkContext.defaultParallelism
-    chunk_count = max(total_bytes // sizing.chunk_bytes, least)
-    passes = _Passes(window, max(total_bytes // _BYTES_PER_WORD // sizing.shard_windows, least), sizing)
-
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunk_count)).alias("chunk")
-    rows = docs.select(chunk, "text", whole_row(docs.drop("text")).alias("document"))
+    rows, total_bytes = _dealt_into_chunks(docs, sizing.chunk_bytes)
+    shards = max(total_bytes // _BYTES_PER_WORD // sizing.shard_windows, spark.sparkContext.defaultParallelism)
+    passes = _Passes(window, shards, sizing)
     chunks = rows.groupBy("chunk")
 
     def beside_chunks(news: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
@@ -93,6 +90,23 @@ def remove_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing())
     return left.select(*columns).toDF(*docs.columns)
 
 
+def _dealt_into_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
+    """Each document's ``chunk``, ``text`` and other columns, and the size of all of them.
+
+    A hash of id and text picks the chunk, so a retried task deals alike. If one row is repeated often enough to
+    overfill a chunk, the rows are first written with numbers that tell them apart.
+    """
+    lot = F.xxhash64("doc_id", "text").alias("lot")
+    rows = docs.select(lot, "text", whole_row(docs.drop("text")).alias("document"))
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW).alias("size")
+    lots = rows.groupBy("lot").agg(size, F.count("*").alias("copies"))
+    total, largest_repeat = lots.agg(F.zeroifnull(F.sum("size")), F.expr("max(IF(copies > 1, size, 0))")).collect()[0]
+    if total and largest_repeat > chunk_bytes:
+        rows = materialize(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+    count = max(total // chunk_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    return rows.select(F.pmod("lot", F.lit(count)).alias("chunk"), "text", "document"), total
+
+
 def _single_windows(runs: DataFrame, window: int, sizing: Sizing) -> DataFrame:
     """The ``chunk`` and first word (``single``) of each suspect whose words occur only once.
 

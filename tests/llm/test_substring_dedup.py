@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loanshelf.llm import jobs
 from loanshelf.llm.count_min import merged_estimates
@@ -65,6 +66,13 @@ def test_what_is_left_keeps_its_layout_and_its_columns(spark):
     assert spans[1] == [{"first_word": 1, "n_words": 3}] and spans[3] == []
 
 
+def test_row_that_fills_most_of_the_table_is_spread_over_tasks(spark):
+    docs = table(spark, [*[(1, prose(1, 40))] * 3_000, (2, prose(2, 40))])
+    found = find_repeats(docs, sizing=Sizing(chunk_bytes=20_000)).withColumn("task", F.spark_partition_id())
+    tasks, removed = zip(*rows_of(found, "task", "n_removed"))
+    assert Counter(removed) == {40: 3_000, 0: 1} and max(Counter(tasks).values()) < 2_000
+
+
 def test_no_rows(spark):
     assert find_repeats(table(spark, [])).isEmpty()
 
