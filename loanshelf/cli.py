@@ -9,10 +9,11 @@ import signal
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
+from functools import partial
 from threading import Event
 from typing import get_args, get_origin
 
-from loanshelf.plans.registry import all_jobs
+from loanshelf.plans.registry import Jobs, all_jobs
 from loanshelf.session import build_session
 from loanshelf.streaming.service import serve
 
@@ -58,10 +59,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=_READERS.get(kind, kind), **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loanshelf", description="Run a job on a lending library's tables.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="loanshelf", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job, every=None)
@@ -76,18 +77,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, rows, pause = (options.pop(name) for name in ("job", "output", "show", "every"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("loanshelf").setLevel(logging.INFO)
 
-    spark = build_session()
+    run = partial(job, build_session(), options.pop("data_dir"), **options)
     if pause is not None:
         stop = Event()
         signal.signal(signal.SIGTERM, lambda *_: stop.set())
-        serve(lambda: job(spark, **options), stop, pause)
+        serve(run, stop, pause)
     elif output:
-        job(spark, **options).write.parquet(output)
+        run().write.parquet(output)
     else:
-        job(spark, **options).show(rows)
+        run().show(rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,16 +20,23 @@ from loanshelf.plans import (
     updating,
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _MODULES = (maintaining, updating, following, reporting, querying, auditing, predicting, exporting, extracting)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that return a DataFrame, by name."""
+def all_jobs() -> Jobs:
+    return jobs_in(*_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of some modules that take a session and return a DataFrame, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
         and inspect.get_annotations(function, eval_str=True)["return"] is DataFrame
     }
