@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanshelf.operators.joins import attach
+
+_MAX_BROADCAST_IDS = 4_000_000
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -29,6 +33,13 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(*(docs["`" + name.replace("`", "``") + "`"] for name in docs.columns))
 
 
+def documents_named(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``named``. Texts are shuffled only for very many ids."""
+    ids = named.select("doc_id").dropna().distinct()
+    is_small = named.count() <= _MAX_BROADCAST_IDS
+    return attach(docs, F.broadcast(ids) if is_small else ids, "doc_id", how="left_semi")
+
+
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``key`` (a ``document_key``) in ``keys``."""
     rows = docs.select(document_key().alias("key"), whole_row(docs).alias("row"))

@@ -19,9 +19,8 @@ from loanshelf.llm import (
     token_files,
     toxicity,
 )
-from loanshelf.llm.documents import doc_id
+from loanshelf.llm.documents import doc_id, documents_named
 from loanshelf.llm.tokenizing import ID_TYPE, TextEncoder, tokenizer_file
-from loanshelf.operators.joins import matching
 from loanshelf.sources.scratch import temporary_folder
 
 SEQUENCE_TOKENS = 2048
@@ -122,7 +121,7 @@ def quality_sample(spark: SparkSession, data_dir: str, share: float | None = Non
     is_good = F.col("quality").cast("int") == 1
     if share is None:
         share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
-    good = matching(docs, labels.where(is_good).select(doc_id()).dropna(), "doc_id")
+    good = documents_named(docs, labels.where(is_good))
     return importance.resample(docs, importance.fit(docs, good), share)
 
 
