@@ -84,10 +84,14 @@ def find_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -> DataFrame:
-    """``docs`` with the repeated passages cut out of ``text``, and without the documents that lose all their words."""
+    """``docs`` with the repeated passages cut out of ``text``, and without the documents that lose all their words.
+
+    A column ``n_chars`` is brought up to date in the rows that change.
+    """
+    new_length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": new_length}
     left = find_repeats(docs, window, sizing).where("n_removed = 0 OR n_removed < n_words")
-    columns = (F.col("text") if name == "text" else F.col("document")[name] for name in docs.columns)
-    return left.select(*columns).toDF(*docs.columns)
+    return left.select([changed.get(name, F.col("document")[name]) for name in docs.columns]).toDF(*docs.columns)
 
 
 def _dealt_into_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
