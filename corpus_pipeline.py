@@ -8,8 +8,8 @@ without rows passes through. ``sf_dir`` is the folder with ``documents.parquet``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from loanshelf.cli import main
 from loanshelf.llm import exact_dedup, jobs, packing, simhash, substring_dedup
 from loanshelf.sources.scratch import materialize
 
@@ -32,8 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The texts without the passages that occur twice, and their new lengths. A document that loses all words goes."""
-    cut = substring_dedup.remove_repeats(docs, jobs.REPEAT_WINDOW_WORDS)
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
+    return substring_dedup.remove_repeats(docs, jobs.REPEAT_WINDOW_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each result but the last is written to the shared folder and read back for the next stage."""
+    """Filter, deduplicate and pack the documents.
+
+    Each result but the last is written to the shared folder as Parquet, and read back for the next stage.
+    """
     docs = jobs.read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
