@@ -40,6 +40,7 @@ _READERS: dict[object, Callable[[str], object]] = {
     date: date.fromisoformat,
     Decimal: _amount,
     int | None: int,
+    float | None: float,
     str | None: str,
 }
 

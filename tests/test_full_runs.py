@@ -104,12 +104,12 @@ def test_long_chain_of_refusals_leaves_unrelated_requests_alone(spark, folder, r
         "member_requests": [*chain, *unrelated, *map(rows.registration, range(300, 400))],
     }
     judge, judged = members._judged_again, []
-    monkeypatch.setattr(members, "_judged_again", lambda verdicts: judged.append(verdicts) or judge(verdicts))
+    monkeypatch.setattr(members, "_judged_again", lambda verdicts: judged.append(verdicts.count()) or judge(verdicts))
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS_SETTING, "100")
     march_2023.replay_all_requests(session, folder(**tables), root)
     assert_saved(spark, root, Library(tables).in_call_order(tables))
-    assert [verdicts.count() for verdicts in judged] == [350] + [50] * 50
+    assert judged == [350] + [50] * 50
 
 
 def test_circulation_books_each_return_like_a_batch_of_its_own(spark, awkward, awkward_dir, root):
