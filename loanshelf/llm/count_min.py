@@ -1,23 +1,35 @@
 """A count-min sketch (Cormode and Muthukrishnan, 2005) that is merged from sparse partition sketches.
 
 One partition touches few of a sketch's cells, so its own sketch is held as a list: for each item the 32-bit *address*
-that fixes its cell in every row, and the count to add there. Merging adds all lists into one dense table.
+that fixes its cell in every row, and the count in those cells. Merging adds such lists into one dense table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 
 from loanshelf.llm.words import scramble
 
+MAX_COUNT = 255
+
+
+class CountMinSketch:
+    """``depth`` rows of ``width`` one-byte counters that stop at ``MAX_COUNT``. Up to that, no estimate is too low."""
+
+    def __init__(self, width: int, depth: int):
+        self._rows = np.zeros((depth, width), np.uint8)
+
+    def merge(self, addresses: np.ndarray, counts: np.ndarray) -> None:
+        """Add one partition sketch, or several given end to end."""
+        occurrences = np.repeat(addresses, counts)
+        for number, row in enumerate(self._rows):
+            cells, added = np.unique(self._cells(occurrences, number), return_counts=True)
+            row[cells] = np.minimum(row[cells] + added, MAX_COUNT)
+
+    def estimate(self, addresses: np.ndarray) -> np.ndarray:
+        return reduce(np.minimum, (row[self._cells(addresses, number)] for number, row in enumerate(self._rows)))
 
-def merged_estimates(addresses: np.ndarray, counts: np.ndarray, width: int, depth: int) -> np.ndarray:
-    """Merge the partition sketches, given end to end, and estimate each entry's count. No estimate is too low."""
-    estimates = np.full(len(addresses), np.iinfo(np.uint32).max, np.uint32)
-    counts = counts.astype(np.uint32)
-    for row in range(depth):
-        cells = (scramble(addresses.astype(np.uint64) | np.uint64(row << 32)) % np.uint64(width)).astype(np.intp)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, counts)
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
+    def _cells(self, addresses: np.ndarray, row: int) -> np.ndarray:
+        return (scramble(addresses.astype(np.uint64) | row << 32) % self._rows.shape[1]).astype(np.uint32)

@@ -14,7 +14,7 @@ Nothing is sent back for a confirmed repeat, so a passage in a third of all docu
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanshelf.llm.count_min import merged_estimates
+from loanshelf.llm.count_min import CountMinSketch
 from loanshelf.llm.documents import whole_row
 from loanshelf.llm.ragged import binary_array, bounds_of, flat_bytes, ranges, run_starts
 from loanshelf.llm.words import Words, gram_hashes
@@ -76,8 +76,11 @@ def find_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -
     def beside_chunks(news: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         return chunks.cogroup(news.groupBy("chunk")).applyInArrow(lambda left, right: step(left, right), schema)
 
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return passes.estimate(batches)
+
     sketches = chunks.applyInArrow(lambda table: passes.sketch(table), _SKETCH_SCHEMA)
-    estimates = sketches.groupBy("shard").applyInArrow(lambda table: passes.estimate(table), _ESTIMATE_SCHEMA)
+    estimates = sketches.groupBy("shard").applyInArrow(estimate, _ESTIMATE_SCHEMA)
     singles = _single_windows(beside_chunks(estimates, passes.suspect_runs, _RUN_SCHEMA), window, sizing)
     schema = StructType([rows.schema["document"], *StructType.fromDDL(_RESULT_SCHEMA)])
     return beside_chunks(estimates.unionByName(singles, allowMissingColumns=True), passes.remove, schema)
@@ -196,16 +199,28 @@ class _Passes:
             }
         )
 
-    def estimate(self, sketches: pa.Table) -> pa.Table:
-        """Merge one shard, and flag the suspects for each chunk that has any."""
-        addresses, byte_bounds = flat_bytes(sketches["addresses"])
-        bounds = byte_bounds // 4
-        counts = 1 + _unpack_flags(sketches["repeated"], np.diff(bounds))
-        width, depth = self.sizing.sketch_width, self.sizing.sketch_depth
-        is_suspect = merged_estimates(addresses.view("<u4"), counts, width, depth) > 1
-        flags = _pack_flags(is_suspect, np.diff(bounds))
-        flagged = sketches.select(["chunk", "shard"]).append_column("suspected", flags)
-        return flagged.filter(np.logical_or.reduceat(is_suspect, bounds[:-1]))
+    def estimate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Merge one shard, and flag the suspects for each chunk that has any.
+
+        Estimates only rise, so a chunk whose windows are all suspects is answered at once. A window that is in every
+        chunk therefore doesn't pile up in memory.
+        """
+        merged, waiting = CountMinSketch(self.sizing.sketch_width, self.sizing.sketch_depth), []
+
+        def answers(sketches: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+            addresses, bounds = _addresses(sketches)
+            is_suspect, sizes = merged.estimate(addresses) > 1, np.diff(bounds)
+            flagged = sketches.select(["chunk", "shard"]).append_column("suspected", _pack_flags(is_suspect, sizes))
+            return flagged, np.add.reduceat(is_suspect, bounds[:-1]) / sizes
+
+        for sketches in batches:
+            addresses, bounds = _addresses(sketches)
+            merged.merge(addresses, 1 + _unpack_flags(sketches["repeated"], np.diff(bounds)))
+            flagged, share_suspected = answers(sketches)
+            yield flagged.filter(share_suspected == 1)
+            waiting.append(sketches.filter(share_suspected < 1))
+        for flagged, share_suspected in map(answers, waiting):
+            yield flagged.filter(share_suspected > 0)
 
     def suspect_runs(self, rows: pa.Table, estimates: pa.Table) -> pa.Table:
         chunk = _Chunk(rows, self.window, self.shards)
@@ -259,6 +274,11 @@ def _without_spans(chunk: _Chunk, first: np.ndarray, stop: np.ndarray, span_boun
     return pa.array(texts, pa.binary()).view(pa.string())
 
 
+def _addresses(sketches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    data, byte_bounds = flat_bytes(sketches["addresses"])
+    return data.view("<u4"), byte_bounds // 4
+
+
 def _pack_flags(flags: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Lists of booleans, given end to end, as one binary each with a bit per value."""
     bounds = bounds_of((sizes + 7) // 8)
@@ -267,6 +287,6 @@ def _pack_flags(flags: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return binary_array(np.packbits(padded), bounds)
 
 
-def _unpack_flags(packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+def _unpack_flags(packed: pa.Array | pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
     data, bounds = flat_bytes(packed)
     return np.unpackbits(data)[ranges(8 * bounds[:-1], sizes)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanshelf.llm import jobs
-from loanshelf.llm.count_min import merged_estimates
+from loanshelf.llm.count_min import MAX_COUNT, CountMinSketch
 from loanshelf.llm.equivalent_sql import REPEATED_PASSAGES_SQL
 from loanshelf.llm.substring_dedup import Sizing, find_repeats, remove_repeats
 from tests.llm.brute_force import kept_words, words_of
@@ -31,10 +31,17 @@ def assert_equals_brute_force(spark, rows, window, sizing=Sizing(), clashing=Fal
 
 
 def test_sketch_never_underestimates_and_seldom_overestimates():
-    addresses = np.random.default_rng(1).integers(0, 30_000, 20_000).astype(np.uint32)
+    addresses = np.append(np.random.default_rng(1).integers(0, 30_000, 20_000), [7] * 1_024).astype(np.uint32)
     counts = Counter(addresses.tolist())
-    true_counts = np.array([counts[address] for address in addresses.tolist()])
-    narrow, wide = (merged_estimates(addresses, np.ones(20_000), width, 4) for width in (100, 160_000))
+    true_counts = np.minimum([counts[address] for address in addresses.tolist()], MAX_COUNT)
+
+    def estimates(width):
+        sketch = CountMinSketch(width, depth=4)
+        for partition in np.array_split(addresses, 7):
+            sketch.merge(*np.unique(partition, return_counts=True))
+        return sketch.estimate(addresses)
+
+    narrow, wide = estimates(100), estimates(160_000)
     assert (narrow >= true_counts).all() and (wide >= true_counts).all() and (wide > true_counts).mean() < 0.002
 
 
