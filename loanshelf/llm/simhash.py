@@ -2,8 +2,9 @@
 
 Documents with the same fingerprint are joined first. Then, as in Manku, Jain and Das Sarma (2007), the bits are cut
 into more parts than may differ, so that close fingerprints agree on some choice of whole parts and share a bucket.
-Buckets are compared by ``bit_slices``. A crowded bucket is cut into slices, and every two slices make a *tile* that
-any task can take, so no link is lost and no task grows with a bucket. Tasks return a spanning forest, not all pairs.
+A crowded bucket is divided again in the same way, by the bits it doesn't fix, so no link is lost and no bucket grows
+with the corpus. Buckets are then cut into a few slices, and every two slices make a *tile* that any task can compare by
+``bit_slices``. Tasks return a spanning forest, not all pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from loanshelf.llm.documents import document_key, keep_documents
 from loanshelf.llm.ragged import bounds_of, owners, ranges, run_starts
 from loanshelf.llm.words import Words
 from loanshelf.llm.workers import apply_to_text, ship_package
+from loanshelf.operators.frames import stack
 from loanshelf.operators.graphs import connected_components
 from loanshelf.operators.joins import attach
 from loanshelf.sources.scratch import materialize
@@ -31,6 +33,7 @@ _SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 _ENTRIES_PER_GROUP = 100_000
 _EXPECTED_BUCKET_SIZE = 512
+_MAX_SLICES = 8
 
 # A fingerprint's side in its tile: the first slice is compared with the second, and a lone slice with itself.
 _FIRST, _SECOND, _LONE = range(3)
@@ -77,27 +80,53 @@ def spanning_links(distinct: DataFrame, radius: int, slice_size: int = 2048) ->
         raise ValueError("the distance must be between 0 and 63 bits")
     spark = distinct.sparkSession
     ship_package(spark)
-    masks = F.explode(F.lit(bucket_masks(distinct.count(), radius).view(np.int64)))
-    entries = distinct.select("fingerprint", masks.alias("mask")).select(
-        "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
-    )
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    buckets = materialize(sizes.withColumn("slices", F.ceil(F.col("count") / slice_size)))
-    total = buckets.agg(F.sum(F.col("count") * F.col("slices"))).first()[0] or 0
-    groups = max(total // _ENTRIES_PER_GROUP, spark.sparkContext.defaultParallelism)
+    entries, tile_rows = _bucket_entries(distinct, radius, slice_size)
+    groups = max(tile_rows // _ENTRIES_PER_GROUP, spark.sparkContext.defaultParallelism)
 
     own, other = F.pmod(F.xxhash64("fingerprint"), "slices"), F.col("other")
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    tile = F.xxhash64("mask", "bits", F.least(own, other), F.greatest(own, other))
     side = F.when(own < other, _FIRST).when(own > other, _SECOND).otherwise(_LONE)
     return (
-        attach(entries, buckets, "bucket", how="inner")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .select(F.pmod(tile, F.lit(groups)).alias("group"), tile.alias("tile"), side.alias("side"), "fingerprint")
         .groupBy("group")
         .applyInArrow(lambda tiles: _link_tiles(tiles, radius), "source long, target long")
     )
 
 
+def _bucket_entries(distinct: DataFrame, radius: int, slice_size: int) -> tuple[DataFrame, int]:
+    """Each ``fingerprint`` with the ``mask``, ``bits`` and ``slices`` of every bucket it shares; and the tiles' rows.
+
+    The fingerprints are distinct, so a bucket stops being crowded before its mask runs out of free bits.
+    """
+    masks = F.explode(F.lit(bucket_masks(distinct.count(), radius).view(np.int64)))
+    entries, levels, tile_rows = distinct.select("fingerprint", masks.alias("mask")), [], 0
+    is_crowded = (F.col("slices") > _MAX_SLICES) & (F.bit_count("mask") < 64 - radius)
+    while True:
+        entries = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        sizes = entries.groupBy("mask", "bits").count().where("count > 1")
+        buckets = materialize(sizes.withColumn("slices", F.ceil(F.col("count") / slice_size)))
+        rows = dict(buckets.groupBy(is_crowded).agg(F.sum(F.col("count") * F.col("slices"))).collect())
+        levels.append(attach(entries, buckets.where(~is_crowded), "mask", "bits", how="inner"))
+        tile_rows += rows.get(False, 0)
+        if True not in rows:
+            return stack(levels), tile_rows
+        crowded = buckets.where(is_crowded).withColumn("finer", _finer_masks(F.col("mask"), radius + 1))
+        members = attach(entries, crowded, "mask", "bits", how="inner")
+        entries = materialize(members.select("fingerprint", F.explode("finer").alias("mask")).distinct())
+
+
+def _finer_masks(mask: Column, parts: int) -> Column:
+    """The mask extended by each of ``parts`` shares of its free bits."""
+    free = F.filter(F.lit(1 << np.arange(64)), lambda bit: bit.bitwiseAND(mask) == 0)
+
+    def extended(part: Column) -> Column:
+        share = F.filter(free, lambda _, index: index % parts == part)
+        return F.aggregate(share, mask, lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), extended)
+
+
 def bucket_masks(count: int, radius: int) -> np.ndarray:
     """Masks such that any two fingerprints within ``radius`` agree under one. More fingerprints get longer masks."""
     parts = radius + 1

@@ -4,8 +4,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from loanshelf.llm import jobs
+from loanshelf.llm import jobs, simhash
 from loanshelf.llm.bit_slices import close_pairs
 from loanshelf.llm.simhash import bucket_masks, drop_near_copies, find_near_copies, spanning_links
 from loanshelf.operators.graphs import connected_components
@@ -50,6 +51,13 @@ def test_cutting_crowded_buckets_loses_no_link(spark, slice_size):
     assert set(map(frozenset, groups.values())) == expected
 
 
+def test_bucket_that_holds_everything_is_divided_instead_of_compared_whole(spark):
+    shared = int(bucket_masks(0, 4).view(np.int64)[0])
+    distinct = spark.range(6_000).select(F.xxhash64("id").bitwiseOR(shared).alias("fingerprint"))
+    entries, tile_rows = simhash._bucket_entries(distinct, 4, slice_size=16)
+    assert entries.agg(F.max("count")).first()[0] < 100 and tile_rows < 10 * 6_000
+
+
 def test_odd_rows_equal_brute_force(spark):
     rows = [*odd_rows(), (None, prose(5, 30_000).upper() + " more"), (9, prose(5, 29_990)), (10, "ONE"), (11, "a b c")]
     docs, expected = table(spark, rows, clashing=True), brute_force.near_copies(rows)
