@@ -1,6 +1,6 @@
 """An adaptive context-mixing range coder for token ids, in independent, checksummed blocks.
 
-Coding is sequential within a block, so numpy advances a thousand or so blocks ("lanes") in step. No block depends on
+Coding is sequential within a block, so numpy advances a few thousand blocks ("lanes") in step. No block depends on
 its neighbours or on the batch it was coded in, and all arithmetic is in integers, so any machine decodes it alike.
 
 A block is, in little-endian order::
@@ -56,50 +56,41 @@ class _Mixer:
     A symbol's interval is as wide as all that the predictions give it together. The weights keep moving towards each
     prediction's share in the intervals of the symbols that came, which is online expectation-maximisation.
 
-    Tables have a row per symbol and a column per lane, so that the rows of frequent symbols stay in the processor's
-    cache. Symbol 0 stands for "no prediction".
+    Tables have a row per lane, and are indexed flat by *cell*. Symbol 0 stands for "no prediction".
     """
 
     def __init__(self, alphabet_sizes: np.ndarray):
-        lanes = len(alphabet_sizes)
-        self._lane, self._step = np.arange(lanes, dtype=np.int32), 0
-        self._counts = np.zeros((alphabet_sizes.max() + 2, lanes), np.int32)
-        self._order1 = np.zeros(self._counts.size, np.uint16)
-        self._order2 = np.zeros(lanes << _ORDER2_BITS, np.uint16)
+        lanes, width = len(alphabet_sizes), int(alphabet_sizes.max()) + 2
+        self._rows, self._order2_rows = np.arange(lanes) * width, np.arange(lanes) << _ORDER2_BITS
+        self._counts = np.zeros((lanes, width), np.uint16)
+        self._order1, self._order2 = np.zeros(lanes * width, np.uint16), np.zeros(lanes << _ORDER2_BITS, np.uint16)
+        self._step, self._last_cells, self._uncounted = 0, self._rows, []
         self._last = self._last_but_one = np.zeros(lanes, np.uint16)
-        self._last_cells, self._uncounted = self._cells(self._last), []
         self._past_alphabet = (alphabet_sizes + 1).astype(np.uint16)
         self._guesses = np.ones((3, lanes), np.uint16)
         self._weights = np.repeat(np.array(_FIRST_WEIGHTS, np.int32)[:, None], lanes, axis=1)
 
-    def _cells(self, rows: np.ndarray) -> np.ndarray:
-        return (rows.astype(np.int32) * len(self._lane) + self._lane).astype(np.intp)
-
     def recount(self) -> np.ndarray:
         """Bring order 0 up to date, and return the counts it uses: a symbol yet to come counts once when it does."""
         for symbols in self._uncounted:
-            np.add.at(self._counts.ravel(), self._cells(symbols), np.int32(1))
-        self._uncounted, self.unit = [], _ORDER0_MASS // (self._step + 16)
-        counts = np.maximum(self._counts, 1)
-        counts[0] = 0
+            np.add.at(self._counts.ravel(), self._rows + symbols, np.uint16(1))
+        self._uncounted, self.unit = [], np.int32(_ORDER0_MASS // (self._step + 16))
+        counts = np.maximum(self._counts, 1).astype(np.int32)
+        counts[:, 0] = 0
         # One lookup gives a symbol's count, in the low half, and the total of those before it, in the high half.
-        order0, below = np.empty_like(counts), np.zeros_like(self._lane)
-        for row, symbol_counts in zip(order0, counts):
-            np.bitwise_or(below << 16, symbol_counts, out=row)
-            below += symbol_counts
-        self._order0 = order0.ravel()
+        self._order0 = (counts.cumsum(axis=1, dtype=np.int32) - counts << 16 | counts).ravel()
         self._below_new = self._below(self._guesses[2])
         return counts
 
     def _below(self, symbols: np.ndarray) -> np.ndarray:
-        return (self._order0.take(self._cells(symbols), mode="clip") >> 16) * self.unit
+        return (self._order0.take(self._rows + symbols, mode="wrap") >> 16) * self.unit
 
     def predict(self) -> np.ndarray:
         """Look up the contexts, and return the total of all intervals."""
         context = self._last * _ORDER2_MULTIPLIERS[0] + self._last_but_one * _ORDER2_MULTIPLIERS[1]
-        self._order2_cells = self._cells(context >> (16 - _ORDER2_BITS))
-        self._order1.take(self._last_cells, out=self._guesses[0], mode="clip")
-        self._order2.take(self._order2_cells, out=self._guesses[1], mode="clip")
+        self._order2_cells = self._order2_rows + (context >> 16 - _ORDER2_BITS)
+        self._order1.take(self._last_cells, out=self._guesses[0], mode="wrap")
+        self._order2.take(self._order2_cells, out=self._guesses[1], mode="wrap")
         self._masses = self._weights * (self._guesses > 0)
         return self._below_new + self.unit + self._masses[0] + self._masses[1] + self._masses[2]
 
@@ -114,8 +105,8 @@ class _Mixer:
 
     def advance(self, symbols: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the interval of each lane's symbol. Then learn from it."""
-        cells, is_hit = self._cells(symbols), self._guesses == symbols
-        order0 = self._order0.take(cells, mode="clip")
+        cells, is_hit = self._rows + symbols, self._guesses == symbols
+        order0 = self._order0.take(cells, mode="wrap")
         hits, passed = self._masses * is_hit, self._masses[:2] * (self._guesses[:2] < symbols)
         start = (order0 >> 16) * self.unit + passed[0] + passed[1]
         size = (order0 & 0xFFFF) * self.unit + hits[0] + hits[1] + hits[2]
@@ -126,7 +117,7 @@ class _Mixer:
         self._order1[self._last_cells] = self._order2[self._order2_cells] = symbols
         is_new = is_hit[2] & (symbols < self._past_alphabet)
         self._guesses[2] += is_new
-        self._below_new += is_new * np.int32(self.unit)
+        self._below_new += is_new * self.unit
         self._uncounted.append(symbols)
         self._step, self._last, self._last_but_one, self._last_cells = self._step + 1, symbols, self._last, cells
         return start, size
@@ -169,8 +160,8 @@ def _encode_symbols(symbols: np.ndarray, lengths: np.ndarray, alphabet_sizes: np
     steps, lanes = symbols.shape
     mixer, last_steps = _Mixer(alphabet_sizes), set((lengths - 1).tolist())
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE)
-    sums, shifts = np.zeros((steps + 1) * lanes, np.uint64), np.arange(lanes)
-    coded: list[np.ndarray] = [np.zeros(0, np.uint32)] * lanes
+    sums, places = np.zeros((steps + 2) * lanes, np.uint64), np.arange(lanes) + lanes
+    last_places, last_sums = places.copy(), low.copy()
     for step in range(steps):
         if step in _RECOUNT_STEPS:
             mixer.recount()
@@ -180,29 +171,32 @@ def _encode_symbols(symbols: np.ndarray, lengths: np.ndarray, alphabet_sizes: np
         low += span * start.astype(np.uint64)
         span *= size.astype(np.uint64)
 
-        narrow = np.flatnonzero(span < _WORD)
-        places = shifts[narrow]
-        sums[places], low[narrow], shifts[narrow] = low[narrow], 0, places + lanes
+        (narrow,) = (span < _WORD).nonzero()
+        filled = places[narrow]
+        sums[filled], low[narrow], places[narrow] = low[narrow], 0, filled + lanes
         span[narrow] <<= _WORD_BITS
         if step in last_steps:
-            for lane in np.flatnonzero(lengths == step + 1):
-                coded[lane] = _with_carries(np.append(sums[lane : shifts[lane] : lanes], low[lane]))
-    return coded
+            ended = np.flatnonzero(lengths == step + 1)
+            last_places[ended], last_sums[ended] = places[ended], low[ended]
+    sums[last_places], word_counts = last_sums, last_places // lanes + 1
+    words = _with_carries(sums.reshape(-1, lanes), word_counts).T.copy()
+    return [own[:count] for own, count in zip(words, word_counts)]
 
 
-def _with_carries(sums: np.ndarray) -> np.ndarray:
-    """The 32-bit digits of the total of 64-bit numbers, each of which stands one digit lower than the one before."""
-    digits = np.concatenate([np.zeros(1, np.uint64), sums])
-    while (carries := digits >> _WORD_BITS).any():
-        digits -= carries << _WORD_BITS
-        digits[:-1] += carries[1:]
-    return digits.astype("<u4")
+def _with_carries(sums: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    """Per column, the 32-bit digits of the total of its first ``word_counts`` sums, each a digit below the last."""
+    words, carry = np.empty((word_counts.max(), len(word_counts)), "<u4"), np.uint64(0)
+    for place in reversed(range(len(words))):
+        own = sums[place] * (place < word_counts)
+        words[place] = digit = own.astype(np.uint32) + carry
+        carry = (own >> _WORD_BITS) + (digit >> _WORD_BITS)
+    return words
 
 
 def _decode_batch(blocks: Sequence[bytes]) -> list[np.ndarray]:
     checksums, lengths, alphabets, coded = zip(*map(_unframe, blocks))
     symbols = _decode_symbols(coded, max(lengths), np.array([len(alphabet) for alphabet in alphabets])).T.copy()
-    decoded = [ids.take(row[:length] - 1, mode="clip") for ids, row, length in zip(alphabets, symbols, lengths)]
+    decoded = [ids.take(row[:length] - 1, mode="wrap") for ids, row, length in zip(alphabets, symbols, lengths)]
     if tuple(map(zlib.crc32, decoded)) != checksums:
         raise CorruptBlock("the decoded ids don't match their checksum")
     return decoded
@@ -218,21 +212,21 @@ def _decode_symbols(coded: Sequence[np.ndarray], steps: int, alphabet_sizes: np.
     for step in range(steps):
         if step in _RECOUNT_STEPS:
             counts = mixer.recount()
-            every_symbol = np.tile(np.arange(len(counts), dtype=np.uint16), len(coded))
-            symbol_at, totals = np.repeat(every_symbol, counts.T.ravel()), counts.sum(axis=0)
+            every_symbol = np.tile(np.arange(counts.shape[1], dtype=np.uint16), len(coded))
+            symbol_at, totals = np.repeat(every_symbol, counts.ravel()), counts.sum(axis=1)
             lane_starts = np.cumsum(totals) - totals
         total = mixer.predict()
         wide_total = total.astype(np.uint64)
         span //= wide_total
         target = np.minimum(code // span, wide_total).astype(np.int32)
-        symbol_at.take(mixer.order0_position(target) // mixer.unit + lane_starts, out=symbols[step], mode="clip")
+        symbol_at.take(mixer.order0_position(target) // mixer.unit + lane_starts, out=symbols[step], mode="wrap")
         start, size = mixer.advance(symbols[step], total)
         code -= span * start.astype(np.uint64)
         span *= size.astype(np.uint64)
 
         narrow = np.flatnonzero(span < _WORD)
         places = next_word[narrow]
-        code[narrow], next_word[narrow] = code[narrow] << _WORD_BITS | words.take(places, mode="clip"), places + 1
+        code[narrow], next_word[narrow] = code[narrow] << _WORD_BITS | words.take(places, mode="wrap"), places + 1
         span[narrow] <<= _WORD_BITS
     return symbols
 
