@@ -19,7 +19,7 @@ from loanshelf.llm import (
     token_files,
     toxicity,
 )
-from loanshelf.llm.documents import doc_id, documents_named
+from loanshelf.llm.documents import doc_id, documents_named, read_documents, read_labels
 from loanshelf.llm.tokenizing import ID_TYPE, TextEncoder, tokenizer_file
 from loanshelf.sources.scratch import temporary_folder
 
@@ -29,14 +29,6 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 TOXICITY_THRESHOLD = 0.7
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
-
-
-def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/labels.parquet")
-
-
 def is_held_out() -> Column:
     """True for the third of the ids whose toxicity labels are kept for evaluation. A null id isn't held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
@@ -62,13 +54,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def token_file_index(
-    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, token_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the corpus as token files, read them back and list them. Without ``output`` they are temporary."""
-    output = output or f"{temporary_folder(spark)}/tokens"
+    """Write the corpus as token files, read them back and list them. Without ``token_dir`` they are temporary."""
+    token_dir = token_dir or f"{temporary_folder(spark)}/tokens"
     encoder = TextEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
-    token_files.write_token_files(read_documents(spark, data_dir), encoder, output)
-    return token_files.read_token_files(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    token_files.write_token_files(read_documents(spark, data_dir), encoder, token_dir)
+    return token_files.read_token_files(spark, token_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ ids equal those of the ``sentencepiece`` library, which isn't needed at run time
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -50,7 +51,7 @@ def decode(encoded: DataFrame, model_path: str | Path) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they stand for. Null ids count as none; an unknown id fails the job."""
     content = Path(model_path).read_bytes()
 
-    def decode_batches(batches):
+    def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_ranges(flat_bytes(batch["ids"])[1], SLICE_BYTES):
                 data, bounds = flat_bytes(batch["ids"][rows])
