@@ -57,7 +57,8 @@ def root(tmp_path) -> str:
 
 
 @pytest.fixture(scope="session")
-def _background(spark):
+def _background(spark, tmp_path_factory):
+    tmp_path_factory.getbasetemp()  # Made on first use, which two threads must not attempt at once.
     with ThreadPoolExecutor(6) as pool:
         yield pool, {}
         pool.shutdown(cancel_futures=True)
