@@ -16,10 +16,11 @@ MAX_COUNT = 255
 
 
 class CountMinSketch:
-    """``depth`` rows of ``width`` one-byte counters that stop at ``MAX_COUNT``. Up to that, no estimate is too low."""
+    """Rows of one-byte counters that stop at ``MAX_COUNT``. Up to that, no estimate is too low."""
 
-    def __init__(self, width: int, depth: int):
-        self._rows = np.zeros((depth, width), np.uint8)
+    def __init__(self, width_bits: int, depth: int):
+        self._rows, self._shift = np.zeros((depth, 1 << width_bits), np.uint8), 32 - width_bits
+        self._multipliers = scramble(np.arange(1, depth + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
     def merge(self, addresses: np.ndarray, counts: np.ndarray) -> None:
         """Add one partition sketch, or several given end to end."""
@@ -32,4 +33,4 @@ class CountMinSketch:
         return reduce(np.minimum, (row[self._cells(addresses, number)] for number, row in enumerate(self._rows)))
 
     def _cells(self, addresses: np.ndarray, row: int) -> np.ndarray:
-        return (scramble(addresses.astype(np.uint64) | row << 32) % self._rows.shape[1]).astype(np.uint32)
+        return addresses * self._multipliers[row] >> self._shift

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ from loanshelf.llm.documents import whole_row
 from loanshelf.llm.ragged import binary_array, bounds_of, flat_bytes, ranges, run_starts
 from loanshelf.llm.words import Words, gram_hashes
 from loanshelf.llm.workers import ship_package
+from loanshelf.operators.frames import shuffle_partitions, stack
 from loanshelf.sources.scratch import materialize
 
 _BYTES_PER_WORD, _BYTES_PER_ROW = 6, 64
@@ -52,9 +53,9 @@ class Sizing:
 
     chunk_bytes: int = 3 << 20
     shard_windows: int = 1 << 20
-    sketch_width: int = 1 << 23
+    sketch_width_bits: int = 23
     sketch_depth: int = 4
-    anchor_windows: int = 20_000
+    anchor_windows: int = 2_000
 
 
 def find_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -> DataFrame:
@@ -69,7 +70,7 @@ def find_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -
     spark = docs.sparkSession
     ship_package(spark)
     rows, total_bytes = _dealt_into_chunks(docs, sizing.chunk_bytes)
-    shards = max(total_bytes // _BYTES_PER_WORD // sizing.shard_windows, spark.sparkContext.defaultParallelism)
+    shards = max(total_bytes // _BYTES_PER_WORD // sizing.shard_windows, 4 * shuffle_partitions(spark))
     passes = _Passes(window, shards, sizing)
     chunks = rows.groupBy("chunk")
 
@@ -80,7 +81,7 @@ def find_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -
         return passes.estimate(batches)
 
     sketches = chunks.applyInArrow(lambda table: passes.sketch(table), _SKETCH_SCHEMA)
-    estimates = sketches.groupBy("shard").applyInArrow(estimate, _ESTIMATE_SCHEMA)
+    estimates = sketches.groupBy("shard").applyInArrow(estimate, _ESTIMATE_SCHEMA).repartition("chunk")
     singles = _single_windows(beside_chunks(estimates, passes.suspect_runs, _RUN_SCHEMA), window, sizing)
     schema = StructType([rows.schema["document"], *StructType.fromDDL(_RESULT_SCHEMA)])
     return beside_chunks(estimates.unionByName(singles, allowMissingColumns=True), passes.remove, schema)
@@ -119,44 +120,34 @@ def _single_windows(runs: DataFrame, window: int, sizing: Sizing) -> DataFrame:
 
     Suspects travel as *runs* of overlapping windows, so their words are sent about three times, not once per window.
     The windows of a run have the same *anchor*, which depends on a window's words alone, so equal windows meet under
-    their anchor. The windows of a crowded anchor are spread by their own hash instead.
+    their anchor. Only the runs of a crowded anchor are cut up before the shuffle, and combined window by window.
     """
     place_if_single = F.when(F.count("*") == 1, F.min("place")).alias("place")
-    distinct = runs.groupBy("anchor", "words", "n_windows").agg(place_if_single)
+    # Without nullable keys to filter on, all three uses of the distinct runs get the same plan, which Spark runs once.
+    distinct = runs.fillna({"anchor": 0, "n_windows": 0}).groupBy("anchor", "words", "n_windows").agg(place_if_single)
     crowded = (
         distinct.groupBy("anchor")
         .agg(F.sum("n_windows").alias("crowd"), F.count("place").alias("single_runs"))
         .where(F.col("crowd") > sizing.anchor_windows)
-        .orderBy(F.desc("crowd"), "anchor")
+        .orderBy(F.desc("crowd"), F.desc("single_runs"), "anchor")
         .limit(_MAX_CROWDED_ANCHORS)
     )
-    is_crowded = F.col("crowd").isNotNull()
-    doubtful = distinct.join(F.broadcast(crowded), "anchor", "left").where(~is_crowded | (F.col("single_runs") > 0))
-    routed = _cut_runs(doubtful, F.when(is_crowded, 1).otherwise(F.col("n_windows")), window).withColumn(
-        "route", F.when(is_crowded, F.xxhash64("words")).otherwise(F.col("anchor"))
+    marked = distinct.join(F.broadcast(crowded), "anchor", "left")
+    singles = F.count("place").over(Window.partitionBy("anchor"))
+    near_a_single = marked.where("crowd IS NULL").withColumn("singles", singles).where("singles > 0")
+    windows = stack(
+        _windows_of(some, window).groupBy("anchor", "words").agg(place_if_single)
+        for some in (near_a_single, marked.where("crowd IS NOT NULL"))
     )
-    singles = F.count("place").over(Window.partitionBy("route"))
-    near_a_single = routed.withColumn("singles", singles).where("singles > 0")
-    windows = _cut_runs(near_a_single, F.lit(1), window).groupBy("route", "words").agg(place_if_single)
     return windows.where(F.col("place").isNotNull()).select(
         F.shiftright("place", _WORD_BITS).alias("chunk"), F.col("place").bitwiseAND(2**_WORD_BITS - 1).alias("single")
     )
 
 
-def _cut_runs(runs: DataFrame, size: Column, window: int) -> DataFrame:
-    """Each run as runs of ``size`` windows, which must divide its own number."""
-
-    def words_up_to(words: Column, count: Column) -> Column:
-        return F.call_function("substring_index", words, F.lit(" "), count.cast("int"))
-
-    length, skipped = size + window - 1, F.col("skipped")
-    return runs.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1, size))).withColumns(
-        {
-            "words": words_up_to(words_up_to(F.col("words"), skipped + length), -length),
-            "n_windows": size,
-            "place": F.col("place") + skipped,
-        }
-    )
+def _windows_of(runs: DataFrame, window: int) -> DataFrame:
+    words = f"substring_index(substring_index(words, ' ', int(skipped) + {window}), ' ', -{window})"
+    windows = runs.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
+    return windows.selectExpr("anchor", f"{words} AS words", "place + skipped AS place")
 
 
 class _Chunk:
@@ -202,10 +193,11 @@ class _Passes:
     def estimate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Merge one shard, and flag the suspects for each chunk that has any.
 
-        Estimates only rise, so a chunk whose windows are all suspects is answered at once. A window that is in every
-        chunk therefore doesn't pile up in memory.
+        Estimates only rise. So once a shard is overfull, a chunk whose windows are all suspects is answered at once,
+        and a window that is in every chunk doesn't pile up in memory.
         """
-        merged, waiting = CountMinSketch(self.sizing.sketch_width, self.sizing.sketch_depth), []
+        merged = CountMinSketch(self.sizing.sketch_width_bits, self.sizing.sketch_depth)
+        waiting, room = [], 2 * self.sizing.shard_windows
 
         def answers(sketches: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
             addresses, bounds = _addresses(sketches)
@@ -216,9 +208,12 @@ class _Passes:
         for sketches in batches:
             addresses, bounds = _addresses(sketches)
             merged.merge(addresses, 1 + _unpack_flags(sketches["repeated"], np.diff(bounds)))
-            flagged, share_suspected = answers(sketches)
-            yield flagged.filter(share_suspected == 1)
-            waiting.append(sketches.filter(share_suspected < 1))
+            room -= len(addresses)
+            if room < 0:
+                flagged, share_suspected = answers(sketches)
+                yield flagged.filter(share_suspected == 1)
+                sketches = sketches.filter(share_suspected < 1)
+            waiting.append(sketches)
         for flagged, share_suspected in map(answers, waiting):
             yield flagged.filter(share_suspected > 0)
 

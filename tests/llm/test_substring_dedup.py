@@ -14,8 +14,8 @@ from tests.llm.corpus import odd_rows, ordered, prose, rows_of, stated_rows, tab
 
 SIZINGS = {
     "usual": Sizing(),
-    "everything suspected": Sizing(chunk_bytes=1_000, shard_windows=300, sketch_width=1, sketch_depth=1),
-    "crowded anchors": Sizing(sketch_width=512, sketch_depth=2, anchor_windows=8),
+    "everything suspected": Sizing(chunk_bytes=1_000, shard_windows=300, sketch_width_bits=1, sketch_depth=1),
+    "crowded anchors": Sizing(sketch_width_bits=9, sketch_depth=2, anchor_windows=8),
 }
 
 
@@ -35,13 +35,13 @@ def test_sketch_never_underestimates_and_seldom_overestimates():
     counts = Counter(addresses.tolist())
     true_counts = np.minimum([counts[address] for address in addresses.tolist()], MAX_COUNT)
 
-    def estimates(width):
-        sketch = CountMinSketch(width, depth=4)
+    def estimates(width_bits):
+        sketch = CountMinSketch(width_bits, depth=4)
         for partition in np.array_split(addresses, 7):
             sketch.merge(*np.unique(partition, return_counts=True))
         return sketch.estimate(addresses)
 
-    narrow, wide = estimates(100), estimates(160_000)
+    narrow, wide = estimates(7), estimates(17)
     assert (narrow >= true_counts).all() and (wide >= true_counts).all() and (wide > true_counts).mean() < 0.002
 
 
@@ -84,8 +84,13 @@ def test_no_rows(spark):
     assert find_repeats(table(spark, [])).isEmpty()
 
 
-def test_job_equals_its_sql_and_shuffles_the_texts_once(spark, sample, capsys):
-    found = jobs.repeated_passages(spark, sample)
-    assert ordered(map(tuple, found.collect())) == stated_rows(REPEATED_PASSAGES_SQL, sample)
+def test_job_equals_its_sql(spark, sample):
+    assert rows_of(jobs.repeated_passages(spark, sample)) == stated_rows(REPEATED_PASSAGES_SQL, sample)
+
+
+def test_texts_are_shuffled_once_and_no_pass_runs_twice(spark, sample, capsys):
+    found = find_repeats(jobs.read_documents(spark, sample), sizing=Sizing(anchor_windows=20))
+    found.collect()
     found.explain()
-    assert capsys.readouterr().out.split("Initial Plan")[0].count("FileScan") == 1
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert [plan.count(step) for step in ("FileScan", "FlatMapGroupsInArrow", "FlatMapCoGroupsInArrow")] == [1, 2, 2]
