@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanshelf.llm.count_min import CountMinSketch
@@ -74,15 +75,18 @@ def find_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -
     passes = _Passes(window, shards, sizing)
     chunks = rows.groupBy("chunk")
 
-    def beside_chunks(news: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-        return chunks.cogroup(news.groupBy("chunk")).applyInArrow(lambda left, right: step(left, right), schema)
+    def beside_chunks(news: DataFrame, step: Callable, schema: StructType) -> DataFrame:
+        # Timestamps arrive in the session's time zone, and have to be handed back in UTC.
+        paired, expected = chunks.cogroup(news.groupBy("chunk")), to_arrow_schema(schema)
+        return paired.applyInArrow(lambda left, right: step(left, right).cast(expected), schema)
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return passes.estimate(batches)
 
     sketches = chunks.applyInArrow(lambda table: passes.sketch(table), _SKETCH_SCHEMA)
     estimates = sketches.groupBy("shard").applyInArrow(estimate, _ESTIMATE_SCHEMA).repartition("chunk")
-    singles = _single_windows(beside_chunks(estimates, passes.suspect_runs, _RUN_SCHEMA), window, sizing)
+    runs = beside_chunks(estimates, passes.suspect_runs, StructType.fromDDL(_RUN_SCHEMA))
+    singles = _single_windows(runs, window, sizing)
     schema = StructType([rows.schema["document"], *StructType.fromDDL(_RESULT_SCHEMA)])
     return beside_chunks(estimates.unionByName(singles, allowMissingColumns=True), passes.remove, schema)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 SYLLABLES = ["ba", "ko", "mi", "tur", "é", "san", "lo", "ß", "en", "Qua", "ri", "ñe", "the", "do", "vi"]
 CLASHING_COLUMNS = """
-    key row rank content digest salt chunk shard document fingerprint first score ids length piece start offset
+    key lot next row rank content digest salt chunk shard document fingerprint first score ids length piece start offset
     sequence_id position n_words n_removed kept count labels example is_positive priority a.b
 """.split()
 

@@ -15,6 +15,7 @@ from tests.llm.corpus import odd_rows, ordered, prose, rows_of, stated_rows, tab
 SIZINGS = {
     "usual": Sizing(),
     "everything suspected": Sizing(chunk_bytes=1_000, shard_windows=300, sketch_width_bits=1, sketch_depth=1),
+    "overfull shards": Sizing(chunk_bytes=1_000, shard_windows=4, sketch_width_bits=6),
     "crowded anchors": Sizing(sketch_width_bits=9, sketch_depth=2, anchor_windows=8),
 }
 
@@ -47,6 +48,8 @@ def test_sketch_never_underestimates_and_seldom_overestimates():
 
 @pytest.mark.parametrize("sizing", SIZINGS)
 def test_result_is_exact_however_good_the_sketch(spark, sizing):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     dice, passage = random.Random(1), prose(0, 60).split()
 
     def excerpt():
@@ -65,9 +68,11 @@ def test_odd_rows(spark, window):
 
 def test_what_is_left_keeps_its_layout_and_its_columns(spark):
     rows = [(1, " Title\n\nx y  z\nend\n"), (2, "x y z"), (3, "X y z\r\n"), (4, None), (5, "so x\ty z")]
-    docs = table(spark, rows, clashing=True)
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    docs = table(session, rows, clashing=True).withColumn("seen", F.expr("map('at', TIMESTAMP '2020-01-01')"))
     left = remove_repeats(docs, window=3)
-    assert left.dtypes == docs.dtypes
+    assert left.dtypes == docs.dtypes and left.where("seen['at'] != TIMESTAMP '2020-01-01'").isEmpty()
     assert rows_of(left, "doc_id", "text") == [(1, " Title\n\nend\n"), (3, "X y z\r\n"), (4, None), (5, "so ")]
     spans = dict(rows_of(find_repeats(docs, window=3), "document.doc_id", "removed"))
     assert spans[1] == [{"first_word": 1, "n_words": 3}] and spans[3] == []
