@@ -33,7 +33,9 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """Tells documents apart even if ids are null or repeated. It sorts by id, nulls last, and is never null itself."""
-    return F.struct(F.col("doc_id").isNull().alias("has_no_id"), doc_id(), F.xxhash64("text").alias("text_hash"))
+    # The cast gives it the type it has when read back from Parquet, so that a join of the two needs no further shuffle.
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<has_no_id: boolean, doc_id: long, text_hash: long>")
 
 
 def whole_row(docs: DataFrame) -> Column:

@@ -58,14 +58,15 @@ def test_bucket_that_holds_everything_is_divided_instead_of_compared_whole(spark
     assert entries.agg(F.max("count")).first()[0] < 100 and tile_rows < 10 * 6_000
 
 
-def test_odd_rows_equal_brute_force(spark):
+def test_odd_rows_equal_brute_force(spark, capsys):
     rows = [*odd_rows(), (None, prose(5, 30_000).upper() + " more"), (9, prose(5, 29_990)), (10, "ONE"), (11, "a b c")]
     docs, expected = table(spark, rows, clashing=True), brute_force.near_copies(rows)
     found = rows_of(find_near_copies(docs), "doc_id", "fingerprint", "component_id")
     assert ordered((key, value % 2**64, component) for key, value, component in found) == ordered(expected)
 
     kept = drop_near_copies(docs)
-    assert kept.dtypes == docs.dtypes
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("Window")[0] and kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id") == ordered((key,) for key in [1, None, None, 4, 5, 5, -6, 2**62, 7, 8, 11])
 
 
