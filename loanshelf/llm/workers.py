@@ -21,10 +21,16 @@ from loanshelf.sources.scratch import temporary_folder
 
 # Working arrays take some tens of bytes per byte of text, which keeps a Python worker near 200 MB.
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, where it needn't be installed."""
+    """Make this package importable on the executors, where it needn't be installed.
+
+    Unless the session has a limit of its own, also have Spark hand over rows in batches that suit long texts.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     _ship_once(spark.sparkContext)
 
 
