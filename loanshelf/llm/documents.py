@@ -46,8 +46,9 @@ def whole_row(docs: DataFrame) -> Column:
 def documents_named(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``named``. Texts are shuffled only for very many ids."""
     ids = named.select("doc_id").dropna().distinct()
-    is_small = named.count() <= _MAX_BROADCAST_IDS
-    return attach(docs, F.broadcast(ids) if is_small else ids, "doc_id", how="left_semi")
+    if named.count() <= _MAX_BROADCAST_IDS:
+        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    return attach(docs, ids, "doc_id", how="left_semi")
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:

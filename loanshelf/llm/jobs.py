@@ -58,7 +58,7 @@ def token_file_index(
 ) -> DataFrame:
     """Write the corpus as token files, read them back and list them. Without ``token_dir`` they are temporary."""
     token_dir = token_dir or f"{temporary_folder(spark)}/tokens"
-    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
+    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2, memo_bits=21)
     token_files.write_token_files(read_documents(spark, data_dir), encoder, token_dir)
     return token_files.read_token_files(spark, token_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

@@ -101,7 +101,7 @@ class PieceModel:
         self._surfaces = pa.array([surfaces.get(number, b"") for number in range(self._size)], pa.large_binary())
         self._starts_word = np.array([piece.text.startswith(_SPACE_MARK) for piece in pieces])
         self._space_period = self._find_space_period(normal)
-        self._memo = WordMemo(self._encode_words, slot_bits=20)
+        self._memo = WordMemo(self._encode_words)
 
     def _find_space_period(self, normal: dict[str, int]) -> int | None:
         """The length of the piece that a long run of spaces becomes again and again, if that is certain.

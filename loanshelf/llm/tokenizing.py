@@ -46,7 +46,7 @@ class WordMemo:
     wrong, and where that word's ids lie in a shared pool. Longer words aren't remembered.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], Encoded], slot_bits: int = 21):
+    def __init__(self, encode_words: Callable[[pa.Array], Encoded], slot_bits: int = 19):
         self._encode_words, self._slot_bits = encode_words, slot_bits
         self._slots = np.zeros((1 << slot_bits, _KEY_PARTS + 1), np.uint64)
         self._pool, self._used = np.empty(_IDS_PER_SLOT << slot_bits, ID_TYPE), 0
@@ -96,14 +96,15 @@ class WordMemo:
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` file gives with ``add_special_tokens=False``, then ``end_id``.
 
-    The file is read where the encoder is made and travels with it, so executors needn't have it.
+    The file is read where the encoder is made and travels with it, so executors needn't have it. Each Python
+    worker remembers up to ``2 ** memo_bits`` words, at 60 bytes each.
     """
 
-    def __init__(self, path: str | Path, end_id: int):
-        self._definition, self._end_id = Path(path).read_text(encoding="utf-8"), end_id
+    def __init__(self, path: str | Path, end_id: int, memo_bits: int = 19):
+        self._definition, self._end_id, self._memo_bits = Path(path).read_text(encoding="utf-8"), end_id, memo_bits
 
     def __call__(self, texts: pa.Array) -> Encoded:
-        memo, cut_before = _load(self._definition)
+        memo, cut_before = _load(self._definition, self._memo_bits)
         data, text_bounds = flat_bytes(texts)
         ids, bounds = memo.encode(data, text_bounds, _word_starts(data, cut_before))
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
@@ -156,7 +157,7 @@ class _LibraryWords:
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> tuple[WordMemo, bytes]:
+def _load(definition: str, memo_bits: int) -> tuple[WordMemo, bytes]:
     """A memo that lasts as long as the Python worker, and the bytes before which this tokenizer always cuts.
 
     Each shortcut is tried on a probe text. A tokenizer that allows none is given whole texts.
@@ -170,7 +171,7 @@ def _load(definition: str) -> tuple[WordMemo, bytes]:
     inside_tokens = set("'").union(*(token.content for token in tokenizer.get_added_tokens_decoder().values()))
     everywhere = "".join(set(f" \n{punctuation}") - inside_tokens).encode()
     for cut_before, spells in product([] if " " in inside_tokens else [everywhere, b" "], (True, False)):
-        memo = WordMemo(_LibraryWords(tokenizer, spells))
+        memo = WordMemo(_LibraryWords(tokenizer, spells), memo_bits)
         if memo.encode(*probe, _word_starts(probe[0], cut_before))[0].tolist() == expected:
             return memo, cut_before
     return WordMemo(_LibraryWords(tokenizer, spells=False), slot_bits=10), b""
