@@ -353,8 +353,10 @@ CASES = {
             ],
         },
         [
-            *((band, 2, 1, "0.60") for band in ("0-30", "31-90", "91-365")),
-            *((band, 1, 1, "0.30") for band in ("over 365", "unknown")),
+            # Member 9 is unknown, so member 1 is served, and asking again doesn't make them wait.
+            (1, "Title 1", 2, 1, "2023-03-01 09:00:00", "2023-03-15"),
+            # The repeated request counts once, and the loan with a blank return date isn't open.
+            (2, "Title 2", 1, 1, "2023-03-01 09:00:00", "2023-02-15"),
         ],
     ),
     "authors_borrowed_next": (
