@@ -21,7 +21,7 @@ from loanshelf.llm import (
 )
 from loanshelf.llm.documents import doc_id, documents_named, read_documents, read_labels
 from loanshelf.llm.tokenizing import ID_TYPE, TextEncoder, tokenizer_file
-from loanshelf.sources.scratch import temporary_folder
+from loanshelf.sources.scratch import scratch_scope, temporary_folder
 
 SEQUENCE_TOKENS = 2048
 REPEAT_WINDOW_WORDS = 35
@@ -38,8 +38,10 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
     """The classifier for ``docs``. The labels that aren't held out supply the confirmed examples and the prior."""
     usable = labels.select("doc_id", "toxic").where(~is_held_out() & F.col("doc_id").isNotNull())
     is_toxic = F.col("toxic").cast("int") == 1
-    prior = usable.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
-    return toxicity.train(docs, usable.where(is_toxic), prior)
+    with scratch_scope(docs.sparkSession):
+        digests = toxicity.text_digests(docs)
+        prior = toxicity.toxic_share(digests, usable, is_toxic)
+        return toxicity.train(docs, usable.where(is_toxic), prior, digests=digests)
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

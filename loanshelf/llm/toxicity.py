@@ -4,6 +4,8 @@ No document is ever taken to be clean. The features are words and their first fe
 seen stand in for its other forms. Spark samples the examples and picks the features that are clearly more common among
 the toxic ones; ``positive_unlabelled`` weighs them. A text is as toxic as its worst passage, so length neither hides
 an insult nor adds up chance words. Scoring is a single pass without a shuffle.
+
+Training counts each text once. Otherwise the ordinary words of a much copied toxic text would pass for insults.
 """
 
 from __future__ import annotations
@@ -16,11 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from loanshelf.llm.documents import doc_id, ids_and_texts
+from loanshelf.llm.documents import doc_id, document_key, ids_and_texts
 from loanshelf.llm.positive_unlabelled import Examples, fit, sigmoid
-from loanshelf.llm.ragged import owners, run_starts
-from loanshelf.llm.words import NOT_ALPHANUMERIC, Words, scramble
+from loanshelf.llm.ragged import bounds_of, owners, run_starts
+from loanshelf.llm.words import GOLDEN, NOT_ALPHANUMERIC, Words, gram_hashes, scramble
 from loanshelf.llm.workers import apply_to_text, map_texts
 from loanshelf.operators.joins import attach
 from loanshelf.sources.scratch import materialize, scratch_scope
@@ -34,6 +37,10 @@ _PENALTY = 0.002
 # Too low a prior pays the model for rejecting toxic texts, while the non-negative risk forgives a slightly high one.
 _PRIOR_MARGIN = 1.15
 _EXTREME_PRIOR = 1e-4
+# Lightly edited copies agree in at least one band of MinHashes over their word grams.
+_GRAM_WORDS, _BANDS, _BAND_HASHES = 3, 6, 6
+# A band marks a crowd if this many rows have it, and this share of all. So there are at most _BANDS / share such bands.
+_CROWD_ROWS, _CROWD_SHARE = 20, 0.001
 
 
 @dataclass(frozen=True)
@@ -53,30 +60,52 @@ class ToxicityModel:
         return pa.array(sigmoid(margins + self.bias))
 
 
+def text_digests(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, its ``key``, and a ``digest`` that ignores case and ASCII white space and punctuation.
+
+    A crowd of lightly edited copies would mislead the fit as exact ones do, so its members share a few digests too.
+    The texts are read once, by this call.
+    """
+    marks = apply_to_text("text", _marks, "array<long>").alias("marks")
+    rows = materialize(ids_and_texts(docs).select("doc_id", document_key().alias("key"), marks))
+    *bands, exact = (F.col("marks")[place] for place in range(_BANDS + 1))
+    sizes = rows.select(F.explode(F.array(*bands)).alias("band")).groupBy("band").count()
+    crowded = sizes.where(F.col("count") >= max(_CROWD_ROWS, _CROWD_SHARE * rows.count())).toArrow()["band"].to_pylist()
+    digest = F.coalesce(F.get(F.filter(F.array(*bands), lambda band: band.isin(crowded)), 0), exact)
+    return rows.select("doc_id", "key", digest.alias("digest"))
+
+
+def toxic_share(digests: DataFrame, labels: DataFrame, is_toxic: Column) -> float:
+    """Of the distinct texts that have a label, the share with a copy that ``is_toxic``. Zero if there are none."""
+    verdicts = labels.groupBy(doc_id()).agg(F.max(is_toxic.cast("int")).alias("toxic")).dropna()
+    of_texts = attach(digests, verdicts, "doc_id", how="inner").groupBy("digest").agg(F.max("toxic").alias("toxic"))
+    return of_texts.agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def train(
     docs: DataFrame,
     confirmed: DataFrame,
     prior: float,
     max_confirmed: int = 5_000,
     max_unlabelled: int = 25_000,
-    max_features: int = 4_096,
-    max_occurrences: int = 2_000_000,
+    digests: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, and from all ``docs`` as unlabelled text.
 
-    ``prior`` is the share of ``docs`` believed to be toxic. The fit uses a repeatable random sample of at most
-    ``max_confirmed`` and ``max_unlabelled`` whole documents, and the best ``max_features`` features, or as many of them
-    as occur ``max_occurrences`` times in all. That bounds what is collected. Without confirmed documents or any telling
-    feature, every text scores the prior.
+    ``prior`` is the share of distinct texts believed to be toxic. The fit uses a repeatable random sample of at most
+    ``max_confirmed`` and ``max_unlabelled`` whole, distinct texts. That bounds what is collected, and every telling
+    feature is weighed. Without confirmed documents or any telling feature, every text scores the prior. A caller that
+    has the ``text_digests`` of ``docs`` can save a pass by giving them as ``digests``.
     """
     prior = float(np.clip(prior, _EXTREME_PRIOR, 1 - _EXTREME_PRIOR))
-    ids = docs.select(doc_id())
-    positives = _sample(docs, ids.join(confirmed.select(doc_id()), "doc_id", "left_semi"), max_confirmed, True)
     with scratch_scope(docs.sparkSession):
-        sample = materialize(positives.union(_sample(docs, ids, max_unlabelled, False)))
+        if digests is None:
+            digests = text_digests(docs)
+        positives = _draw(digests.join(confirmed.select(doc_id()), "doc_id", "left_semi"), max_confirmed, True)
+        sample = materialize(_with_texts(docs, positives.union(_draw(digests, max_unlabelled, False))))
         listed = sample.select("example", "is_positive").toArrow().sort_by("example")
         keys, is_positive = (column.to_numpy() for column in listed.columns)
-        features = _telling_features(sample, is_positive, prior, max_features, max_occurrences)
+        features = _telling_features(sample, is_positive, prior)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
         examples = _collect_examples(sample, keys, features)
@@ -101,30 +130,48 @@ def _collect_examples(sample: DataFrame, keys: np.ndarray, features: np.ndarray)
     return Examples(np.cumsum(opens_part) - 1, feature, value, owner, (len(keys), len(features)))
 
 
-def _sample(docs: DataFrame, ids: DataFrame, size: int, is_positive: bool) -> DataFrame:
-    """One ``text`` for each of at most ``size`` of the ids. Only these are broadcast, and only their texts shuffled."""
-    chosen = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    texts = attach(ids_and_texts(docs), F.broadcast(chosen), "doc_id", how="left_semi")
-    one_each = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+def _marks(texts: pa.Array) -> pa.Array:
+    """For each text its bands, then a hash of its letters and digits. That stands in for the bands of a tiny text."""
+    letters = (text.casefold().encode().translate(None, NOT_ALPHANUMERIC) for text in texts.to_pylist())
+    marks = np.repeat(np.fromiter(map(xxh3_64_intdigest, letters), np.uint64)[:, None], _BANDS + 1, axis=1)
+    words = Words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+    grams = gram_hashes(words.hashes(), _GRAM_WORDS)[words.gram_starts(_GRAM_WORDS)]
+    has_grams = words.counts >= _GRAM_WORDS
+    starts = bounds_of(words.counts[has_grams] - _GRAM_WORDS + 1)[:-1]
+    for place in range(_BANDS):
+        band = np.zeros(len(starts), np.uint64)
+        for _ in range(_BAND_HASHES):
+            grams *= GOLDEN
+            band = scramble(band + np.minimum.reduceat(grams, starts))
+        marks[has_grams, place] = band
+    return pa.FixedSizeListArray.from_arrays(marks.ravel().view(np.int64), _BANDS + 1).cast(pa.list_(pa.int64()))
+
+
+def _draw(digests: DataFrame, size: int, is_positive: bool) -> DataFrame:
+    """The ``key`` of one copy for each of at most ``size`` texts. Having many copies doesn't raise a text's chance."""
+    chosen = digests.groupBy("digest").agg(F.min("key").alias("key")).orderBy("digest").limit(size)
     role = F.lit(is_positive).alias("is_positive")
-    return one_each.select(F.xxhash64(role, "doc_id").alias("example"), role, "text")
+    return chosen.select(F.xxhash64(role, "digest").alias("example"), role, "key")
+
+
+def _with_texts(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """One ``text`` for each drawn example. Only their keys are broadcast, and only their texts shuffled."""
+    texts = ids_and_texts(docs).select(document_key().alias("key"), "text").join(F.broadcast(drawn), "key")
+    return texts.groupBy("example", "is_positive").agg(F.max("text").alias("text"))
 
 
-def _telling_features(
-    sample: DataFrame, is_positive: np.ndarray, prior: float, max_features: int, max_occurrences: int
-) -> np.ndarray:
+def _telling_features(sample: DataFrame, is_positive: np.ndarray, prior: float) -> np.ndarray:
     positives, unlabelled = int(is_positive.sum()), int((~is_positive).sum())
     if not positives or not unlabelled:
         return np.zeros(0, np.int64)
-    counts = map_texts(sample, _count_documents, "feature long, in_positives long, in_all long, occurrences long")
+    counts = map_texts(sample, _count_documents, "feature long, in_positives long, in_all long")
     totals = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     in_positives = F.col("in_positives")
     positive_rate, unlabelled_rate = in_positives / positives, (F.col("in_all") - in_positives) / unlabelled
     lift = positive_rate / F.greatest(unlabelled_rate, prior * positive_rate)
     evidence = in_positives * (F.log(lift) - 1 + F.try_divide(F.lit(1), lift))
     candidates = totals.where((lift > max(1, _LEAST_PRECISION / prior)) & (evidence >= _LEAST_EVIDENCE))
-    best = candidates.orderBy(evidence.desc(), "feature").limit(max_features).toArrow()
-    return best["feature"].to_numpy()[np.cumsum(best["occurrences"].to_numpy()) <= max_occurrences]
+    return np.sort(candidates.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,7 +190,7 @@ def _count_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
     pairs = np.sort(occurring * len(batch) + owners(bounds)[word])
     feature, text = np.divmod(pairs[run_starts(pairs)], len(batch))
     is_positive = batch["is_positive"].to_numpy(zero_copy_only=False)[text]
-    counted = {"in_positives": feature[is_positive], "in_all": feature, "occurrences": occurring}
+    counted = {"in_positives": feature[is_positive], "in_all": feature}
     counts = {name: np.bincount(values, minlength=len(features)) for name, values in counted.items()}
     return pa.record_batch({"feature": features, **counts})
 

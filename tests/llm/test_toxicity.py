@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loanshelf.llm import jobs
 from loanshelf.llm.positive_unlabelled import non_negative_risk
-from loanshelf.llm.toxicity import train
-from tests.llm.corpus import odd_rows, prose, rows_of, table
+from loanshelf.llm.toxicity import text_digests, toxic_share, train
+from tests.llm.corpus import Rows, odd_rows, prose, rows_of, table
 
 # Made-up insults.
 INSULTS = ["zorgle", "plonkish", "grubwit"]
@@ -18,6 +18,19 @@ def insulting(seed: int) -> str:
     return " ".join(f"{prose(seed + shift, 30)} {random.Random(seed + shift).choice(INSULTS)}," for shift in (0, 999))
 
 
+def crowded_corpus(edited: bool = False) -> tuple[Rows, Rows]:
+    """Clean rows and toxic rows. A third of all are copies of one long text that has only one of the insults."""
+    clean = [(key, prose(key, 60)) for key in range(1_000)]
+    toxic = [(key, f"{prose(key, 60)} {INSULTS[key % 3]}, {INSULTS[key % 3]}") for key in range(1_000, 1_200)]
+    rant = f"{INSULTS[0]}, {INSULTS[0]} {prose(5_000, 5_000)}"
+    copies = [(2_000 + key, f"{rant} {key if edited else '!' * key}") for key in range(600)]
+    return clean, toxic + copies
+
+
+def every_other_label(spark, rows: Rows):
+    return spark.createDataFrame([(key, int(key >= 1_000)) for key, _ in rows[::2]], "doc_id long, toxic int")
+
+
 def test_risk_is_corrected_by_the_prior_and_never_negative():
     is_positive = np.array([True, False, False, False, False])
     assert non_negative_risk(np.array([30.0, 30, -30, -30, -30]), is_positive, 0.25)[0] == pytest.approx(0, abs=1e-9)
@@ -40,6 +53,31 @@ def test_toxic_documents_among_the_unlabelled_are_found(spark):
     assert at_the_very_end.select(model.score()).first()[0] >= 0.7
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_a_much_copied_toxic_text_does_not_hide_other_insults(spark, edited):
+    clean, toxic = crowded_corpus(edited)
+    docs = table(spark, clean + toxic)
+    model = jobs.toxicity_model(docs, every_other_label(spark, clean + toxic))
+    caught = rows_of(docs.where(model.score() >= jobs.TOXICITY_THRESHOLD), "doc_id")
+    assert caught == [(key,) for key, _ in toxic]
+
+
+def test_copies_count_once_in_the_prior(spark):
+    clean = [(key, prose(key, key)) for key in range(8)]
+    copies = [(1_000 + key, insulting(1).upper() + " ." * key if key % 4 else insulting(1)) for key in range(10)]
+    digests, labels = text_digests(table(spark, clean + copies)), every_other_label(spark, clean + copies)
+    assert toxic_share(digests, labels, F.col("toxic") == 1) == pytest.approx(1 / 5)
+
+
+def test_every_telling_feature_is_weighed(spark):
+    # Made-up insults: 4,500 codes, of which each toxic text has one.
+    toxic = [(key, f"{key % 4_500:04d} {prose(key, 8)}") for key in range(18_000)]
+    clean = [(key, prose(key, 9)) for key in range(18_000, 120_000)]
+    docs = table(spark, toxic + clean)
+    model = train(docs, table(spark, toxic), prior=0.15, max_confirmed=18_000, max_unlabelled=120_000)
+    assert len(model.features) >= 2 * 4_500
+
+
 def test_without_examples_every_text_scores_the_prior(spark):
     docs, nothing = table(spark, odd_rows()), table(spark, [])
     for model in (train(docs, nothing, prior=0.1), train(nothing, docs, prior=0.1)):
