@@ -7,7 +7,7 @@ from loanshelf.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import odd_rows, ordered, prose, rows_of, table
 from tests.llm.test_packing import count_sequences, expected_pieces
-from tests.llm.test_toxicity import insulting
+from tests.llm.test_toxicity import crowded_corpus, every_other_label, insulting
 
 PASSAGE = prose(77, 55)
 PLANTED = {
@@ -45,6 +45,13 @@ def test_each_stage_catches_its_cases_and_nothing_else(spark, planted):
     assert count_sequences(pieces, 2048)
 
 
+def test_toxic_documents_go_although_one_of_them_fills_a_third_of_the_rows(spark, tmp_path):
+    clean, toxic = crowded_corpus()
+    every_other_label(spark, clean + toxic).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, table(spark, clean + toxic), str(tmp_path))
+    assert rows_of(kept) == ordered(clean)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_rows(spark, planted, name):
     nothing = materialize(jobs.read_documents(spark, planted).limit(0))
