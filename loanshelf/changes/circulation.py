@@ -15,7 +15,7 @@ from loanshelf.changes.workflow import Result
 from loanshelf.functions.dates import is_late
 from loanshelf.functions.money import DAILY_RATE, late_fee
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import attach, rows_named, with_flag, with_presence
+from loanshelf.operators.joins import attach, narrowed, rows_named, with_flag, with_presence
 from loanshelf.operators.numbering import number_rows
 from loanshelf.operators.ordered import OrderedGroups
 from loanshelf.schema import AVAILABLE, CATALOG_ITEMS, CHECKOUT_REQUESTS, FEE, LOANS, ON_LOAN
@@ -58,7 +58,8 @@ def circulated_items(items: DataFrame, lent: DataFrame, releases: DataFrame) ->
     events = stack([_events(lent, is_checkout=True), _events(releases, is_checkout=False)])
     last = events.groupBy("item_id").agg(F.max(F.struct(*_EVENT_ORDER))["is_checkout"].alias("is_out"))
     status = F.when(F.col("is_out"), ON_LOAN).otherwise(AVAILABLE)
-    return items.join(last, "item_id").withColumn("item_status_id", status).select(CATALOG_ITEMS.columns)
+    moved = narrowed(items, events, "item_id").join(last, "item_id")
+    return moved.withColumn("item_status_id", status).select(CATALOG_ITEMS.columns)
 
 
 def book_in_order(returns: DataFrame, highest_fine_id: int, daily_rate: Decimal) -> DataFrame:
@@ -99,7 +100,7 @@ def loan_change(stored: DataFrame, lent: DataFrame, booked: DataFrame, daily_rat
     opening_fee = F.zeroifnull(F.when(F.col("seq") < last_seq, late_fee(daily_rate))).cast(FEE)
     opened = new_loans(lent.withColumn("overdue_fee", opening_fee))
     fee = F.coalesce("last_late_fee", F.when(F.col("was_repriced"), late_fee(daily_rate)), "overdue_fee")
-    closed = stack([stored, opened]).join(latest, "loan_id")
+    closed = narrowed(stack([stored, opened]), booked, "loan_id").join(latest, "loan_id")
     closed = closed.withColumns({"date_returned": F.col("last_date"), "overdue_fee": fee}).select(LOANS.columns)
     repriced = fees.repriced_loans(stored.where(first_seq.isNotNull()), daily_rate).join(latest, "loan_id", "left_anti")
     return Change(append=opened, upsert=stack([closed, repriced]))

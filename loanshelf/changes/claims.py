@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanshelf.operators.joins import rows_named
+from loanshelf.operators.joins import narrowed
 from loanshelf.sources.scratch import materialize
 
 
@@ -17,7 +17,7 @@ def first_claims(claims: DataFrame, held: DataFrame, claimant: Column | str) ->
     """
     value = F.struct(*held.columns).alias("value")
     earliest = claims.groupBy(value).agg(F.min_by(claimant, "seq").alias("first_claimant"))
-    taken = rows_named(held.select(value).distinct(), claims.select(value), "value")
+    taken = narrowed(held.select(value), claims.select(value), "value").distinct()
     return earliest.join(taken, "value", "left_anti").select("value.*", "first_claimant")
 
 

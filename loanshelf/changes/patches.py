@@ -11,7 +11,7 @@ from loanshelf.changes.workflow import Result
 from loanshelf.functions.conditions import any_of, first_that_holds
 from loanshelf.functions.rules import breaks_rules
 from loanshelf.functions.text import email_key, match_key
-from loanshelf.operators.joins import attach, rows_named
+from loanshelf.operators.joins import attach, narrowed, rows_named
 from loanshelf.schema import MEMBER_FIELDS
 from loanshelf.sources.database import Database
 from loanshelf.sources.scratch import materialize
@@ -55,9 +55,8 @@ def patched_members(members: DataFrame, accepted: DataFrame) -> DataFrame:
     latest = accepted.groupBy("member_id").agg(
         *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq"))).alias(f"new_{name}") for name in names)
     )
-    return members.join(latest, "member_id").select(
-        "member_id", *(F.coalesce(f"new_{name}", name).alias(name) for name in names)
-    )
+    patched = narrowed(members, accepted, "member_id").join(latest, "member_id")
+    return patched.select("member_id", *(F.coalesce(f"new_{name}", name).alias(name) for name in names))
 
 
 def patch_members(db: Database, requests: DataFrame) -> Result:

@@ -10,7 +10,7 @@ from loanshelf.changes.workflow import Result
 from loanshelf.functions.conditions import first_that_holds
 from loanshelf.functions.money import balance_after
 from loanshelf.functions.rules import breaks_rules
-from loanshelf.operators.joins import attach, rows_named, with_flag, with_presence
+from loanshelf.operators.joins import attach, narrowed, rows_named, with_flag, with_presence
 from loanshelf.operators.numbering import number_rows
 from loanshelf.schema import AMOUNT, OVERDUE_FINES, REPAYMENT_METHODS, REPAYMENTS, TOTAL
 from loanshelf.sources.database import Database
@@ -20,7 +20,8 @@ from loanshelf.sources.store import Change
 
 def with_payment_parties(db: Database, requests: DataFrame) -> DataFrame:
     """``requests`` with ``is_member`` and ``is_fine``: whether the payer and the fine are stored."""
-    known_fines = rows_named(db.overdue_fines, requests, "overdue_fine_id").select("overdue_fine_id")
+    fines = narrowed(db.overdue_fines, requests, "overdue_fine_id")
+    known_fines = rows_named(fines, requests, "overdue_fine_id").select("overdue_fine_id")
     return with_flag(with_presence(requests, db.members, "member_id", "is_member"), "is_fine", known_fines)
 
 
@@ -65,7 +66,7 @@ def credited_fines(fines: DataFrame, payments: DataFrame, cumulative: bool = Fal
     else:
         paid, repaid = F.max_by("amount_repaid", "seq"), F.col("paid")
     per_fine = payments.groupBy("overdue_fine_id").agg(paid.alias("paid"))
-    return with_repaid(fines.join(per_fine, "overdue_fine_id"), repaid)
+    return with_repaid(narrowed(fines, payments, "overdue_fine_id").join(per_fine, "overdue_fine_id"), repaid)
 
 
 def with_fine_amounts(decided: DataFrame, credited: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from loanshelf.changes.patches import is_invalid_patch
 from loanshelf.changes.registrations import highest_member_id, is_invalid_registration
-from loanshelf.changes.removals import obstacles
+from loanshelf.changes.removals import narrowed_to_members, obstacles
 from loanshelf.functions.conditions import first_that_holds, is_true
 from loanshelf.functions.text import email_key, match_key
 from loanshelf.operators.frames import stack
 from loanshelf.operators.graphs import connected_components
-from loanshelf.operators.joins import attach, matching, not_matching, rows_named
+from loanshelf.operators.joins import attach, matching, narrowed, not_matching, rows_named
 from loanshelf.operators.numbering import number_rows
 from loanshelf.operators.ordered import OrderedGroups, running_sum
 from loanshelf.operators.parallel import run_concurrently
@@ -62,10 +62,12 @@ class MemberReplay:
     def __init__(self, db: Database, requests: DataFrame):
         self._columns = requests.columns
         self._highest_id = highest_member_id(db)
-        stored = rows_named(db.members, requests, "member_id").select(
+        requests = materialize(requests)
+        stored = rows_named(narrowed(db.members, requests, "member_id"), requests, "member_id").select(
             "member_id", F.lit(True).alias("is_stored"), match_key("email").alias("stored_email_key")
         )
-        facts = stored.join(obstacles(db, requests.where(_is("remove"))), "member_id", "full")
+        to_remove = requests.where(_is("remove"))
+        facts = stored.join(obstacles(narrowed_to_members(db, to_remove), to_remove), "member_id", "full")
         is_invalid = (_is("add") & is_invalid_registration()) | (_is("update") & is_invalid_patch())
         named = requests.withColumn("member_id", F.when(~_is("add"), F.col("member_id")))
         screened = named.select("*", email_key(), is_invalid.alias("is_invalid"))
@@ -161,6 +163,7 @@ def _with_holders(db: Database, events: DataFrame) -> DataFrame:
         rows.select(match_key("email").alias("address"), F.lit(is_current).alias("is_current"))
         for rows, is_current in ((db.members, True), (db.archived_members, False))
     )
+    holders = narrowed(holders, addresses, "address")
     counts = F.struct(F.count_if("is_current").alias("members"), F.count_if(~F.col("is_current")).alias("archived"))
     known = materialize(matching(holders.groupBy("address").agg(counts.alias("holders")), addresses, "address"))
     with_given = attach(events, known.toDF("email_key", "given_holders"), "email_key")

@@ -15,7 +15,7 @@ from loanshelf.functions.conditions import first_that_holds
 from loanshelf.functions.dates import is_back, is_late, is_open
 from loanshelf.functions.money import DAILY_RATE, late_fee, total_of
 from loanshelf.operators.frames import stack
-from loanshelf.operators.joins import attach, rows_named, with_flag
+from loanshelf.operators.joins import attach, narrowed, rows_named, with_flag
 from loanshelf.operators.numbering import number_rows
 from loanshelf.schema import AVAILABLE, LOANS
 from loanshelf.sources.database import Database
@@ -30,7 +30,8 @@ def loan_details(loans: DataFrame) -> DataFrame:
 
 def fined_loan_ids(db: Database, requests: DataFrame) -> DataFrame:
     """The requested loan ids that have a stored fine. They never get a second one."""
-    return rows_named(db.overdue_fines.select("loan_id").distinct(), requests, "loan_id")
+    fined = narrowed(db.overdue_fines.select("loan_id"), requests, "loan_id")
+    return rows_named(fined.distinct(), requests, "loan_id")
 
 
 def return_refusal(daily_rate: Decimal = DAILY_RATE) -> Column:

@@ -10,19 +10,23 @@ Two things still defeat the split. Two ``attach`` calls in a row on the same key
 in compressed bytes, so rows that consist of the hot key alone go unnoticed: aggregate those first, or use
 ``attach_salted``, which counts rows.
 
-Only its bounded list of hot keys is broadcast by force. Spark picks other broadcasts when it has found a side small.
+Only its list of hot keys and the bitmap of ``narrowed``, both bounded, are broadcast by force. Spark picks other
+broadcasts when it has found a side small.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanshelf.functions.conditions import is_true
 from loanshelf.operators.frames import min_slice_rows, shuffle_partitions
 from loanshelf.sources.scratch import checkpoint, materialize
 
 _MAX_SALTED_KEYS = 100_000
+# At most 2**21 words of 64 bits. A prime, so that ids which rise in even steps still use all the bits.
+_BITMAP_BITS = 2**27 - 39
 
 
 def attach(rows: DataFrame, details: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -67,9 +71,34 @@ def rows_named(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(batch.select(key).distinct(), key, "left_semi")
 
 
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table whose key, null included, occurs in a batch, and a few others. The table isn't shuffled.
+
+    Once a batch has too many keys to broadcast, a join to it shuffles the whole table. Put ahead of that join, this
+    leaves it about as many rows as the batch names. The keys are broadcast as a bitmap of bounded size, in which
+    several may share a bit, so the exact join still has to follow.
+    """
+    return _join_bitmap(table, batch, key, "left_semi")
+
+
+def rows_not_named(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """An anti join that shuffles whole rows only where the bitmap of ``narrowed`` can't tell two keys apart."""
+    strays = narrowed(table.select(key), batch, key).join(batch.select(key), key, "left_anti")
+    return _join_bitmap(table, batch, key, "left_anti").unionByName(matching(narrowed(table, strays, key), strays, key))
+
+
+def _join_bitmap(table: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
+    # Whole numbers aren't hashed, so that neighbouring ids share a word and the bitmap stays short.
+    is_whole = all(isinstance(side.schema[key].dataType, T.IntegralType) for side in (table, batch))
+    place = F.pmod(F.zeroifnull(key) if is_whole else F.xxhash64(key), F.lit(_BITMAP_BITS)).cast("int")
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return table.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
+
 def fetch_named(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """``rows_named``, copied out so that using them several times doesn't scan the table again."""
-    return materialize(rows_named(table, batch, key).hint("rebalance"))
+    return materialize(rows_named(narrowed(table, batch, key), batch, key).hint("rebalance"))
 
 
 def with_flag(rows: DataFrame, flag: str, keys: DataFrame) -> DataFrame:

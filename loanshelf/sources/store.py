@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanshelf.operators.frames import no_rows, stack
+from loanshelf.operators.joins import narrowed, rows_not_named
 from loanshelf.operators.parallel import map_concurrently
 from loanshelf.schema import STORED_TABLES
 from loanshelf.sources.database import Database, read_table, table_path
@@ -65,7 +66,8 @@ class TableFiles:
     """Where one version keeps one table. ``columns`` maps each column name to its type.
 
     For a stored table in the store's own files, ``rows`` counts the rows in the parts and ``highest_id`` is the highest
-    key that the table has ever held.
+    key that the table has ever held. If the first part came from an outgrown overlay, ``folded_from`` lists the parts
+    and overlays that went into it, which still tell what keys have changed.
     """
 
     columns: dict[str, str]
@@ -74,11 +76,17 @@ class TableFiles:
     overlay_rows: int | None = None
     rows: int | None = None
     highest_id: int | None = None
+    folded_from: list[str] = field(default_factory=list)
 
     @property
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def trail(self) -> list[str]:
+        """The folders that the rows of the parts were first written to, oldest first."""
+        return [*self.folded_from, *self.parts[1:]] if self.folded_from else self.parts
+
     @property
     def is_plain(self) -> bool:
         return not self.overlay and len(self.parts) == 1 and self.parts[0].startswith(_DATA)
@@ -238,11 +246,16 @@ class Snapshot(Database):
     def differing_from(self, earlier: Snapshot, name: str) -> tuple[DataFrame, DataFrame]:
         """A table in an earlier version and in this one, less the rows that the two are known to share."""
         now, then = self.tables[name], earlier.tables[name]
-        if not then.parts or now.parts[: len(then.parts)] != then.parts:
+        if not then.parts or now.trail[: len(then.trail)] != then.trail:
             return earlier[name], self[name]
-        written = replace(now, parts=now.parts[len(then.parts) :])
-        keys = self._scan(now.columns, [*written.parts, *filter(None, [now.overlay])])
-        return earlier[name].join(keys, now.key, "left_semi"), self._read_files(written)
+        keys = self._scan(now.columns, [*now.trail[len(then.trail) :], *filter(None, [now.overlay])])
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return narrowed(rows, keys, now.key).join(keys, now.key, "left_semi")
+
+        if now.folded_from != then.folded_from:
+            return touched(earlier[name]), touched(self[name])
+        return touched(earlier[name]), self._read_files(replace(now, parts=now.parts[len(then.parts) :]))
 
     def _read_table(self, name: str) -> DataFrame:
         if name not in self:
@@ -255,7 +268,10 @@ class Snapshot(Database):
             return rows
         overlay = self._read_overlay(files)
         hidden = overlay.select(files.key)
-        untouched = rows.join(F.broadcast(hidden) if self._has_small_overlay(files) else hidden, files.key, "left_anti")
+        if self._has_small_overlay(files):
+            untouched = rows.join(F.broadcast(hidden), files.key, "left_anti")
+        else:
+            untouched = rows_not_named(rows, hidden, files.key)
         return untouched.unionByName(overlay.where(~F.col(_DELETED)).drop(_DELETED))
 
     def _has_small_overlay(self, files: TableFiles) -> bool:
@@ -299,7 +315,9 @@ class Snapshot(Database):
         overlay = self._write(name, rows.hint("rebalance"))
         count, highest_id = self._measure(files, overlay)
         files = replace(files, overlay=overlay if count else None, overlay_rows=count, highest_id=highest_id)
-        return files if self._has_small_overlay(files) and not was_bulky else self._folded(name, files)
+        if self._has_small_overlay(files) and not was_bulky:
+            return files
+        return replace(self._folded(name, files), folded_from=[*files.trail, overlay])
 
     def _stage_table(self, name: str, change: Change) -> TableFiles:
         if change.replace is not None:
